@@ -1,0 +1,105 @@
+"""Adding exported wrote edges to the stored graph, and replacing the keyword edges of revised articles."""
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from foliograph.extract.keywords import keyword_counts
+from foliograph.functions.values import any_filled
+from foliograph.maintenance.upsert import lowest_ids, winning_records, with_new_ids
+from foliograph.operators.joins import attach
+from foliograph.operators.unions import union_all
+from foliograph.schema import ARTICLE, AUTHOR, ID_TRIPLE, KEYWORD, KEYWORD_KEY, PRESENT_IN, WROTE
+from foliograph.sources.edge_files import split_edge_files
+from foliograph.sources.scratch import materialize
+from foliograph.sources.store import Store
+from foliograph.sources.tables import Graph
+
+_WROTE_KEY = ["author_id", "article_id", "priority"]
+_USE_KEY = ["article_id", *KEYWORD_KEY]
+
+
+def deposit_wrote_edges(graph: Graph, files: DataFrame, store: Store) -> DataFrame:
+    """Resolve the edges in exported files to stored vertices by natural key, and add those that are new.
+
+    Publishes `wrote_edges`, `rejected_wrote_edges` and `unreadable_edge_files`. Returns the `outcome` of each
+    exported edge: 'no_article', 'no_author', 'bad_priority', 'exists', 'repeat' or 'inserted'.
+    """
+    exported, unreadable = split_edge_files(files)
+    articles = lowest_ids(graph.articles.where(any_filled(ID_TRIPLE)), ARTICLE)
+    resolved = attach(exported, articles, ARTICLE.key, "left")
+    resolved = materialize(attach(resolved, lowest_ids(graph.authors, AUTHOR), AUTHOR.key, "left"))
+
+    place = F.struct("file_id", "position")
+    firsts = resolved.groupBy(_WROTE_KEY).agg(F.min(place).alias("first_place"))
+    lacking = firsts.join(graph.wrote.select(_WROTE_KEY).distinct(), _WROTE_KEY, "left_anti")
+    outcome = (
+        F.when(F.isnull(ARTICLE.id), "no_article")
+        .when(F.isnull(AUTHOR.id), "no_author")
+        .when(F.isnull("priority") | (F.col("priority") < 1), "bad_priority")
+        .when(F.isnull("first_place"), "exists")
+        .when(place > F.col("first_place"), "repeat")
+        .otherwise("inserted")
+    )
+    judged = attach(resolved, lacking, _WROTE_KEY, "left").withColumn("outcome", outcome)
+    judged = store.write("deposit_outcomes", judged.drop("first_place"))
+
+    inserted = with_new_ids(judged.where("outcome = 'inserted'").select(_WROTE_KEY), _WROTE_KEY, "edge_id", graph.wrote)
+    store.write_all(
+        {
+            WROTE.table: union_all([graph.wrote, inserted.withColumn("loaded_at", F.current_timestamp())]),
+            "rejected_wrote_edges": judged.where("outcome IN ('no_article', 'no_author', 'bad_priority')"),
+            "unreadable_edge_files": unreadable,
+        }
+    )
+    return judged.select("file_id", "position", ARTICLE.id, AUTHOR.id, "priority", "outcome")
+
+
+def refresh_keyword_edges(graph: Graph, records: DataFrame, stop_words: DataFrame, store: Store) -> DataFrame:
+    """Give each stored article that was delivered again exactly the keywords of its newest abstract.
+
+    Publishes `keyword_vertices` with the unseen keywords added, and `present_in_edges`. Returns each old
+    and new keyword of those articles with its `action`: 'inserted', 'updated', 'unchanged' or 'deleted'.
+    """
+    stored = graph.articles.fillna("", ID_TRIPLE).select(ARTICLE.id, *ID_TRIPLE)
+    revised = attach(stored, winning_records(records), ID_TRIPLE)
+    revised = materialize(revised.select(ARTICLE.id, "abstract"))
+    changes = store.write("keyword_edge_changes", _keyword_changes(graph, revised, stop_words))
+
+    added = changes.where("action = 'inserted'").select(*_USE_KEY, F.col("new_count").alias("term_count"))
+    unseen = added.select(KEYWORD_KEY).distinct().join(lowest_ids(graph.keywords, KEYWORD), KEYWORD_KEY, "left_anti")
+    # Ids that only dangling edges still use are skipped too, or those edges would attach to a new keyword.
+    keywords = union_all([graph.keywords, with_new_ids(unseen, KEYWORD_KEY, KEYWORD.id, graph.keywords, graph.present_in)])
+    numbered = with_new_ids(added, _USE_KEY, "edge_id", graph.present_in)
+    inserted = attach(numbered, lowest_ids(keywords, KEYWORD), KEYWORD_KEY).drop(*KEYWORD_KEY)
+
+    kept = changes.where("action IN ('unchanged', 'updated')").selectExpr(
+        "old.edge_id",
+        "old.keyword_id",
+        "article_id",
+        "new_count AS term_count",
+        "if(action = 'unchanged', old.loaded_at, current_timestamp()) AS loaded_at",
+    )
+    untouched = graph.present_in.join(revised, ARTICLE.id, "left_anti")
+    edges = union_all([kept, untouched, inserted.withColumn("loaded_at", F.current_timestamp())])
+    # Keywords go first, so that a run that dies in between leaves no edge without its vertex.
+    store.write(KEYWORD.table, keywords)
+    store.write(PRESENT_IN.table, edges)
+    return changes.select(*_USE_KEY, F.col("old.term_count").alias("old_count"), "new_count", "action")
+
+
+def _keyword_changes(graph: Graph, revised: DataFrame, stop_words: DataFrame) -> DataFrame:
+    """Old against new keywords of the revised articles; `old` is the stored edge with the greatest count."""
+    new = keyword_counts(revised, ARTICLE.id, stop_words).withColumnRenamed("term_count", "new_count")
+    old = (
+        graph.present_in.join(revised, ARTICLE.id, "left_semi")
+        .join(graph.keywords.fillna("", KEYWORD_KEY), KEYWORD.id)
+        .groupBy(_USE_KEY)
+        .agg(F.max(F.struct("term_count", "edge_id", KEYWORD.id, "loaded_at")).alias("old"))
+    )
+    action = (
+        F.when(F.isnull("old"), "inserted")
+        .when(F.isnull("new_count"), "deleted")
+        .when(F.col("old.term_count") == F.col("new_count"), "unchanged")
+        .otherwise("updated")
+    )
+    return old.join(new, _USE_KEY, "full").withColumn("action", action)
