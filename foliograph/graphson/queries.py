@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from foliograph.graphson.audit import asymmetric_edges, dangling_edges, reconcile_articles
 from foliograph.graphson.conformance import label_violations, quarantine_bad_properties
+from foliograph.graphson.load import load_dump
 from foliograph.graphson.prune import repair_dump
 from foliograph.graphson.reader import (
     edge_entries,
@@ -15,6 +16,9 @@ from foliograph.graphson.reader import (
     vertex_totals,
 )
 from foliograph.graphson.writer import export_graph, split_by_label
+from foliograph.maintenance.numbering import store_graph, vertex_numbers
+from foliograph.operators.unions import union_all
+from foliograph.schema import ARTICLE, EDGE_KINDS
 from foliograph.sources.scratch import materialize
 from foliograph.sources.store import Store
 from foliograph.sources.tables import Graph, read_delivery, read_table
@@ -81,3 +85,19 @@ def dump_store_reconcile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which articles are only in the dump, only in the stored graph, or differ between the two."""
     stored = read_table(spark, data_dir, "article_vertices")
     return reconcile_articles(vertex_lines(_lines(spark, data_dir)), stored)
+
+
+def graphson_store_load(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load the dump as a stored graph with numeric ids, and list its edges under the new ids and the old."""
+    store = Store.scratch(spark, "stored-graph")
+    graph = store_graph(load_dump(_lines(spark, data_dir), Store.scratch(spark, "load")), store)
+    articles = vertex_numbers(store, ARTICLE).toDF("dump_article_id", "article_id")
+    return union_all(
+        graph.table(kind)
+        .select(F.lit(kind.label), "edge_id", kind.source.id, "article_id", kind.weight_column)
+        .toDF("edge_label", "edge_id", "source_id", "article_id", "weight")
+        .join(vertex_numbers(store, kind.source).toDF("dump_source_id", "source_id"), "source_id")
+        .join(articles, "article_id")
+        .select("edge_label", "edge_id", "source_id", "article_id", "weight", "dump_source_id", "dump_article_id")
+        for kind in EDGE_KINDS
+    )

@@ -185,3 +185,12 @@ FROM sides
 WHERE pmid || pmc || doi != ''
 GROUP BY pmid, pmc, doi
 """
+
+GRAPHSON_STORE_LOAD = f"""
+WITH {RESOLVED_DUMP},
+numbers AS (SELECT vertex_id, row_number() OVER (PARTITION BY label ORDER BY vertex_id) - 1 AS n FROM vertices)
+SELECT edge_label, row_number() OVER (PARTITION BY edge_label ORDER BY t.n, s.n, weight) - 1 AS edge_id,
+       s.n AS source_id, t.n AS article_id, weight, s.vertex_id AS dump_source_id, t.vertex_id AS dump_article_id
+FROM old_edges e JOIN numbers s ON s.vertex_id = e.source_id JOIN numbers t ON t.vertex_id = e.target_id
+WHERE sound AND weight IS NOT NULL
+"""

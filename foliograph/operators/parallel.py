@@ -8,9 +8,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 
 def spread(rows: DataFrame) -> DataFrame:
-    """Reshuffle rows that are costly to process, but only if they would leave most cores idle."""
+    """Reshuffle rows that are costly to process, but only if they would otherwise leave cores idle."""
     n_cores = rows.sparkSession.sparkContext.defaultParallelism
-    return rows.repartition(n_cores) if 2 * rows.rdd.getNumPartitions() <= n_cores else rows
+    return rows.repartition(n_cores) if rows.rdd.getNumPartitions() < n_cores else rows
 
 
 def side_by_side(spark: SparkSession, actions: Iterable[Callable[[], DataFrame]]) -> list[DataFrame]:

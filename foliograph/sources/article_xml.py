@@ -14,24 +14,18 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
 
 from foliograph.functions.values import any_filled
-from foliograph.schema import ID_TRIPLE
-
-# Where each field lies under article/front/article-meta.
-FIELD_PATHS = {
-    "pmid": "article-id[@pub-id-type='pmid']",
-    "pmc": "article-id[@pub-id-type='pmc']",
-    "doi": "article-id[@pub-id-type='doi']",
-    "full_title": "title-group/article-title",
-    "publication_year": "pub-date/year",
-    "abstract": "abstract",
-}
+from foliograph.schema import ARTICLE_FIELDS, ID_TRIPLE
+from foliograph.sources.scratch import materialize
+from foliograph.sources.store import Store
+
+TEXT_FIELDS = [*ARTICLE_FIELDS, "abstract"]
 LIST_FIELDS = ["author_list", "affiliation_list"]
 
 _DOCUMENT = pa.struct(
-    [(name, pa.string()) for name in ["reason", *FIELD_PATHS]]
+    [(name, pa.string()) for name in ["reason", *TEXT_FIELDS]]
     + [(name, pa.list_(pa.list_(pa.string()))) for name in LIST_FIELDS]
 )
-_SPACE_TO_MEND = re.compile(r"[ \t\r\n]{2,}|[\t\r\n]")
+_SPACES = re.compile("  +")
 _CUSTOM_ENTITY = re.compile(rb"&(?!amp;|lt;|gt;|quot;|apos;)([^#\s;&<>]+);")
 _VERBATIM = re.compile(rb"<!--.*?(?:-->|\Z)|<!\[CDATA\[.*?(?:]]>|\Z)|<\?.*?(?:\?>|\Z)", re.DOTALL)
 
@@ -58,14 +52,19 @@ def parse_files(files: DataFrame, require_id: bool = False) -> DataFrame:
 
 def readable_records(parsed: DataFrame) -> DataFrame:
     """The readable files as parsed articles, with the file's id as record_id."""
-    readable = parsed.where(F.col("reason").isNull())
-    return readable.select(F.col("file_id").alias("record_id"), *FIELD_PATHS, *LIST_FIELDS, "received_at")
+    return parsed.where("reason IS NULL").selectExpr("file_id AS record_id", *TEXT_FIELDS, *LIST_FIELDS, "received_at")
 
 
 def unreadable_files(parsed: DataFrame) -> DataFrame:
     """The files to quarantine, with their reason and their bytes unchanged."""
-    unreadable = parsed.where(F.col("reason").isNotNull())
-    return unreadable.select("file_id", "file_path", "n_bytes", "reason", "content")
+    return parsed.where("reason IS NOT NULL").select("file_id", "file_path", "n_bytes", "reason", "content")
+
+
+def save_parsed(files: DataFrame, store: Store) -> DataFrame:
+    """Parse each file once, publish `parsed_articles` and `unreadable_files`, and return the former."""
+    parsed = materialize(parse_files(files))
+    tables = {"parsed_articles": readable_records(parsed), "unreadable_files": unreadable_files(parsed)}
+    return store.write_all(tables)["parsed_articles"]
 
 
 def _parse_batch(contents: pa.Array) -> pa.Array:
@@ -76,7 +75,7 @@ def _parse_document(content: bytes | None) -> dict:
     if not content:
         return {"reason": "empty"}
     try:
-        root = _element_tree(content)
+        root = _front_matter(content)
     except UnicodeDecodeError:
         return {"reason": "encoding"}
     except expat.ExpatError:
@@ -84,19 +83,23 @@ def _parse_document(content: bytes | None) -> dict:
     if root.tag != "article":
         return {"reason": "not_article"}
 
-    meta = Element("article-meta")
-    meta.extend(root.findall("front/article-meta/*"))
-    for block in [*meta.iter("p"), *meta.iter("title")]:
+    for block in [*root.iter("p"), *root.iter("title")]:
         block.tail = " " + (block.tail or "")
-    authors = meta.findall("contrib-group/contrib[@contrib-type='author']")
+    meta = _descend([root], "front", "article-meta")
+    ids = _descend(meta, "article-id")
+    authors = _having(_descend(meta, "contrib-group", "contrib"), "contrib-type", "author")
     return {
-        **{name: _text(meta.find(path)) for name, path in FIELD_PATHS.items()},
+        **{name: _first_text(_having(ids, "pub-id-type", name)) for name in ID_TRIPLE},
+        "full_title": _first_text(_descend(meta, "title-group", "article-title")),
+        "publication_year": _first_text(_descend(meta, "pub-date", "year")),
+        "abstract": _first_text(_descend(meta, "abstract")),
         "author_list": [_author_entry(author) for author in authors],
-        "affiliation_list": [[aff.get("id"), _text(aff)] for aff in meta.findall("aff")],
+        "affiliation_list": [[aff.get("id"), _first_text([aff])] for aff in _descend(meta, "aff")],
     }
 
 
-def _element_tree(content: bytes) -> Element:
+def _front_matter(content: bytes) -> Element:
+    """The root element, with its children up to the last `front`. The whole file must be well-formed."""
     text = content.decode("utf-8")
     # With no DTD there is no meaning to give a custom entity. Expat would skip or expand it.
     if _CUSTOM_ENTITY.search(content) and _CUSTOM_ENTITY.search(_VERBATIM.sub(b" ", content)):
@@ -104,22 +107,45 @@ def _element_tree(content: bytes) -> Element:
     # Expat would take zero bytes near the start as a sign of UTF-16.
     if "\0" in text:
         raise expat.ExpatError("zero byte")
+
     builder = TreeBuilder()
+    document = builder.start("document", {})
     parser = expat.ParserCreate("utf-8")
     parser.buffer_text = parser.specified_attributes = True
     parser.StartElementHandler = builder.start
     parser.EndElementHandler = builder.end
     parser.CharacterDataHandler = builder.data
-    parser.Parse(content, True)
-    return builder.close()
+
+    # Body and references are most of an article, so they are checked without being built into the tree.
+    front, front_end, rest = content.rpartition(b"</front")
+    parser.Parse(front, False)
+    if len(document):
+        parser.StartElementHandler = parser.EndElementHandler = parser.CharacterDataHandler = None
+    parser.Parse(front_end + rest, True)
+    return document[0]
 
 
 def _author_entry(author: Element) -> list[str | None]:
     """[surname, given names..., affiliation key], with null for an empty given name or a missing key."""
-    given_names = [_text(name) or None for name in author.findall("name/given-names")]
-    keys = (xref.get("rid") for xref in author.findall("xref") if xref.get("ref-type") == "aff")
-    return [_text(author.find("name/surname")), *given_names, next(keys, None)]
+    names = author.findall("name")
+    given_names = [_first_text([name]) or None for name in _descend(names, "given-names")]
+    links = _having(author.findall("xref"), "ref-type", "aff")
+    return [_first_text(_descend(names, "surname")), *given_names, links[0].get("rid") if links else None]
+
+
+def _descend(elements: list[Element], *tags: str) -> list[Element]:
+    for tag in tags:
+        elements = [child for element in elements for child in element.findall(tag)]
+    return elements
+
+
+def _having(elements: list[Element], attribute: str, value: str) -> list[Element]:
+    return [element for element in elements if element.get(attribute) == value]
 
 
-def _text(element: Element | None) -> str:
-    return "" if element is None else _SPACE_TO_MEND.sub(" ", "".join(element.itertext())).strip(" ")
+def _first_text(elements: list[Element]) -> str:
+    """All text inside the first element, with XML white space collapsed; '' if there is no element."""
+    if not elements:
+        return ""
+    text = "".join(elements[0].itertext()).replace("\t", " ").replace("\r", " ").replace("\n", " ")
+    return _SPACES.sub(" ", text).strip(" ")

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from foliograph.extract.authors import author_entries
 from foliograph.sources.archive import scan_archive, write_archive
-from foliograph.sources.article_xml import FIELD_PATHS, parse_files, readable_records, unreadable_files
+from foliograph.sources.article_xml import TEXT_FIELDS, parse_files, readable_records, save_parsed, unreadable_files
 from foliograph.sources.records import read_records, write_records
 from foliograph.sources.store import Store
 from foliograph.sources.tables import read_delivery, read_table
@@ -13,11 +13,8 @@ from foliograph.sources.tables import read_delivery, read_table
 
 def xml_article_fields(spark: SparkSession, data_dir: str) -> DataFrame:
     """Parse the delivered XML once, save the documents for later jobs, and show their main fields."""
-    parsed = parse_files(read_delivery(spark, data_dir, "article_files"))
-    documents = Store.scratch(spark, "parse").write("parsed_articles", readable_records(parsed))
-    return documents.select(
-        F.col("record_id").alias("file_id"), *FIELD_PATHS, F.size("author_list").alias("n_authors")
-    )
+    documents = save_parsed(read_delivery(spark, data_dir, "article_files"), Store.scratch(spark, "parse"))
+    return documents.selectExpr("record_id AS file_id", *TEXT_FIELDS, "size(author_list) AS n_authors")
 
 
 def xml_author_entries(spark: SparkSession, data_dir: str) -> DataFrame:

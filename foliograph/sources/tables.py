@@ -5,6 +5,7 @@ from __future__ import annotations
 from collections.abc import Callable, Mapping
 from functools import cache
 
+from pyspark.ml.feature import StopWordsRemover
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -25,8 +26,10 @@ from foliograph.sources.store import Store
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """`<data_dir>/<name>.parquet`, a file or a folder, under its declared schema."""
-    return spark.read.schema(TABLE_SCHEMAS[name]).parquet(f"{data_dir}/{name}.parquet")
+    """A table under its declared schema: its newest published version, or else `<name>.parquet`."""
+    store = Store(spark, data_dir)
+    location = store.location(name) if store.has(name) else f"{data_dir}/{name}.parquet"
+    return spark.read.schema(TABLE_SCHEMAS[name]).parquet(location)
 
 
 def read_delivery(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -34,6 +37,14 @@ def read_delivery(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spread(read_table(spark, data_dir, name))
 
 
+def read_stop_words(spark: SparkSession, location: str = "") -> DataFrame:
+    """The stop words in a text file with one to a line, or without a location Spark's list for English."""
+    if location:
+        return spark.read.text(location).selectExpr("lower(trim(value)) AS word")
+    words = StopWordsRemover.loadDefaultStopWords("english")
+    return spark.createDataFrame([(word,) for word in words], TABLE_SCHEMAS["stop_words"])
+
+
 class Graph:
     """The vertex and edge tables of a graph, each opened when first used.
 

@@ -29,7 +29,6 @@ class UpsertTable:
     store: Store
     name: str
     merge: Callable[[DataFrame], DataFrame]
-    batches_per_snapshot: int = BATCHES_PER_SNAPSHOT
 
     @classmethod
     def by_key(cls, store: Store, name: str, key: list[str]) -> UpsertTable:
@@ -46,7 +45,7 @@ class UpsertTable:
     def upsert(self, rows: DataFrame, batch_id: int) -> None:
         """Apply one micro-batch; fit for `foreachBatch`."""
         rows = rows.withColumn("batch_id", F.lit(batch_id).cast("bigint"))
-        if batch_id and batch_id % self.batches_per_snapshot == 0:
+        if batch_id and batch_id % BATCHES_PER_SNAPSHOT == 0:
             rows = self.merge(self._history(batch_id - 1).unionByName(materialize(rows)))
         self.store.write(self._piece(batch_id), rows)
 
@@ -57,7 +56,7 @@ class UpsertTable:
         return self.merge(self._history(last)).drop("batch_id")
 
     def _history(self, last: int) -> DataFrame:
-        batches = range(last - last % self.batches_per_snapshot, last + 1)
+        batches = range(last - last % BATCHES_PER_SNAPSHOT, last + 1)
         return self.store.spark.read.parquet(*[self.store.location(self._piece(batch_id)) for batch_id in batches])
 
     def _piece(self, batch_id: int) -> str:

@@ -1,16 +1,20 @@
 """Building small tables and comparing results."""
 
 import math
+from collections.abc import Sequence
 from datetime import datetime, timedelta, timezone
 from pathlib import Path
+from types import ModuleType
 
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from foliograph.catalog import public_functions
 from foliograph.schema import EDGE_KINDS, TABLE_SCHEMAS, VERTEX_KINDS
 from foliograph.sources.tables import Graph
 
@@ -81,6 +85,45 @@ def assert_matches_sql(result: DataFrame, data_dir: str, statement: str) -> None
     assert_rows(result, expected)
 
 
+def stated_queries(queries: ModuleType, sql: ModuleType) -> list:
+    """Test parameters (query, statement) for the queries that have a statement of the same name."""
+    return [
+        pytest.param(query, getattr(sql, name.upper()), id=name)
+        for name, query in public_functions(queries).items()
+        if hasattr(sql, name.upper())
+    ]
+
+
+def article_xml(pmid: str, title: str = "", abstract: str = "", authors: Sequence[tuple] = ()) -> bytes:
+    """A made-up article, by authors given as (surname, given name, affiliation)."""
+    contributors = "".join(
+        f'<contrib contrib-type="author"><name><surname>{surname}</surname><given-names>{given}</given-names>'
+        f'</name><xref ref-type="aff" rid="a{i}"/></contrib>'
+        for i, (surname, given, _) in enumerate(authors)
+    )
+    places = "".join(f'<aff id="a{i}">{place}</aff>' for i, (_, _, place) in enumerate(authors))
+    return (
+        f'<article><front><article-meta><article-id pub-id-type="pmid">{pmid}</article-id>'
+        f"<title-group><article-title>{title}</article-title></title-group>"
+        f"<contrib-group>{contributors}</contrib-group>{places}<abstract>{abstract}</abstract>"
+        "</article-meta></front><body><p>Body</p></body></article>"
+    ).encode()
+
+
+def write_files(folder: Path, contents: dict[str, bytes]) -> str:
+    """Write files by their paths under a folder, and return the folder's path."""
+    for name, content in contents.items():
+        (folder / name).parent.mkdir(parents=True, exist_ok=True)
+        (folder / name).write_bytes(content)
+    return str(folder)
+
+
+def text_lines(folder: str) -> list[str]:
+    """The lines of all files that Spark wrote under a folder, read without Spark."""
+    parts = sorted(Path(folder).rglob("part-*"))
+    return [line for part in parts for line in part.read_bytes().decode().split("\n")[:-1]]
+
+
 def _alike(found, wanted) -> bool:
     if isinstance(found, float) and wanted is not None:
         return math.isclose(found, wanted, rel_tol=1e-9, abs_tol=1e-15)
