@@ -13,9 +13,10 @@ KEY_SEPARATOR = "\x1f"
 
 
 def stable_id(*parts: Column | str) -> Column:
-    """32 hex digits that identify the parts. Hashing them as JSON keeps ('ab', 'c') and ('a', 'bc') apart."""
+    """32 hex digits that identify the parts. Hashing their lengths too keeps ('ab', 'c') and ('a', 'bc') apart."""
     texts = [(F.col(part) if isinstance(part, str) else part).cast("string") for part in parts]
-    return F.substring(F.sha2(F.to_json(F.array(*texts)), 256), 1, 32)
+    lengths = [F.coalesce(F.octet_length(text), F.lit(-1)) for text in texts]
+    return F.substring(F.sha2(F.concat_ws(":", *lengths, *texts), 256), 1, 32)
 
 
 def vertex_id(kind: VertexKind) -> Column:

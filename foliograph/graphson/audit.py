@@ -1,14 +1,14 @@
-"""Integrity checks of a GraphSON dump. Each takes the parsed `vertex_lines`."""
+"""Integrity checks of a GraphSON dump. Each takes the parsed `vertex_lines` or their `outline`."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from foliograph.functions.values import any_filled, or_blank
-from foliograph.graphson.reader import declared_source_label, edge_entries, first_value, out_edges
+from foliograph.functions.values import any_filled, choose, or_blank
+from foliograph.graphson.reader import edge_entries, first_value, outline
 from foliograph.operators.joins import attach
 from foliograph.operators.ranking import first_per
 from foliograph.operators.unions import union_all
-from foliograph.schema import ARTICLE_FIELDS, ID_TRIPLE
+from foliograph.schema import ARTICLE_FIELDS, EDGE_KINDS, ID_TRIPLE
 from foliograph.sources.scratch import materialize
 from foliograph.sources.store import Store
 
@@ -22,8 +22,8 @@ def audit_edges(vertices: DataFrame, store: Store) -> DataFrame:
     keyword lines that point at such targets. It also shows the first article id and the first wrote
     target, since a glance at the two reveals ids that are written in different ways.
     """
-    vertices = materialize(vertices.drop("properties"))
-    edges = _proper_out_edges(vertices)
+    vertices = materialize(outline(vertices))
+    edges = _outlined_edges(vertices)
     roles = edges.select("target_id", F.col("edge_label").alias("role")).union(
         vertices.where("label = 'article'").select("vertex_id", "label")
     )
@@ -53,12 +53,12 @@ def audit_edges(vertices: DataFrame, store: Store) -> DataFrame:
     return figures.select([F.max(name).alias(name) for name in figures.columns])
 
 
-def dangling_edges(vertices: DataFrame) -> DataFrame:
+def dangling_edges(outlines: DataFrame) -> DataFrame:
     """The distinct edges of authors and keywords whose target is not an article, with how often each is listed."""
-    known = vertices.groupBy(F.col("vertex_id").alias("target_id")).agg(
+    known = outlines.groupBy(F.col("vertex_id").alias("target_id")).agg(
         F.bool_or(F.col("label") == "article").alias("is_article")
     )
-    resolved = attach(_proper_out_edges(vertices), known, "target_id", "left")
+    resolved = attach(_outlined_edges(outlines), known, "target_id", "left")
     return (
         resolved.where("is_article IS NOT TRUE")
         .groupBy(EDGE_KEY)
@@ -103,6 +103,12 @@ def reconcile_articles(vertices: DataFrame, stored_articles: DataFrame) -> DataF
     )
 
 
-def _proper_out_edges(vertices: DataFrame) -> DataFrame:
+def _outlined_edges(outlines: DataFrame) -> DataFrame:
     """The wrote edges of author lines and the present_in edges of keyword lines."""
-    return out_edges(vertices).where(F.col("label") == declared_source_label())
+    return outlines.select(
+        "line_id",
+        "label",
+        F.col("vertex_id").alias("source_id"),
+        choose(F.col("label"), {kind.source.label: kind.label for kind in EDGE_KINDS}).alias("edge_label"),
+        F.posexplode("targets").alias("position", "target_id"),
+    )

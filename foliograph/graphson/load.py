@@ -11,6 +11,7 @@ from foliograph.graphson.reader import (
     out_edges,
     parse_lines,
     rejected_lines,
+    without_accepted_text,
 )
 from foliograph.maintenance.audit import shared_keys
 from foliograph.operators.ranking import first_per
@@ -55,7 +56,7 @@ def load_dump(lines: DataFrame, store: Store) -> Graph:
     break a unique key are loaded but reported in `shared_keys`. The tables depend on the dump alone, so
     loading it again changes no row.
     """
-    parsed = materialize(parse_lines(lines).withColumn("line", F.when(~has_declared_label(), F.col("line"))))
+    parsed = materialize(without_accepted_text(parse_lines(lines)).drop("inE"))
     vertices, edges = resolve_dump(parsed)
     reason = F.coalesce("fault", F.when(F.isnull("weight"), "bad_weight"))
     edges = materialize(edges.withColumn("reason", reason).drop("fault"))

@@ -4,15 +4,18 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from foliograph.functions.keys import stable_id
+from foliograph.functions.values import or_blank
 from foliograph.graphson.audit import EDGE_KEY, asymmetric_edges, dangling_edges
 from foliograph.graphson.load import resolve_dump
 from foliograph.graphson.reader import (
     has_declared_label,
     line_degrees,
+    outline,
     parse_lines,
     read_dump,
     rejected_lines,
     vertex_lines,
+    without_accepted_text,
 )
 from foliograph.graphson.writer import to_lines
 from foliograph.operators.joins import attach
@@ -27,12 +30,17 @@ def prune_keywords(lines: DataFrame, store: Store, name: str = "graphson_pruned"
     All other lines are kept byte for byte, so articles may still list edges from dropped keywords. Also
     publishes the `dangling_edges` that were found and the `rejected_lines`.
     """
-    parsed = materialize(parse_lines(lines).drop("properties"))
-    vertices = parsed.where(has_declared_label())
-    reports = store.write_all({"dangling_edges": dangling_edges(vertices), "rejected_lines": rejected_lines(parsed)})
+    # Equal lines share their fate. Naming them by a digest spares both a copy of the text and a second parse.
+    lines = lines.withColumn("digest", F.md5(or_blank("line")))
+    outlines = materialize(without_accepted_text(outline(parse_lines(lines))))
+    dangling = dangling_edges(outlines.where(has_declared_label()))
+    reports = store.write_all({"dangling_edges": dangling, "rejected_lines": rejected_lines(outlines)})
+
     culprits = reports["dangling_edges"].where(F.col("edge_label") == PRESENT_IN.label)
-    doomed = culprits.select(F.col("source_id").alias("vertex_id"), F.lit(KEYWORD.label).alias("label")).distinct()
-    return store.write_lines(name, attach(vertices, doomed, ["vertex_id", "label"], "left_anti"))
+    keywords = outlines.where(F.col("route") == KEYWORD.label)
+    pruned = attach(keywords, culprits.selectExpr("source_id AS vertex_id").distinct(), "vertex_id", "left_semi")
+    dropped = materialize(pruned.unionByName(outlines.where(~has_declared_label())).select("digest").distinct())
+    return store.write_lines(name, lines.join(dropped, "digest", "left_anti"))
 
 
 def repair_dump(lines: DataFrame, store: Store) -> DataFrame:
@@ -40,13 +48,13 @@ def repair_dump(lines: DataFrame, store: Store) -> DataFrame:
 
     The written dump is read back and checked. Returns its vertices with n_in, n_out and n_dropped.
     """
-    vertices, edges = resolve_dump(materialize(vertex_lines(lines)))
+    vertices, edges = resolve_dump(materialize(vertex_lines(lines).drop("inE")))
     edges = materialize(edges)
     sound = edges.where("fault IS NULL").withColumn("edge_id", stable_id(*EDGE_KEY, "weight"))
     location = store.write_lines("graphson_repaired", to_lines(vertices.withColumn("sheet", F.lit(0)), sound))
 
     written = materialize(vertex_lines(read_dump(store.spark, location)).drop("properties"))
-    faults = dangling_edges(written).select(EDGE_KEY).union(asymmetric_edges(written).select(EDGE_KEY))
+    faults = dangling_edges(outline(written)).select(EDGE_KEY).union(asymmetric_edges(written).select(EDGE_KEY))
     if not faults.isEmpty():
         raise RuntimeError(f"The repaired dump in {location} has dangling or one-sided edges.")
 

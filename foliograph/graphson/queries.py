@@ -7,14 +7,8 @@ from foliograph.graphson.audit import asymmetric_edges, dangling_edges, reconcil
 from foliograph.graphson.conformance import label_violations, quarantine_bad_properties
 from foliograph.graphson.load import load_dump
 from foliograph.graphson.prune import repair_dump
-from foliograph.graphson.reader import (
-    edge_entries,
-    parse_lines,
-    property_entries,
-    read_dump,
-    vertex_lines,
-    vertex_totals,
-)
+from foliograph.graphson.reader import edge_entries, outline, parse_lines, property_entries, vertex_lines
+from foliograph.graphson.totals import read_vertex_sizes
 from foliograph.graphson.writer import export_graph, split_by_label
 from foliograph.maintenance.numbering import store_graph, vertex_numbers
 from foliograph.operators.unions import union_all
@@ -30,11 +24,7 @@ def _lines(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def graphson_export(spark: SparkSession, data_dir: str) -> DataFrame:
     """Export the stored graph as GraphSON, and sum up each vertex as read back from the merged dump."""
-    location = export_graph(Graph.read(spark, data_dir), Store.scratch(spark, "export"))
-    n_properties = F.max(F.size("properties")).alias("n_properties")
-    return vertex_totals(vertex_lines(read_dump(spark, location)), n_properties).selectExpr(
-        "vertex_id", "label", "n_properties", "n_wrote", "n_present_in", "priority_sum + count_sum AS weight_sum"
-    )
+    return read_vertex_sizes(spark, export_graph(Graph.read(spark, data_dir), Store.scratch(spark, "export")))
 
 
 def graphson_label_split(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -57,7 +47,7 @@ def graphson_property_list(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def graphson_dangling_edges(spark: SparkSession, data_dir: str) -> DataFrame:
     """The vertices of the dump that point at missing articles, and what they point at."""
-    return dangling_edges(materialize(vertex_lines(_lines(spark, data_dir)).drop("properties")))
+    return dangling_edges(materialize(outline(vertex_lines(_lines(spark, data_dir)))))
 
 
 def graphson_edge_symmetry(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -5,8 +5,8 @@ from pyspark.sql import functions as F
 
 from foliograph.functions.strict_json import parse_json
 from foliograph.functions.text import word_counts
-from foliograph.functions.values import choose, or_empty, or_zero, strict_int, with_costly_column
-from foliograph.schema import EDGE_KINDS, VERTEX_LABELS, EdgeKind, string_columns
+from foliograph.functions.values import choose, or_empty, strict_int, with_costly_column
+from foliograph.schema import EDGE_KINDS, VERTEX_LABELS, string_columns
 
 _WEIGHTS = string_columns([kind.weight_property for kind in EDGE_KINDS])
 _EDGE_LISTS = f"map<string, array<struct<id string, outV string, inV string, properties struct<{_WEIGHTS}>>>>"
@@ -14,6 +14,7 @@ _PROPERTY_LISTS = "map<string, array<struct<id bigint, value string>>>"
 LINE_SCHEMA = (
     f"struct<id string, label string, inE {_EDGE_LISTS}, outE {_EDGE_LISTS}, properties {_PROPERTY_LISTS}>"
 )
+_CONTENT = ["inE", "outE", "properties"]
 
 # The routes of lines that hold no vertex of a declared label.
 OTHER_LABEL = "other_label"
@@ -58,12 +59,26 @@ def has_declared_label() -> Column:
     return F.col("route").isin(VERTEX_LABELS)
 
 
+def without_accepted_text(parsed: DataFrame) -> DataFrame:
+    """Parsed lines in which only the `rejected_lines` keep their text, so that they are cheap to save."""
+    return parsed.withColumn("line", F.when(~has_declared_label(), F.col("line")))
+
+
 def rejected_lines(parsed: DataFrame) -> DataFrame:
     """The lines that hold no vertex of a declared label, unchanged and with the reason."""
     rejected = parsed.where(~has_declared_label())
     return rejected.select("line_id", "file_name", "line", F.col("route").alias("reason"))
 
 
+def outline(parsed: DataFrame) -> DataFrame:
+    """Parsed lines without their properties and edge lists, but with the `targets` that should be articles.
+
+    These are the targets of an author's wrote edges or of a keyword's present_in edges, in order.
+    """
+    targets = {kind.source.label: F.col("outE")[kind.label]["inV"] for kind in EDGE_KINDS}
+    return parsed.withColumn("targets", F.array_compact(choose(F.col("label"), targets))).drop(*_CONTENT)
+
+
 def first_value(name: str) -> Column:
     """The first value of a vertex property, or null."""
     return F.get(F.col("properties")[name], 0)["value"].alias(name)
@@ -76,29 +91,12 @@ def edge_entries(parsed: DataFrame, direction: Column | None = None) -> DataFram
     far_id, source_id and target_id; weight_text as written and weight, null unless it is an integer.
     """
     sides = parsed.withColumn("direction", F.explode(F.lit(["in", "out"])) if direction is None else direction)
-    incoming = F.col("direction") == "in"
-    line = ["line_id", "vertex_id", "label", "direction"]
-    lists = F.when(incoming, F.col("inE")).otherwise(F.col("outE"))
-    entries = sides.select(*line, F.explode(lists).alias("edge_label", "entries")).select(
-        *line, "edge_label", F.posexplode("entries").alias("i", "entry")
-    )
-    weights = {kind.label: F.col(f"entry.properties.{kind.weight_property}") for kind in EDGE_KINDS}
-    edges = entries.withColumn("weight_text", choose(F.col("edge_label"), weights)).selectExpr(
-        *line,
-        "edge_label",
-        "i + 1 AS position",
-        "entry.id AS edge_id",
-        "if(direction = 'in', entry.outV, entry.inV) AS far_id",
-        "if(direction = 'in', entry.outV, vertex_id) AS source_id",
-        "if(direction = 'in', vertex_id, entry.inV) AS target_id",
-        "weight_text",
-    )
-    return edges.where("far_id IS NOT NULL").withColumn("weight", strict_int(F.col("weight_text")))
+    return _listed_edges(sides, F.expr("if(direction = 'in', inE, outE)"))
 
 
 def out_edges(parsed: DataFrame) -> DataFrame:
-    """The outgoing `edge_entries`."""
-    return edge_entries(parsed, F.lit("out"))
+    """The outgoing `edge_entries`. The lines need no inE."""
+    return _listed_edges(parsed.withColumn("direction", F.lit("out")), F.col("outE"))
 
 
 def declared_source_label() -> Column:
@@ -118,22 +116,6 @@ def line_degrees(parsed: DataFrame) -> DataFrame:
     )
 
 
-def vertex_totals(parsed: DataFrame, *descriptions: Column) -> DataFrame:
-    """Per vertex, over all its lines: n_wrote, n_present_in, priority_sum, count_sum and more aggregates."""
-
-    def totals(kind: EdgeKind) -> list[Column]:
-        entries = F.concat(or_empty(F.col("inE")[kind.label]), or_empty(F.col("outE")[kind.label]))
-        weights = entries["properties"][kind.weight_property]
-        line_sum = F.aggregate(weights, F.lit(0).cast("bigint"), lambda sum_, text: sum_ + or_zero(strict_int(text)))
-        return [
-            F.sum(F.size(entries)).alias(f"n_{kind.label}"),
-            F.sum(line_sum).alias(f"{kind.weight_property}_sum"),
-        ]
-
-    aggregates = [total for kind in EDGE_KINDS for total in totals(kind)]
-    return parsed.groupBy("vertex_id", "label").agg(*descriptions, *aggregates)
-
-
 def property_entries(parsed: DataFrame) -> DataFrame:
     """One row per value of each vertex property, flagged if its id occurs twice on the line."""
     ids = F.array_compact(F.flatten(F.array_compact(F.map_values("properties")))["id"])
@@ -152,3 +134,21 @@ def property_entries(parsed: DataFrame) -> DataFrame:
         "entry.value AS property_value",
         "coalesce(array_contains(repeated_ids, entry.id), false) AS id_collides",
     )
+
+
+def _listed_edges(sides: DataFrame, lists: Column) -> DataFrame:
+    line = ["line_id", "vertex_id", "label", "direction"]
+    labelled = sides.select(*line, F.explode(lists).alias("edge_label", "entries"))
+    entries = labelled.select(*line, "edge_label", F.posexplode("entries").alias("i", "entry"))
+    weights = {kind.label: F.col(f"entry.properties.{kind.weight_property}") for kind in EDGE_KINDS}
+    edges = entries.withColumn("weight_text", choose(F.col("edge_label"), weights)).selectExpr(
+        *line,
+        "edge_label",
+        "i + 1 AS position",
+        "entry.id AS edge_id",
+        "if(direction = 'in', entry.outV, entry.inV) AS far_id",
+        "if(direction = 'in', entry.outV, vertex_id) AS source_id",
+        "if(direction = 'in', vertex_id, entry.inV) AS target_id",
+        "weight_text",
+    )
+    return edges.where("far_id IS NOT NULL").withColumn("weight", strict_int(F.col("weight_text")))

@@ -20,9 +20,10 @@ from foliograph.schema import (
     KEYWORD,
     KEYWORD_KEY,
     VERTEX_KINDS,
+    EdgeKind,
     VertexKind,
 )
-from foliograph.sources.scratch import materialize
+from foliograph.sources.scratch import materialize, materialize_all
 from foliograph.sources.store import Store
 from foliograph.sources.tables import Graph
 
@@ -30,35 +31,39 @@ from foliograph.sources.tables import Graph
 ITEMS_PER_LINE = 1_000
 
 
-def export_graph(graph: Graph, store: Store) -> str:
+def export_graph(graph: Graph, store: Store, items_per_line: int = ITEMS_PER_LINE) -> str:
     """Publish the stored graph as `write_dump` does, without repeated or dangling edge rows."""
-    tables = {kind.table: graph.table(kind) for kind in VERTEX_KINDS}
-    for kind in EDGE_KINDS:
+
+    def sound_edges(kind: EdgeKind) -> DataFrame:
         edges = graph.table(kind).select("edge_id", kind.source.id, ARTICLE.id, kind.weight_column)
-        tables[kind.table] = materialize(graph.with_stored_ends(edges.distinct(), kind))
-    return write_dump(graph_lines(Graph.of(tables)), store)
+        return graph.with_stored_ends(edges.distinct(), kind)
+
+    edges = materialize_all(*map(sound_edges, EDGE_KINDS))
+    tables = {kind.table: graph.table(kind) for kind in VERTEX_KINDS}
+    tables |= {kind.table: rows for kind, rows in zip(EDGE_KINDS, edges, strict=True)}
+    return write_dump(graph_lines(Graph.of(tables), items_per_line=items_per_line), store)
 
 
-def graph_lines(graph: Graph, affiliations: DataFrame | None = None) -> DataFrame:
+def graph_lines(graph: Graph, affiliations: DataFrame | None = None, items_per_line: int = ITEMS_PER_LINE) -> DataFrame:
     """A graph as (label, line). Its edges are distinct and end at stored vertices.
 
-    An author's `affiliations` property holds the author's own affiliation, or, for authors merged by
-    name, all of the distinct (author_id, affiliation) rows given here.
+    An author's `affiliations` property holds the author's own affiliation. Authors that were merged by name
+    are taken from `affiliations` instead: their distinct (author_id, sur_name, first_name, affiliation).
     """
     names = {name: F.array(name) for name in AUTHOR_NAME}
     if affiliations is None:
         authors = _vertices(graph.authors, AUTHOR, names | {"affiliations": F.array("affiliation")})
     else:
-        sheets = _spread(affiliations, AUTHOR.id, "affiliation").groupBy(AUTHOR.id, "part")
+        hubs = _find_hubs(affiliations, AUTHOR.id, items_per_line)
+        sheets = _with_part(affiliations, hubs, AUTHOR.id, "affiliation").groupBy(AUTHOR.id, *AUTHOR_NAME, "part")
         listed = sheets.agg(F.sort_array(F.collect_list("affiliation")).alias("listed"))
-        values = names | {"affiliations": F.col("listed")}
-        authors = _vertices(listed.join(graph.authors, AUTHOR.id), AUTHOR, values, sheet=F.col("part"))
+        authors = _vertices(listed, AUTHOR, names | {"affiliations": F.col("listed")}, sheet=F.col("part"))
     articles = _vertices(graph.articles, ARTICLE, {name: F.array(name) for name in ARTICLE_FIELDS})
     keywords = _vertices(graph.keywords, KEYWORD, {name: F.array(name) for name in KEYWORD_KEY})
-    return to_lines(union_all([articles, authors, keywords]), _edges(graph))
+    return to_lines(union_all([articles, authors, keywords]), _edges(graph), items_per_line)
 
 
-def to_lines(vertices: DataFrame, edges: DataFrame) -> DataFrame:
+def to_lines(vertices: DataFrame, edges: DataFrame, items_per_line: int = ITEMS_PER_LINE) -> DataFrame:
     """(label, line) for vertices and the distinct edges between them.
 
     `vertices` has vertex_id, label, properties in GraphSON's layout, and `sheet`: 0, or above for further
@@ -71,23 +76,20 @@ def to_lines(vertices: DataFrame, edges: DataFrame) -> DataFrame:
         "edge_label",
         "weight",
     )
-    hubs = _part_counts(ends, "vertex_id")
-    lists = (
-        _spread(ends, "vertex_id", "edge_id", hubs)
-        .groupBy("vertex_id", "part")
-        .agg(_edge_lists("inE", "outV"), _edge_lists("outE", "inV"))
-    )
+    # Once the hubs are saved Spark knows how few they are, and needs no shuffle of the edges to join them.
+    hubs = materialize(_find_hubs(ends, "vertex_id", items_per_line))
     parts = F.expr("if(sheet = 0, sequence(0, coalesce(n_parts, 1) - 1), array(-sheet))")
-    heads = attach(vertices, hubs, "vertex_id", "left").withColumn("part", F.explode(parts))
-    vertex = F.struct(
-        F.col("vertex_id").alias("id"),
-        "label",
-        F.struct("inE.*").alias("inE"),
-        F.struct("outE.*").alias("outE"),
-        "properties",
+    heads = vertices.join(hubs, "vertex_id", "left").withColumn("part", F.explode(parts))
+    # Lists get no smaller by partial aggregation, so the pieces of a line are brought together first.
+    pieces = union_all([heads, _with_part(ends, hubs, "vertex_id", "edge_id")]).repartition("vertex_id", "part")
+    lines = pieces.groupBy(F.col("vertex_id").alias("id"), "part").agg(
+        F.first("label", ignorenulls=True).alias("label"),
+        _edge_lists("inE", "outV"),
+        _edge_lists("outE", "inV"),
+        F.first("properties", ignorenulls=True).alias("properties"),
     )
-    line = F.to_json(vertex, {"ignoreNullFields": "true"})
-    return heads.join(lists, ["vertex_id", "part"], "left").select("label", line.alias("line"))
+    vertex = F.struct("id", "label", "inE", "outE", "properties")
+    return lines.select("label", F.to_json(vertex, {"ignoreNullFields": "true"}).alias("line"))
 
 
 def write_dump(lines: DataFrame, store: Store) -> str:
@@ -149,16 +151,15 @@ def _edges(graph: Graph) -> DataFrame:
     )
 
 
-def _part_counts(items: DataFrame, owner: str) -> DataFrame:
+def _find_hubs(items: DataFrame, owner: str, items_per_line: int) -> DataFrame:
     """(owner, n_parts) for the owners whose items don't fit on one line."""
-    return items.groupBy(owner).agg(F.ceil(F.count("*") / ITEMS_PER_LINE).alias("n_parts")).where("n_parts > 1")
+    return items.groupBy(owner).agg(F.ceil(F.count("*") / items_per_line).alias("n_parts")).where("n_parts > 1")
 
 
-def _spread(items: DataFrame, owner: str, item: str, part_counts: DataFrame | None = None) -> DataFrame:
-    """Partition items by their owner and `part`: the number, from 0, of the line on which they go."""
-    part_counts = _part_counts(items, owner) if part_counts is None else part_counts
+def _with_part(items: DataFrame, hubs: DataFrame, owner: str, item: str) -> DataFrame:
+    """Add each item's `part`: the number, from 0, of its owner's line on which it goes."""
     part = F.pmod(F.xxhash64(item), F.coalesce("n_parts", F.lit(1)))
-    return attach(items, part_counts, owner, "left").withColumn("part", part).repartition(owner, "part")
+    return attach(items, hubs, owner, "left").withColumn("part", part)
 
 
 def _edge_lists(side: str, far_end: str) -> Column:

@@ -1,17 +1,15 @@
-"""Joins that adaptive execution can split when a key is hot.
-
-Spark splits a skewed join only if both sides come straight from a shuffle, and, by default, only if the
-next step does not count on the join's partitioning. These helpers keep both conditions true.
-"""
+"""A join that adaptive execution can split when a key is hot."""
 
 from pyspark.sql import DataFrame
-
-
-def rebalanced(rows: DataFrame) -> DataFrame:
-    """The rows in partitions of even size, so that the next step does not inherit a hot key's task."""
-    return rows.hint("rebalance")
+from pyspark.sql import functions as F
 
 
 def attach(rows: DataFrame, summary: DataFrame, on: str | list[str], how: str = "inner") -> DataFrame:
-    """Join rows to a summary that was aggregated by the join key, such as the size of their group."""
-    return rows.join(rebalanced(summary), on, how)
+    """Join rows to a summary that was aggregated by the join key, such as the size of their group.
+
+    Spark splits a skewed join only if both sides come straight from a shuffle, and it would not shuffle a
+    summary that it knows to be partitioned by the key. `greatest(key, key)` is the same value without that
+    knowledge. It costs one more shuffle of the summary, and nothing if one side is small enough to broadcast.
+    """
+    keys = [on] if isinstance(on, str) else on
+    return rows.join(summary.withColumns({key: F.greatest(key, key) for key in keys}), keys, how)

@@ -6,7 +6,8 @@ from pyspark.sql import functions as F
 from foliograph.functions.keys import in_hash_sample, natural_key
 from foliograph.functions.values import choose
 from foliograph.graphson.prune import prune_keywords
-from foliograph.graphson.reader import first_value, read_dump, vertex_lines, vertex_totals
+from foliograph.graphson.reader import first_value, read_dump
+from foliograph.graphson.totals import read_vertex_totals
 from foliograph.graphson.writer import graph_lines, write_dump
 from foliograph.operators.unions import union_all
 from foliograph.plans.staged_build import BUILD_KEYS, current_documents, edge_tables, mention_tables, vertex_tables
@@ -32,7 +33,7 @@ def build_from_archive(spark: SparkSession, archive: str, output: str, stop_word
 
     keys = {kind.label: natural_key(*map(first_value, names)) for kind, names in BUILD_KEYS.items()}
     key = F.max(choose(F.col("label"), keys)).alias("natural_key")
-    return vertex_totals(vertex_lines(read_dump(spark, published)), key).select(
+    return read_vertex_totals(spark, published, key).select(
         "label", "natural_key", "vertex_id", "n_wrote", "n_present_in", "priority_sum", "count_sum"
     )
 

@@ -75,7 +75,7 @@ def vertex_tables(
         ARTICLE.table: documents.select(ARTICLE.id, *ARTICLE_FIELDS),
         AUTHOR.table: author_mentions.select(AUTHOR.id, *AUTHOR_NAME).distinct(),
         KEYWORD.table: keyword_mentions.select(KEYWORD.id, *KEYWORD_KEY).distinct(),
-        "author_affiliations": author_mentions.select(AUTHOR.id, "affiliation").distinct(),
+        "author_affiliations": author_mentions.select(AUTHOR.id, *AUTHOR.key).distinct(),
     }
 
 

@@ -1,5 +1,8 @@
 """A Spark session with the settings that suit these jobs."""
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark import SparkConf, SparkContext
 from pyspark.sql import SparkSession
 
@@ -13,6 +16,9 @@ DEFAULTS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Iterative jobs generate the same code again and again.
     "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.sql.codegen.useIdInClassName": "false",
+    "spark.sql.artifact.isolation.enabled": "false",
+    # Noting the Python call site of every column expression takes several round trips to the JVM.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     # Streams accept rows however late, so their state is too large for the heap.
     "spark.sql.streaming.stateStore.providerClass": (
@@ -29,3 +35,14 @@ def get_session(settings: dict[str, str] | None = None) -> SparkSession:
     SparkContext._ensure_initialized(conf=conf)
     merged = DEFAULTS | dict(SparkConf().getAll()) | (settings or {})
     return SparkSession.builder.config(map=merged).getOrCreate()
+
+
+@contextmanager
+def sql_setting(spark: SparkSession, name: str, value: object) -> Iterator[None]:
+    """Change a SQL setting for the length of a `with` block."""
+    earlier = spark.conf.get(name)
+    spark.conf.set(name, str(value))
+    try:
+        yield
+    finally:
+        spark.conf.set(name, earlier)

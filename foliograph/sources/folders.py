@@ -3,6 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from foliograph.session import sql_setting
+
 # Spark charges 4 MB for opening a file, which makes tasks of 32 small files. This many are run as one.
 SPLITS_PER_TASK = 32
 
@@ -39,8 +41,11 @@ def read_folder(spark: SparkSession, folder: str, name_pattern: str = "*") -> Da
     file_id is a hash of the path, and received_at the time of the last change. Empty files come with
     null content and time, so that they can be quarantined rather than go unnoticed.
     """
-    scan = spark.read.load(folder, "binaryFile", recursiveFileLookup=True, pathGlobFilter=name_pattern)
-    n_tasks = max(spark.sparkContext.defaultParallelism, scan.rdd.getNumPartitions() // SPLITS_PER_TASK)
+    n_cores = spark.sparkContext.defaultParallelism
+    # By default each subfolder is listed by a task of its own, which takes longer to start than to run.
+    with sql_setting(spark, "spark.sql.sources.parallelPartitionDiscovery.parallelism", n_cores):
+        scan = spark.read.load(folder, "binaryFile", recursiveFileLookup=True, pathGlobFilter=name_pattern)
+    n_tasks = max(n_cores, scan.rdd.getNumPartitions() // SPLITS_PER_TASK)
     filled = scan.select(
         F.col("path").alias("file_path"), "content", F.col("modificationTime").alias("received_at")
     ).coalesce(n_tasks)

@@ -10,6 +10,7 @@ from foliograph.graphson.conformance import quarantine_bad_properties
 from foliograph.graphson.load import load_dump, vertex_summary
 from foliograph.graphson.prune import prune_keywords, repair_dump
 from foliograph.graphson.reader import parse_lines, read_dump, vertex_lines
+from foliograph.graphson.totals import read_vertex_sizes
 from foliograph.schema import EDGE_KINDS, VERTEX_KINDS
 from foliograph.sources.tables import Graph, read_table
 from tests import plain
@@ -150,22 +151,26 @@ def test_exported_lines_have_the_graphson_layout(spark, store):
     assert list(map(json.loads, text_lines(f"{store.location('graphson_by_label')}/label=author"))) == [author]
 
 
-def test_hubs_take_several_lines_and_lose_no_edge(spark, odd_dir, store, monkeypatch):
-    monkeypatch.setattr(writer, "ITEMS_PER_LINE", 10)
-    assert_matches_sql(queries.graphson_export(spark, odd_dir), odd_dir, sql.GRAPHSON_EXPORT)
+def test_hubs_take_several_lines_and_lose_no_edge(spark, odd_dir, store):
+    location = writer.export_graph(Graph.read(spark, odd_dir), store, items_per_line=10)
+    assert_matches_sql(read_vertex_sizes(spark, location), odd_dir, sql.GRAPHSON_EXPORT)
 
-    lines = text_lines(writer.export_graph(Graph.read(spark, odd_dir), store))
+    lines = text_lines(location)
     plain.assert_listed_at_both_ends(lines)
     assert max(line.count('"inV"') + line.count('"outV"') for line in lines) < 30
     reshuffled = Graph(lambda name: read_table(spark, odd_dir, name).repartition(5))
-    assert sorted(text_lines(writer.export_graph(reshuffled, store))) == sorted(lines)
+    assert sorted(text_lines(writer.export_graph(reshuffled, store, items_per_line=10))) == sorted(lines)
 
 
-def test_a_long_list_of_affiliations_takes_several_lines_with_distinct_ids(spark, monkeypatch):
-    monkeypatch.setattr(writer, "ITEMS_PER_LINE", 10)
+def test_a_damaged_line_fails_the_reading_back_of_an_export(spark, tmp_path):
+    with pytest.raises(Exception, match="MALFORMED_RECORD_IN_PARSING"):
+        read_vertex_sizes(spark, write_files(tmp_path, {"part-0.txt": KEPT[0][:-1].encode()})).collect()
+
+
+def test_a_long_list_of_affiliations_takes_several_lines_with_distinct_ids(spark):
     places = [f"Lab {number}" for number in range(45)]
-    affiliations = frame(spark, "author_id bigint, affiliation string", [(1, place) for place in places])
-    lines = writer.graph_lines(graph_of(spark, author_vertices=[(1, "Li", "Na")]), affiliations).collect()
+    affiliations = frame(spark, "author_vertices", [(1, "Li", "Na", place) for place in places])
+    lines = writer.graph_lines(graph_of(spark), affiliations, items_per_line=10).collect()
     entries = [entry for row in lines for entry in json.loads(row.line)["properties"].get("affiliations", [])]
     assert len(lines) == 5
     assert sorted(entry["value"] for entry in entries) == sorted(places)
