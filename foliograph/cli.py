@@ -2,6 +2,7 @@
 
 import argparse
 import inspect
+import logging
 from collections.abc import Sequence
 
 from foliograph import commands
@@ -14,11 +15,13 @@ def main(argv: Sequence[str] | None = None) -> None:
     """Run one command. Its report, if it makes one, is published beside its output and shown in part."""
     arguments = vars(_parser().parse_args(argv))
     command = arguments.pop("command")
+    logging.basicConfig(format="%(asctime)s %(message)s")
+    logging.getLogger("foliograph").setLevel(logging.INFO)
     spark = get_session()
     report = command(spark, **arguments)
     if report is not None:
         name = arguments.get("name", f"{command.__name__}_report")
-        Store(spark, arguments["output"]).write(name, report).show(truncate=40)
+        Store(spark, arguments.get("output") or arguments["data"]).write(name, report).show(truncate=40)
 
 
 def _parser() -> argparse.ArgumentParser:
@@ -29,10 +32,16 @@ def _parser() -> argparse.ArgumentParser:
         subcommand.set_defaults(command=command)
         _, *parameters = inspect.signature(command).parameters.values()
         for parameter in parameters:
-            if parameter.default is parameter.empty:
-                subcommand.add_argument(parameter.name)
-            else:
-                option = f"--{parameter.name.replace('_', '-')}"
-                hint = "default: %(default)s" if parameter.default != "" else None
-                subcommand.add_argument(option, type=parameter.annotation, default=parameter.default, help=hint)
+            _add_argument(subcommand, parameter)
     return parser
+
+
+def _add_argument(subcommand: argparse.ArgumentParser, parameter: inspect.Parameter) -> None:
+    meaning = commands.ARGUMENTS[parameter.name]
+    if parameter.default is parameter.empty:
+        subcommand.add_argument(parameter.name, help=meaning)
+        return
+    if parameter.default != "":
+        meaning += " (default: %(default)s)"
+    option = f"--{parameter.name.replace('_', '-')}"
+    subcommand.add_argument(option, type=parameter.annotation, default=parameter.default, help=meaning)

@@ -3,17 +3,22 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from foliograph.catalog import all_queries
+from foliograph.extract.keywords import KeywordCounter, keywords_by_shape
 from foliograph.graphson.audit import audit_edges
 from foliograph.graphson.load import load_dump
 from foliograph.graphson.prune import prune_keywords, repair_dump
 from foliograph.graphson.reader import read_dump, vertex_lines
-from foliograph.graphson.writer import export_graph, split_by_label
-from foliograph.maintenance import edges, merge, upsert
+from foliograph.graphson.writer import ITEMS_PER_LINE, export_graph, split_by_label
+from foliograph.learning.tagger import keywords_by_tagger, load_tagger, publish_tagger
+from foliograph.maintenance import merge
+from foliograph.maintenance.delivery import merge_delivery
+from foliograph.maintenance.deposit import deposit_wrote_edges
 from foliograph.maintenance.numbering import store_graph
 from foliograph.plans.archive_build import build_from_archive, build_sample
 from foliograph.plans.folder_ingest import ingest_folder
 from foliograph.plans.staged_build import build_graph
-from foliograph.search.index import build_index
+from foliograph.search.fulltext import search_authors, search_keywords, search_titles
+from foliograph.search.index import INDEX_TABLE, build_index
 from foliograph.sources.archive import read_archive, write_archive
 from foliograph.sources.article_xml import save_parsed
 from foliograph.sources.edge_files import load_edge_files, read_edge_files
@@ -23,23 +28,50 @@ from foliograph.sources.tables import Graph, read_stop_words, read_table
 from foliograph.streaming.articles import XmlIngest
 from foliograph.streaming.runtime import read_feed
 
+# What each parameter of a command means, for --help.
+ARGUMENTS = {
+    "archive": "a folder of sequence files of (path, bytes)",
+    "data": "a data folder, which holds tables such as those of the stored graph",
+    "delivery": "a data folder with the table parsed_articles, as `parse` makes it",
+    "dump": "a file or folder tree of GraphSON lines",
+    "feed": "a folder in which Parquet files of the table article_files arrive",
+    "folder": "a folder tree of input files",
+    "fraction": "the share of the files to use",
+    "interval": "how often to look for new files, such as '5 minutes'",
+    "items_per_line": "about how many edges go on one line; hubs take several lines",
+    "name": "the name of a query; an unknown one is answered with the list",
+    "name_pattern": "a glob that file names must match",
+    "output": "the folder under which results are published",
+    "requests": "a data folder with the table lookup_requests",
+    "seed": "which sample to draw",
+    "stop_after": "the last stage to run: documents, mentions, vertices or edges",
+    "stop_words": "a text file with one stop word to a line, in place of Spark's list for English",
+    "tagger": "the output folder of `train-tagger`, to tag keywords in context and not by spelling",
+}
+
 
 def pack(spark: SparkSession, folder: str, archive: str, name_pattern: str = "*.nxml") -> None:
     """Pack a folder tree of XML files into a new archive of sequence files."""
     write_archive(read_folder(spark, folder, name_pattern), archive, stamped=True)
 
 
-def build(spark: SparkSession, archive: str, output: str, stop_words: str = "") -> DataFrame:
+def build(spark: SparkSession, archive: str, output: str, stop_words: str = "", tagger: str = "") -> DataFrame:
     """Turn an archive of article XML into an audited GraphSON graph."""
-    return build_from_archive(spark, archive, output, read_stop_words(spark, stop_words))
+    return build_from_archive(spark, archive, output, _keyword_counter(spark, stop_words, tagger))
 
 
 def sample(
-    spark: SparkSession, archive: str, output: str, fraction: float = 0.01, seed: int = 81, stop_words: str = ""
+    spark: SparkSession,
+    archive: str,
+    output: str,
+    fraction: float = 0.01,
+    seed: int = 81,
+    stop_words: str = "",
+    tagger: str = "",
 ) -> DataFrame:
     """Try the build on a repeatable sample of an archive, and report the size of its graph."""
     files = read_archive(spark, archive)
-    return build_sample(files, read_stop_words(spark, stop_words), Store(spark, output), fraction, seed)
+    return build_sample(files, _keyword_counter(spark, stop_words, tagger), Store(spark, output), fraction, seed)
 
 
 def parse(spark: SparkSession, archive: str, output: str) -> None:
@@ -47,10 +79,19 @@ def parse(spark: SparkSession, archive: str, output: str) -> None:
     save_parsed(read_archive(spark, archive), Store(spark, output))
 
 
-def build_tables(spark: SparkSession, data: str, output: str, stop_after: str = "edges", stop_words: str = "") -> None:
-    """Build vertex and edge tables from the parsed_articles in a data folder. Run it again to resume."""
-    records = read_table(spark, data, "parsed_articles")
-    build_graph(records, read_stop_words(spark, stop_words), Store(spark, output), stop_after)
+def build_tables(
+    spark: SparkSession, delivery: str, output: str, stop_after: str = "edges", stop_words: str = "", tagger: str = ""
+) -> None:
+    """Build vertex and edge tables from the parsed_articles of a delivery. Run it again to resume."""
+    records = read_table(spark, delivery, "parsed_articles")
+    build_graph(records, _keyword_counter(spark, stop_words, tagger), Store(spark, output), stop_after)
+
+
+def train_tagger(spark: SparkSession, data: str, output: str) -> DataFrame:
+    """Learn a part-of-speech tagger from a data folder's tagged_sentences, and report its held-out accuracy."""
+    store = Store(spark, output)
+    publish_tagger(read_table(spark, data, "tagged_sentences"), store)
+    return store.read("held_out_accuracy")
 
 
 def ingest(spark: SparkSession, folder: str, output: str) -> None:
@@ -89,9 +130,9 @@ def load(spark: SparkSession, dump: str, data: str) -> None:
     store_graph(loaded, Store(spark, data))
 
 
-def export(spark: SparkSession, data: str, output: str) -> None:
+def export(spark: SparkSession, data: str, output: str, items_per_line: int = ITEMS_PER_LINE) -> None:
     """Export the stored graph of a data folder as GraphSON, per label and merged."""
-    export_graph(Graph.read(spark, data), Store(spark, output))
+    export_graph(Graph.read(spark, data), Store(spark, output), items_per_line)
 
 
 def index(spark: SparkSession, data: str) -> None:
@@ -99,29 +140,45 @@ def index(spark: SparkSession, data: str) -> None:
     build_index(Graph.read(spark, data), Store(spark, data))
 
 
-def update(spark: SparkSession, delivery: str, data: str, stop_words: str = "") -> None:
-    """Merge the parsed_articles of a delivery into a stored graph: articles, authors and keyword edges."""
-    records, store = read_table(spark, delivery, "parsed_articles"), Store(spark, data)
-    upsert.upsert_articles(Graph.read(spark, data), records, store)
-    upsert.upsert_authors(Graph.read(spark, data), records, store)
-    edges.refresh_keyword_edges(Graph.read(spark, data), records, read_stop_words(spark, stop_words), store)
+def search(spark: SparkSession, requests: str, data: str, output: str) -> None:
+    """Answer a batch of searches from the stored index, as title_hits, author_hits and keyword_hits."""
+    asked = read_table(spark, requests, "lookup_requests")
+    graph, entries = Graph.read(spark, data), Store(spark, data).read(INDEX_TABLE)
+    hits = {
+        "title_hits": search_titles(graph, entries, asked),
+        "author_hits": search_authors(entries, asked),
+        "keyword_hits": search_keywords(graph, entries, asked),
+    }
+    Store(spark, output).write_all(hits)
+
+
+def update(spark: SparkSession, delivery: str, data: str, stop_words: str = "", tagger: str = "") -> DataFrame:
+    """Merge the parsed_articles of a delivery into a stored graph, with their authors, keywords and edges."""
+    records = read_table(spark, delivery, "parsed_articles")
+    count_keywords = _keyword_counter(spark, stop_words, tagger)
+    changes = merge_delivery(Graph.read(spark, data), records, count_keywords, Store(spark, data))
+    _renew_index(spark, data)
+    return changes
 
 
 def deposit_edges(spark: SparkSession, folder: str, data: str) -> None:
     """Add the wrote edges in a folder of exported JSON arrays to a stored graph, unless it has them."""
-    edges.deposit_wrote_edges(Graph.read(spark, data), read_edge_files(spark, folder), Store(spark, data))
+    deposit_wrote_edges(Graph.read(spark, data), read_edge_files(spark, folder), Store(spark, data))
 
 
 def merge_duplicates(spark: SparkSession, data: str) -> None:
     """Merge a stored graph's duplicate articles and keywords, and move their edges to the survivors."""
     merge.merge_duplicates(Graph.read(spark, data), Store(spark, data))
+    _renew_index(spark, data)
 
 
-def watch(spark: SparkSession, feed: str, output: str, interval: str = "", stop_words: str = "") -> DataFrame:
+def watch(
+    spark: SparkSession, feed: str, output: str, interval: str = "", stop_words: str = "", tagger: str = ""
+) -> DataFrame:
     """Ingest the article_files that arrive in a folder at every interval, or without one until caught up."""
     job = XmlIngest(Store(spark, output))
     files = read_feed(spark, feed, "article_files")
-    job.start(files, read_stop_words(spark, stop_words), interval).awaitTermination()
+    job.start(files, _keyword_counter(spark, stop_words, tagger), interval).awaitTermination()
     return job.result()
 
 
@@ -131,3 +188,14 @@ def query(spark: SparkSession, name: str, data: str, output: str) -> DataFrame:
     if name not in queries:
         raise SystemExit(f"There is no query {name}. Choose one of: {', '.join(queries)}")
     return queries[name](spark, data)
+
+
+def _keyword_counter(spark: SparkSession, stop_words: str, tagger: str) -> KeywordCounter:
+    words = read_stop_words(spark, stop_words)
+    return keywords_by_tagger(load_tagger(Store(spark, tagger)), words) if tagger else keywords_by_shape(words)
+
+
+def _renew_index(spark: SparkSession, data: str) -> None:
+    """Keep the data folder's index, if it has one, in step with its changed vertices."""
+    if Store(spark, data).has(INDEX_TABLE):
+        index(spark, data)

@@ -1,5 +1,7 @@
 """Keywords and present_in edges from abstracts."""
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -10,6 +12,11 @@ from foliograph.schema import KEYWORD_KEY
 # A stop list of up to this many words travels inside the plan; a longer one is joined.
 MAX_INLINE_STOP_WORDS = 5_000
 
+# How a job finds keywords. Given documents with an `abstract` and the name of their unique key, it returns
+# (key, keyword, tag, term_count) for each distinct tagged keyword. A document without keywords gets the
+# placeholder ('', '', 0), so that its article still has an edge.
+KeywordCounter = Callable[[DataFrame, str], DataFrame]
+
 
 def tagged_tokens(records: DataFrame) -> DataFrame:
     """Every token of every abstract in order, with its fine and coarse tag."""
@@ -26,31 +33,29 @@ def without_stop_words(rows: DataFrame, word: Column | str, stop_words: DataFram
     return rows.join(stops, F.lower(word) == F.col("_stop_word"), "left_anti")
 
 
-def keyword_counts(documents: DataFrame, key: str, stop_words: DataFrame) -> DataFrame:
-    """(key, keyword, tag, term_count) for each distinct keyword of each `abstract`; `key` is unique.
+def keywords_by_shape(stop_words: DataFrame) -> KeywordCounter:
+    """Count the tokens other than stop words, each tagged by its spelling.
 
-    A document without keywords gets the placeholder ('', '', 0), so that its article still has an edge.
     With a stop list of ordinary length all of this happens inside the row, without a shuffle.
     """
     stop_list = [row.word for row in stop_words.limit(MAX_INLINE_STOP_WORDS + 1).collect()]
-    counts = word_counts(tokens("abstract"))
-    if len(stop_list) <= MAX_INLINE_STOP_WORDS:
-        kept = F.filter(counts, lambda counted: ~F.lower(counted.word).isin(stop_list))
-        words = documents.select(key, F.inline_outer(kept))
-    else:
-        kept = without_stop_words(documents.select(key, F.inline(counts)), "word", stop_words)
-        words = documents.select(key).join(kept, key, "left")
-    word = F.col("word")
-    return words.select(
-        key,
-        or_blank(word).alias("keyword"),
-        F.when(word.isNull(), "").otherwise(shape_tag(word)).alias("tag"),
-        or_zero("n").alias("term_count"),
-    )
+
+    def count_keywords(documents: DataFrame, key: str) -> DataFrame:
+        counts = word_counts(tokens("abstract"))
+        if len(stop_list) <= MAX_INLINE_STOP_WORDS:
+            kept = F.filter(counts, lambda counted: ~F.lower(counted.word).isin(stop_list))
+            words = documents.select(key, F.inline_outer(kept))
+        else:
+            kept = without_stop_words(documents.select(key, F.inline(counts)), "word", stop_words)
+            words = documents.select(key).join(kept, key, "left")
+        tag = F.when(F.isnull("word"), "").otherwise(shape_tag(F.col("word")))
+        return words.select(key, or_blank("word").alias("keyword"), tag.alias("tag"), or_zero("n").alias("term_count"))
+
+    return count_keywords
 
 
 def vocabulary(counts: DataFrame) -> DataFrame:
-    """One row per tagged keyword of `keyword_counts`, with how many documents have it and how often."""
+    """One row per tagged keyword of a `KeywordCounter`, with how many documents have it and how often."""
     return counts.groupBy(KEYWORD_KEY).agg(
         F.count("*").alias("n_records"),
         F.min("term_count").alias("min_count"),

@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from foliograph.extract.authors import author_entries, authors_by_name
 from foliograph.extract.identity import cluster_articles, split_namesakes
 from foliograph.extract.ids import assign_stable_ids, dense_keyword_index, key_fanout
-from foliograph.extract.keywords import keyword_counts, tagged_tokens, vocabulary
+from foliograph.extract.keywords import keywords_by_shape, tagged_tokens, vocabulary
 from foliograph.schema import ARTICLE_FIELDS, AUTHOR_KEY
 from foliograph.sources.store import Store
 from foliograph.sources.tables import read_delivery, read_table
@@ -25,8 +25,8 @@ def wrote_edge_extract(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def keyword_edge_extract(spark: SparkSession, data_dir: str) -> DataFrame:
     """One present_in edge per record and keyword, with the keyword's count in the abstract."""
-    records = read_delivery(spark, data_dir, "parsed_articles")
-    return keyword_counts(records, "record_id", read_table(spark, data_dir, "stop_words"))
+    count_keywords = keywords_by_shape(read_table(spark, data_dir, "stop_words"))
+    return count_keywords(read_delivery(spark, data_dir, "parsed_articles"), "record_id")
 
 
 def author_dimension(spark: SparkSession, data_dir: str) -> DataFrame:

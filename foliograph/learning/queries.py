@@ -13,18 +13,14 @@ from foliograph.sources.tables import Graph, read_delivery, read_table
 def pos_tagger_train(spark: SparkSession, data_dir: str) -> DataFrame:
     """Train and save a part-of-speech tagger, tag the held-out sentences with it, and save its accuracy."""
     sentences = read_delivery(spark, data_dir, "tagged_sentences")
-    store = Store.scratch(spark, "tagger")
-    tagger.save_tagger(tagger.train_tagger(sentences), store)
-    tagged = store.write("held_out_tags", tagger.tag_held_out(tagger.load_tagger(store), sentences))
-    store.write("held_out_accuracy", tagger.accuracy_report(tagged))
-    return tagged.drop("tag")
+    return tagger.publish_tagger(sentences, Store.scratch(spark, "tagger")).drop("tag")
 
 
 def keyword_edges_learned_tags(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every abstract's keywords under learned tags, so that one word can be a noun here and a verb there."""
     model = tagger.train_tagger(read_delivery(spark, data_dir, "tagged_sentences"))
     records = read_delivery(spark, data_dir, "parsed_articles")
-    return tagger.tagged_keyword_counts(model, records, read_table(spark, data_dir, "stop_words"))
+    return tagger.tags_per_keyword(model, records, read_table(spark, data_dir, "stop_words"))
 
 
 def author_disambiguation(spark: SparkSession, data_dir: str) -> DataFrame:

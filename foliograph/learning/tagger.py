@@ -10,7 +10,7 @@ from pyspark.ml.feature import HashingTF, IndexToString, StringIndexer
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from foliograph.extract.keywords import without_stop_words
+from foliograph.extract.keywords import KeywordCounter, without_stop_words
 from foliograph.functions.text import WORD, tokens, word_counts
 from foliograph.functions.values import let
 from foliograph.sources.store import Store
@@ -39,9 +39,17 @@ def train_tagger(sentences: DataFrame, n_features: int = N_FEATURES) -> Pipeline
     return Pipeline(stages=steps).fit(tags.transform(examples))
 
 
-def save_tagger(tagger: PipelineModel, store: Store) -> None:
-    """Publish the model as `tagger`."""
-    store.write_folder("tagger", tagger.save)
+def publish_tagger(sentences: DataFrame, store: Store) -> DataFrame:
+    """Train and publish a `tagger`, then test the saved model on the held-out sentences.
+
+    Publishes `held_out_accuracy` and `held_out_tags`, and returns the latter: (sentence_id, position, token,
+    tag, predicted_tag).
+    """
+    store.write_folder("tagger", train_tagger(sentences).save)
+    tagged = load_tagger(store).transform(sentence_tokens(sentences.where("held_out")))
+    tagged = store.write("held_out_tags", tagged.select("sentence_id", "position", "token", "tag", "predicted_tag"))
+    store.write("held_out_accuracy", accuracy_report(tagged))
+    return tagged
 
 
 def load_tagger(store: Store) -> PipelineModel:
@@ -49,12 +57,6 @@ def load_tagger(store: Store) -> PipelineModel:
     return PipelineModel.load(store.location("tagger"))
 
 
-def tag_held_out(tagger: PipelineModel, sentences: DataFrame) -> DataFrame:
-    """(sentence_id, position, token, tag, predicted_tag) for the tokens of the held-out sentences."""
-    tagged = tagger.transform(sentence_tokens(sentences.where("held_out")))
-    return tagged.select("sentence_id", "position", "token", "tag", "predicted_tag")
-
-
 def accuracy_report(tagged: DataFrame) -> DataFrame:
     """How often `predicted_tag` is right, per true tag and, in the row with a null tag, over all."""
     counts = tagged.where("tag IS NOT NULL").rollup("tag").agg(
@@ -63,12 +65,22 @@ def accuracy_report(tagged: DataFrame) -> DataFrame:
     return counts.selectExpr("*", "n_correct / n_tokens AS accuracy")
 
 
-def tagged_keyword_counts(tagger: PipelineModel, records: DataFrame, stop_words: DataFrame) -> DataFrame:
+def keywords_by_tagger(tagger: PipelineModel, stop_words: DataFrame) -> KeywordCounter:
+    """Count the tokens other than stop words, each tagged in context. One word can give several keywords."""
+
+    def count_keywords(documents: DataFrame, key: str) -> DataFrame:
+        occurrences = _tagged_keywords(tagger, documents, key, stop_words)
+        counts = occurrences.groupBy(key, "keyword", "tag").agg(F.count("*").cast("int").alias("term_count"))
+        return documents.select(key).join(counts, key, "left").fillna({"keyword": "", "tag": "", "term_count": 0})
+
+    return count_keywords
+
+
+def tags_per_keyword(tagger: PipelineModel, records: DataFrame, stop_words: DataFrame) -> DataFrame:
     """Each record's keywords with their count, the tags they got in context, and the count for each tag."""
-    words = _in_context(records, tokens("abstract", WORD_OR_MARK), "record_id").where(F.col("token").rlike(WORD))
-    tagged = tagger.transform(_with_clues(without_stop_words(words, "token", stop_words)))
-    keywords = tagged.groupBy("record_id", F.col("token").alias("keyword")).agg(
-        F.count("*").cast("int").alias("term_count"), word_counts(F.collect_list("predicted_tag")).alias("counted")
+    occurrences = _tagged_keywords(tagger, records, "record_id", stop_words)
+    keywords = occurrences.groupBy("record_id", "keyword").agg(
+        F.count("*").cast("int").alias("term_count"), word_counts(F.collect_list("tag")).alias("counted")
     )
     return keywords.withColumns({"tags": F.col("counted.word"), "tag_counts": F.col("counted.n")}).drop("counted")
 
@@ -79,6 +91,13 @@ def sentence_tokens(sentences: DataFrame) -> DataFrame:
     return _with_clues(placed.where("token IS NOT NULL"))
 
 
+def _tagged_keywords(tagger: PipelineModel, documents: DataFrame, key: str, stop_words: DataFrame) -> DataFrame:
+    """(key, keyword, tag) for every occurrence of a keyword in an `abstract`."""
+    words = _in_context(documents, tokens("abstract", WORD_OR_MARK), key).where(F.col("token").rlike(WORD))
+    tagged = tagger.transform(_with_clues(without_stop_words(words, "token", stop_words)))
+    return tagged.selectExpr(key, "token AS keyword", "predicted_tag AS tag")
+
+
 def _in_context(texts: DataFrame, words: Column, key: str, tags: Column | None = None) -> DataFrame:
     """One row per word with its neighbours. A full stop stands in where a text begins or ends."""
 

@@ -22,27 +22,28 @@ def merge_duplicates(graph: Graph, store: Store) -> DataFrame:
     remaining edges with how many were merged into each, and whether any of those moved.
     """
     candidates = {ARTICLE: graph.articles.where(any_filled(ID_TRIPLE)), KEYWORD: graph.keywords}
-    maps = store.write_all(
-        {
-            f"merged_{kind.label}_ids": link_to_lowest(rows.fillna("", kind.key), kind.key, kind.id).toDF(kind.id, "survivor_id")
-            for kind, rows in candidates.items()
-        }
-    )
+    maps = store.write_all({f"merged_{kind.label}_ids": _survivors(rows, kind) for kind, rows in candidates.items()})
     survivors = dict(zip(candidates, maps.values(), strict=True))
     merged = union_all(_move_edges(graph.table(kind), kind, survivors) for kind in EDGE_KINDS)
     merged = store.write("merged_edges", merged)
 
-    tables = {kind.table: graph.table(kind).join(ids, kind.id, "left_anti") for kind, ids in survivors.items()}
-    for kind in EDGE_KINDS:
-        tables[kind.table] = (
-            merged.where(F.col("edge_label") == kind.label)
-            .select("edge_id", "source_id", ARTICLE.id, "weight", "loaded_at")
-            .withColumnsRenamed({"source_id": kind.source.id, "weight": kind.weight_column})
-        )
-    store.write_all(tables)
+    # Edges go first. As long as the duplicates are stored, a run that dies in between can be repeated.
+    store.write_all({kind.table: _edge_table(merged, kind) for kind in EDGE_KINDS})
+    store.write_all({kind.table: graph.table(kind).join(ids, kind.id, "left_anti") for kind, ids in survivors.items()})
     return merged.drop("edge_id", "loaded_at")
 
 
+def _survivors(vertices: DataFrame, kind: VertexKind) -> DataFrame:
+    """The id of each vertex that is merged away, and the `survivor_id` that takes its place."""
+    return link_to_lowest(vertices.fillna("", kind.key), kind.key, kind.id).toDF(kind.id, "survivor_id")
+
+
+def _edge_table(merged: DataFrame, kind: EdgeKind) -> DataFrame:
+    return merged.where(F.col("edge_label") == kind.label).selectExpr(
+        "edge_id", f"source_id AS {kind.source.id}", ARTICLE.id, f"weight AS {kind.weight_column}", "loaded_at"
+    )
+
+
 def _move_edges(edges: DataFrame, kind: EdgeKind, survivors: dict[VertexKind, DataFrame]) -> DataFrame:
     edges = edges.withColumn("moved", F.lit(False))
     for end in (kind.source, ARTICLE):

@@ -2,9 +2,12 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from foliograph.extract.keywords import keywords_by_shape
 from foliograph.maintenance.audit import author_order_faults, loose_ends, shared_keys
-from foliograph.maintenance.edges import deposit_wrote_edges, refresh_keyword_edges
+from foliograph.maintenance.delivery import merge_delivery
+from foliograph.maintenance.deposit import deposit_wrote_edges
 from foliograph.maintenance.merge import merge_duplicates
+from foliograph.maintenance.refresh import refresh_keyword_edges, refresh_wrote_edges
 from foliograph.maintenance.upsert import upsert_articles, upsert_authors
 from foliograph.schema import VERTEX_KINDS
 from foliograph.sources.store import Store
@@ -46,8 +49,22 @@ def wrote_edge_deposit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def keyword_edge_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """Replace the keyword edges of articles that were delivered again, and list the differences."""
-    records, stop_words = (read_table(spark, data_dir, name) for name in ("parsed_articles", "stop_words"))
-    return refresh_keyword_edges(Graph.read(spark, data_dir), records, stop_words, Store.scratch(spark, "refresh"))
+    records = read_table(spark, data_dir, "parsed_articles")
+    count_keywords = keywords_by_shape(read_table(spark, data_dir, "stop_words"))
+    return refresh_keyword_edges(Graph.read(spark, data_dir), records, count_keywords, Store.scratch(spark, "refresh"))
+
+
+def wrote_edge_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Replace the wrote edges of articles that were delivered again, and list the differences."""
+    records = read_table(spark, data_dir, "parsed_articles")
+    return refresh_wrote_edges(Graph.read(spark, data_dir), records, Store.scratch(spark, "refresh"))
+
+
+def graph_delivery_merge(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Merge the parsed articles with their authors and keywords into the graph, and count the changes."""
+    records = read_table(spark, data_dir, "parsed_articles")
+    count_keywords = keywords_by_shape(read_table(spark, data_dir, "stop_words"))
+    return merge_delivery(Graph.read(spark, data_dir), records, count_keywords, Store.scratch(spark, "delivery"))
 
 
 def duplicate_vertex_merge(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -158,6 +158,35 @@ SELECT article_id, keyword, tag, old_count, new_count,
 FROM stale FULL JOIN fresh USING (article_id, keyword, tag)
 """
 
+WROTE_EDGE_REFRESH = f"""
+WITH {BLANKED_VERTICES}, {WINNERS}, {AUTHOR_ENTRIES},
+refreshed AS (SELECT article_id, record_id FROM articles JOIN winners USING (pmid, pmc, doi)),
+fresh AS (
+    SELECT article_id, sur_name, first_name, affiliation, priority
+    FROM refreshed JOIN padded_entries USING (record_id)
+),
+stale AS (
+    SELECT article_id, sur_name, first_name, affiliation, priority
+    FROM refreshed JOIN wrote_edges USING (article_id) JOIN authors USING (author_id)
+)
+SELECT *, 'inserted' AS action FROM (FROM fresh EXCEPT FROM stale)
+UNION ALL SELECT *, 'deleted' FROM (FROM stale EXCEPT FROM fresh)
+UNION ALL SELECT *, 'unchanged' FROM (FROM stale INTERSECT FROM fresh)
+"""
+
+GRAPH_DELIVERY_MERGE = f"""
+WITH {BLANKED_VERTICES}, {WINNERS}, {AUTHOR_ENTRIES}, {KEYWORD_COUNTS},
+unseen AS (SELECT record_id FROM winners ANTI JOIN articles USING (pmid, pmc, doi)),
+actions AS (
+    SELECT 'article' AS label, action FROM ({ARTICLE_UPSERT})
+    UNION ALL SELECT 'wrote', action FROM ({WROTE_EDGE_REFRESH})
+    UNION ALL SELECT 'present_in', action FROM ({KEYWORD_EDGE_REFRESH})
+    UNION ALL SELECT 'wrote', 'inserted' FROM unseen JOIN padded_entries USING (record_id)
+    UNION ALL SELECT 'present_in', 'inserted' FROM unseen JOIN padded_counts USING (record_id)
+)
+SELECT label, action, count(*) AS n FROM actions GROUP BY ALL
+"""
+
 DUPLICATE_VERTEX_MERGE = f"""
 WITH {BLANKED_VERTICES}, {ALL_EDGES},
 article_map AS (

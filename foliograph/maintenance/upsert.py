@@ -2,8 +2,13 @@
 
 Each job publishes a whole new table in its store and leaves its inputs alone. To carry on from there,
 give the next job `graph.updated_by(store)`.
+
+New vertices are numbered above all stored ones. If edge tables may dangle, name them as `referrers`: the ids
+that they point at are then skipped too, so that no old edge attaches to a new vertex.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -33,7 +38,7 @@ def with_new_ids(rows: DataFrame, key: list[str], name: str, *tables: DataFrame)
     return number_all(rows, key, name, start=0 if highest is None else highest + 1)
 
 
-def upsert_articles(graph: Graph, records: DataFrame, store: Store) -> DataFrame:
+def upsert_articles(graph: Graph, records: DataFrame, store: Store, referrers: Sequence[DataFrame] = ()) -> DataFrame:
     """Merge records into the article vertices by id triple; the newest record of a triple wins.
 
     Publishes `article_vertices`, and `unidentified_records` for records with a blank triple. Returns every
@@ -45,7 +50,7 @@ def upsert_articles(graph: Graph, records: DataFrame, store: Store) -> DataFrame
     )
     updated = stored.join(winners, ID_TRIPLE).where("before != struct(full_title, publication_year)")
     unseen = winners.join(lowest_ids(graph.articles, ARTICLE), ID_TRIPLE, "left_anti")
-    inserted = with_new_ids(unseen, ID_TRIPLE, ARTICLE.id, graph.articles)
+    inserted = with_new_ids(unseen, ID_TRIPLE, ARTICLE.id, graph.articles, *referrers)
     changes = union_all(
         rows.select(ARTICLE.id, *ARTICLE_FIELDS, F.lit(action).alias("action"))
         for action, rows in {"updated": updated, "inserted": inserted}.items()
@@ -65,7 +70,7 @@ def upsert_articles(graph: Graph, records: DataFrame, store: Store) -> DataFrame
     )
 
 
-def upsert_authors(graph: Graph, records: DataFrame, store: Store) -> DataFrame:
+def upsert_authors(graph: Graph, records: DataFrame, store: Store, referrers: Sequence[DataFrame] = ()) -> DataFrame:
     """Add the records' unseen authors to `author_vertices`. Stored authors never change.
 
     Returns the map from every delivered (sur_name, first_name, affiliation) to its author_id.
@@ -75,7 +80,7 @@ def upsert_authors(graph: Graph, records: DataFrame, store: Store) -> DataFrame:
     resolved = materialize(delivered.join(known, AUTHOR_KEY, "left"))
     matched = resolved.where("stored_id IS NOT NULL").selectExpr("*", "'matched' AS action", "stored_id AS author_id")
     unseen = resolved.where("stored_id IS NULL").withColumn("action", F.lit("inserted"))
-    inserted = with_new_ids(unseen, AUTHOR_KEY, AUTHOR.id, graph.authors)
+    inserted = with_new_ids(unseen, AUTHOR_KEY, AUTHOR.id, graph.authors, *referrers)
     tables = {
         AUTHOR.table: union_all([graph.authors, inserted.select(AUTHOR.id, *AUTHOR_KEY)]),
         "delivered_authors": matched.unionByName(inserted),

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from foliograph.extract.keywords import KeywordCounter
 from foliograph.functions.keys import in_hash_sample, natural_key
 from foliograph.functions.values import choose
 from foliograph.graphson.prune import prune_keywords
@@ -19,7 +20,7 @@ from foliograph.sources.store import Store
 from foliograph.sources.tables import Graph
 
 
-def build_from_archive(spark: SparkSession, archive: str, output: str, stop_words: DataFrame) -> DataFrame:
+def build_from_archive(spark: SparkSession, archive: str, output: str, count_keywords: KeywordCounter) -> DataFrame:
     """Parse an archive, write its graph per label, merge, audit and prune it, and publish it as `graph`.
 
     Files that can't be parsed go to `unreadable_files`. Returns one row per vertex of the published
@@ -27,7 +28,7 @@ def build_from_archive(spark: SparkSession, archive: str, output: str, stop_word
     """
     store = Store(spark, output)
     parsed = materialize(parse_files(read_archive(spark, archive)))
-    _, lines = _assemble(parsed, stop_words, store)
+    _, lines = _assemble(parsed, count_keywords, store)
     merged = write_dump(lines, store)
     published = prune_keywords(read_dump(spark, merged), store, "graph")
 
@@ -39,7 +40,7 @@ def build_from_archive(spark: SparkSession, archive: str, output: str, stop_word
 
 
 def build_sample(
-    files: DataFrame, stop_words: DataFrame, store: Store, fraction: float = 0.01, seed: int = 81
+    files: DataFrame, count_keywords: KeywordCounter, store: Store, fraction: float = 0.01, seed: int = 81
 ) -> DataFrame:
     """A trial build on a repeatable sample of the files, drawn by path before anything is parsed.
 
@@ -47,7 +48,7 @@ def build_sample(
     """
     parsed = materialize(parse_files(files.where(in_hash_sample("file_path", fraction, seed))))
     sampled = store.write("sampled_files", parsed.select("file_id", "file_path", "reason"))
-    graph, lines = _assemble(parsed, stop_words, store)
+    graph, lines = _assemble(parsed, count_keywords, store)
     store.write_lines("sampled_graph", lines)
 
     counted = {"files": files, "sampled": sampled, "unreadable": sampled.where("reason IS NOT NULL")}
@@ -55,10 +56,11 @@ def build_sample(
     return union_all(rows.select(F.lit(item).alias("item"), F.count("*").alias("n")) for item, rows in counted.items())
 
 
-def _assemble(parsed: DataFrame, stop_words: DataFrame, store: Store) -> tuple[Graph, DataFrame]:
+def _assemble(parsed: DataFrame, count_keywords: KeywordCounter, store: Store) -> tuple[Graph, DataFrame]:
     """The graph of the readable files and its GraphSON lines. The other files are quarantined."""
-    documents = store.write("documents", current_documents(readable_records(parsed)))
-    saved = store.write_all(mention_tables(documents, stop_words) | {"unreadable_files": unreadable_files(parsed)})
+    files = {"documents": current_documents(readable_records(parsed)), "unreadable_files": unreadable_files(parsed)}
+    documents = store.write_all(files)["documents"]
+    saved = store.write_all(mention_tables(documents, count_keywords))
     mentions = saved["author_mentions"], saved["keyword_mentions"]
     tables = vertex_tables(documents, *mentions) | edge_tables(*mentions)
     graph = Graph.of(tables)

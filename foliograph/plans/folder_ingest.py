@@ -1,12 +1,12 @@
 """The authorship graph of a folder tree of article XML, with authors told apart by affiliation."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from foliograph.extract.authors import author_entries
 from foliograph.extract.ids import with_edge_id
 from foliograph.functions.keys import stable_id
-from foliograph.schema import ARTICLE, AUTHOR, AUTHOR_KEY, ID_TRIPLE, WROTE
+from foliograph.schema import ARTICLE, AUTHOR, AUTHOR_KEY, ID_TRIPLE, WROTE, VertexKind
 from foliograph.sources.article_xml import parse_files, readable_records, unreadable_files
 from foliograph.sources.folders import read_folder
 from foliograph.sources.scratch import materialize
@@ -24,16 +24,25 @@ def ingest_folder(spark: SparkSession, folder: str, output: str) -> DataFrame:
     records = readable_records(parsed)
     entries = author_entries(records, *ID_TRIPLE).withColumn("first_name", F.col("first_given"))
 
-    tables = {"unreadable_files": unreadable_files(parsed)}
-    ends = []
-    for kind, rows, key in [(ARTICLE, records, ID_TRIPLE), (AUTHOR, entries, AUTHOR_KEY)]:
-        end = F.concat(F.lit(kind.prefix), stable_id(*key)).alias(kind.id)
-        id_map = rows.select(key).distinct().select(*key, end)
-        tables[f"{kind.label}_ids"] = id_map
-        tables[kind.table] = id_map.select(kind.id, F.lit(kind.label).alias("label"), *key)
-        ends.append(end)
-    tables[WROTE.table] = with_edge_id(entries.select(*ends, "priority").distinct(), WROTE)
-
-    stored = Store(spark, output).write_all(tables)
+    article_id, author_id = _vertex_id(ARTICLE), _vertex_id(AUTHOR)
+    store = Store(spark, output)
+    stored = store.write_all(
+        {
+            "unreadable_files": unreadable_files(parsed),
+            "article_ids": records.select(ID_TRIPLE).distinct().select("*", article_id),
+            "author_ids": entries.select(AUTHOR_KEY).distinct().select("*", author_id),
+            WROTE.table: with_edge_id(entries.select(author_id, article_id, "priority").distinct(), WROTE),
+        }
+    )
+    store.write_all({kind.table: _vertices(stored[f"{kind.label}_ids"], kind) for kind in (ARTICLE, AUTHOR)})
+
     resolved = stored[WROTE.table].join(stored["article_ids"], ARTICLE.id).join(stored["author_ids"], AUTHOR.id)
     return resolved.select(*ID_TRIPLE, *AUTHOR_KEY, "priority", AUTHOR.id, ARTICLE.id)
+
+
+def _vertex_id(kind: VertexKind) -> Column:
+    return F.concat(F.lit(kind.prefix), stable_id(*kind.key)).alias(kind.id)
+
+
+def _vertices(id_map: DataFrame, kind: VertexKind) -> DataFrame:
+    return id_map.select(kind.id, F.lit(kind.label).alias("label"), *id_map.drop(kind.id).columns)

@@ -2,22 +2,35 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from foliograph.extract.keywords import keywords_by_shape
+from foliograph.learning.tagger import keywords_by_tagger, train_tagger
 from foliograph.plans.archive_build import build_sample
 from foliograph.plans.staged_build import build_graph, edges_by_natural_key
 from foliograph.sources.store import Store
-from foliograph.sources.tables import Graph, read_table
+from foliograph.sources.tables import Graph, read_delivery, read_table
 
 
 def graph_build_sampled(spark: SparkSession, data_dir: str, fraction: float = 0.01, seed: int = 81) -> DataFrame:
     """Try the build on a repeatable sample of the delivered files, and report the size of its graph."""
-    files, stop_words = (read_table(spark, data_dir, name) for name in ("article_files", "stop_words"))
-    return build_sample(files, stop_words, Store.scratch(spark, "sample"), fraction, seed)
+    files = read_table(spark, data_dir, "article_files")
+    count_keywords = keywords_by_shape(read_table(spark, data_dir, "stop_words"))
+    return build_sample(files, count_keywords, Store.scratch(spark, "sample"), fraction, seed)
 
 
 def graph_build_resume(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build the graph of the parsed articles in two starts, vertices first, and list its stored edges."""
-    records, stop_words = (read_table(spark, data_dir, name) for name in ("parsed_articles", "stop_words"))
+    records = read_table(spark, data_dir, "parsed_articles")
+    count_keywords = keywords_by_shape(read_table(spark, data_dir, "stop_words"))
     store = Store.scratch(spark, "build")
-    build_graph(records, stop_words, store, stop_after="vertices")
-    build_graph(records, stop_words, store)
+    build_graph(records, count_keywords, store, stop_after="vertices")
+    build_graph(records, count_keywords, store)
+    return edges_by_natural_key(Graph(store.read))
+
+
+def graph_build_learned_tags(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Build the graph of the parsed articles with keywords tagged in context, and list its stored edges."""
+    tagger = train_tagger(read_delivery(spark, data_dir, "tagged_sentences"))
+    count_keywords = keywords_by_tagger(tagger, read_table(spark, data_dir, "stop_words"))
+    store = Store.scratch(spark, "build")
+    build_graph(read_table(spark, data_dir, "parsed_articles"), count_keywords, store)
     return edges_by_natural_key(Graph(store.read))

@@ -1,11 +1,13 @@
 """The graph build from parsed articles, in saved stages that a later start picks up."""
 
+import logging
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from foliograph.extract.authors import author_entries
 from foliograph.extract.ids import with_edge_id
-from foliograph.extract.keywords import keyword_counts
+from foliograph.extract.keywords import KeywordCounter
 from foliograph.functions.keys import natural_key, stable_id
 from foliograph.operators.ranking import newest_per
 from foliograph.operators.unions import union_all
@@ -19,32 +21,40 @@ from foliograph.schema import (
     KEYWORD_KEY,
     PRESENT_IN,
     WROTE,
+    EdgeKind,
     VertexKind,
 )
 from foliograph.sources.store import Store
 from foliograph.sources.tables import Graph
 
+log = logging.getLogger(__name__)
+
 # What makes a vertex in a build. Authors are merged by name, whatever their affiliation.
 BUILD_KEYS = {ARTICLE: ARTICLE_FIELDS, AUTHOR: AUTHOR_NAME, KEYWORD: KEYWORD_KEY}
 
 STAGES = ["documents", "mentions", "vertices", "edges"]
 
 
-def build_graph(records: DataFrame, stop_words: DataFrame, store: Store, stop_after: str = "edges") -> list[str]:
+def build_graph(
+    records: DataFrame, count_keywords: KeywordCounter, store: Store, stop_after: str = "edges"
+) -> list[str]:
     """Build the vertex and edge tables in `store`, and return the names of the stages that had to run.
 
     A stage is marked complete only once all its tables are written. A new start on the same store skips
     the complete stages and writes the others afresh, whatever a dead run left behind. One store thus
     holds one build; new input needs a new store.
     """
+    if stop_after not in STAGES:
+        raise ValueError(f"stop_after must be one of {', '.join(STAGES)}, not {stop_after}")
     stages = {
         "documents": lambda: {"documents": current_documents(records)},
-        "mentions": lambda: mention_tables(store.read("documents"), stop_words),
+        "mentions": lambda: mention_tables(store.read("documents"), count_keywords),
         "vertices": lambda: vertex_tables(*map(store.read, ["documents", "author_mentions", "keyword_mentions"])),
         "edges": lambda: edge_tables(*map(store.read, ["author_mentions", "keyword_mentions"])),
     }
     pending = [name for name in STAGES[: STAGES.index(stop_after) + 1] if not store.is_marked(name)]
     for name in pending:
+        log.info("Running stage %s of the build in %s", name, store.root)
         store.write_all(stages[name]())
         store.mark(name)
     return pending
@@ -57,10 +67,10 @@ def current_documents(records: DataFrame) -> DataFrame:
     return newest.select(ARTICLE.id, *ARTICLE_FIELDS, "abstract", "author_list", "affiliation_list")
 
 
-def mention_tables(documents: DataFrame, stop_words: DataFrame) -> dict[str, DataFrame]:
+def mention_tables(documents: DataFrame, count_keywords: KeywordCounter) -> dict[str, DataFrame]:
     """Every mention of an author or keyword in a document, with the ids of both."""
     authors = author_entries(documents, ARTICLE.id, placeholder=True).drop("first_given")
-    keywords = keyword_counts(documents, ARTICLE.id, stop_words)
+    keywords = count_keywords(documents, ARTICLE.id)
     return {
         "author_mentions": authors.withColumn(AUTHOR.id, stable_id(*AUTHOR_NAME)),
         "keyword_mentions": keywords.withColumn(KEYWORD.id, stable_id(*KEYWORD_KEY)),
@@ -93,10 +103,10 @@ def edges_by_natural_key(graph: Graph) -> DataFrame:
     def keyed(kind: VertexKind, name: str) -> DataFrame:
         return graph.table(kind).select(kind.id, natural_key(*BUILD_KEYS[kind]).alias(name))
 
-    return union_all(
-        graph.table(kind)
-        .join(keyed(kind.source, "source_key"), kind.source.id)
-        .join(keyed(ARTICLE, "article_key"), ARTICLE.id)
-        .select(F.lit(kind.label).alias("label"), "source_key", "article_key", F.col(kind.weight_column).alias("weight"))
-        for kind in EDGE_KINDS
-    )
+    def resolved(kind: EdgeKind) -> DataFrame:
+        edges = graph.table(kind).join(keyed(kind.source, "source_key"), kind.source.id)
+        return edges.join(keyed(ARTICLE, "article_key"), ARTICLE.id).select(
+            F.lit(kind.label).alias("label"), "source_key", "article_key", F.col(kind.weight_column).alias("weight")
+        )
+
+    return union_all(map(resolved, EDGE_KINDS))

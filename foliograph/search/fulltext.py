@@ -1,7 +1,8 @@
 """Batched full-text search: a vertex is a hit if it has every term of the request.
 
-Requests with the same set of terms are one query. A query is joined only to the vertices that have its
-rarest term, so a word that is in most titles costs nothing unless it is searched for alone.
+Requests with the same set of terms are one query, and only the index entries of requested terms are gathered.
+A query is joined to the vertices that have its rarest term and checked there for the others, so a word that is
+in most titles yields no candidates unless nothing rarer is asked for.
 """
 
 from pyspark.sql import Column, DataFrame
@@ -9,28 +10,33 @@ from pyspark.sql import functions as F
 
 from foliograph.functions.text import terms
 from foliograph.operators.joins import attach
-from foliograph.operators.ranking import Order, first_per, top_k_of
+from foliograph.operators.ranking import first_per, top_k_of
 from foliograph.schema import AUTHOR_NAME
-from foliograph.sources.scratch import materialize, materialize_all
+from foliograph.sources.scratch import materialize
 from foliograph.sources.tables import Graph
 
+# A query is its distinct terms in order, joined by a character that no term contains.
+_SEPARATOR = " "
+
 
 def search_titles(graph: Graph, index: DataFrame, requests: DataFrame, k: int = 10) -> DataFrame:
     """Per 'title_text' request, its number of hits and the k with the shortest titles."""
+    asked = _queries(requests.where("kind = 'title_text'"), F.col("search_text"))
     entries = index.where("label = 'article' AND field = 'full_title'")
-    length = F.max("field_length")
-    best = _search(requests.where("kind = 'title_text'"), entries, length, F.col("detail"), ["score"], k)
+    hits = _hits(asked, entries, F.max("field_length").alias("title_length"))
+    best = _best(asked, hits.selectExpr("query", "vertex_id", "title_length"), F.asc("title_length"), k)
     titled = best.withColumnRenamed("vertex_id", "article_id").join(graph.articles, "article_id")
     return titled.select("request_id", "rank", "article_id", "full_title", "n_hits")
 
 
 def search_authors(index: DataFrame, requests: DataFrame, k: int = 10) -> DataFrame:
     """Per 'author_text' request, its number of hits and the k with most of its terms in their name."""
-    entries = index.where("label = 'author'")
-    name = F.collect_set(F.when(F.col("field").isin(AUTHOR_NAME), F.col("term")))
-    n_in_name = F.size(F.array_intersect("wanted", "detail"))
-    best = _search(requests.where("kind = 'author_text'"), entries, name, n_in_name, [F.desc("score")], k)
-    return best.selectExpr("request_id", "rank", "vertex_id AS author_id", "score AS name_terms", "n_hits")
+    asked = _queries(requests.where("kind = 'author_text'"), F.col("search_text"))
+    name = F.collect_set(F.when(F.col("field").isin(AUTHOR_NAME), F.col("term"))).alias("name")
+    hits = _hits(asked, index.where("label = 'author'"), name)
+    scored = hits.selectExpr("query", "vertex_id", "size(array_intersect(wanted, name)) AS name_terms")
+    best = _best(asked, scored, F.desc("name_terms"), k)
+    return best.selectExpr("request_id", "rank", "vertex_id AS author_id", "name_terms", "n_hits")
 
 
 def search_keywords(graph: Graph, index: DataFrame, requests: DataFrame, k: int = 10) -> DataFrame:
@@ -38,29 +44,34 @@ def search_keywords(graph: Graph, index: DataFrame, requests: DataFrame, k: int
 
     This is the forgiving twin of the exact lookup. The k hits with the fewest terms are listed.
     """
-    asked = requests.where("kind = 'keyword'").withColumn("search_text", F.concat_ws(" ", "keyword", "tag"))
-    best = _search(asked, index.where("label = 'keyword'"), F.sum("n_occurrences"), F.col("detail"), ["score"], k)
-    spelled = best.withColumnRenamed("vertex_id", "keyword_id").join(graph.keywords, "keyword_id")
-    return spelled.select("request_id", "rank", "keyword_id", "keyword", "tag", "n_hits")
+    text = F.concat_ws(" ", "keyword", "tag")
+    asked = _queries(requests.where("kind = 'keyword'"), text)
+    hits = _hits(asked, index.where("label = 'keyword'")).select("query", "vertex_id")
+    spelled = hits.join(graph.keywords.withColumnRenamed("keyword_id", "vertex_id"), "vertex_id")
+    best = _best(asked, spelled.withColumn("n_terms", F.size(terms(text))), F.asc("n_terms"), k)
+    return best.selectExpr("request_id", "rank", "vertex_id AS keyword_id", "keyword", "tag", "n_hits")
 
 
-def _search(requests: DataFrame, entries: DataFrame, detail: Column, score: Column, order: Order, k: int) -> DataFrame:
-    """(request_id, rank, vertex_id, score, n_hits) for each request's k best hits, ties to the lowest id.
+def _queries(requests: DataFrame, text: Column) -> DataFrame:
+    """(request_id, query), saved so that Spark knows whether the batch is small enough to broadcast."""
+    query = F.array_join(F.sort_array(F.array_distinct(terms(text))), _SEPARATOR)
+    return materialize(requests.select("request_id", query.alias("query")))
 
-    `detail` aggregates a vertex's index entries. `score` is computed from it and the `wanted` terms.
-    """
-    query = F.array_join(F.sort_array(F.array_distinct(terms("search_text"))), " ")
-    asked, vertices = materialize_all(
-        requests.select("request_id", query.alias("query")),
-        entries.groupBy("vertex_id").agg(F.collect_set("term").alias("terms"), detail.alias("detail")),
-    )
-    postings = vertices.select("vertex_id", F.explode("terms").alias("term"))
-    wanted = F.split("query", " ")
+
+def _hits(asked: DataFrame, entries: DataFrame, *details: Column) -> DataFrame:
+    """One row per query and hit: query, its `wanted` terms, vertex_id, and `details` of the vertex's entries."""
+    wanted = F.split("query", _SEPARATOR)
     query_terms = asked.select("query").distinct().withColumn("term", F.explode(wanted))
+    relevant = attach(entries, query_terms.select("term").distinct(), "term", "left_semi")
+    vertices = materialize(relevant.groupBy("vertex_id").agg(F.collect_set("term").alias("terms"), *details))
+
+    postings = vertices.select("vertex_id", F.explode("terms").alias("term"))
     weighed = attach(query_terms, postings.groupBy("term").count(), "term", "left")
-    rarest = first_per(weighed, ["query"], [F.asc_nulls_first("count"), "term"])
+    rarest = first_per(weighed, ["query"], [F.asc_nulls_first("count"), "term"]).withColumn("wanted", wanted)
+    candidates = rarest.join(postings, "term").join(vertices, "vertex_id")
+    return candidates.where(F.forall("wanted", lambda term: F.array_contains("terms", term)))
+
 
-    candidates = rarest.join(postings, "term").join(vertices, "vertex_id").withColumn("wanted", wanted)
-    hits = candidates.where(F.size(F.array_except("wanted", "terms")) == 0)
-    hits = materialize(hits.select("query", "vertex_id", score.alias("score")))
-    return attach(asked, top_k_of(hits, ["query"], [*order, "vertex_id"], k, "n_hits"), "query")
+def _best(asked: DataFrame, hits: DataFrame, order: Column, k: int) -> DataFrame:
+    """Each request with its k best hits, ties to the lowest id, their `rank`, and `n_hits` in all."""
+    return attach(asked, top_k_of(materialize(hits), ["query"], [order, "vertex_id"], k, "n_hits"), "query")

@@ -9,6 +9,7 @@ from foliograph.schema import ARTICLE, AUTHOR, AUTHOR_KEY, ID_TRIPLE, KEYWORD, K
 from foliograph.sources.store import Store
 from foliograph.sources.tables import Graph
 
+INDEX_TABLE = "search_index"
 INDEXED_FIELDS = {ARTICLE: [*ID_TRIPLE, "full_title"], AUTHOR: AUTHOR_KEY, KEYWORD: KEYWORD_KEY}
 
 
@@ -31,9 +32,11 @@ def index_entries(graph: Graph) -> DataFrame:
 
 
 def build_index(graph: Graph, store: Store) -> DataFrame:
-    """Publish `search_index` in place of any earlier one: a folder per label, each file sorted by term."""
-    entries = index_entries(graph).sortWithinPartitions("label", "field", "term", "vertex_id")
-    return store.write("search_index", entries, partition_by="label")
+    """Publish `search_index` in place of any earlier one.
+
+    Each file holds one label and field and is sorted by term, so Parquet's statistics lead a search to its entries.
+    """
+    return store.write(INDEX_TABLE, index_entries(graph).sortWithinPartitions("term"))
 
 
 def term_statistics(index: DataFrame) -> DataFrame:

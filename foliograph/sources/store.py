@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 import re
 from collections.abc import Callable
 from functools import partial
@@ -12,6 +13,8 @@ from foliograph.operators.parallel import side_by_side
 from foliograph.sources.folders import child_names, exists, touch
 from foliograph.sources.scratch import new_scratch_folder
 
+log = logging.getLogger(__name__)
+
 
 class Store:
     """Named outputs under one folder, as `<root>/<name>/v00001`, `v00002` and so on.
@@ -69,6 +72,7 @@ class Store:
         folder = self.next_location(name)
         write(folder)
         touch(self.spark, f"{folder}/_SUCCESS")
+        log.info("Published %s", folder)
         return folder
 
     def mark(self, stage: str) -> None:

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from foliograph.extract.authors import author_entries, marked_author_entries
-from foliograph.extract.keywords import keyword_counts, without_stop_words
+from foliograph.extract.keywords import KeywordCounter, without_stop_words
 from foliograph.functions.keys import stable_id
 from foliograph.functions.text import terms, word_counts
 from foliograph.functions.values import any_filled, or_blank
@@ -38,9 +38,9 @@ class XmlIngest:
         self.present_in = UpsertTable(store, "present_in_edges", _newest_edges)
         self.rejected = UpsertTable(store, "rejected_files", lambda rows: rows)
 
-    def start(self, files: DataFrame, stop_words: DataFrame, interval: str | None = None) -> StreamingQuery:
+    def start(self, files: DataFrame, count_keywords: KeywordCounter, interval: str | None = None) -> StreamingQuery:
         """Start or resume the ingest of a stream of `article_files`."""
-        writer = files.writeStream.foreachBatch(partial(self._ingest, stop_words))
+        writer = files.writeStream.foreachBatch(partial(self._ingest, count_keywords))
         return start(writer, self.store, "xml_ingest", interval)
 
     def result(self) -> DataFrame:
@@ -49,11 +49,10 @@ class XmlIngest:
         for kind, edges in zip(EDGE_KINDS, [self.wrote, self.present_in], strict=True):
             counts = edges.read().groupBy("revision.article_id").agg(F.count("*").alias(f"n_{kind.label}"))
             articles = articles.join(counts, "article_id")
-        return articles.select(
-            *ID_TRIPLE, "n_deliveries", "file_id", "received_at", "full_title", "publication_year", "n_wrote", "n_present_in"
-        )
+        current_file = ["file_id", "received_at", "full_title", "publication_year"]
+        return articles.select(*ID_TRIPLE, "n_deliveries", *current_file, "n_wrote", "n_present_in")
 
-    def _ingest(self, stop_words: DataFrame, files: DataFrame, batch_id: int) -> None:
+    def _ingest(self, count_keywords: KeywordCounter, files: DataFrame, batch_id: int) -> None:
         parsed = materialize(parse_files(spread(files), require_id=True))
         records = readable_records(parsed).withColumn("article_id", stable_id(*ID_TRIPLE))
         deliveries = records.groupBy("article_id").agg(F.count("*").alias("n_deliveries"))
@@ -63,7 +62,7 @@ class XmlIngest:
         changes = [
             (self.articles, newest.select("revision", "n_deliveries", *ARTICLE_FIELDS)),
             (self.wrote, author_entries(newest, "revision", placeholder=True).drop("first_given")),
-            (self.present_in, keyword_counts(newest, "revision", stop_words)),
+            (self.present_in, count_keywords(newest, "revision")),
             (self.rejected, unreadable_files(parsed)),
         ]
         side_by_side(files.sparkSession, [partial(table.upsert, rows, batch_id) for table, rows in changes])

@@ -14,7 +14,8 @@ from tests.odd_tables import write_odd_tables
 def spark(tmp_path_factory) -> SparkSession:
     session = get_session(
         {
-            "spark.master": "local[*]",
+            # All cores, and two attempts for each task.
+            "spark.master": "local[*,2]",
             "spark.driver.memory": "6g",
             "spark.sql.shuffle.partitions": "8",
             "spark.ui.showConsoleProgress": "false",

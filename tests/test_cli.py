@@ -6,7 +6,7 @@ import pytest
 
 from foliograph.cli import main
 from foliograph.sources.store import Store
-from tests.support import article_xml, assert_rows, text_lines, write_files
+from tests.support import article_xml, assert_rows, text_lines, write_files, write_table
 
 
 def run(*arguments) -> None:
@@ -26,26 +26,44 @@ def test_from_xml_files_to_a_maintained_graph_and_back_to_graphson(spark, tmp_pa
     run("audit", built.location("graph"), results.root)
     assert results.read("audit_report").first()[:6] == (0, 0, 0, 0, 0, 3)
     run("load", built.location("graph"), data.root)
+    run("index", data.root)
 
     second = {"2.nxml": article_xml("2", "Genomes", "a genome", [wu]), "4.nxml": article_xml("4", "New", "cell", [li])}
     run("pack", write_files(tmp_path / "second", second), tmp_path / "second.archive")
     run("parse", tmp_path / "second.archive", tmp_path / "delivery")
     run("update", tmp_path / "delivery", data.root)
-    edge = {"sur_name": "Li", "first_name": "Na", "affiliation": "Lab", "pmid": "4", "priority": 1}
+    edge = {"sur_name": "Wu", "first_name": "Bo", "affiliation": "Unit", "pmid": "4", "priority": 2}
     run("deposit-edges", write_files(tmp_path / "edges", {"new.json": json.dumps([edge]).encode()}), data.root)
 
     articles = data.read("article_vertices")
     run("query", "article_bylines", data.root, results.root)
     bylines = results.read("article_bylines").join(articles, "article_id").select("full_title", "byline")
-    assert_rows(bylines, [("Cells", "Li, Na; Wu, Bo"), ("Genomes", "Wu, Bo"), ("New", "Li, Na")])
+    assert_rows(bylines, [("Cells", "Li, Na; Wu, Bo"), ("Genomes", "Wu, Bo"), ("New", "Li, Na; Wu, Bo")])
     run("query", "top_keywords_per_article", data.root, results.root)
     keywords = results.read("top_keywords_per_article").join(articles, "article_id").select("pmid", "keyword")
     assert_rows(keywords, [("1", "cell"), ("1", "wall"), ("2", "genome"), ("4", "cell")])
 
+    request = {"request_id": 1, "kind": "title_text", "search_text": "genomes"}
+    write_table(tmp_path / "requests" / "lookup_requests.parquet", "lookup_requests", [request])
+    run("search", tmp_path / "requests", data.root, results.root)
+    assert_rows(results.read("title_hits").select("request_id", "full_title"), [(1, "Genomes")])
+
     run("export", data.root, results.root)
     assert len(text_lines(results.location("graphson_merged"))) == 3 + 2 + 4
 
 
+def test_a_trained_tagger_gives_one_word_two_keywords(spark, tmp_path, store):
+    sentences = [[("the", "DT"), ("test", "NN")], [("we", "PRP"), ("test", "VB")]] * 5
+    rows = [(number, number < 2, tokens) for number, tokens in enumerate(sentences)]
+    write_table(tmp_path / "tagged_sentences.parquet", "tagged_sentences", rows)
+    record = {"record_id": 1, "abstract": "We test. The test."}
+    write_table(tmp_path / "parsed_articles.parquet", "parsed_articles", [record])
+
+    run("train-tagger", tmp_path, tmp_path / "model")
+    run("build-tables", tmp_path, store.root, "--tagger", tmp_path / "model")
+    assert_rows(store.read("keyword_vertices").select("keyword", "tag"), [("test", "NN"), ("test", "VB")])
+
+
 def test_options_are_converted_to_their_types(spark, tmp_path, store):
     run("pack", write_files(tmp_path / "in", {"1.xml": article_xml("1")}), tmp_path / "archive", "--name-pattern", "*")
     run("sample", tmp_path / "archive", store.root, "--fraction", "1", "--seed", "3")

@@ -25,7 +25,7 @@ def test_a_stop_list_too_long_to_inline_gives_the_same_edges(spark, odd_dir, mon
 
 def test_a_very_long_abstract_is_counted_to_its_end(spark):
     documents = frame(spark, "record_id bigint, abstract string", [(1, "the cell " * 100_000 + "Last")])
-    counts = keywords.keyword_counts(documents, "record_id", frame(spark, "stop_words", [("the",)]))
+    counts = keywords.keywords_by_shape(frame(spark, "stop_words", [("the",)]))(documents, "record_id")
     assert_rows(counts, [(1, "cell", "NN", 100_000), (1, "Last", "NNP", 1)])
 
 

@@ -1,15 +1,20 @@
 """Audits of the stored graph, and the jobs that change it."""
 
+from pathlib import Path
+
 import pytest
 
+from foliograph.extract.keywords import keywords_by_shape
 from foliograph.maintenance import queries, sql
-from foliograph.maintenance.audit import shared_keys
-from foliograph.maintenance.edges import deposit_wrote_edges, refresh_keyword_edges
+from foliograph.maintenance.audit import loose_ends, shared_keys
+from foliograph.maintenance.delivery import merge_delivery
+from foliograph.maintenance.deposit import deposit_wrote_edges
 from foliograph.maintenance.merge import merge_duplicates
+from foliograph.maintenance.refresh import refresh_keyword_edges
 from foliograph.maintenance.upsert import upsert_articles, upsert_authors
-from foliograph.schema import ARTICLE, KEYWORD
+from foliograph.schema import ARTICLE, EDGE_KINDS, KEYWORD, VERTEX_KINDS
 from foliograph.sources.tables import Graph, read_table
-from tests.support import assert_matches_sql, assert_rows, frame, graph_of, stated_queries, tuples
+from tests.support import assert_matches_sql, assert_rows, frame, graph_of, stated_queries, tuples, write_files
 
 
 def distinct_values(rows, column: str) -> set:
@@ -62,10 +67,10 @@ def test_depositing_edges_again_inserts_nothing(spark, odd_dir, graph, store):
 
 
 def test_refreshing_keywords_again_changes_no_row(spark, odd_dir, graph, records, store):
-    stop_words = read_table(spark, odd_dir, "stop_words")
-    refresh_keyword_edges(graph, records, stop_words, store)
+    count_keywords = keywords_by_shape(read_table(spark, odd_dir, "stop_words"))
+    refresh_keyword_edges(graph, records, count_keywords, store)
     keywords, edges = store.read("keyword_vertices"), store.read("present_in_edges")
-    again = refresh_keyword_edges(graph.updated_by(store), records, stop_words, store)
+    again = refresh_keyword_edges(graph.updated_by(store), records, count_keywords, store)
     assert distinct_values(again, "action") == {"unchanged"}
     assert_rows(store.read("keyword_vertices"), keywords)
     assert_rows(store.read("present_in_edges"), edges)
@@ -79,12 +84,51 @@ def test_a_refreshed_article_has_exactly_its_new_edges_and_others_keep_theirs(sp
         present_in_edges=[(1, 1, 1, 5), (2, 2, 1, 1), (3, 9, 1, 1), (4, 2, 2, 7), (5, 3, 2, 8)],
     )
     records = frame(spark, "parsed_articles", [{"record_id": 1, "pmid": "revised", "abstract": "cell wall cell"}])
-    refresh_keyword_edges(graph, records, frame(spark, "stop_words", []), store)
+    refresh_keyword_edges(graph, records, keywords_by_shape(frame(spark, "stop_words", [])), store)
     edges = store.read("present_in_edges").join(store.read("keyword_vertices"), "keyword_id", "left")
     expected = [(1, "cell", 2), (1, "wall", 1), (2, "gene", 7), (2, None, 8)]
     assert_rows(edges.select("article_id", "keyword", "term_count"), expected)
 
 
+def test_merging_a_delivery_again_changes_no_row(spark, odd_dir, graph, records, store):
+    count_keywords = keywords_by_shape(read_table(spark, odd_dir, "stop_words"))
+    merge_delivery(graph, records, count_keywords, store)
+    merged = {kind.table: store.read(kind.table) for kind in [*VERTEX_KINDS, *EDGE_KINDS]}
+    again = merge_delivery(graph.updated_by(store), records, count_keywords, store)
+    assert distinct_values(again, "action") == {"unchanged"}
+    for name, rows in merged.items():
+        assert_rows(store.read(name), rows)
+
+
+def test_a_delivered_article_gets_its_edges_and_takes_no_id_from_a_dangling_one(spark, store):
+    graph = graph_of(spark, article_vertices=[(1, "old")], author_vertices=[(1, "Li")], wrote_edges=[(1, 2, 2, 1)])
+    record = {"record_id": 1, "pmid": "new", "abstract": "cell", "author_list": [["Wu", None], ["Li", None]]}
+    count_keywords = keywords_by_shape(frame(spark, "stop_words", []))
+    merge_delivery(graph, frame(spark, "parsed_articles", [record]), count_keywords, store)
+
+    merged = graph.updated_by(store)
+    written = merged.wrote.join(merged.authors, "author_id", "left").join(merged.articles, "article_id", "left")
+    assert_rows(written.select("pmid", "sur_name", "priority"), [("new", "Wu", 1), ("new", "Li", 2), (None, None, 1)])
+    used = merged.present_in.join(merged.keywords, "keyword_id").join(merged.articles, "article_id")
+    assert_rows(used.select("pmid", "keyword", "term_count"), [("new", "cell", 1)])
+
+
+@pytest.mark.parametrize("blocked_table", ["wrote_edges", "article_vertices"])
+def test_a_merge_of_duplicates_that_dies_half_way_can_be_repeated(spark, store, blocked_table):
+    articles = [(1, "same"), (2, "same")]
+    graph = graph_of(spark, article_vertices=articles, author_vertices=[(7, "Li")], wrote_edges=[(1, 7, 2, 1)])
+    # A file in the way fails the write of one table.
+    obstacle = Path(write_files(Path(store.root), {blocked_table: b""})) / blocked_table
+    with pytest.raises(Exception, match=blocked_table):
+        merge_duplicates(graph, store)
+    obstacle.unlink()
+
+    merge_duplicates(graph.updated_by(store), store)
+    merged = graph.updated_by(store)
+    assert_rows(merged.articles.select("article_id"), [(1,)])
+    assert loose_ends(merged).where("problem = 'missing_vertex'").isEmpty()
+
+
 def test_after_a_merge_only_blank_article_keys_repeat(graph, store):
     merge_duplicates(graph, store)
     merged = graph.updated_by(store)

@@ -6,7 +6,11 @@ from collections import Counter, defaultdict
 from pathlib import Path
 
 import pytest
+from pyspark.sql import functions as F
 
+from foliograph.extract.keywords import KeywordCounter, keywords_by_shape
+from foliograph.functions.keys import KEY_SEPARATOR
+from foliograph.functions.text import COARSE_TAGS
 from foliograph.plans import queries, sql
 from foliograph.plans.archive_build import build_from_archive, build_sample
 from foliograph.plans.folder_ingest import ingest_folder
@@ -16,12 +20,16 @@ from foliograph.sources.archive import write_archive
 from foliograph.sources.store import Store
 from foliograph.sources.tables import Graph, read_table
 from tests import plain
-from tests.support import assert_matches_sql, assert_rows, text_lines, tuples, write_files
+from tests.support import assert_matches_sql, assert_rows, run_sql, text_lines, tuples, write_files
+
+
+def shape_keywords(spark, data_dir: str) -> KeywordCounter:
+    return keywords_by_shape(read_table(spark, data_dir, "stop_words"))
 
 
 def test_the_published_graph_equals_one_built_by_hand(spark, data_dir, store, tmp_path):
     write_archive(read_table(spark, data_dir, "article_files"), str(tmp_path / "archive"), stamped=True)
-    result = build_from_archive(spark, str(tmp_path / "archive"), store.root, read_table(spark, data_dir, "stop_words"))
+    result = build_from_archive(spark, str(tmp_path / "archive"), store.root, shape_keywords(spark, data_dir))
     assert_rows(result.drop("vertex_id"), plain.built_vertices(data_dir))
 
     published = sorted(text_lines(store.location("graph")))
@@ -58,8 +66,8 @@ def test_a_sampled_build_counts_what_a_build_by_hand_does(spark, medium_dir, sto
     expected = {"files": len(files), "sampled": len(sampled), "unreadable": len(sampled) - len(readable)}
     expected |= {label: sizes[label] for label in ["article", "author", "keyword", "wrote", "present_in"]}
 
-    tables = (read_table(spark, medium_dir, name) for name in ("article_files", "stop_words"))
-    assert_rows(build_sample(*tables, store, fraction, seed), list(expected.items()))
+    inputs = read_table(spark, medium_dir, "article_files"), shape_keywords(spark, medium_dir)
+    assert_rows(build_sample(*inputs, store, fraction, seed), list(expected.items()))
     assert_rows(store.read("sampled_files").select("file_id"), [(file["file_id"],) for file in sampled])
     assert len(text_lines(store.location("sampled_graph"))) == len(vertices)
 
@@ -68,8 +76,23 @@ def test_a_build_in_two_starts_matches_its_sql(spark, small_dir):
     assert_matches_sql(queries.graph_build_resume(spark, small_dir), small_dir, sql.GRAPH_BUILD_RESUME)
 
 
+def test_learned_tags_change_nothing_in_a_build_but_the_tags(spark, data_dir):
+    def without_tags(edges: list[tuple]) -> dict[tuple, int]:
+        weights = defaultdict(int)
+        for label, source, article, weight in edges:
+            weights[label, source if label == "wrote" else source.split(KEY_SEPARATOR)[0], article] += weight
+        return weights
+
+    edges = queries.graph_build_learned_tags(spark, data_dir)
+    assert without_tags(tuples(edges)) == without_tags(tuples(run_sql(data_dir, sql.GRAPH_BUILD_RESUME)))
+    tags = edges.where("label = 'present_in' AND weight > 0").select(F.substring_index("source_key", KEY_SEPARATOR, -1))
+    taught = read_table(spark, data_dir, "tagged_sentences").where("NOT held_out").select(F.explode("tokens.tag"))
+    assert tags.subtract(taught).isEmpty()
+    assert set(tuples(tags)) - {(tag,) for tag in COARSE_TAGS}
+
+
 def test_a_restart_keeps_complete_stages_and_ignores_torn_output(spark, odd_dir, store):
-    inputs = [read_table(spark, odd_dir, name) for name in ("parsed_articles", "stop_words")]
+    inputs = read_table(spark, odd_dir, "parsed_articles"), shape_keywords(spark, odd_dir)
     assert build_graph(*inputs, store, stop_after="vertices") == ["documents", "mentions", "vertices"]
     authors = store.location("author_vertices")
     write_files(Path(store.next_location("wrote_edges")), {"part-0.parquet": b"torn"})

@@ -8,6 +8,7 @@ import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame
 
+from foliograph.extract.keywords import keywords_by_shape
 from foliograph.sources.tables import Graph, read_table
 from foliograph.streaming import queries, sql, upsert
 from foliograph.streaming.articles import AuthorTotals, DailyKeywords, XmlIngest
@@ -69,16 +70,16 @@ def test_the_earliest_row_of_an_edge_wins_across_restarts(odd_dir, store, delive
 
 
 def test_an_ingest_that_dies_within_a_batch_loses_and_doubles_nothing(spark, odd_dir, store, deliveries):
-    stop_words = read_table(spark, odd_dir, "stop_words")
+    count_keywords = keywords_by_shape(read_table(spark, odd_dir, "stop_words"))
     for batch_id, feed in enumerate(deliveries("article_files")):
         if batch_id == 1:
             # A file in the way fails the write of one table, while those of the others succeed.
             obstacle = Path(store.root) / "wrote_edges" / f"{batch_id:08d}"
             obstacle.touch()
             with pytest.raises(StreamingQueryException):
-                XmlIngest(store).start(feed, stop_words).awaitTermination()
+                XmlIngest(store).start(feed, count_keywords).awaitTermination()
             obstacle.unlink()
-        XmlIngest(store).start(feed, stop_words).awaitTermination()
+        XmlIngest(store).start(feed, count_keywords).awaitTermination()
 
     job = XmlIngest(store)
     articles = plain.streamed_articles(odd_dir)
