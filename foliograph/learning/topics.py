@@ -1,4 +1,8 @@
-"""Research topics, learned from keyword counts by latent Dirichlet allocation."""
+"""Research topics, learned from keyword counts by latent Dirichlet allocation.
+
+A few words are in most abstracts, and on raw counts every topic would be about them. Counts are therefore
+weighted by rarity (after Wilson and Chew, 2010), and a topic is described by what sets its articles apart.
+"""
 
 from pyspark.ml.clustering import LDA
 from pyspark.ml.functions import vector_to_array
@@ -7,8 +11,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from foliograph.operators.joins import attach
 from foliograph.operators.parallel import spread
-from foliograph.operators.ranking import number_all
+from foliograph.operators.ranking import number_all, top_k
 from foliograph.sources.scratch import materialize
 from foliograph.sources.store import Store
 from foliograph.sources.tables import Graph
@@ -17,36 +22,45 @@ from foliograph.sources.tables import Graph
 MAX_SLOTS = 2**18
 TERMS_PER_TOPIC = 8
 
+LDA_SETTINGS = {
+    # Every pass reads all articles, so its estimate may all but replace that of the pass before.
+    "subsamplingRate": 1.0,
+    "learningOffset": 1.0,
+    "learningDecay": 0.01,
+    # An article is about few topics.
+    "docConcentration": [0.1],
+    "optimizeDocConcentration": False,
+    # Strong smoothing lets a rare term leave the topic in which it happened to start.
+    "topicConcentration": 1.0,
+}
+
 
 def learn_topics(graph: Graph, store: Store, n_topics: int = 10, n_passes: int = 12, seed: int = 1) -> None:
     """Learn topics from all stored articles, and publish three tables.
 
-    - `topics`: each topic's weightiest terms.
     - `topic_mixes`: each article's year and share of every topic; the mix is even without keywords.
+    - `topics`: each topic's most telling terms.
     - `topic_years`: each topic's mean share among a year's articles with keywords, and how many it leads.
     """
     spellings = graph.real_keywords().select("keyword_id", F.lower("keyword").alias("term"))
     uses = graph.keyword_uses().join(graph.articles, "article_id", "left_semi").join(spellings, "keyword_id")
-    uses = materialize(uses.selectExpr("article_id", "term", "greatest(term_count, 1) AS n"))
-    # Numbering by frequency gives the commonest terms a slot each, under their own name.
-    vocabulary = number_all(uses.groupBy("term").count(), [F.desc("count"), "term"], "number")
-    documents = spread(materialize(_count_vectors(uses, vocabulary)))
-
-    lda = LDA(k=n_topics, maxIter=n_passes, seed=seed, subsamplingRate=1.0, learningOffset=1.0, optimizeDocConcentration=False)
-    model = lda.fit(documents)
-
-    leading = model.describeTopics(TERMS_PER_TOPIC).selectExpr("topic", "posexplode(termIndices) AS (place, number)")
-    topics = leading.join(vocabulary, "number").groupBy("topic")
-    topics = topics.agg(F.sort_array(F.collect_list(F.struct("place", "term")))["term"].alias("topic_terms"))
-    inferred = model.transform(documents).select("article_id", vector_to_array("topicDistribution").alias("mix"))
-    mixes = graph.article_years().join(inferred, "article_id", "left").selectExpr(
-        "article_id",
-        "year",
-        f"coalesce(mix, array_repeat(1 / {n_topics}, {n_topics})) AS topic_mix",
-        "int(array_position(mix, array_max(mix)) - 1) AS main_topic",
-    )
-    mixes = store.write_all({"topics": topics, "topic_mixes": mixes})["topic_mixes"]
-    store.write("topic_years", _topic_years(mixes))
+    uses = materialize(uses.groupBy("article_id", "term").agg(F.expr("sum(greatest(term_count, 1)) AS n")))
+    # Numbering by frequency gives the commonest terms a slot each.
+    vocabulary = uses.groupBy("term").agg(F.count("*").alias("reach"))
+    vocabulary = number_all(vocabulary, [F.desc("reach"), "term"], "number")
+    n_articles = uses.select("article_id").distinct().count()
+
+    mixes = graph.article_years()
+    if n_articles:
+        documents = spread(materialize(_weight_vectors(uses, vocabulary, n_articles)))
+        model = LDA(k=n_topics, maxIter=n_passes, seed=seed, **LDA_SETTINGS).fit(documents)
+        inferred = model.transform(documents).select("article_id", vector_to_array("topicDistribution").alias("mix"))
+        mixes = mixes.join(inferred, "article_id", "left")
+    else:
+        mixes = mixes.withColumn("mix", F.lit(None).cast("array<double>"))
+    mixes = store.write("topic_mixes", _with_main_topic(mixes, n_topics))
+    topics = _telling_terms(mixes, uses, vocabulary, n_articles)
+    store.write_all({"topics": topics, "topic_years": _topic_years(mixes)})
 
 
 def described_articles(store: Store) -> DataFrame:
@@ -57,15 +71,38 @@ def described_articles(store: Store) -> DataFrame:
     return described.select("article_id", "year", "topic_mix", "main_topic", "topic_terms", "topic_share_in_year")
 
 
-def _count_vectors(uses: DataFrame, vocabulary: DataFrame) -> DataFrame:
+def _weight_vectors(uses: DataFrame, vocabulary: DataFrame, n_articles: int) -> DataFrame:
     """One sparse vector per article. It is assembled as JSON, the one way to make one without Python."""
     n_slots = min(vocabulary.count(), MAX_SLOTS)
-    slots = vocabulary.select("term", (F.col("number") % n_slots).alias("slot"))
-    counts = uses.join(slots, "term").groupBy("article_id", "slot").agg(F.sum("n").alias("n"))
-    cells = counts.groupBy("article_id").agg(F.sort_array(F.collect_list(F.struct("slot", "n"))).alias("cells"))
-    layout = F.expr(f"struct(struct(0 AS type, {n_slots} AS size, cells.slot AS indices, cells.n AS values) AS vector)")
-    vector = F.from_json(F.to_json(layout), StructType().add("vector", VectorUDT()))["vector"]
-    return cells.select("article_id", vector.alias("features"))
+    rarity = 1 - F.log(n_articles + 1.0, "reach")
+    slots = uses.join(vocabulary, "term").groupBy("article_id", (F.col("number") % n_slots).alias("slot"))
+    weights = slots.agg(F.sum((1 + F.log("n")) * rarity).alias("weight"))
+    cells = weights.groupBy("article_id").agg(F.sort_array(F.collect_list(F.struct("slot", "weight"))).alias("cells"))
+    layout = F.expr(f"struct(0 AS type, {n_slots} AS size, cells.slot AS indices, cells.weight AS values)")
+    vector = F.from_json(F.to_json(F.struct(layout.alias("vector"))), StructType().add("vector", VectorUDT()))
+    return cells.select("article_id", vector["vector"].alias("features"))
+
+
+def _with_main_topic(mixes: DataFrame, n_topics: int) -> DataFrame:
+    return mixes.selectExpr(
+        "article_id",
+        "year",
+        f"coalesce(mix, array_repeat(1 / {n_topics}, {n_topics})) AS topic_mix",
+        "int(array_position(mix, array_max(mix)) - 1) AS main_topic",
+    )
+
+
+def _telling_terms(mixes: DataFrame, uses: DataFrame, vocabulary: DataFrame, n_articles: int) -> DataFrame:
+    """Per topic, the terms that are both frequent in the articles it leads and more frequent there than elsewhere."""
+    led = mixes.selectExpr("article_id", "main_topic AS topic")
+    found = uses.join(led, "article_id").groupBy("topic", "term").agg(F.count("*").alias("n_found"))
+    sizes = led.groupBy("topic").agg(F.count("*").alias("n_led"))
+    n_expected = F.col("reach") * (F.col("n_led") / n_articles)
+    excess = F.col("n_found") * F.log(F.col("n_found") / n_expected)
+    compared = attach(found.join(vocabulary, "term"), sizes, "topic")
+    best = top_k(compared, ["topic"], [excess.desc(), "term"], TERMS_PER_TOPIC)
+    ranked = F.sort_array(F.collect_list(F.struct("rank", "term")))
+    return best.groupBy("topic").agg(ranked["term"].alias("topic_terms"))
 
 
 def _topic_years(mixes: DataFrame) -> DataFrame:

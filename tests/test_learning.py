@@ -178,6 +178,26 @@ def test_topics_recover_two_separate_vocabularies_and_their_years(spark, store):
     assert (without_keywords.topic_mix, without_keywords.main_topic) == ([0.5, 0.5], None)
 
 
+def test_a_word_that_is_in_every_article_describes_no_topic(spark, store):
+    random = Random(3)
+    uses = [(10 * (article % 2) + word, article, 1) for article in range(200) for word in random.sample(range(10), 4)]
+    uses += [(20, article, 30) for article in range(200)]
+    graph = graph_of(
+        spark,
+        article_vertices=[(i,) for i in range(200)],
+        keyword_vertices=[(i, f"{['cell', 'star', 'data'][i // 10]}{i}") for i in range(21)],
+        present_in_edges=[(i, *use) for i, use in enumerate(uses)],
+    )
+    learn_topics(graph, store, n_topics=2)
+    stems = [sorted({term[:4] for term in terms}) for _, terms in tuples(store.read("topics"))]
+    assert sorted(stems) == [["cell"], ["star"]]
+
+
+def test_a_graph_without_keywords_has_even_mixes_and_no_topics(spark, store):
+    learn_topics(graph_of(spark, article_vertices=[(1,)]), store, n_topics=2)
+    assert_rows(described_articles(store), [(1, None, [0.5, 0.5], None, None, None)])
+
+
 def test_every_stored_article_gets_a_topic_mix(spark, odd_dir):
     totals = [(row.article_id, sum(row.topic_mix)) for row in queries.article_topics(spark, odd_dir).collect()]
     assert_rows(totals, [(article["article_id"], 1.0) for article in stored(odd_dir, "article_vertices")])
