@@ -16,7 +16,7 @@ from foliograph.operators.parallel import side_by_side, spread
 from foliograph.operators.ranking import newest_per, top_k
 from foliograph.schema import ARTICLE_FIELDS, AUTHOR_NAME, EDGE_KINDS, ID_TRIPLE
 from foliograph.sources.article_xml import parse_files, readable_records, unreadable_files
-from foliograph.sources.scratch import materialize
+from foliograph.sources.scratch import RollingTable
 from foliograph.sources.store import Store
 from foliograph.streaming.runtime import start
 from foliograph.streaming.upsert import UpsertTable
@@ -37,6 +37,8 @@ class XmlIngest:
         self.wrote = UpsertTable(store, "wrote_edges", _newest_edges)
         self.present_in = UpsertTable(store, "present_in_edges", _newest_edges)
         self.rejected = UpsertTable(store, "rejected_files", lambda rows: rows)
+        # The stream may run for months, so each batch's scratch tables replace those of the one before.
+        self._parsed, self._newest = RollingTable(), RollingTable()
 
     def start(self, files: DataFrame, count_keywords: KeywordCounter, interval: str | None = None) -> StreamingQuery:
         """Start or resume the ingest of a stream of `article_files`."""
@@ -53,12 +55,12 @@ class XmlIngest:
         return articles.select(*ID_TRIPLE, "n_deliveries", *current_file, "n_wrote", "n_present_in")
 
     def _ingest(self, count_keywords: KeywordCounter, files: DataFrame, batch_id: int) -> None:
-        parsed = materialize(parse_files(spread(files), require_id=True))
+        parsed = self._parsed.advance(parse_files(spread(files), require_id=True))
         records = readable_records(parsed).withColumn("article_id", stable_id(*ID_TRIPLE))
         deliveries = records.groupBy("article_id").agg(F.count("*").alias("n_deliveries"))
         revision = F.struct("article_id", "received_at", F.col("record_id").alias("file_id"))
         newest = newest_per(records, ["article_id"]).join(deliveries, "article_id")
-        newest = materialize(newest.withColumn("revision", revision))
+        newest = self._newest.advance(newest.withColumn("revision", revision))
         changes = [
             (self.articles, newest.select("revision", "n_deliveries", *ARTICLE_FIELDS)),
             (self.wrote, author_entries(newest, "revision", placeholder=True).drop("first_given")),

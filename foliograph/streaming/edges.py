@@ -1,11 +1,13 @@
 """Streams of edges: removing repeats, matching edges to their articles, and watching for loose ends."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from foliograph.operators.unions import union_all
-from foliograph.sources.scratch import materialize
+from foliograph.sources.scratch import RollingTable
 from foliograph.sources.store import Store
 from foliograph.sources.tables import Graph
 from foliograph.streaming.runtime import start
@@ -57,7 +59,8 @@ class EdgeArticleMatch:
             "article_id", "pmid", "loaded_at AS article_loaded_at", f"explode(sequence(0, {self.n_salts - 1})) AS salt"
         )
         lag = F.unix_micros("loaded_at") - F.unix_micros("article_loaded_at")
-        joined = salted.join(copies, ["article_id", "salt"]).where(F.abs(lag) <= self.max_lag_seconds * MICROS_PER_SECOND)
+        in_time = F.abs(lag) <= self.max_lag_seconds * MICROS_PER_SECOND
+        joined = salted.join(copies, ["article_id", "salt"]).where(in_time)
         matches = joined.select("edge_id", "author_id", "article_id", "priority", "pmid", lag.alias("lag_micros"))
         writer = matches.writeStream.format("parquet").option("path", self.folder)
         return start(writer, self.store, "matched_wrote_edges", interval)
@@ -78,22 +81,22 @@ class DanglingMonitor:
 
     def __init__(self, store: Store):
         self.table = UpsertTable(store, "hourly_edge_health", self._add_up)
+        self._batch = RollingTable()
 
     def start(self, edges: DataFrame, graph: Graph, interval: str | None = None) -> StreamingQuery:
         """Start or resume on a stream of `present_in_edges`, against the vertices of `graph`."""
         first_sightings = edges.dropDuplicates(["edge_id"])
         arrivals = edges.select("loaded_at")
-        return self.table.follow(union_all([first_sightings, arrivals]), interval, lambda rows: self._count(rows, graph))
+        return self.table.follow(union_all([first_sightings, arrivals]), interval, partial(self._count, graph))
 
     def result(self) -> DataFrame:
         """The counts so far."""
         return self.table.read()
 
-    @staticmethod
-    def _count(rows: DataFrame, graph: Graph) -> DataFrame:
+    def _count(self, graph: Graph, rows: DataFrame) -> DataFrame:
         """Every arrival is a row without an edge_id, and every new edge has one more row with it."""
         hour = F.timestamp_seconds(F.floor(F.unix_seconds("loaded_at") / SECONDS_PER_HOUR) * SECONDS_PER_HOUR)
-        rows = materialize(rows.withColumn("hour_start", hour))
+        rows = self._batch.advance(rows.withColumn("hour_start", hour))
         edges = (
             rows.where("edge_id IS NOT NULL")
             .join(graph.articles.selectExpr("article_id", "true AS has_article"), "article_id", "left")

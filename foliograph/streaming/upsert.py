@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -11,7 +11,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from foliograph.operators.ranking import first_per
 from foliograph.sources.folders import child_names
-from foliograph.sources.scratch import materialize
+from foliograph.sources.scratch import RollingTable
 from foliograph.sources.store import Store
 from foliograph.streaming.runtime import start
 
@@ -29,6 +29,7 @@ class UpsertTable:
     store: Store
     name: str
     merge: Callable[[DataFrame], DataFrame]
+    _batch: RollingTable = field(default_factory=RollingTable, init=False)
 
     @classmethod
     def by_key(cls, store: Store, name: str, key: list[str]) -> UpsertTable:
@@ -46,7 +47,7 @@ class UpsertTable:
         """Apply one micro-batch; fit for `foreachBatch`."""
         rows = rows.withColumn("batch_id", F.lit(batch_id).cast("bigint"))
         if batch_id and batch_id % BATCHES_PER_SNAPSHOT == 0:
-            rows = self.merge(self._history(batch_id - 1).unionByName(materialize(rows)))
+            rows = self.merge(self._history(batch_id - 1).unionByName(self._batch.advance(rows)))
         self.store.write(self._piece(batch_id), rows)
 
     def read(self) -> DataFrame:
