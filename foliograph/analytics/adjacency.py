@@ -17,14 +17,14 @@ _COMPACT_EDGE = r"\A(-?\d+)(?:-(-?\d+))?\z"
 def chunked_out_edges(graph: Graph, kind: EdgeKind, order: Order, chunk_size: int = CHUNK_SIZE) -> DataFrame:
     """Each source vertex's distinct edges to stored articles, in order and cut into consecutive chunks.
 
-    A hub's edges are sorted by many tasks together, and no row holds more than one chunk.
+    A large hub's edges are sorted by many tasks together, and no row holds more than one chunk.
     """
     source = kind.source.id
     edges = graph.with_stored_ends(_distinct_edges(graph, kind), kind)
     chunk = F.expr(f"position DIV {chunk_size}").cast("int").alias("chunk")
     placed = F.struct("position", F.struct("article_id", kind.weight_column).alias("edge"))
     return (
-        number_within(edges, [source], order)
+        number_within(edges, [source], order, superset=graph.table(kind))
         .groupBy(source, chunk, F.col("group_size").alias("degree"))
         .agg(F.sort_array(F.collect_list(placed))["edge"].alias("edges"))
     )

@@ -1,8 +1,9 @@
 """Rankings, trends and weights of keywords. The blank placeholder keyword never counts."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from foliograph.functions.values import or_zero
 from foliograph.operators.joins import attach
 from foliograph.operators.pairs import tiled_pairs, with_group_size
 from foliograph.operators.ranking import top_k, top_k_of
@@ -44,8 +45,8 @@ def trends(graph: Graph) -> DataFrame:
 def fastest_growing(graph: Graph, k: int = 20, min_articles: int = 3) -> DataFrame:
     """Each year's k terms that grew most against the year before; adding one to both years tames new terms."""
     # A term has one row per year, so even a hub's window is short.
-    n_before = F.expr("sum(n_articles) OVER (PARTITION BY term ORDER BY year RANGE BETWEEN 1 PRECEDING AND 1 PRECEDING)")
-    compared = yearly_usage(graph).withColumn("n_before", F.coalesce(n_before, F.lit(0)))
+    year_before = Window.partitionBy("term").orderBy("year").rangeBetween(-1, -1)
+    compared = yearly_usage(graph).withColumn("n_before", or_zero(F.sum("n_articles").over(year_before)))
     grown = compared.where(F.col("n_articles") >= min_articles).where("n_articles > n_before")
     scored = grown.withColumn("growth", F.expr("(n_articles + 1) / (n_before + 1)"))
     best = top_k(scored, ["year"], [F.desc("growth"), F.desc("n_articles"), "term"], k)

@@ -7,7 +7,9 @@ from foliograph.functions.values import or_empty, or_zero
 from foliograph.schema import EDGE_KINDS, EdgeKind
 
 # Only what is counted is declared, so the parser skips the ids that make up most of a line.
-_WEIGHTS = ", ".join(f"{kind.label} array<struct<properties struct<{kind.weight_property} int>>>" for kind in EDGE_KINDS)
+_WEIGHTS = ", ".join(
+    f"{kind.label} array<struct<properties struct<{kind.weight_property} int>>>" for kind in EDGE_KINDS
+)
 _COUNTED_MEMBERS = (
     f"id string, label string, inE struct<{_WEIGHTS}>, outE struct<{_WEIGHTS}>, "
     "properties map<string, array<struct<value string>>>"

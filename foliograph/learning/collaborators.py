@@ -44,7 +44,8 @@ def suggest_collaborators(
     together by `last_year`. Its probability is the score. Candidates known only through a hub or a very
     large team score 0, and fill the list in the order of their ids.
     """
-    history = materialize(graph.authorships().join(graph.article_years().where(F.col("year") <= last_year), "article_id"))
+    past_articles = graph.article_years().where(F.col("year") <= last_year)
+    history = materialize(graph.authorships().join(past_articles, "article_id"))
 
     def as_of(year: int) -> tuple[Introductions, DataFrame]:
         authorships = history.where(F.col("year") <= year)

@@ -2,12 +2,14 @@
 
 Everyone around a hub, or around a large team, is two steps from everyone else there. Such distant pairs
 are far too many to list, so they are drawn only for the authors who need them, and only as many as needed.
+`neighbourhoods` explains direct links, cohorts and their overlaps.
 """
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from foliograph.network.neighbourhoods import Neighbourhoods
+from foliograph.functions.values import or_zero
+from foliograph.network.neighbourhoods import COHORT_PAIR, PAIR, Neighbourhoods, both_ways
 from foliograph.operators.joins import attach
 from foliograph.operators.pairs import tiled_pairs, with_group_size
 from foliograph.operators.ranking import number_within
@@ -15,86 +17,99 @@ from foliograph.operators.unions import union_all
 from foliograph.sources.scratch import materialize
 
 HUB_DEGREE = 256
-_PAIR = ["node", "other"]
 
 
 class Introductions:
     """The pairs (node, other) of authors who are not co-authors but have a co-author in common.
 
     A pair is close if a broker joins it: an author with direct links to both, and at most `hub_degree` in all.
+    Authors with more direct links are hubs.
     """
 
     def __init__(self, network: Neighbourhoods, hub_degree: int = HUB_DEGREE):
         self.network = network
         contacts = materialize(with_group_size(network.direct.toDF("via", "node"), "via"))
-        self._of_brokers = contacts.where(F.col("group_size") <= hub_degree)
-        self._of_hubs = contacts.where(F.col("group_size") > hub_degree).select("via", "node")
+        self._broker_contacts = contacts.where(F.col("group_size") <= hub_degree)
+        self._hub_contacts = contacts.where(F.col("group_size") > hub_degree).select("via", "node")
 
     def close_pairs(self) -> DataFrame:
         """All close pairs in both directions, with n_brokers and `attention`, the sum of 1 / broker's degree."""
-        pairs = tiled_pairs(self._of_brokers, "via", "node").groupBy(F.col("a").alias("node"), F.col("b").alias("other"))
-        counted = pairs.agg(F.count("*").alias("n_brokers"), F.sum(1 / F.col("group_size")).alias("attention"))
-        return self.network.strangers(counted).selectExpr(
-            "inline(array(struct(node, other), struct(other AS node, node AS other)))", "n_brokers", "attention"
+        brokered = tiled_pairs(self._broker_contacts, "via", "node").withColumnsRenamed({"a": "node", "b": "other"})
+        pairs = brokered.groupBy(PAIR).agg(
+            F.count("*").alias("n_brokers"), F.sum(1 / F.col("group_size")).alias("attention")
         )
+        return both_ways(self.network.strangers(pairs))
 
     def distant_pairs(self, nodes: DataFrame, k: int) -> DataFrame:
         """Pairs through hubs and large teams that include, for each given node, its k lowest such partners.
 
-        Each hub or team offers a pool of authors, numbered in order once for each cohort that draws on it
-        and without that cohort's own team mates. A node may know some more through its direct links, so it
-        takes k more from each pool than it has such links.
+        Each hub or team offers a pool of authors, in the order of their ids. A node may already know some of
+        them through its direct links, so it takes k more from each of its pools than it has such links.
         """
-        network = self.network
-        seekers = nodes.select("node").join(network.cohorts, "node", "left")
-        seekers = seekers.join(network.links.groupBy("node").count(), "node", "left")
-        draws = self._pools_by_node().join(seekers, "node")
-        draws = materialize(draws.selectExpr("node", "struct(kind, via, cohort) AS pool", f"coalesce(count, 0) + {k} AS n"))
-
-        offered = draws.select("pool", "pool.*").distinct().join(self._pool_members(), ["kind", "via"])
-        placed = offered.join(network.cohorts.toDF("other", "other_cohort"), "other", "left")
-        unknown = placed.join(network.overlaps, ["cohort", "other_cohort"], "left_anti").select("pool", "other")
-        pools = number_within(materialize(unknown.distinct()), ["pool"], ["other"])
-        sized = draws.join(pools.where("position = 0").select("pool", "group_size"), "pool")
-        picks = sized.selectExpr("node", "pool", "explode(sequence(0, least(n, group_size) - 1)) AS position")
-        return network.strangers(picks.join(pools, ["pool", "position"]).select(_PAIR).distinct())
+        n_links = self.network.links.groupBy("node").agg(F.count("*").alias("n_links"))
+        seekers = nodes.select("node").join(self.network.cohorts, "node", "left").join(n_links, "node", "left")
+        pool = F.struct("kind", "via", "cohort").alias("pool")
+        n_wanted = (or_zero("n_links") + k).alias("n_wanted")
+        draws = materialize(self._pools_by_node().join(seekers, "node").select("node", pool, n_wanted))
+
+        offers = self._offers(draws.select("pool").distinct())
+        sized = draws.join(offers.where("position = 0").select("pool", "group_size"), "pool")
+        picks = sized.selectExpr("node", "pool", "explode(sequence(0, least(n_wanted, group_size) - 1)) AS position")
+        return self.network.strangers(picks.join(offers, ["pool", "position"]).select(PAIR).distinct())
 
     def with_common_coauthors(self, pairs: DataFrame) -> DataFrame:
         """Add the exact `n_common` to pairs with their n_brokers, by counting hubs and large teams too."""
-        network, ends = self.network, pairs.select(_PAIR)
-        by_hubs = ends.join(self._of_hubs, "node").join(self._of_hubs.toDF("via", "other"), ["via", "other"])
-        parts = [by_hubs.selectExpr(*_PAIR, "1L AS n")]
-        if network.has_cohorts:
-            either_way = ends.selectExpr("struct(node, other) AS pair", "stack(2, node, other, other, node) AS (node, member)")
-            asked = either_way.join(network.cohorts.toDF("member", "cohort"), "member")
-            one_in_team = attach(asked, network.ties_around(asked), ["node", "cohort"])
-            cohort_pair = ["cohort", "other_cohort"]
-            placed = ends.join(network.cohorts, "node").join(network.cohorts.toDF("other", "other_cohort"), "other")
-            between = network.cohorts_between(placed.select(cohort_pair).distinct())
-            both_in_teams = attach(placed, between.groupBy(cohort_pair).agg(F.sum("middle_size").alias("n")), cohort_pair)
-            parts += [one_in_team.selectExpr("pair.*", "n_around AS n"), both_in_teams.select(*_PAIR, "n")]
-        others = union_all(parts).groupBy(_PAIR).agg(F.sum("n").alias("n"))
-        return pairs.join(others, _PAIR, "left").withColumn("n_common", F.expr("n_brokers + coalesce(n, 0)")).drop("n")
+        ends = pairs.select(PAIR)
+        counts = [self._common_hubs(ends)]
+        if self.network.has_cohorts:
+            counts += [self._common_with_one_team(ends), self._common_with_two_teams(ends)]
+        others = union_all(counts).groupBy(PAIR).agg(F.sum("n").alias("n"))
+        return pairs.join(others, PAIR, "left").withColumn("n_common", F.col("n_brokers") + or_zero("n")).drop("n")
 
     def _pools_by_node(self) -> DataFrame:
         """(node, kind, via): the hubs and cohorts that a node has direct links to, and its own cohort."""
         return union_all(
             [
-                self._of_hubs.selectExpr("node", "'hub' AS kind", "via"),
-                self.network.ties().selectExpr("node", "'team' AS kind", "other_cohort AS via"),
+                self._hub_contacts.selectExpr("node", "'hub' AS kind", "via"),
+                self.network.ties.selectExpr("node", "'team' AS kind", "other_cohort AS via"),
                 self.network.cohorts.selectExpr("node", "'own' AS kind", "cohort AS via"),
             ]
         )
 
     def _pool_members(self) -> DataFrame:
         """(kind, via, other): a hub's direct links, a cohort's team mates, and all co-authors of team mates."""
-        members = self.network.cohorts.toDF("other", "other_cohort")
-        near = self.network.overlaps.toDF("via", "other_cohort")
-        further = near.toDF("via", "cohort").join(self.network.overlaps, "cohort").select(near.columns).subtract(near)
+        network = self.network
+        near = network.overlaps.toDF("via", "other_cohort")
+        two_teams_away = near.toDF("via", "cohort").join(network.overlaps, "cohort").select(near.columns).subtract(near)
         pools = [
-            ("hub", self._of_hubs.toDF("via", "other")),
-            ("team", near.join(members, "other_cohort")),
-            ("own", further.join(members, "other_cohort")),
-            ("own", near.join(self.network.ties().withColumnRenamed("node", "other"), "other_cohort")),
+            ("hub", self._hub_contacts.toDF("via", "other")),
+            ("team", near.join(network.other_cohorts, "other_cohort")),
+            ("own", two_teams_away.join(network.other_cohorts, "other_cohort")),
+            ("own", near.join(network.ties.withColumnRenamed("node", "other"), "other_cohort")),
         ]
         return union_all(rows.select(F.lit(kind).alias("kind"), "via", "other") for kind, rows in pools)
+
+    def _offers(self, pools: DataFrame) -> DataFrame:
+        """(pool, other, position, group_size): each pool without the team mates of the cohort that draws on it."""
+        members = pools.select("pool", "pool.*").join(self._pool_members(), ["kind", "via"])
+        placed = members.join(self.network.other_cohorts, "other", "left")
+        unknown = placed.join(self.network.overlaps, COHORT_PAIR, "left_anti").select("pool", "other")
+        return number_within(materialize(unknown.distinct()), ["pool"], ["other"])
+
+    def _common_hubs(self, pairs: DataFrame) -> DataFrame:
+        """(node, other, n) for the hubs that have direct links to both."""
+        hubs_of_node = pairs.join(self._hub_contacts, "node")
+        return hubs_of_node.join(self._hub_contacts.toDF("via", "other"), ["via", "other"]).selectExpr(*PAIR, "1L AS n")
+
+    def _common_with_one_team(self, pairs: DataFrame) -> DataFrame:
+        """(node, other, n) for the authors who have a direct link to one and share a large team with the other."""
+        oriented = both_ways(pairs.withColumn("pair", F.struct(*PAIR)))
+        asked = oriented.join(self.network.cohorts.toDF("other", "cohort"), "other")
+        return attach(asked, self.network.ties_around(asked), ["node", "cohort"]).selectExpr("pair.*", "n_around AS n")
+
+    def _common_with_two_teams(self, pairs: DataFrame) -> DataFrame:
+        """(node, other, n) for the authors who share a large team with each."""
+        placed = pairs.join(self.network.cohorts, "node").join(self.network.other_cohorts, "other")
+        between = self.network.cohorts_between(placed.select(COHORT_PAIR).distinct())
+        n_between = between.groupBy(COHORT_PAIR).agg(F.sum("middle_size").alias("n"))
+        return attach(placed, n_between, COHORT_PAIR).select(*PAIR, "n")

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from foliograph.network.neighbourhoods import Neighbourhoods
+from foliograph.network.neighbourhoods import COHORT_PAIR, Neighbourhoods
 from foliograph.operators.joins import attach
 from foliograph.operators.unions import union_all
 from foliograph.sources.scratch import materialize
@@ -20,8 +20,7 @@ def clustering(network: Neighbourhoods) -> DataFrame:
     """
     parts = [_paths_of_direct_links(network.direct)]
     if network.has_cohorts:
-        ties = materialize(network.ties())
-        parts += [*_paths_with_one_team_side(network, ties), *_paths_through_cohorts(network, ties)]
+        parts += [*_paths_with_one_team_side(network), *_paths_through_cohorts(network)]
     paths = union_all(parts).groupBy("node").agg(F.sum("n_paths").alias("n_paths"))
     return network.sizes().join(paths, "node", "left").fillna(0).selectExpr(
         "node AS author_id",
@@ -46,9 +45,9 @@ def _paths_of_direct_links(links: DataFrame) -> DataFrame:
     return corners.selectExpr("explode(array(node, other, third)) AS node", "2L AS n_paths")
 
 
-def _paths_with_one_team_side(network: Neighbourhoods, ties: DataFrame) -> list[DataFrame]:
+def _paths_with_one_team_side(network: Neighbourhoods) -> list[DataFrame]:
     """An author with direct links to two who share a large team: counted for the one, then for the two."""
-    ties = ties.toDF("node", "cohort", "n_ties")
+    ties = network.ties.toDF("node", "cohort", "n_ties")
     around = materialize(ties.join(network.ties_around(ties), ["node", "cohort"]))
     tied = network.direct.join(network.cohorts.toDF("other", "cohort"), "other").join(around, ["node", "cohort"])
     return [
@@ -57,20 +56,24 @@ def _paths_with_one_team_side(network: Neighbourhoods, ties: DataFrame) -> list[
     ]
 
 
-def _paths_through_cohorts(network: Neighbourhoods, ties: DataFrame) -> list[DataFrame]:
+def _paths_through_cohorts(network: Neighbourhoods) -> list[DataFrame]:
     """An author who shares large teams with two co-authors: counted for the one, then for two directly linked."""
-    pair = ["cohort", "other_cohort"]
-    sizes = network.cohorts.groupBy("cohort").count()
-    member_ties = ties.join(network.cohorts, "node")
-    team_links = network.overlaps.join(sizes, "cohort").join(sizes.toDF("other_cohort", "other_count"), "other_cohort")
-    n_links = team_links.selectExpr(*pair, "count * other_count AS n_links").union(member_ties.groupBy(pair).sum("n_ties"))
-    between = materialize(network.cohorts_between(n_links))
+    member_ties = network.ties.join(network.cohorts, "node")
+    between = materialize(network.cohorts_between(_links_between_cohorts(network, member_ties)))
 
     # Of the n authors around a cohort, n links join an author to themselves and 2 * (n - 1) to the counted one.
     enclosed = between.groupBy(F.col("middle").alias("cohort")).agg(F.sum("n_links").alias("n_links"))
     per_member = enclosed.join(network.count_around(network.cohorts), "cohort")
-    middles = between.groupBy(pair).agg(F.sum("middle_size").alias("n_middles"))
+    middles = between.groupBy(COHORT_PAIR).agg(F.sum("middle_size").alias("n_middles"))
     return [
         attach(network.cohorts, per_member, "cohort").selectExpr("node", "n_links - 3 * count + 2 AS n_paths"),
-        attach(member_ties, middles, pair).selectExpr("node", "2 * n_ties * n_middles AS n_paths"),
+        attach(member_ties, middles, COHORT_PAIR).selectExpr("node", "2 * n_ties * n_middles AS n_paths"),
     ]
+
+
+def _links_between_cohorts(network: Neighbourhoods, member_ties: DataFrame) -> DataFrame:
+    """(cohort, other_cohort, n_links): all pairs of their members if two cohorts overlap, else their direct links."""
+    sizes = network.cohorts.groupBy("cohort").agg(F.count("*").alias("size"))
+    sized = network.overlaps.join(sizes, "cohort").join(sizes.toDF("other_cohort", "other_size"), "other_cohort")
+    direct = member_ties.groupBy(COHORT_PAIR).agg(F.sum("n_ties").alias("n_links"))
+    return sized.selectExpr(*COHORT_PAIR, "size * other_size AS n_links").unionByName(direct)

@@ -1,13 +1,16 @@
-"""Ranking within groups, without sorting any whole group in one task."""
+"""Ranking within groups, without sorting any large group in one task."""
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from foliograph.operators.joins import attach
-from foliograph.sources.scratch import materialize
+from foliograph.sources.scratch import materialize, materialize_all
 
 Order = list[Column | str]
 
+# The most rows of one group that a single task is given to number.
+MAX_WINDOW_ROWS = 100_000
+
 
 def top_k(rows: DataFrame, groups: list[str], order: Order, k: int) -> DataFrame:
     """The first k rows of each group, with their `rank` from 1.
@@ -35,25 +38,19 @@ def newest_per(records: DataFrame, groups: list[str]) -> DataFrame:
     return first_per(records, groups, [F.desc("received_at"), F.desc("record_id")])
 
 
-def number_within(rows: DataFrame, groups: list[str], order: Order) -> DataFrame:
+def number_within(rows: DataFrame, groups: list[str], order: Order, superset: DataFrame | None = None) -> DataFrame:
     """Add each row's `position` in its group, from 0, and the `group_size`. Group keys are not null.
 
-    A range sort spreads a large group over many partitions. The window then runs over one row per group
-    and partition, to find how many of the group's rows lie in earlier partitions.
+    Ordinary groups are numbered by a window, and giant ones by many tasks together. To find the giants the
+    rows are counted, or a `superset` of them that is cheaper to read.
     """
-    placed = _sort_and_place(rows, [*groups, *order])
-    runs = placed.groupBy(*groups, "_partition").agg(F.min("_offset").alias("_start"), F.count("*").alias("_n"))
-    group = Window.partitionBy(*groups)
-    n_earlier = F.sum("_n").over(group.orderBy("_partition")) - F.col("_n")
-    shifts = runs.select(
-        *groups,
-        "_partition",
-        (n_earlier - F.col("_start")).alias("_shift"),
-        F.sum("_n").over(group).alias("group_size"),
-    )
-    return placed.join(shifts, [*groups, "_partition"]).select(
-        *rows.columns, (F.col("_offset") + F.col("_shift")).alias("position"), "group_size"
-    )
+    sizes = (rows if superset is None else superset).groupBy(groups).count()
+    giants = sizes.where(F.col("count") > MAX_WINDOW_ROWS).select(groups)
+    if giants.isEmpty():
+        return _number_by_window(rows, groups, order)
+    rows, giants = materialize_all(rows, giants)
+    ordinary = _number_by_window(rows.join(giants, groups, "left_anti").select(rows.columns), groups, order)
+    return ordinary.unionByName(_number_by_range(rows.join(giants, groups, "left_semi"), groups, order))
 
 
 def number_all(rows: DataFrame, order: Order, name: str, start: int = 0) -> DataFrame:
@@ -74,6 +71,33 @@ def link_to_lowest(rows: DataFrame, groups: list[str], node: str) -> DataFrame:
     return linked.select(F.col(node).alias("node"), "other").where("node != other")
 
 
+def _number_by_window(rows: DataFrame, groups: list[str], order: Order) -> DataFrame:
+    in_order = Window.partitionBy(*groups).orderBy(*order)
+    whole_group = in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    position = F.row_number().over(in_order).cast("bigint") - 1
+    return rows.withColumns({"position": position, "group_size": F.count("*").over(whole_group)})
+
+
+def _number_by_range(rows: DataFrame, groups: list[str], order: Order) -> DataFrame:
+    """Spread each group over many partitions by a range sort, and number it within each of them.
+
+    A window over one row per group and partition then tells how many of the group's rows lie in earlier ones.
+    """
+    placed = _sort_and_place(rows, [*groups, *order])
+    runs = placed.groupBy(*groups, "_partition").agg(F.min("_offset").alias("_start"), F.count("*").alias("_n"))
+    group = Window.partitionBy(*groups)
+    n_earlier = F.sum("_n").over(group.orderBy("_partition")) - F.col("_n")
+    shifts = runs.select(
+        *groups,
+        "_partition",
+        (n_earlier - F.col("_start")).alias("_shift"),
+        F.sum("_n").over(group).alias("group_size"),
+    )
+    return placed.join(shifts, [*groups, "_partition"]).select(
+        *rows.columns, (F.col("_offset") + F.col("_shift")).alias("position"), "group_size"
+    )
+
+
 def _sort_and_place(rows: DataFrame, order: Order) -> DataFrame:
     """Sort globally and note where each row fell. Saving the result keeps that fixed if a task is rerun."""
     ordered = rows.repartitionByRange(*order).sortWithinPartitions(*order)

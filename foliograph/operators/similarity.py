@@ -28,7 +28,8 @@ def similar_sets(memberships: DataFrame, owner: str, item: str, threshold: Fract
     cohorts = materialize(find_cohorts(memberships, owner, item).where(F.col("n_groups") >= min_shared))
     sets = cohort_memberships(memberships, cohorts, owner).select("cohort", F.col(item).alias("item"))
     frequencies = memberships.groupBy(F.col(item).alias("item")).count()
-    ranked = materialize(number_within(attach(sets, frequencies, "item"), ["cohort"], ["count", "item"]))
+    all_sets = memberships.withColumnRenamed(owner, "cohort")
+    ranked = materialize(number_within(attach(sets, frequencies, "item"), ["cohort"], ["count", "item"], all_sets))
 
     alike = _verify(_candidates(ranked, threshold, min_shared), ranked, threshold, min_shared)
     for side in "xy":

@@ -46,12 +46,14 @@ def build_sample(
 
     Publishes `sampled_files` and `sampled_graph`, and returns the numbers of files, vertices and edges.
     """
-    parsed = materialize(parse_files(files.where(in_hash_sample("file_path", fraction, seed))))
+    # The other files leave a null each, so that one scan of the archive both draws the sample and counts all files.
+    drawn = materialize(files.select(F.when(in_hash_sample("file_path", fraction, seed), F.struct("*")).alias("file")))
+    parsed = materialize(parse_files(drawn.where("file IS NOT NULL").select("file.*")))
     sampled = store.write("sampled_files", parsed.select("file_id", "file_path", "reason"))
     graph, lines = _assemble(parsed, count_keywords, store)
     store.write_lines("sampled_graph", lines)
 
-    counted = {"files": files, "sampled": sampled, "unreadable": sampled.where("reason IS NOT NULL")}
+    counted = {"files": drawn, "sampled": sampled, "unreadable": sampled.where("reason IS NOT NULL")}
     counted |= {kind.label: graph.table(kind) for kind in [*VERTEX_KINDS, *EDGE_KINDS]}
     return union_all(rows.select(F.lit(item).alias("item"), F.count("*").alias("n")) for item, rows in counted.items())
 

@@ -9,7 +9,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from foliograph.functions.text import terms
+from foliograph.functions.values import or_zero
 from foliograph.operators.joins import attach
+from foliograph.operators.parallel import spread
 from foliograph.operators.ranking import first_per, top_k_of
 from foliograph.schema import AUTHOR_NAME
 from foliograph.sources.scratch import materialize
@@ -18,6 +20,9 @@ from foliograph.sources.tables import Graph
 # A query is its distinct terms in order, joined by a character that no term contains.
 _SEPARATOR = " "
 
+# Queries with up to this much text in all are sent to every task, so that no candidate is shuffled.
+MAX_BROADCAST_QUERY_BYTES = 4 * 2**20
+
 
 def search_titles(graph: Graph, index: DataFrame, requests: DataFrame, k: int = 10) -> DataFrame:
     """Per 'title_text' request, its number of hits and the k with the shortest titles."""
@@ -65,11 +70,21 @@ def _hits(asked: DataFrame, entries: DataFrame, *details: Column) -> DataFrame:
     relevant = attach(entries, query_terms.select("term").distinct(), "term", "left_semi")
     vertices = materialize(relevant.groupBy("vertex_id").agg(F.collect_set("term").alias("terms"), *details))
 
-    postings = vertices.select("vertex_id", F.explode("terms").alias("term"))
-    weighed = attach(query_terms, postings.groupBy("term").count(), "term", "left")
-    rarest = first_per(weighed, ["query"], [F.asc_nulls_first("count"), "term"]).withColumn("wanted", wanted)
-    candidates = rarest.join(postings, "term").join(vertices, "vertex_id")
-    return candidates.where(F.forall("wanted", lambda term: F.array_contains("terms", term)))
+    frequencies = vertices.select(F.explode("terms").alias("term")).groupBy("term").count()
+    weighed = attach(query_terms, frequencies, "term", "left")
+    rarest = first_per(weighed, ["query"], [F.asc_nulls_first("count"), "term"]).where("count > 0")
+    candidates = _having_term(vertices, materialize(rarest.select("query", "term", wanted.alias("wanted"))))
+    return candidates.where(F.size(F.array_except("wanted", "terms")) == 0)
+
+
+def _having_term(vertices: DataFrame, queries: DataFrame) -> DataFrame:
+    """Join each query to the vertices that have its `term` among their `terms`."""
+    postings = spread(vertices).withColumn("term", F.explode("terms"))
+    n_bytes = queries.agg(or_zero(F.sum(F.octet_length("query")))).first()[0]
+    if n_bytes <= MAX_BROADCAST_QUERY_BYTES:
+        return postings.join(F.broadcast(queries), "term")
+    # In a shuffle each posting would carry a copy of all its vertex's terms, so these are fetched afterwards.
+    return postings.select("term", "vertex_id").join(queries, "term").join(vertices, "vertex_id")
 
 
 def _best(asked: DataFrame, hits: DataFrame, order: Column, k: int) -> DataFrame:

@@ -41,7 +41,7 @@ def materialize_all(*tables: DataFrame) -> list[DataFrame]:
 
 
 class RollingTable:
-    """The state of an iterative job: a scratch table of which only the latest copy is kept."""
+    """The state of an iterative or streaming job: a scratch table of which only the latest copy is kept."""
 
     def __init__(self) -> None:
         self._own_path = None

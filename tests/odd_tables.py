@@ -4,6 +4,7 @@ All of it, the damaged files and lines included, is made up for the tests.
 """
 
 import json
+from functools import partial
 from pathlib import Path
 from random import Random
 from xml.sax.saxutils import escape
@@ -14,6 +15,7 @@ WORDS = ["cell", "Cell", "CELL", "cells", "Zürich", "zürich", "β2", "42", "٤
          "rarely", "FOLDING", "the", "The", "of", "a_b", "50%", "éte", "𝒳ray"]
 NAMES = [None, "", "Ab", "A", "bc", "c", "AB", "Ab ", "O'Né", 'Q"\\', "Li", "Li", "Li"]
 PLACES = [None, "", "Lab, Oslo", "Lab, Rome", "lab, oslo", "École Li", "𝒳 Unit", "￠ Unit"]
+CODES = [None, "R1", "R5", "R6"]
 IDS = [None, "", "", "1", "2", "01", " 1", "10.1/a", "10.1/A"]
 YEARS = [None, "", "2019a", " 2019", "2019\n", "n.d.", "0000", "2016", "2017", "2018", "2019", "2020", "2021"]
 WEIGHTS = [None, -1, 0, 1, 1, 2, 2, 3, 5, 2**31 - 1]
@@ -31,7 +33,7 @@ def write_odd_tables(folder: Path, seed: int = 1) -> str:
         "edge_files": [(i, "edges.json", maker.edge_file()) for i in range(-1, 40)],
         "graphson_lines": [(i, maker.choice(["a", "b"]), maker.line()) for i in maker.sample(range(-9, 200), 160)],
         "article_vertices": [(i, *maker.fields().values(), maker.moment()) for i in ARTICLE_IDS[:-5]],
-        "author_vertices": [(i, *maker.author().values(), maker.choice([None, "R1", "R5", "R6"])) for i in AUTHOR_IDS[:-4]],
+        "author_vertices": [(i, *maker.author().values(), maker.choice(CODES)) for i in AUTHOR_IDS[:-4]],
         "keyword_vertices": [(i, *maker.keyword().values()) for i in KEYWORD_IDS[:-3]],
         "wrote_edges": maker.edges(AUTHOR_IDS, 260),
         "present_in_edges": maker.edges(KEYWORD_IDS, 900),
@@ -70,13 +72,15 @@ class _Maker(Random):
 
     def record(self, record_id: int) -> tuple:
         def entry():
-            whole = [self.choice(NAMES), *(self.some(lambda: self.choice(NAMES[:6]), 2) or []), self.choice([None, "a", "b"])]
+            names = [self.choice(NAMES), *(self.some(lambda: self.choice(NAMES[:6]), 2) or [])]
+            whole = [*names, self.choice([None, "a", "b"])]
             return self.choice([None, [], ["a"], *[whole] * 12])
 
         def pair():
             return self.choice([None, [], ["a"], *[[self.choice([None, "a", "b"]), self.choice(PLACES)]] * 9])
 
-        return (record_id, *self.fields().values(), self.text(9), self.some(entry, 5), self.some(pair, 3), None, self.moment())
+        texts = [*self.fields().values(), self.text(9)]
+        return (record_id, *texts, self.some(entry, 5), self.some(pair, 3), None, self.moment())
 
     def edges(self, sources: range, n_edges: int) -> list[tuple]:
         """A third of the edges start at one hub, the rest favour low ids, and some rows are sent twice."""
@@ -109,7 +113,8 @@ class _Maker(Random):
         return {name: value for name, value in members.items() if self.random() > 0.04}
 
     def damaged(self, text: str) -> str | None:
-        faults = [None, "", " ", text[:-1], text[: len(text) // 2], text + " x", text + text, text + text[-1], "null", "WARN retry"]
+        too_short = [None, "", " ", text[:-1], text[: len(text) // 2]]
+        faults = [*too_short, text + " x", text + text, text + text[-1], "null", "WARN retry"]
         return self.choice(faults) if self.random() < 0.2 else text
 
     def edge_file(self) -> str | None:
@@ -128,10 +133,10 @@ class _Maker(Random):
         def edge_lists(far_end: str, far_labels: dict):
             def entry(far_label):
                 weights = self.sparse({"priority": self.choice(WEIGHT_TEXTS), "count": self.choice(WEIGHT_TEXTS)})
-                members = self.sparse({"id": f"e{self.randrange(99)}", far_end: vertex_id(far_label), "properties": weights})
-                return self.choice([None, *[members] * 20])
+                members = {"id": f"e{self.randrange(99)}", far_end: vertex_id(far_label), "properties": weights}
+                return self.choice([None, *[self.sparse(members)] * 20])
 
-            lists = {name: self.some(lambda far=far: entry(far), 3) for name, far in far_labels.items() if self.random() < 0.6}
+            lists = {name: self.some(partial(entry, far), 3) for name, far in far_labels.items() if self.random() < 0.6}
             return self.choice([None, *[lists] * 9])
 
         def value(text):
@@ -144,7 +149,7 @@ class _Maker(Random):
             "label": label,
             "inE": edge_lists("outV", {"wrote": "author", "present_in": "keyword", "cites": "article"}),
             "outE": edge_lists("inV", dict.fromkeys(["wrote", "present_in", "Wrote"], "article")),
-            "properties": {name: self.some(lambda text=text: value(text), 3) for name, text in values.items()},
+            "properties": {name: self.some(partial(value, text), 3) for name, text in values.items()},
         }
         return self.damaged(json.dumps(self.choice([[vertex], *[self.sparse(vertex)] * 30])))
 
@@ -154,9 +159,11 @@ class _Maker(Random):
 
         def contributor():
             given = "".join(self.some(lambda: element("given-names", self.choice(NAMES[:6])), 2) or [])
-            link = self.choice(["", '<xref ref-type="aff" rid="a"/>', '<xref ref-type="fn" rid="a"/><xref ref-type="aff" rid="b"/>'])
+            footnote = '<xref ref-type="fn" rid="a"/>'
+            link = self.choice(["", '<xref ref-type="aff" rid="a"/>', f'{footnote}<xref ref-type="aff" rid="b"/>'])
             role = self.choice(["author", "author", "author", "editor"])
-            return f'<contrib contrib-type="{role}"><name>{element("surname", self.choice(NAMES))}{given}</name>{link}</contrib>'
+            surname = element("surname", self.choice(NAMES))
+            return f'<contrib contrib-type="{role}"><name>{surname}{given}</name>{link}</contrib>'
 
         fields = self.fields()
         meta = [
@@ -167,7 +174,8 @@ class _Maker(Random):
             f"<pub-date/><pub-date>{element('year', fields['publication_year'])}</pub-date>",
             f"<abstract>{element('title', self.text(1))}{element('p', self.text(5))}x<sup>2</sup></abstract>",
         ]
-        xml = self.damaged(f"<article><front><article-meta>{''.join(meta[: self.choice([3, 99, 99])])}</article-meta></front></article>")
+        front = "".join(meta[: self.choice([3, 99, 99])])
+        xml = self.damaged(f"<article><front><article-meta>{front}</article-meta></front></article>")
         content = None if xml is None else xml.encode(self.choice(["utf-16", "utf-8-sig", *["utf-8"] * 20]))
-        path = self.choice(["a.nxml", "w/j/a.nxml", f"w/é j/{file_id}.nxml", "_w/../.b.nxml", "w/a.NXML", "w/a.nxml.bak"])
-        return file_id, path, content, self.moment()
+        paths = ["a.nxml", "w/j/a.nxml", f"w/é j/{file_id}.nxml", "_w/../.b.nxml", "w/a.NXML", "w/a.nxml.bak"]
+        return file_id, self.choice(paths), content, self.moment()

@@ -8,6 +8,7 @@ from random import Random
 import pytest
 from pyspark.sql import functions as F
 
+from foliograph.operators import ranking
 from foliograph.operators.cohorts import find_cohorts, top_items_by_groups
 from foliograph.operators.components import label_components
 from foliograph.operators.pairs import tiled_pairs, with_group_size
@@ -45,7 +46,9 @@ def test_a_large_group_is_paired_completely_and_by_many_tasks(spark):
     assert max(per_task) < sum(per_task) / 3
 
 
-def test_numbers_have_no_gaps_across_partitions(spark):
+@pytest.mark.parametrize("window_rows", [0, 100, 1_000])
+def test_numbers_have_no_gaps_across_partitions(spark, monkeypatch, window_rows):
+    monkeypatch.setattr(ranking, "MAX_WINDOW_ROWS", window_rows)
     rows = spark.range(900).selectExpr("if(id % 3 = 0, 0, id % 50) AS team", "id").repartition(8)
     assert_rows(number_all(rows.select("id"), [F.desc("id")], "n", start=5), [(i, 904 - i) for i in range(900)])
     in_one_task = rows.selectExpr(

@@ -2,7 +2,7 @@
 
 import pytest
 
-from foliograph.search import queries, sql
+from foliograph.search import fulltext, queries, sql
 from foliograph.search.fulltext import search_titles
 from foliograph.search.index import build_index
 from foliograph.sources.tables import Graph, read_table
@@ -20,6 +20,11 @@ def test_a_search_on_the_stored_index_finds_the_same(spark, odd_dir, store):
     assert_matches_sql(hits, odd_dir, sql.TITLE_SEARCH)
 
 
+def test_a_batch_too_large_to_broadcast_finds_the_same(spark, odd_dir, monkeypatch):
+    monkeypatch.setattr(fulltext, "MAX_BROADCAST_QUERY_BYTES", 1)
+    assert_matches_sql(queries.author_search(spark, odd_dir), odd_dir, sql.AUTHOR_SEARCH)
+
+
 def test_a_rebuild_leaves_nothing_of_the_earlier_index(spark, store):
     build_index(graph_of(spark, author_vertices=[(1, "Li")], keyword_vertices=[(1, "old")]), store)
     build_index(graph_of(spark, keyword_vertices=[(2, "New-new")]), store)
