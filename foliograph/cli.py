@@ -5,8 +5,10 @@ import inspect
 import logging
 from collections.abc import Sequence
 
+from pyspark.errors import AnalysisException
+
 from foliograph import commands
-from foliograph.catalog import public_functions
+from foliograph.catalog import all_queries, public_functions
 from foliograph.session import get_session
 from foliograph.sources.store import Store
 
@@ -18,7 +20,10 @@ def main(argv: Sequence[str] | None = None) -> None:
     logging.basicConfig(format="%(asctime)s %(message)s")
     logging.getLogger("foliograph").setLevel(logging.INFO)
     spark = get_session()
-    report = command(spark, **arguments)
+    try:
+        report = command(spark, **arguments)
+    except (AnalysisException, FileExistsError, FileNotFoundError, ValueError) as mistake:
+        raise SystemExit(f"foliograph: {mistake}") from mistake
     if report is not None:
         name = arguments.get("name", f"{command.__name__}_report")
         Store(spark, arguments.get("output") or arguments["data"]).write(name, report).show(truncate=40)
@@ -33,9 +38,15 @@ def _parser() -> argparse.ArgumentParser:
         _, *parameters = inspect.signature(command).parameters.values()
         for parameter in parameters:
             _add_argument(subcommand, parameter)
+    _list_queries(subcommands.choices["query"])
     return parser
 
 
+def _list_queries(subcommand: argparse.ArgumentParser) -> None:
+    subcommand.formatter_class = argparse.RawDescriptionHelpFormatter
+    subcommand.epilog = "queries:\n" + "\n".join(f"  {name:28}{query.__doc__}" for name, query in all_queries().items())
+
+
 def _add_argument(subcommand: argparse.ArgumentParser, parameter: inspect.Parameter) -> None:
     meaning = commands.ARGUMENTS[parameter.name]
     if parameter.default is parameter.empty:

@@ -13,10 +13,10 @@ from foliograph.learning.tagger import keywords_by_tagger, load_tagger, publish_
 from foliograph.maintenance import merge
 from foliograph.maintenance.delivery import merge_delivery
 from foliograph.maintenance.deposit import deposit_wrote_edges
-from foliograph.maintenance.numbering import store_graph
+from foliograph.maintenance.numbering import store_empty_graph, store_graph
 from foliograph.plans.archive_build import build_from_archive, build_sample
 from foliograph.plans.folder_ingest import ingest_folder
-from foliograph.plans.staged_build import build_graph
+from foliograph.plans.staged_build import build_graph, built_graph
 from foliograph.search.fulltext import search_authors, search_keywords, search_titles
 from foliograph.search.index import INDEX_TABLE, build_index
 from foliograph.sources.archive import read_archive, write_archive
@@ -31,6 +31,7 @@ from foliograph.streaming.runtime import read_feed
 # What each parameter of a command means, for --help.
 ARGUMENTS = {
     "archive": "a folder of sequence files of (path, bytes)",
+    "built": "the output folder of `build-tables` or `snapshot`",
     "data": "a data folder, which holds tables such as those of the stored graph",
     "delivery": "a data folder with the table parsed_articles, as `parse` makes it",
     "dump": "a file or folder tree of GraphSON lines",
@@ -39,7 +40,7 @@ ARGUMENTS = {
     "fraction": "the share of the files to use",
     "interval": "how often to look for new files, such as '5 minutes'",
     "items_per_line": "about how many edges go on one line; hubs take several lines",
-    "name": "the name of a query; an unknown one is answered with the list",
+    "name": "one of the queries listed below",
     "name_pattern": "a glob that file names must match",
     "output": "the folder under which results are published",
     "requests": "a data folder with the table lookup_requests",
@@ -47,6 +48,7 @@ ARGUMENTS = {
     "stop_after": "the last stage to run: documents, mentions, vertices or edges",
     "stop_words": "a text file with one stop word to a line, in place of Spark's list for English",
     "tagger": "the output folder of `train-tagger`, to tag keywords in context and not by spelling",
+    "watched": "the output folder of `watch`",
 }
 
 
@@ -55,9 +57,16 @@ def pack(spark: SparkSession, folder: str, archive: str, name_pattern: str = "*.
     write_archive(read_folder(spark, folder, name_pattern), archive, stamped=True)
 
 
-def build(spark: SparkSession, archive: str, output: str, stop_words: str = "", tagger: str = "") -> DataFrame:
+def build(
+    spark: SparkSession,
+    archive: str,
+    output: str,
+    stop_words: str = "",
+    tagger: str = "",
+    items_per_line: int = ITEMS_PER_LINE,
+) -> DataFrame:
     """Turn an archive of article XML into an audited GraphSON graph."""
-    return build_from_archive(spark, archive, output, _keyword_counter(spark, stop_words, tagger))
+    return build_from_archive(spark, archive, output, _keyword_counter(spark, stop_words, tagger), items_per_line)
 
 
 def sample(
@@ -130,6 +139,16 @@ def load(spark: SparkSession, dump: str, data: str) -> None:
     store_graph(loaded, Store(spark, data))
 
 
+def load_tables(spark: SparkSession, built: str, data: str) -> None:
+    """Load the vertex and edge tables of a build as the stored graph of a data folder."""
+    store_graph(built_graph(Store(spark, built)), Store(spark, data))
+
+
+def init(spark: SparkSession, data: str) -> None:
+    """Start an empty stored graph in a data folder, to be filled by `update`."""
+    store_empty_graph(Store(spark, data))
+
+
 def export(spark: SparkSession, data: str, output: str, items_per_line: int = ITEMS_PER_LINE) -> None:
     """Export the stored graph of a data folder as GraphSON, per label and merged."""
     export_graph(Graph.read(spark, data), Store(spark, output), items_per_line)
@@ -182,11 +201,16 @@ def watch(
     return job.result()
 
 
+def snapshot(spark: SparkSession, watched: str, output: str) -> None:
+    """Write what a stopped `watch` has ingested as vertex and edge tables, ready for `load-tables`."""
+    XmlIngest(Store(spark, watched)).snapshot(Store(spark, output))
+
+
 def query(spark: SparkSession, name: str, data: str, output: str) -> DataFrame:
     """Run a query on a data folder, and publish its result under the query's name."""
     queries = all_queries()
     if name not in queries:
-        raise SystemExit(f"There is no query {name}. Choose one of: {', '.join(queries)}")
+        raise ValueError(f"There is no query {name}. Choose one of: {', '.join(queries)}")
     return queries[name](spark, data)
 
 

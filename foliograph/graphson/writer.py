@@ -153,6 +153,8 @@ def _edges(graph: Graph) -> DataFrame:
 
 def _find_hubs(items: DataFrame, owner: str, items_per_line: int) -> DataFrame:
     """(owner, n_parts) for the owners whose items don't fit on one line."""
+    if items_per_line < 1:
+        raise ValueError(f"items_per_line must be at least 1, not {items_per_line}")
     return items.groupBy(owner).agg(F.ceil(F.count("*") / items_per_line).alias("n_parts")).where("n_parts > 1")
 
 

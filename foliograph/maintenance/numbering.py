@@ -9,8 +9,9 @@ from pyspark.sql.types import StructType
 from foliograph.operators.parallel import side_by_side
 from foliograph.operators.ranking import number_all
 from foliograph.schema import ARTICLE, EDGE_KINDS, TABLE_SCHEMAS, VERTEX_KINDS, EdgeKind, VertexKind
+from foliograph.sources.folders import exists
 from foliograph.sources.store import Store
-from foliograph.sources.tables import Graph
+from foliograph.sources.tables import Graph, table_location
 
 
 def store_graph(graph: Graph, store: Store) -> Graph:
@@ -24,6 +25,14 @@ def store_graph(graph: Graph, store: Store) -> Graph:
     return Graph.read(store.spark, store.root)
 
 
+def store_empty_graph(store: Store) -> None:
+    """Publish the five tables without rows, for deliveries to be merged into."""
+    spark, names = store.spark, [kind.table for kind in [*VERTEX_KINDS, *EDGE_KINDS]]
+    if any(exists(spark, table_location(spark, store.root, name)) for name in names):
+        raise FileExistsError(f"There already is a graph in {store.root}")
+    store.write_all({name: spark.createDataFrame([], TABLE_SCHEMAS[name]) for name in names})
+
+
 def vertex_numbers(store: Store, kind: VertexKind) -> DataFrame:
     """The published map from `external_id` to the numeric id of one kind of vertex."""
     return store.read(f"{kind.label}_numbers")

@@ -9,7 +9,7 @@ from foliograph.functions.values import choose
 from foliograph.graphson.prune import prune_keywords
 from foliograph.graphson.reader import first_value, read_dump
 from foliograph.graphson.totals import read_vertex_totals
-from foliograph.graphson.writer import graph_lines, write_dump
+from foliograph.graphson.writer import ITEMS_PER_LINE, graph_lines, write_dump
 from foliograph.operators.unions import union_all
 from foliograph.plans.staged_build import BUILD_KEYS, current_documents, edge_tables, mention_tables, vertex_tables
 from foliograph.schema import EDGE_KINDS, VERTEX_KINDS
@@ -20,7 +20,9 @@ from foliograph.sources.store import Store
 from foliograph.sources.tables import Graph
 
 
-def build_from_archive(spark: SparkSession, archive: str, output: str, count_keywords: KeywordCounter) -> DataFrame:
+def build_from_archive(
+    spark: SparkSession, archive: str, output: str, count_keywords: KeywordCounter, items_per_line: int = ITEMS_PER_LINE
+) -> DataFrame:
     """Parse an archive, write its graph per label, merge, audit and prune it, and publish it as `graph`.
 
     Files that can't be parsed go to `unreadable_files`. Returns one row per vertex of the published
@@ -28,8 +30,8 @@ def build_from_archive(spark: SparkSession, archive: str, output: str, count_key
     """
     store = Store(spark, output)
     parsed = materialize(parse_files(read_archive(spark, archive)))
-    _, lines = _assemble(parsed, count_keywords, store)
-    merged = write_dump(lines, store)
+    graph, affiliations = _assemble(parsed, count_keywords, store)
+    merged = write_dump(graph_lines(graph, affiliations, items_per_line), store)
     published = prune_keywords(read_dump(spark, merged), store, "graph")
 
     keys = {kind.label: natural_key(*map(first_value, names)) for kind, names in BUILD_KEYS.items()}
@@ -50,8 +52,8 @@ def build_sample(
     drawn = materialize(files.select(F.when(in_hash_sample("file_path", fraction, seed), F.struct("*")).alias("file")))
     parsed = materialize(parse_files(drawn.where("file IS NOT NULL").select("file.*")))
     sampled = store.write("sampled_files", parsed.select("file_id", "file_path", "reason"))
-    graph, lines = _assemble(parsed, count_keywords, store)
-    store.write_lines("sampled_graph", lines)
+    graph, affiliations = _assemble(parsed, count_keywords, store)
+    store.write_lines("sampled_graph", graph_lines(graph, affiliations))
 
     counted = {"files": drawn, "sampled": sampled, "unreadable": sampled.where("reason IS NOT NULL")}
     counted |= {kind.label: graph.table(kind) for kind in [*VERTEX_KINDS, *EDGE_KINDS]}
@@ -59,11 +61,10 @@ def build_sample(
 
 
 def _assemble(parsed: DataFrame, count_keywords: KeywordCounter, store: Store) -> tuple[Graph, DataFrame]:
-    """The graph of the readable files and its GraphSON lines. The other files are quarantined."""
+    """The graph of the readable files and its authors' affiliations. The other files are quarantined."""
     files = {"documents": current_documents(readable_records(parsed)), "unreadable_files": unreadable_files(parsed)}
     documents = store.write_all(files)["documents"]
     saved = store.write_all(mention_tables(documents, count_keywords))
     mentions = saved["author_mentions"], saved["keyword_mentions"]
     tables = vertex_tables(documents, *mentions) | edge_tables(*mentions)
-    graph = Graph.of(tables)
-    return graph, graph_lines(graph, tables["author_affiliations"])
+    return Graph.of(tables), tables["author_affiliations"]

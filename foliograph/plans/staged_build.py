@@ -60,10 +60,21 @@ def build_graph(
     return pending
 
 
+def built_graph(store: Store) -> Graph:
+    """The graph of a finished build, in which each author has the first of their affiliations that is not blank."""
+    first_affiliation = F.min(F.nullif("affiliation", F.lit(""))).alias("affiliation")
+    authors = store.read("author_affiliations").groupBy(AUTHOR.id, *AUTHOR_NAME).agg(first_affiliation)
+    return Graph(lambda name: authors if name == AUTHOR.table else store.read(name))
+
+
+def identified(rows: DataFrame, kind: VertexKind) -> DataFrame:
+    """Add the stable id of the vertex of this kind that each row describes."""
+    return rows.withColumn(kind.id, stable_id(*BUILD_KEYS[kind]))
+
+
 def current_documents(records: DataFrame) -> DataFrame:
     """The newest record of each article, under its stable article_id."""
-    identified = records.fillna("", ARTICLE_FIELDS).withColumn(ARTICLE.id, stable_id(*ARTICLE_FIELDS))
-    newest = newest_per(identified, [ARTICLE.id])
+    newest = newest_per(identified(records.fillna("", ARTICLE_FIELDS), ARTICLE), [ARTICLE.id])
     return newest.select(ARTICLE.id, *ARTICLE_FIELDS, "abstract", "author_list", "affiliation_list")
 
 
@@ -71,10 +82,7 @@ def mention_tables(documents: DataFrame, count_keywords: KeywordCounter) -> dict
     """Every mention of an author or keyword in a document, with the ids of both."""
     authors = author_entries(documents, ARTICLE.id, placeholder=True).drop("first_given")
     keywords = count_keywords(documents, ARTICLE.id)
-    return {
-        "author_mentions": authors.withColumn(AUTHOR.id, stable_id(*AUTHOR_NAME)),
-        "keyword_mentions": keywords.withColumn(KEYWORD.id, stable_id(*KEYWORD_KEY)),
-    }
+    return {"author_mentions": identified(authors, AUTHOR), "keyword_mentions": identified(keywords, KEYWORD)}
 
 
 def vertex_tables(

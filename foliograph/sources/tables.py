@@ -25,11 +25,15 @@ from foliograph.schema import (
 from foliograph.sources.store import Store
 
 
-def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """A table under its declared schema: its newest published version, or else `<name>.parquet`."""
+def table_location(spark: SparkSession, data_dir: str, name: str) -> str:
+    """Where a data folder holds a table: in its newest published version, or else in `<name>.parquet`."""
     store = Store(spark, data_dir)
-    location = store.location(name) if store.has(name) else f"{data_dir}/{name}.parquet"
-    return spark.read.schema(TABLE_SCHEMAS[name]).parquet(location)
+    return store.location(name) if store.has(name) else f"{data_dir}/{name}.parquet"
+
+
+def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """A table of a data folder under its declared schema."""
+    return spark.read.schema(TABLE_SCHEMAS[name]).parquet(table_location(spark, data_dir, name))
 
 
 def read_delivery(spark: SparkSession, data_dir: str, name: str) -> DataFrame:

@@ -14,7 +14,8 @@ from foliograph.functions.values import any_filled, or_blank
 from foliograph.operators.joins import attach
 from foliograph.operators.parallel import side_by_side, spread
 from foliograph.operators.ranking import newest_per, top_k
-from foliograph.schema import ARTICLE_FIELDS, AUTHOR_NAME, EDGE_KINDS, ID_TRIPLE
+from foliograph.plans.staged_build import edge_tables, identified, vertex_tables
+from foliograph.schema import ARTICLE_FIELDS, AUTHOR, AUTHOR_NAME, EDGE_KINDS, ID_TRIPLE, KEYWORD
 from foliograph.sources.article_xml import parse_files, readable_records, unreadable_files
 from foliograph.sources.scratch import RollingTable
 from foliograph.sources.store import Store
@@ -54,6 +55,15 @@ class XmlIngest:
         current_file = ["file_id", "received_at", "full_title", "publication_year"]
         return articles.select(*ID_TRIPLE, "n_deliveries", *current_file, "n_wrote", "n_present_in")
 
+    def snapshot(self, store: Store) -> None:
+        """Publish the current revisions in another store, as the vertex and edge tables of a finished build."""
+        articles, authors, keywords = (
+            table.read().withColumn("article_id", F.col("revision.article_id"))
+            for table in (self.articles, self.wrote, self.present_in)
+        )
+        mentions = identified(authors, AUTHOR), identified(keywords, KEYWORD)
+        store.write_all(vertex_tables(articles, *mentions) | edge_tables(*mentions))
+
     def _ingest(self, count_keywords: KeywordCounter, files: DataFrame, batch_id: int) -> None:
         parsed = self._parsed.advance(parse_files(spread(files), require_id=True))
         records = readable_records(parsed).withColumn("article_id", stable_id(*ID_TRIPLE))
@@ -79,8 +89,10 @@ def _merge_deliveries(articles: DataFrame) -> DataFrame:
 
 
 def _newest_edges(edges: DataFrame) -> DataFrame:
-    newest = edges.groupBy("revision.article_id").agg(F.max("revision").alias("revision"))
-    return attach(edges, newest, "revision", "left_semi")
+    """The edges of each article's newest revision; if that file was sent twice, those of its later batch."""
+    version = ["revision", "batch_id"]
+    newest = edges.groupBy("revision.article_id").agg(F.max(F.struct(*version)).alias("version"))
+    return attach(edges, newest.select("version.*"), version, "left_semi")
 
 
 class AuthorTotals:

@@ -9,6 +9,7 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from foliograph.schema import TABLE_SCHEMAS
 from foliograph.sources.store import Store
+from foliograph.sources.tables import table_location
 
 # A backlog is worked off in batches of about this size, each of which is saved on its own.
 BYTES_PER_BATCH = 256 * 2**30
@@ -20,8 +21,10 @@ def read_feed(spark: SparkSession, location: str, table: str, bytes_per_batch: i
 
 
 def table_feed(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
-    """A table of a data folder as a stream. Written as a pattern, its path may be a file or a folder."""
-    return read_feed(spark, f"{data_dir}/{{{table}}}.parquet", table)
+    """A table of a data folder as a stream."""
+    folder, _, name = table_location(spark, data_dir, table).rpartition("/")
+    # A stream can't be opened on a single file, but it can on a pattern that matches only that file.
+    return read_feed(spark, f"{folder}/{{{name}}}", table)
 
 
 def start(writer: DataStreamWriter, store: Store, job: str, interval: str | None) -> StreamingQuery:

@@ -6,7 +6,8 @@ import pytest
 
 from foliograph.cli import main
 from foliograph.sources.store import Store
-from tests.support import article_xml, assert_rows, text_lines, write_files, write_table
+from foliograph.sources.tables import Graph
+from tests.support import article_xml, assert_rows, at, text_lines, write_files, write_table
 
 
 def run(*arguments) -> None:
@@ -52,6 +53,52 @@ def test_from_xml_files_to_a_maintained_graph_and_back_to_graphson(spark, tmp_pa
     assert len(text_lines(results.location("graphson_merged"))) == 3 + 2 + 4
 
 
+@pytest.mark.parametrize("route", ["build-tables", "watch", "update"])
+def test_every_route_leads_to_the_same_stored_graph(spark, tmp_path, route):
+    content = article_xml("1", "Cells", "the cell and the cell wall", [("Li", "Na", "Lab")])
+    delivery, built, data = (tmp_path / name for name in ("delivery", "built", "data"))
+    if route == "watch":
+        write_table(tmp_path / "feed" / "1.parquet", "article_files", [(1, "1.nxml", content, at(0))])
+        run("watch", tmp_path / "feed", tmp_path / "watched")
+        run("snapshot", tmp_path / "watched", built)
+    else:
+        run("pack", write_files(tmp_path / "in", {"1.nxml": content}), tmp_path / "archive")
+        run("parse", tmp_path / "archive", delivery)
+    steps = {
+        "build-tables": [("build-tables", delivery, built), ("load-tables", built, data)],
+        "watch": [("load-tables", built, data)],
+        "update": [("init", data), ("update", delivery, data)],
+    }
+    for step in steps[route]:
+        run(*step)
+
+    graph = Graph.read(spark, str(data))
+    written = graph.wrote.join(graph.authors, "author_id").join(graph.articles, "article_id")
+    assert_rows(written.select("full_title", "sur_name", "affiliation", "priority"), [("Cells", "Li", "Lab", 1)])
+    used = graph.present_in.join(graph.keywords, "keyword_id").join(graph.articles, "article_id")
+    assert_rows(used.select("pmid", "keyword", "term_count"), [("1", "cell", 2), ("1", "wall", 1)])
+
+
+def test_a_stored_graph_is_not_started_afresh_by_mistake(spark, tmp_path):
+    write_table(tmp_path / "author_vertices.parquet", "author_vertices", [(1, "Li")])
+    with pytest.raises(SystemExit, match="already is a graph"):
+        run("init", tmp_path)
+
+
+def test_mistakes_end_with_a_message(spark, tmp_path):
+    with pytest.raises(SystemExit, match="Path does not exist"):
+        run("audit", tmp_path / "absent", tmp_path)
+    run("init", tmp_path)
+    with pytest.raises(SystemExit, match="at least 1"):
+        run("export", tmp_path, tmp_path, "--items-per-line", "0")
+
+
+def test_the_help_says_what_each_query_does(capsys):
+    with pytest.raises(SystemExit):
+        run("query", "--help")
+    assert "Search article titles" in capsys.readouterr().out
+
+
 def test_a_trained_tagger_gives_one_word_two_keywords(spark, tmp_path, store):
     sentences = [[("the", "DT"), ("test", "NN")], [("we", "PRP"), ("test", "VB")]] * 5
     rows = [(number, number < 2, tokens) for number, tokens in enumerate(sentences)]

@@ -16,7 +16,7 @@ from foliograph.streaming.edges import DanglingMonitor, EdgeArticleMatch, EdgeDe
 from foliograph.streaming.runtime import read_feed
 from foliograph.streaming.upsert import UpsertTable
 from tests import plain
-from tests.support import assert_matches_sql, assert_rows, frame, stated_queries, stored, write_table
+from tests.support import article_xml, assert_matches_sql, assert_rows, at, frame, stated_queries, stored, write_table
 
 
 @pytest.fixture
@@ -88,6 +88,22 @@ def test_an_ingest_that_dies_within_a_batch_loses_and_doubles_nothing(spark, odd
     assert job.rejected.read().count() == len(stored(odd_dir, "article_files")) - n_ingested
 
 
+def test_a_file_that_is_sent_twice_doubles_no_edge(spark, store, tmp_path):
+    file = (1, "a.nxml", article_xml("1", abstract="cell wall", authors=[("Li", "Na", "Lab")]), at(0))
+    job, count_keywords = XmlIngest(store), keywords_by_shape(frame(spark, "stop_words", []))
+    for delivery in range(2):
+        write_table(tmp_path / "feed" / f"{delivery}.parquet", "article_files", [file])
+        job.start(read_feed(spark, str(tmp_path / "feed"), "article_files"), count_keywords).awaitTermination()
+    assert_rows(job.result().select("n_deliveries", "n_wrote", "n_present_in"), [(2, 1, 2)])
+
+
+def test_a_published_table_is_streamed_in_its_newest_version(spark, store):
+    for sur_name in ("Old", "New"):
+        record = {"record_id": 1, "author_list": [[sur_name, None]], "received_at": at(0)}
+        store.write("parsed_articles", frame(spark, "parsed_articles", [record]))
+    assert_rows(queries.stream_author_totals(spark, store.root).select("sur_name"), [("New",)])
+
+
 def test_snapshots_and_replayed_batches_leave_the_last_value_of_each_key(spark, store, monkeypatch):
     monkeypatch.setattr(upsert, "BATCHES_PER_SNAPSHOT", 2)
     table = UpsertTable.by_key(store, "values", ["key"])
