@@ -7,7 +7,7 @@ from foliograph.functions.values import or_zero
 from foliograph.operators.joins import attach
 from foliograph.operators.pairs import tiled_pairs, with_group_size
 from foliograph.operators.ranking import top_k, top_k_of
-from foliograph.sources.scratch import materialize
+from foliograph.sources.scratch import materialize, materialize_all
 from foliograph.sources.tables import Graph
 
 
@@ -78,18 +78,17 @@ def cooccurrence(graph: Graph, min_articles: int = 3) -> DataFrame:
     longest = lengths.orderBy(F.desc("count"), "article_id").limit(min_articles - 1).collect()
     in_longest = F.col("article_id").isin([row.article_id for row in longest])
 
-    keywords = uses.groupBy("keyword_id").agg(
-        F.count("*").alias("reach"), F.collect_list(F.when(in_longest, F.col("article_id"))).alias("longest")
+    reach = uses.groupBy("keyword_id").agg(F.count("*").alias("reach"))
+    frequent, noted = materialize_all(
+        reach.where(F.col("reach") >= min_articles),
+        uses.where(in_longest).groupBy("keyword_id").agg(F.collect_list("article_id").alias("longest")),
     )
-    keywords = materialize(keywords.where(F.col("reach") >= min_articles))
-    members = uses.where(~in_longest).join(keywords, "keyword_id", "left_semi")
+    members = uses.where(~in_longest).join(frequent, "keyword_id", "left_semi")
     pairs = tiled_pairs(with_group_size(members, "article_id"), "article_id", "keyword_id").groupBy("a", "b").count()
-    for side in "ab":
-        pairs = pairs.join(keywords.toDF(side, f"reach_{side}", f"longest_{side}"), side)
-    shared = F.col("count") + F.size(F.array_intersect("longest_a", "longest_b"))
-    return pairs.where(shared >= min_articles).select(
-        F.col("a").alias("keyword_a"),
-        F.col("b").alias("keyword_b"),
-        shared.alias("n_articles"),
-        (shared * float(n_all) / (F.col("reach_a").cast("double") * F.col("reach_b"))).alias("lift"),
-    )
+
+    pairs = pairs.join(noted.toDF("a", "longest_a"), "a", "left").join(noted.toDF("b", "longest_b"), "b", "left")
+    n_articles = F.col("count") + or_zero(F.array_size(F.array_intersect("longest_a", "longest_b")))
+    kept = pairs.select("a", "b", n_articles.alias("n_articles")).where(F.col("n_articles") >= min_articles)
+    described = kept.join(frequent.toDF("a", "reach_a"), "a").join(frequent.toDF("b", "reach_b"), "b")
+    lift = F.col("n_articles") * float(n_all) / (F.col("reach_a").cast("double") * F.col("reach_b"))
+    return described.select("a", "b", "n_articles", lift).toDF("keyword_a", "keyword_b", "n_articles", "lift")

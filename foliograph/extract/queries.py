@@ -18,7 +18,7 @@ def abstract_pos_tagging(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def wrote_edge_extract(spark: SparkSession, data_dir: str) -> DataFrame:
     """One wrote edge per author entry, or a nameless one for a record without authors."""
-    records = read_table(spark, data_dir, "parsed_articles").fillna("", ARTICLE_FIELDS)
+    records = read_delivery(spark, data_dir, "parsed_articles").fillna("", ARTICLE_FIELDS)
     entries = author_entries(records, "record_id", *ARTICLE_FIELDS, placeholder=True)
     return entries.select("record_id", "priority", *AUTHOR_KEY, *ARTICLE_FIELDS)
 
@@ -31,7 +31,7 @@ def keyword_edge_extract(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def author_dimension(spark: SparkSession, data_dir: str) -> DataFrame:
     """One author per name, with all affiliations under which that name has published."""
-    return authors_by_name(read_table(spark, data_dir, "parsed_articles"))
+    return authors_by_name(read_delivery(spark, data_dir, "parsed_articles"))
 
 
 def keyword_dimension(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -41,7 +41,7 @@ def keyword_dimension(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stable_graph_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ids for articles, authors and wrote edges that stay the same across runs and deliveries."""
-    return assign_stable_ids(read_table(spark, data_dir, "parsed_articles"), Store.scratch(spark, "ids"))
+    return assign_stable_ids(read_delivery(spark, data_dir, "parsed_articles"), Store.scratch(spark, "ids"))
 
 
 def keyword_dense_index(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -61,4 +61,4 @@ def article_identity_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def namesake_split(spark: SparkSession, data_dir: str) -> DataFrame:
     """The different people behind each author name, told apart by affiliations and co-authors."""
-    return split_namesakes(read_table(spark, data_dir, "parsed_articles"))
+    return split_namesakes(read_delivery(spark, data_dir, "parsed_articles"))

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from foliograph.functions.values import or_blank, or_zero
 from foliograph.operators.unions import union_all
-from foliograph.schema import EDGE_ENDS, EdgeKind, VertexKind
+from foliograph.schema import ARTICLE, EDGE_ENDS, EdgeKind, VertexKind
 from foliograph.sources.tables import Graph
 
 
@@ -29,8 +29,9 @@ def shared_keys(graph: Graph, kinds: list[VertexKind]) -> DataFrame:
 
 def edge_counts(graph: Graph, edge: EdgeKind, vertex: VertexKind) -> DataFrame:
     """(vertex_id, n_edges) for the ids at one end of an edge table; a row sent twice counts once."""
-    ends = graph.table(edge).groupBy(F.col(vertex.id).alias("vertex_id"))
-    return ends.agg(F.count_distinct("edge_id").alias("n_edges"))
+    # Both ends are kept until the repeats are gone, so that the counts for the two can share that shuffle.
+    edges = graph.table(edge).select("edge_id", edge.source.id, ARTICLE.id).distinct()
+    return edges.groupBy(F.col(vertex.id).alias("vertex_id")).agg(F.count("*").alias("n_edges"))
 
 
 def loose_ends(graph: Graph) -> DataFrame:

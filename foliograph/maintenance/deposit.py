@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from foliograph.functions.values import any_filled
 from foliograph.maintenance.upsert import lowest_ids, with_new_ids
-from foliograph.operators.joins import attach
+from foliograph.operators.joins import attach, restrict
 from foliograph.operators.unions import union_all
 from foliograph.schema import ARTICLE, AUTHOR, ID_TRIPLE, WROTE
 from foliograph.sources.edge_files import split_edge_files
@@ -23,13 +23,14 @@ def deposit_wrote_edges(graph: Graph, files: DataFrame, store: Store) -> DataFra
     exported edge: 'no_article', 'no_author', 'bad_priority', 'exists', 'repeat' or 'inserted'.
     """
     exported, unreadable = split_edge_files(files)
-    articles = lowest_ids(graph.articles.where(any_filled(ID_TRIPLE)), ARTICLE)
+    articles = lowest_ids(graph.articles.where(any_filled(ID_TRIPLE)), ARTICLE, exported)
     resolved = attach(exported, articles, ARTICLE.key, "left")
-    resolved = materialize(attach(resolved, lowest_ids(graph.authors, AUTHOR), AUTHOR.key, "left"))
+    resolved = materialize(attach(resolved, lowest_ids(graph.authors, AUTHOR, exported), AUTHOR.key, "left"))
 
     place = F.struct("file_id", "position")
     firsts = resolved.groupBy(_WROTE_KEY).agg(F.min(place).alias("first_place"))
-    lacking = firsts.join(graph.wrote.select(_WROTE_KEY).distinct(), _WROTE_KEY, "left_anti")
+    stored = restrict(graph.wrote.select(_WROTE_KEY).distinct(), resolved, _WROTE_KEY)
+    lacking = firsts.join(stored, _WROTE_KEY, "left_anti")
     outcome = (
         F.when(F.isnull(ARTICLE.id), "no_article")
         .when(F.isnull(AUTHOR.id), "no_author")

@@ -61,7 +61,7 @@ def _replace_edges(graph: Graph, kind: EdgeKind, revised: DataFrame, wanted: Dat
     vertices = store.write(source.table, _with_unseen_sources(graph, kind, added))
 
     numbered = with_new_ids(added, _EDGE_KEYS[kind], "edge_id", edges).withColumn("loaded_at", F.current_timestamp())
-    inserted = attach(numbered, lowest_ids(vertices, source), source.key).select(edges.columns)
+    inserted = attach(numbered, lowest_ids(vertices, source, added), source.key).select(edges.columns)
     kept = weighted.where("action IN ('unchanged', 'updated')").selectExpr(
         "old.edge_id",
         f"old.{source.id}",
@@ -97,6 +97,6 @@ def _compare(graph: Graph, kind: EdgeKind, revised: DataFrame, wanted: DataFrame
 def _with_unseen_sources(graph: Graph, kind: EdgeKind, added: DataFrame) -> DataFrame:
     """The table of the edges' source vertices, plus a vertex for each key of an added edge that has none."""
     source, vertices = kind.source, graph.table(kind.source)
-    unseen = added.select(source.key).distinct().join(lowest_ids(vertices, source), source.key, "left_anti")
+    unseen = added.select(source.key).distinct().join(lowest_ids(vertices, source, added), source.key, "left_anti")
     # Ids that only dangling edges still use are skipped too, or those edges would attach to a new vertex.
     return union_all([vertices, with_new_ids(unseen, source.key, source.id, vertices, graph.table(kind))])

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from foliograph.extract.authors import author_entries
 from foliograph.functions.values import any_filled
+from foliograph.operators.joins import restrict
 from foliograph.operators.ranking import newest_per, number_all
 from foliograph.operators.unions import union_all
 from foliograph.schema import ARTICLE, ARTICLE_FIELDS, AUTHOR, AUTHOR_KEY, ID_TRIPLE, VertexKind
@@ -27,9 +28,10 @@ def winning_records(records: DataFrame) -> DataFrame:
     return newest_per(records.fillna("", ARTICLE_FIELDS).where(any_filled(ID_TRIPLE)), ID_TRIPLE)
 
 
-def lowest_ids(vertices: DataFrame, kind: VertexKind) -> DataFrame:
-    """The map from each natural key, with '' for null, to the lowest id stored under it."""
-    return vertices.fillna("", kind.key).groupBy(kind.key).agg(F.min(kind.id).alias(kind.id))
+def lowest_ids(vertices: DataFrame, kind: VertexKind, wanted: DataFrame) -> DataFrame:
+    """The map from each natural key in `wanted` to the lowest id stored under it. Stored nulls count as ''."""
+    lowest = vertices.fillna("", kind.key).groupBy(kind.key).agg(F.min(kind.id).alias(kind.id))
+    return restrict(lowest, wanted, kind.key)
 
 
 def with_new_ids(rows: DataFrame, key: list[str], name: str, *tables: DataFrame) -> DataFrame:
@@ -49,7 +51,7 @@ def upsert_articles(graph: Graph, records: DataFrame, store: Store, referrers: S
         ARTICLE.id, *ID_TRIPLE, F.struct("full_title", "publication_year").alias("before")
     )
     updated = stored.join(winners, ID_TRIPLE).where("before != struct(full_title, publication_year)")
-    unseen = winners.join(lowest_ids(graph.articles, ARTICLE), ID_TRIPLE, "left_anti")
+    unseen = winners.join(lowest_ids(graph.articles, ARTICLE, winners), ID_TRIPLE, "left_anti")
     inserted = with_new_ids(unseen, ID_TRIPLE, ARTICLE.id, graph.articles, *referrers)
     changes = union_all(
         rows.select(ARTICLE.id, *ARTICLE_FIELDS, F.lit(action).alias("action"))
@@ -75,8 +77,8 @@ def upsert_authors(graph: Graph, records: DataFrame, store: Store, referrers: Se
 
     Returns the map from every delivered (sur_name, first_name, affiliation) to its author_id.
     """
-    delivered = author_entries(records).groupBy(AUTHOR_KEY).agg(F.count("*").alias("n_entries"))
-    known = lowest_ids(graph.authors, AUTHOR).withColumnRenamed(AUTHOR.id, "stored_id")
+    delivered = materialize(author_entries(records).groupBy(AUTHOR_KEY).agg(F.count("*").alias("n_entries")))
+    known = lowest_ids(graph.authors, AUTHOR, delivered).withColumnRenamed(AUTHOR.id, "stored_id")
     resolved = materialize(delivered.join(known, AUTHOR_KEY, "left"))
     matched = resolved.where("stored_id IS NOT NULL").selectExpr("*", "'matched' AS action", "stored_id AS author_id")
     unseen = resolved.where("stored_id IS NULL").withColumn("action", F.lit("inserted"))

@@ -1,4 +1,4 @@
-"""A join that adaptive execution can split when a key is hot."""
+"""Joins with aggregates, laid out so that Spark can choose well whatever the size and skew of the data."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -13,3 +13,12 @@ def attach(rows: DataFrame, summary: DataFrame, on: str | list[str], how: str =
     """
     keys = [on] if isinstance(on, str) else on
     return rows.join(summary.withColumns({key: F.greatest(key, key) for key in keys}), keys, how)
+
+
+def restrict(summary: DataFrame, wanted: DataFrame, on: list[str]) -> DataFrame:
+    """The rows of a summary, aggregated by `on`, whose key occurs in `wanted`.
+
+    If `wanted` comes from a table that is small enough to broadcast, Spark applies this before it aggregates.
+    A small delivery or batch of requests then shuffles only its own part of a large table.
+    """
+    return summary.join(wanted.select(on).distinct(), on, "left_semi")

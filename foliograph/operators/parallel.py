@@ -8,9 +8,12 @@ from pyspark.sql import DataFrame, SparkSession
 
 
 def spread(rows: DataFrame) -> DataFrame:
-    """Reshuffle rows that are costly to process, but only if they would otherwise leave cores idle."""
+    """Reshuffle rows that are costly to process, but only if they are too few to be sure of using all cores.
+
+    That includes a file with one split per core, since all its rows may lie in a single Parquet row group.
+    """
     n_cores = rows.sparkSession.sparkContext.defaultParallelism
-    return rows.repartition(n_cores) if rows.rdd.getNumPartitions() < n_cores else rows
+    return rows.repartition(n_cores) if rows.rdd.getNumPartitions() <= n_cores else rows
 
 
 def side_by_side(spark: SparkSession, actions: Iterable[Callable[[], DataFrame]]) -> list[DataFrame]:

@@ -29,8 +29,8 @@ def search_titles(graph: Graph, index: DataFrame, requests: DataFrame, k: int =
     asked = _queries(requests.where("kind = 'title_text'"), F.col("search_text"))
     entries = index.where("label = 'article' AND field = 'full_title'")
     hits = _hits(asked, entries, F.max("field_length").alias("title_length"))
-    best = _best(asked, hits.selectExpr("query", "vertex_id", "title_length"), F.asc("title_length"), k)
-    titled = best.withColumnRenamed("vertex_id", "article_id").join(graph.articles, "article_id")
+    best = _best(asked, hits.select("query", "vertex_id", "title_length"), F.asc("title_length"), k)
+    titled = materialize(best).withColumnRenamed("vertex_id", "article_id").join(graph.articles, "article_id")
     return titled.select("request_id", "rank", "article_id", "full_title", "n_hits")
 
 

@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 
 from foliograph.functions.values import any_filled, or_empty
 from foliograph.operators.joins import attach
-from foliograph.schema import ARTICLE, AUTHOR, AUTHOR_NAME, ID_TRIPLE, KEYWORD, VertexKind
+from foliograph.schema import ARTICLE, AUTHOR, AUTHOR_NAME, ID_TRIPLE, KEYWORD, PRESENT_IN, WROTE, EdgeKind, VertexKind
+from foliograph.sources.scratch import materialize
 from foliograph.sources.tables import Graph
 
 
@@ -27,7 +28,7 @@ def look_up_articles(graph: Graph, requests: DataFrame) -> DataFrame:
 def look_up_authors(graph: Graph, requests: DataFrame) -> DataFrame:
     """Per 'author' request, the ids of the matching vertices and of the stored articles they wrote."""
     asked, matches = _match(graph, requests, AUTHOR, AUTHOR_NAME)
-    written = graph.wrote.join(matches, "author_id").join(graph.articles, "article_id", "left_semi")
+    written = _edges_to_stored_articles(graph, WROTE, matches)
 
     def id_list(rows: DataFrame, name: str) -> DataFrame:
         ids = rows.select(*AUTHOR.key, name).distinct()
@@ -45,7 +46,7 @@ def look_up_keywords(graph: Graph, requests: DataFrame) -> DataFrame:
     vertices = matches.groupBy(KEYWORD.key).agg(
         F.count("*").alias("n_vertices"), F.min("keyword_id").alias("keyword_id")
     )
-    uses = graph.present_in.join(graph.articles, "article_id", "left_semi").join(matches, "keyword_id")
+    uses = _edges_to_stored_articles(graph, PRESENT_IN, matches)
     articles = uses.groupBy(KEYWORD.key).agg(
         F.count_distinct("article_id").alias("n_articles"), F.min("article_id").alias("first_article_id")
     )
@@ -57,4 +58,10 @@ def _match(graph: Graph, requests: DataFrame, kind: VertexKind, telling: list[st
     """The requests of a kind, and the vertices they ask for. A key blank in all `telling` parts finds none."""
     asked = requests.where(F.col("kind") == kind.label).select("request_id", *kind.key).fillna("")
     keys = asked.select(kind.key).where(any_filled(telling)).distinct()
-    return asked, attach(graph.table(kind).fillna("", kind.key), keys, kind.key, "left_semi")
+    # Once the matches are saved Spark knows how few they are, and finds their edges without shuffling all others.
+    return asked, materialize(attach(graph.table(kind).fillna("", kind.key), keys, kind.key, "left_semi"))
+
+
+def _edges_to_stored_articles(graph: Graph, kind: EdgeKind, sources: DataFrame) -> DataFrame:
+    # Spark would move a semi-join with the articles to the front, where it meets all edges.
+    return graph.table(kind).join(sources, kind.source.id).join(graph.articles.select(ARTICLE.id), ARTICLE.id)

@@ -4,8 +4,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from foliograph.operators.cohorts import top_items_by_groups
-from foliograph.operators.joins import attach
+from foliograph.operators.joins import attach, restrict
 from foliograph.operators.ranking import top_k_of
+from foliograph.sources.scratch import materialize
 from foliograph.sources.tables import Graph
 
 
@@ -24,9 +25,10 @@ def complete_keywords(graph: Graph, requests: DataFrame, k: int = 10) -> DataFra
         .where("length <= length(lowered)")
         .selectExpr("keyword_id", "keyword", "tag", "left(lowered, length) AS typed")
     )
+    hits = materialize(attach(cut, beginnings, "typed"))
     usage = graph.present_in.groupBy("keyword_id").agg(F.count_distinct("article_id").alias("n_articles"))
-    hits = attach(cut, beginnings, "typed").join(usage, "keyword_id", "left").fillna(0, ["n_articles"])
-    best = top_k_of(hits, ["typed"], [F.desc("n_articles"), "keyword_id"], k, "n_hits")
+    used = hits.join(restrict(usage, hits, ["keyword_id"]), "keyword_id", "left").fillna(0, ["n_articles"])
+    best = top_k_of(used, ["typed"], [F.desc("n_articles"), "keyword_id"], k, "n_hits")
     return attach(asked, best, "typed").select(
         "request_id", "rank", "keyword_id", "keyword", "tag", "n_articles", "n_hits"
     )
@@ -36,7 +38,7 @@ def find_experts(graph: Graph, requests: DataFrame, k: int = 5) -> DataFrame:
     """Per 'keyword' request, the k authors with most articles that have the word in any case or tag."""
     term = F.lower("keyword").alias("term")
     asked = requests.where("kind = 'keyword' AND keyword != ''").select("request_id", term)
-    spellings = attach(graph.keywords.select("keyword_id", term), asked.select("term").distinct(), "term")
+    spellings = materialize(attach(graph.keywords.select("keyword_id", term), asked.select("term").distinct(), "term"))
     articles = graph.present_in.join(spellings, "keyword_id").select("term", "article_id").distinct()
     best = top_items_by_groups(articles, graph.authorships(), "term", "article_id", "author_id", k)
     return attach(asked, best, "term").selectExpr("request_id", "rank", "author_id", "n AS n_articles")

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from foliograph.extract import queries as extract
 from foliograph.extract.keywords import keywords_by_shape
 from foliograph.graphson import queries as graphson
-from foliograph.operators.joins import attach
+from foliograph.operators.joins import attach, restrict
 from foliograph.operators.ranking import number_all, top_k
 from foliograph.plans.sql import GRAPH_BUILD_RESUME
 from foliograph.plans.staged_build import build_graph, edges_by_natural_key
@@ -60,6 +60,12 @@ def test_a_hot_key_is_split_when_a_summary_is_too_large_to_broadcast(skewed, con
     assert "skew=true" in final_plan(attach(skewed, skewed.groupBy("key").count(), "key", how))
 
 
+def test_a_few_wanted_keys_are_picked_before_the_shuffle(spark, skewed, final_plan):
+    wanted = spark.range(3, numPartitions=1).toDF("key")
+    plan = final_plan(restrict(skewed.groupBy("key").count(), wanted, ["key"]))
+    assert plan.index("Exchange hashpartitioning") < plan.index("LeftSemi")
+
+
 def test_top_lists_are_cut_before_the_shuffle(skewed, final_plan):
     before_shuffle = final_plan(top_k(skewed, ["key"], ["value"], 3)).split("Exchange")[-1]
     assert "WindowGroupLimit" in before_shuffle
