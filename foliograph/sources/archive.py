@@ -20,6 +20,7 @@ def write_archive(files: DataFrame, folder: str, stamped: bool = False) -> None:
     if stamped:
         key = F.concat_ws(";", key, F.coalesce(F.unix_micros("received_at"), F.lit(0)), "file_id")
     records = files.select(key, F.coalesce("content", F.lit(b""))).rdd.map(tuple)
+    # Spark first peeks at one record and hangs up on the worker, which may log a harmless BrokenPipeError.
     records.saveAsNewAPIHadoopFile(
         folder,
         "org.apache.hadoop.mapreduce.lib.output.SequenceFileOutputFormat",
