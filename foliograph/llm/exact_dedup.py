@@ -45,7 +45,8 @@ class DigestIndex:
 
     def unseen(self, digests: DataFrame) -> DataFrame:
         """The entries that rows of (doc_id, digest) would add: the largest doc_id of each digest not yet indexed."""
-        newest = digests.groupBy("digest").agg(F.max("doc_id").cast("bigint").alias("keep_id"))
+        # Saved, since Spark would else move the join below the aggregate and send all copies of a text to one task.
+        newest = materialize(digests.groupBy("digest").agg(F.max("doc_id").cast("bigint").alias("keep_id")))
         return newest.repartition(self.n_buckets, "digest").join(self.entries().hint("merge"), "digest", "left_anti")
 
     def add(self, digests: DataFrame) -> None:
