@@ -47,7 +47,7 @@ class _Page:
         return before + (self.wrap(middle) if self.chance(0.3) else middle) + after
 
     def article(self) -> str:
-        headline = self.main_block("h1", 7) if self.chance(0.85) else ""
+        headline = self.main_block(self.draw.choice(["h1"] * 4 + ["h2"]), 7) if self.chance(0.85) else ""
         byline = self.part("meta", self.words(4), named=True) if self.chance(0.2) else ""
         top = self.part("header", headline + byline) if headline and self.chance(0.2) else headline + byline
         blocks = self.article_blocks(with_furniture=True)
