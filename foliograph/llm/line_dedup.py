@@ -3,12 +3,15 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from foliograph.functions.values import let, or_blank, with_costly_column
+from foliograph.functions.values import let, or_blank
 from foliograph.llm.dom import TAG_KINDS
 from foliograph.llm.frames import MAX_BROADCAST_ROWS
-from foliograph.operators.joins import attach
 from foliograph.sources.scratch import materialize
 
+# Sites rotate their teasers and footers, so even a line on one page in a hundred is hardly ever content.
+MAX_RATIO = 0.01
+MIN_PAGES = 3
+
 _BLOCK_TAGS = "|".join(["br", "hr", *" ".join(TAG_KINDS.values()).split()])
 _LINE_ENDING_MARKUP = (
     rf"(?is)<(?:/?(?:{_BLOCK_TAGS})\b[^>]*+>?|(script|style|title)\b.*?(?:</\1\s*>|\z)|!--.*?(?:-->|\z))"
@@ -27,7 +30,7 @@ def visible_lines(html: Column | str) -> Column:
     return F.array_join(F.filter(lines, lambda line: _trimmed(line) != ""), "\n")
 
 
-def boilerplate_lines(pages: DataFrame, max_ratio: float = 0.3, min_pages: int = 3) -> DataFrame:
+def boilerplate_lines(pages: DataFrame, max_ratio: float = MAX_RATIO, min_pages: int = MIN_PAGES) -> DataFrame:
     """(host, line_hash, n_pages, host_pages) for the lines that are on more than `max_ratio` of their host's pages.
 
     A line must also be on `min_pages` pages, or else a host with one or two pages would lose all its text.
@@ -43,7 +46,7 @@ def boilerplate_lines(pages: DataFrame, max_ratio: float = 0.3, min_pages: int =
     return repeated.where(F.col("n_pages") / F.col("host_pages") > max_ratio)
 
 
-def drop_boilerplate_lines(pages: DataFrame, max_ratio: float = 0.3, min_pages: int = 3) -> DataFrame:
+def drop_boilerplate_lines(pages: DataFrame, max_ratio: float = MAX_RATIO, min_pages: int = MIN_PAGES) -> DataFrame:
     """The rows of (host, text, ...) with their `boilerplate_lines` cut from text, plus n_lines and n_dropped.
 
     Lines end at LF and are compared without surrounding spaces, tabs and CR. Blank lines always stay, as do lines
@@ -61,17 +64,22 @@ def drop_boilerplate_lines(pages: DataFrame, max_ratio: float = 0.3, min_pages:
     if (lists.agg(F.sum(F.size("boilerplate"))).first()[0] or 0) <= MAX_BROADCAST_ROWS:
         lists = F.broadcast(lists)
 
-    rows = attach(pages.select(F.struct("*").alias("page"), or_blank("host").alias("host")), lists, "host", "left")
-    text = F.col("page.text")
-    rows = with_costly_column(rows, "lines", F.when(text != "", F.split(text, "\n")).otherwise(F.array()))
-    kept = F.filter("lines", lambda line: ~let(_line_hash(line), lambda wanted: _holds(F.col("boilerplate"), wanted)))
-    cleaned = (
-        F.col("page")
-        .withField("text", F.when(text.isNotNull(), F.array_join("kept", "\n")))
-        .withField("n_lines", F.size("lines"))
-        .withField("n_dropped", F.size("lines") - F.size("kept"))
-    )
-    return with_costly_column(rows, "kept", kept).select(cleaned.alias("page")).select("page.*")
+    # A name that is longer than all of the pages' own cannot clash with any.
+    own = "_" * (max(map(len, pages.columns)) + 1)
+    lists = lists.toDF(f"{own}host", f"{own}hashes")
+
+    def is_content(line: Column) -> Column:
+        return ~let(_line_hash(line), lambda line_hash: _holds(F.col(f"{own}hashes"), line_hash))
+
+    rows = pages.join(lists, or_blank("host") == F.col(f"{own}host"), "left")
+    rows = rows.withColumn(f"{own}all", F.when(F.col("text") != "", F.split("text", "\n")).otherwise(F.array()))
+    cleaned = {
+        "text": F.when(F.col("text").isNotNull(), F.array_join(own, "\n")),
+        "n_lines": F.size(f"{own}all"),
+        "n_dropped": F.size(f"{own}all") - F.size(own),
+    }
+    rows = rows.withColumn(own, F.filter(f"{own}all", is_content))
+    return rows.withColumns(cleaned).drop(own, f"{own}all", *lists.columns)
 
 
 def _trimmed(line: Column) -> Column:

@@ -51,7 +51,7 @@ def exact_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def pages_without_boilerplate(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The visible lines of each page, without those that are on more than 30% of its host's pages."""
+    """The visible lines of each page, without those that are on more than 1% of its host's pages."""
     pages = spread(read_corpus_table(spark, data_dir, "pages"))
     lined = pages.select("page_id", host_of("url").alias("host"), visible_lines("html").alias("text"))
     return drop_boilerplate_lines(lined)
