@@ -1,7 +1,7 @@
 """Best-fit packing of documents into training sequences, keeping related documents apart."""
 
 from bisect import bisect_left, insort
-from collections import defaultdict
+from collections import Counter, defaultdict
 from collections.abc import Hashable, Iterable
 from itertools import count
 
@@ -16,6 +16,10 @@ from foliograph.sources.scratch import materialize
 
 # A bin's id is its shard times this, plus its number in the shard.
 _BINS_PER_SHARD = 2**24
+# The head start that pieces of the commonest source get, as a share of a bin.
+_CONFLICT_PRIORITY = 0.25
+
+Item = tuple[int, Hashable, Hashable]
 
 
 def pack_texts(docs: DataFrame, capacity: int = 2_048, ranks_file: str | None = None) -> DataFrame:
@@ -34,7 +38,7 @@ def pack_documents(
     pieces of one duplicate cluster or, with `separate_sources`, of one source.
 
     Pieces are hashed into shards of about `pieces_per_shard`, which also spreads a large source or cluster evenly. Each
-    shard is packed on its own, longest piece first, ties going by doc_id. So the result does not depend on partitioning.
+    shard is packed on its own, hardest piece first and ties by doc_id, so partitioning does not change the result.
 
     A null source or cluster conflicts with nothing. Every row is packed, also with a null doc_id; rows that repeat an
     id are told apart by `copy`, from 0. A document with no or null tokens has one row with a null bin_id and 0 tokens.
@@ -59,21 +63,20 @@ def pack_documents(
     )
 
     def pack_shard(key: tuple[pa.Scalar], shard: pa.Table) -> pa.Table:
-        ties = [(name, "ascending") for name in ("doc_id", "copy", "token_start")]
-        shard = shard.drop_columns("shard").sort_by([("n_tokens", "descending"), *ties])
+        shard = shard.drop_columns("shard").sort_by([(name, "ascending") for name in ("doc_id", "copy", "token_start")])
         sources = shard["source"].to_pylist() if separate_sources else [None] * shard.num_rows
-        items = zip(shard["n_tokens"].to_pylist(), sources, shard["cluster"].to_pylist(), strict=True)
-        numbers, offsets = zip(*best_fit(items, capacity), strict=True)
-        first_id = key[0].as_py() * _BINS_PER_SHARD
-        shard = shard.set_column(0, "bin_id", pa.array([first_id + number for number in numbers], pa.int64()))
-        return shard.set_column(1, "bin_offset", pa.array(offsets, pa.int64()))
+        items = list(zip(shard["n_tokens"].to_pylist(), sources, shard["cluster"].to_pylist(), strict=True))
+        order = _hardest_first(items, capacity)
+        numbers, offsets = zip(*best_fit([items[at] for at in order], capacity), strict=True)
+        bin_ids = pa.array([key[0].as_py() * _BINS_PER_SHARD + number for number in numbers], pa.int64())
+        return shard.take(order).set_column(0, "bin_id", bin_ids).set_column(1, "bin_offset", pa.array(offsets))
 
     shard = F.pmod(F.xxhash64("doc_id", "copy", "token_start"), n_pieces // pieces_per_shard + 1)
     sharded = deal(pieces.where("n_tokens > 0").withColumn("shard", shard), ["shard"])
     return sharded.groupBy("shard").applyInArrow(pack_shard, pieces.schema).union(pieces.where("n_tokens = 0"))
 
 
-def best_fit(items: Iterable[tuple[int, Hashable, Hashable]], capacity: int) -> list[tuple[int, int]]:
+def best_fit(items: Iterable[Item], capacity: int) -> list[tuple[int, int]]:
     """The (bin, offset) of each (size, source, cluster): the tightest bin with room and no conflict, or a new one.
 
     Open bins are ordered by their residual, and each has a bitmap of its sources and one of its clusters. The search
@@ -97,6 +100,16 @@ def best_fit(items: Iterable[tuple[int, Hashable, Hashable]], capacity: int) ->
     return places
 
 
+def _hardest_first(items: list[Item], capacity: int) -> list[int]:
+    """Order by size and by number of conflicts (after Muritiba et al., 2010).
+
+    By size alone, the short pieces of a large source would come when all other bins are full, and each take a bin.
+    """
+    n_pieces = Counter(source for _, source, _ in items if source is not None)
+    bonus = _CONFLICT_PRIORITY * capacity / max(n_pieces.values(), default=1)
+    return sorted(range(len(items)), key=lambda at: -items[at][0] - bonus * n_pieces[items[at][1]])
+
+
 def _bit_per_value() -> dict[Hashable, int]:
     """Gives each new value a bit of its own, so that bitmaps never show a false conflict. None has no bit."""
     positions = count()
