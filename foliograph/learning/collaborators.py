@@ -5,29 +5,22 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from foliograph.learning.logistic import fit_probability
+from foliograph.learning.logistic import INTERCEPT, fit_weights
 from foliograph.network.introductions import HUB_DEGREE, Introductions
-from foliograph.network.neighbourhoods import Neighbourhoods
+from foliograph.network.neighbourhoods import PAIR, Neighbourhoods
+from foliograph.operators.pairs import ring_pairs
 from foliograph.operators.parallel import side_by_side
-from foliograph.operators.ranking import top_k
-from foliograph.operators.unions import union_all
+from foliograph.operators.ranking import hash_sample
 from foliograph.sources.scratch import materialize
 from foliograph.sources.tables import Graph
 
-# The features of a pair, and the weight of each when the past is too short to learn from.
-FEATURE_PRIORS = {
-    "log_brokers": 1.0,
-    "log_attention": 0.1,
-    "colleagues": 0.0,
-    "log_output": 0.0,
-    "idle_years": 0.0,
-    "other_log_output": 0.0,
-    "other_idle_years": 0.0,
-}
-PRIOR_INTERCEPT = -3.0
+# What is known of each author of a pair.
+TRAITS = ["log_output", "log_coauthors", "idle_years"]
+# The weights when the past is too short to learn from.
+PRIOR = {INTERCEPT: -3.0, "log_common": 1.0} | dict.fromkeys(TRAITS, 0.0)
 
-# Authors of a team beyond this size hardly know each other, and introduce nobody.
-LARGEST_CLOSE_TEAM = 64
+# Paths of two steps through a team take the cube of its size, so cohorts pay off early. No result depends on this.
+LARGE_TEAM_FOR_PATHS = 32
 
 
 def suggest_collaborators(
@@ -35,54 +28,63 @@ def suggest_collaborators(
     last_year: int = 2020,
     k: int = 5,
     training_years: int = 3,
-    large_team: int = LARGEST_CLOSE_TEAM,
+    max_examples: int = 200_000,
+    large_team: int = LARGE_TEAM_FOR_PATHS,
     hub_degree: int = HUB_DEGREE,
 ) -> DataFrame:
     """Each author's k best co-authors of co-authors, from the articles up to `last_year` alone.
 
-    The model sees the network as it was `training_years` earlier, and learns which close pairs had written
-    together by `last_year`. Its probability is the score. Candidates known only through a hub or a very
-    large team score 0, and fill the list in the order of their ids.
+    The model sees the network as it was `training_years` earlier, and learns from a sample of at most `max_examples`
+    such pairs which had written together by `last_year`. Its probability is the score. It rests on the exact number of
+    co-authors in common and on the `TRAITS` of both, and all candidates are ranked by it.
     """
     past_articles = graph.article_years().where(F.col("year") <= last_year)
     history = materialize(graph.authorships().join(past_articles, "article_id"))
+    earlier_history = history.where(F.col("year") <= last_year - training_years)
 
-    def as_of(year: int) -> tuple[Introductions, DataFrame]:
-        authorships = history.where(F.col("year") <= year)
-        authors = materialize(_author_features(graph, authorships, year))
-        introductions = Introductions(Neighbourhoods.of(authors, authorships, large_team), hub_degree)
-        return introductions, _pair_features(introductions.close_pairs(), authors)
+    def as_of(authorships: DataFrame, year: int) -> tuple[Introductions, DataFrame]:
+        network = Neighbourhoods.of(authorships.select("author_id").distinct(), authorships, large_team)
+        return Introductions(network, hub_degree), materialize(_traits(authorships, network, year))
 
-    (_, examples), (present, candidates) = side_by_side(
-        history.sparkSession, [partial(as_of, last_year - training_years), partial(as_of, last_year)]
-    )
-    came_about = present.network.links.withColumn("label", F.lit(True))
-    examples = examples.join(came_about, ["node", "other"], "left").fillna(False, ["label"])
-    score = fit_probability(examples, FEATURE_PRIORS, PRIOR_INTERCEPT).alias("score")
-
-    order = [F.desc("score"), "other"]
-    close = materialize(top_k(candidates.select("node", "other", "n_brokers", score), ["node"], order, k))
-    short_of_k = present.network.sizes().join(close.where(F.col("rank") == k), "node", "left_anti")
-    distant = present.distant_pairs(short_of_k, k).join(close, ["node", "other"], "left_anti")
-    best = materialize(top_k(union_all([close, distant]).fillna(0), ["node"], order, k))
-    return present.with_common_coauthors(best).selectExpr(
-        "node AS author_id", "other AS candidate_id", "n_common", "rank", "score"
-    )
+    steps = [
+        partial(as_of, earlier_history, last_year - training_years),
+        partial(as_of, history, last_year),
+        partial(_walk_ends, earlier_history, max_examples),
+    ]
+    (earlier, earlier_traits), (present, traits), walks = side_by_side(history.sparkSession, steps)
+    weights = fit_weights(_examples(walks, earlier, earlier_traits, present.network), PRIOR)
+    if weights["log_common"] <= 0:
+        weights = PRIOR
+    # Rounding hides the order in which the partitions of the examples happened to be added up.
+    weights = {name: round(weight, 6) for name, weight in weights.items()}
+
+    appeals = traits.select("node", sum(weights[name] * F.col(name) for name in TRAITS).alias("own_appeal"))
+    merit = weights["log_common"] * F.log("n_common") + F.col("appeal")
+    best = present.best(appeals.toDF("other", "appeal"), merit, k).join(appeals, "node")
+    score = 1 / (1 + F.exp(-(merit + (F.col("own_appeal") + weights[INTERCEPT]))))
+    return best.select(*PAIR, "n_common", "rank", score).toDF("author_id", "candidate_id", "n_common", "rank", "score")
 
 
-def _author_features(graph: Graph, authorships: DataFrame, year: int) -> DataFrame:
-    activity = authorships.groupBy("author_id").agg(
+def _traits(authorships: DataFrame, network: Neighbourhoods, year: int) -> DataFrame:
+    activity = authorships.groupBy(F.col("author_id").alias("node")).agg(
         F.log(F.count("*")).alias("log_output"), F.log1p(year - F.max("year")).alias("idle_years")
     )
-    workplace = F.when(F.col("affiliation") != "", F.xxhash64("affiliation")).alias("workplace")
-    return activity.join(graph.authors.select("author_id", workplace), "author_id")
+    return activity.join(network.sizes().select("node", F.log("size").alias("log_coauthors")), "node")
+
+
+def _walk_ends(authorships: DataFrame, limit: int) -> DataFrame:
+    """A sample of pairs with a co-author in common: one team mate each from two articles of the same author."""
+    mates = ring_pairs(authorships.select("article_id", "author_id"), "article_id", "author_id")
+    steps = materialize(mates.select("a", "b").distinct().toDF("via", "mate"))
+    pairs = ring_pairs(steps, "via", "mate").select(F.least("a", "b"), F.greatest("a", "b")).distinct().toDF(*PAIR)
+    return materialize(hash_sample(materialize(pairs), PAIR, limit))
 
 
-def _pair_features(pairs: DataFrame, authors: DataFrame) -> DataFrame:
-    others = authors.toDF("other", *[f"other_{name}" for name in authors.columns[1:]])
-    return pairs.join(authors.withColumnRenamed("author_id", "node"), "node").join(others, "other").selectExpr(
-        "*",
-        "ln(n_brokers) AS log_brokers",
-        "ln(attention) AS log_attention",
-        "int(coalesce(workplace = other_workplace, false)) AS colleagues",
+def _examples(walks: DataFrame, earlier: Introductions, traits: DataFrame, later: Neighbourhoods) -> DataFrame:
+    pairs = materialize(earlier.network.strangers(walks))
+    still_apart = later.strangers(pairs).withColumn("label", F.lit(False))
+    labelled = earlier.with_common_coauthors(pairs).join(still_apart, PAIR, "left").fillna(True, ["label"])
+    others = traits.select("node", F.struct(*TRAITS)).toDF("other", "of_other")
+    return labelled.join(traits, "node").join(others, "other").selectExpr(
+        "label", "ln(n_common) AS log_common", *[f"{name} + of_other.{name} AS {name}" for name in TRAITS]
     )

@@ -1,115 +1,133 @@
 """Co-authors of co-authors: the people to whom an author could be introduced.
 
-Everyone around a hub, or around a large team, is two steps from everyone else there. Such distant pairs
-are far too many to list, so they are drawn only for the authors who need them, and only as many as needed.
+Everyone around a hub, or around a large team, is two steps from everyone else there, which makes far too many pairs
+to list. Authors who stand in the same relation to all hubs and large teams therefore form a circle, and what they have
+in common that way is counted once for two circles. Every count and ranking equals that on the full graph.
 `neighbourhoods` explains direct links, cohorts and their overlaps.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from foliograph.functions.values import or_zero
-from foliograph.network.neighbourhoods import COHORT_PAIR, PAIR, Neighbourhoods, both_ways
+from foliograph.network.neighbourhoods import PAIR, Neighbourhoods, both_ways
+from foliograph.operators.cohorts import cohort_memberships, find_cohorts
 from foliograph.operators.joins import attach
 from foliograph.operators.pairs import tiled_pairs, with_group_size
-from foliograph.operators.ranking import number_within
+from foliograph.operators.ranking import number_within, top_k
 from foliograph.operators.unions import union_all
-from foliograph.sources.scratch import materialize
+from foliograph.sources.scratch import materialize, materialize_all
 
 HUB_DEGREE = 256
 
+_CIRCLES = ["circle", "other_circle"]
+# The co-authors that two circles with the stakes `a` and `b` in one pool have in common there.
+_COMMON_IN_POOL = "if(a.whole OR b.whole, least(a.n, b.n), 0)"
+
 
 class Introductions:
     """The pairs (node, other) of authors who are not co-authors but have a co-author in common.
 
-    A pair is close if a broker joins it: an author with direct links to both, and at most `hub_degree` in all.
-    Authors with more direct links are hubs.
+    A broker is an author with at most `hub_degree` direct links, and a hub one with more. The limit only decides how
+    the work is done. A pool is a hub or a cohort, and a circle's stake in it is how many there are its co-authors.
     """
 
     def __init__(self, network: Neighbourhoods, hub_degree: int = HUB_DEGREE):
         self.network = network
         contacts = materialize(with_group_size(network.direct.toDF("via", "node"), "via"))
         self._broker_contacts = contacts.where(F.col("group_size") <= hub_degree)
-        self._hub_contacts = contacts.where(F.col("group_size") > hub_degree).select("via", "node")
-
-    def close_pairs(self) -> DataFrame:
-        """All close pairs in both directions, with n_brokers and `attention`, the sum of 1 / broker's degree."""
-        brokered = tiled_pairs(self._broker_contacts, "via", "node").withColumnsRenamed({"a": "node", "b": "other"})
-        pairs = brokered.groupBy(PAIR).agg(
-            F.count("*").alias("n_brokers"), F.sum(1 / F.col("group_size")).alias("attention")
-        )
-        return both_ways(self.network.strangers(pairs))
+        self._n_links = network.links.groupBy("node").agg(F.count("*").alias("n_links"))
 
-    def distant_pairs(self, nodes: DataFrame, k: int) -> DataFrame:
-        """Pairs through hubs and large teams that include, for each given node, its k lowest such partners.
+        relations = [
+            contacts.where(F.col("group_size") > hub_degree).selectExpr("node", "'hub' AS kind", "via", "1L AS n"),
+            network.ties.selectExpr("node", "'tie' AS kind", "other_cohort AS via", "n_ties AS n"),
+            network.cohorts.selectExpr("node", "'member' AS kind", "cohort AS via", "0L AS n"),
+        ]
+        relations = union_all(relations).selectExpr("node", "struct(kind, via, n) AS relation")
+        circles = materialize(find_cohorts(relations, "node", "relation").select("node", "cohort"))
+        self._circles = circles.toDF("node", "circle")
+        held = cohort_memberships(relations, circles, "node").selectExpr("cohort AS circle", "relation.*")
+        self._stakes = materialize(self._stakes_of(held))
 
-        Each hub or team offers a pool of authors, in the order of their ids. A node may already know some of
-        them through its direct links, so it takes k more from each of its pools than it has such links.
+    def with_common_coauthors(self, pairs: DataFrame) -> DataFrame:
+        """Add the exact `n_common` to distinct (node, other) pairs of authors who are not co-authors."""
+        sized = pairs.join(self._n_links, "node", "left").join(self._n_links.toDF("other", "n_other"), "other", "left")
+        ends = sized.selectExpr(
+            *PAIR, "if(n_links < n_other, node, other) AS lesser", "if(n_links < n_other, other, node) AS greater"
+        )
+        contacts = self._broker_contacts.select("via", "node")
+        paths = ends.join(contacts.toDF("via", "lesser"), "lesser")
+        paths = paths.join(contacts.toDF("via", "greater"), ["via", "greater"])
+        brokered = paths.groupBy(PAIR).agg(F.count("*").alias("n_brokers"))
+
+        asked = self._with_circles(pairs).select(_CIRCLES).distinct()
+        shared = asked.join(self._stakes.toDF("circle", "pool", "a"), "circle")
+        shared = shared.join(self._stakes.toDF("other_circle", "pool", "b"), ["other_circle", "pool"])
+        pooled = shared.groupBy(_CIRCLES).agg(F.expr(f"sum({_COMMON_IN_POOL}) AS n_pooled"))
+        return self._add_up(pairs.join(brokered, PAIR, "left"), pooled)
+
+    def best(self, appeals: DataFrame, merit: Column, k: int) -> DataFrame:
+        """(node, other, n_common, appeal, rank): each author's k candidates of the highest merit.
+
+        `appeals` is (other, appeal) for every author. `merit` is an expression of n_common and appeal that falls with
+        neither. Ties go to the higher appeal and then to the lower id.
         """
-        n_links = self.network.links.groupBy("node").agg(F.count("*").alias("n_links"))
-        seekers = nodes.select("node").join(self.network.cohorts, "node", "left").join(n_links, "node", "left")
-        pool = F.struct("kind", "via", "cohort").alias("pool")
-        n_wanted = (or_zero("n_links") + k).alias("n_wanted")
-        draws = materialize(self._pools_by_node().join(seekers, "node").select("node", pool, n_wanted))
+        order = [merit.desc(), F.desc("appeal"), "other"]
+        pooled = materialize(self._pooled_counts())
+        paths = tiled_pairs(self._broker_contacts, "via", "node").withColumnsRenamed({"a": "node", "b": "other"})
+        brokered = self.network.strangers(paths.groupBy(PAIR).agg(F.count("*").alias("n_brokers")))
+        close = top_k(both_ways(self._add_up(brokered, pooled)).join(appeals, "other"), ["node"], order, k)
+        contenders = close.drop("rank").unionByName(self._best_by_pools(pooled, appeals, order, k))
+        return top_k(contenders.groupBy(*PAIR, "appeal").agg(F.max("n_common").alias("n_common")), ["node"], order, k)
+
+    def _stakes_of(self, relations: DataFrame) -> DataFrame:
+        """(circle, pool, stake): a circle knows the `whole` of its hubs and of the cohorts that overlap its own."""
+        sizes = self.network.other_cohorts.groupBy("other_cohort").agg(F.count("*").alias("n"))
+        members = relations.where("kind = 'member'").selectExpr("circle", "kind", "via AS cohort")
+        mates = attach(members.join(self.network.overlaps, "cohort"), sizes, "other_cohort")
+        known = union_all([relations.where("kind != 'member'"), mates.withColumnRenamed("other_cohort", "via")])
+        return known.selectExpr(
+            "circle",
+            "struct(kind = 'hub' AS is_hub, via) AS pool",
+            "struct(circle, kind != 'tie' AS whole, n) AS stake",
+        )
 
-        offers = self._offers(draws.select("pool").distinct())
-        sized = draws.join(offers.where("position = 0").select("pool", "group_size"), "pool")
-        picks = sized.selectExpr("node", "pool", "explode(sequence(0, least(n_wanted, group_size) - 1)) AS position")
-        return self.network.strangers(picks.join(offers, ["pool", "position"]).select(PAIR).distinct())
+    def _pooled_counts(self) -> DataFrame:
+        """(circle, other_circle, n_pooled) for the circles that share no large team but have co-authors in common."""
+        different = tiled_pairs(with_group_size(self._stakes.drop("circle"), "pool"), "pool", "stake").select("a", "b")
+        shared = different.selectExpr("stack(2, a, b, b, a) AS (a, b)").union(self._stakes.select("stake", "stake"))
+        counts = shared.groupBy(F.col("a.circle").alias("node"), F.col("b.circle").alias("other"))
+        counts = counts.agg(F.expr(f"sum({_COMMON_IN_POOL}) AS n_pooled")).where("n_pooled > 0")
+        # A circle is named after one of its authors, whose large teams are those of all the others.
+        return self.network.outside_large_teams(counts).toDF(*_CIRCLES, "n_pooled")
 
-    def with_common_coauthors(self, pairs: DataFrame) -> DataFrame:
-        """Add the exact `n_common` to pairs with their n_brokers, by counting hubs and large teams too."""
-        ends = pairs.select(PAIR)
-        counts = [self._common_hubs(ends)]
-        if self.network.has_cohorts:
-            counts += [self._common_with_one_team(ends), self._common_with_two_teams(ends)]
-        others = union_all(counts).groupBy(PAIR).agg(F.sum("n").alias("n"))
-        return pairs.join(others, PAIR, "left").withColumn("n_common", F.col("n_brokers") + or_zero("n")).drop("n")
-
-    def _pools_by_node(self) -> DataFrame:
-        """(node, kind, via): the hubs and cohorts that a node has direct links to, and its own cohort."""
-        return union_all(
-            [
-                self._hub_contacts.selectExpr("node", "'hub' AS kind", "via"),
-                self.network.ties.selectExpr("node", "'team' AS kind", "other_cohort AS via"),
-                self.network.cohorts.selectExpr("node", "'own' AS kind", "cohort AS via"),
-            ]
-        )
+    def _best_by_pools(self, pooled: DataFrame, appeals: DataFrame, order: list, k: int) -> DataFrame:
+        """Pairs that include each author's k best when brokers are left out of the count.
 
-    def _pool_members(self) -> DataFrame:
-        """(kind, via, other): a hub's direct links, a cohort's team mates, and all co-authors of team mates."""
-        network = self.network
-        near = network.overlaps.toDF("via", "other_cohort")
-        two_teams_away = near.toDF("via", "cohort").join(network.overlaps, "cohort").select(near.columns).subtract(near)
-        pools = [
-            ("hub", self._hub_contacts.toDF("via", "other")),
-            ("team", near.join(network.other_cohorts, "other_cohort")),
-            ("own", two_teams_away.join(network.other_cohorts, "other_cohort")),
-            ("own", near.join(network.ties.withColumnRenamed("node", "other"), "other_cohort")),
-        ]
-        return union_all(rows.select(F.lit(kind).alias("kind"), "via", "other") for kind, rows in pools)
-
-    def _offers(self, pools: DataFrame) -> DataFrame:
-        """(pool, other, position, group_size): each pool without the team mates of the cohort that draws on it."""
-        members = pools.select("pool", "pool.*").join(self._pool_members(), ["kind", "via"])
-        placed = members.join(self.network.other_cohorts, "other", "left")
-        unknown = placed.join(self.network.overlaps, COHORT_PAIR, "left_anti").select("pool", "other")
-        return number_within(materialize(unknown.distinct()), ["pool"], ["other"])
-
-    def _common_hubs(self, pairs: DataFrame) -> DataFrame:
-        """(node, other, n) for the hubs that have direct links to both."""
-        hubs_of_node = pairs.join(self._hub_contacts, "node")
-        return hubs_of_node.join(self._hub_contacts.toDF("via", "other"), ["via", "other"]).selectExpr(*PAIR, "1L AS n")
-
-    def _common_with_one_team(self, pairs: DataFrame) -> DataFrame:
-        """(node, other, n) for the authors who have a direct link to one and share a large team with the other."""
-        oriented = both_ways(pairs.withColumn("pair", F.struct(*PAIR)))
-        asked = oriented.join(self.network.cohorts.toDF("other", "cohort"), "other")
-        return attach(asked, self.network.ties_around(asked), ["node", "cohort"]).selectExpr("pair.*", "n_around AS n")
-
-    def _common_with_two_teams(self, pairs: DataFrame) -> DataFrame:
-        """(node, other, n) for the authors who share a large team with each."""
-        placed = pairs.join(self.network.cohorts, "node").join(self.network.other_cohorts, "other")
-        between = self.network.cohorts_between(placed.select(COHORT_PAIR).distinct())
-        n_between = between.groupBy(COHORT_PAIR).agg(F.sum("middle_size").alias("n"))
-        return attach(placed, n_between, COHORT_PAIR).select(*PAIR, "n")
+        A circle has one ranking. Its authors may already know some of those on it through their direct links, so each
+        takes as many more from it than k, and one for themselves.
+        """
+        seekers = self._circles.join(self._n_links, "node", "left")
+        seekers = seekers.select("node", "circle", (or_zero("n_links") + k + 1).alias("n_wanted"))
+        members = self._circles.toDF("other", "other_circle").join(appeals, "other")
+        seekers, members = materialize_all(seekers, number_within(members, ["other_circle"], order[1:]))
+        depths = pooled.join(seekers.groupBy("circle").agg(F.max("n_wanted").alias("n_wanted")), "circle")
+        offers = _take_first(depths, members, "other_circle")
+        offers = offers.selectExpr("circle", "other", "appeal", "n_pooled AS n_common")
+        rankings = materialize(number_within(materialize(offers), ["circle"], order))
+        return self.network.strangers(_take_first(seekers, rankings, "circle").select(*PAIR, "n_common", "appeal"))
+
+    def _with_circles(self, pairs: DataFrame) -> DataFrame:
+        others = self._circles.toDF("other", "other_circle")
+        return pairs.join(self._circles, "node", "left").join(others, "other", "left")
+
+    def _add_up(self, brokered: DataFrame, pooled: DataFrame) -> DataFrame:
+        both = attach(self._with_circles(brokered), pooled, _CIRCLES, "left")
+        return both.select(*PAIR, (or_zero("n_brokers") + or_zero("n_pooled")).alias("n_common"))
+
+
+def _take_first(takers: DataFrame, numbered: DataFrame, group: str) -> DataFrame:
+    """Each taker with the first `n_wanted` rows of its group, joined by position so that no others are touched."""
+    sized = takers.join(numbered.where("position = 0").select(group, "group_size"), group)
+    picks = sized.withColumn("position", F.expr("explode(sequence(0, least(n_wanted, group_size) - 1))"))
+    return picks.drop("group_size").join(numbered, [group, "position"])

@@ -5,8 +5,9 @@ from pyspark.sql import functions as F
 
 from foliograph.network.neighbourhoods import COHORT_PAIR, Neighbourhoods
 from foliograph.operators.joins import attach
+from foliograph.operators.products import row_products
 from foliograph.operators.unions import union_all
-from foliograph.sources.scratch import materialize
+from foliograph.sources.scratch import materialize, materialize_all
 
 # Listing a team's triangles takes the cube of its size, so cohorts pay off sooner here than elsewhere.
 LARGE_TEAM_FOR_TRIANGLES = 64
@@ -59,21 +60,20 @@ def _paths_with_one_team_side(network: Neighbourhoods) -> list[DataFrame]:
 def _paths_through_cohorts(network: Neighbourhoods) -> list[DataFrame]:
     """An author who shares large teams with two co-authors: counted for the one, then for two directly linked."""
     member_ties = network.ties.join(network.cohorts, "node")
-    between = materialize(network.cohorts_between(_links_between_cohorts(network, member_ties)))
+    sizes = network.other_cohorts.groupBy("other_cohort").agg(F.count("*").alias("other_size"))
+    sized, direct = materialize_all(
+        attach(network.overlaps, sizes, "other_cohort").select(*COHORT_PAIR, "other_size"),
+        member_ties.groupBy(COHORT_PAIR).agg(F.sum("n_ties").alias("n_links")),
+    )
+    # Two cohorts are joined by all pairs of their members if they overlap, and else by their direct links.
+    complete = attach(sized, sizes.toDF("cohort", "size"), "cohort").selectExpr(*COHORT_PAIR, "size * other_size")
+    links, around = materialize(direct.union(complete)), network.overlaps.withColumn("one", F.lit(1))
 
+    enclosed = row_products(network.overlaps, around, links).groupBy("cohort").agg(F.sum("product").alias("n_links"))
+    middles = row_products(direct.select(COHORT_PAIR), around, sized).withColumnRenamed("product", "n_middles")
     # Of the n authors around a cohort, n links join an author to themselves and 2 * (n - 1) to the counted one.
-    enclosed = between.groupBy(F.col("middle").alias("cohort")).agg(F.sum("n_links").alias("n_links"))
     per_member = enclosed.join(network.count_around(network.cohorts), "cohort")
-    middles = between.groupBy(COHORT_PAIR).agg(F.sum("middle_size").alias("n_middles"))
     return [
         attach(network.cohorts, per_member, "cohort").selectExpr("node", "n_links - 3 * count + 2 AS n_paths"),
         attach(member_ties, middles, COHORT_PAIR).selectExpr("node", "2 * n_ties * n_middles AS n_paths"),
     ]
-
-
-def _links_between_cohorts(network: Neighbourhoods, member_ties: DataFrame) -> DataFrame:
-    """(cohort, other_cohort, n_links): all pairs of their members if two cohorts overlap, else their direct links."""
-    sizes = network.cohorts.groupBy("cohort").agg(F.count("*").alias("size"))
-    sized = network.overlaps.join(sizes, "cohort").join(sizes.toDF("other_cohort", "other_size"), "other_cohort")
-    direct = member_ties.groupBy(COHORT_PAIR).agg(F.sum("n_ties").alias("n_links"))
-    return sized.selectExpr(*COHORT_PAIR, "size * other_size AS n_links").unionByName(direct)

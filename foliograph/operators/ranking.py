@@ -38,6 +38,16 @@ def newest_per(records: DataFrame, groups: list[str]) -> DataFrame:
     return first_per(records, groups, [F.desc("received_at"), F.desc("record_id")])
 
 
+def hash_sample(rows: DataFrame, key: list[Column | str], n: int) -> DataFrame:
+    """The n rows with the lowest hash of their key, in that order.
+
+    A plain limit would gather n rows from every partition. Here the rows are counted first, and all but about 2n of
+    them are filtered out where they lie.
+    """
+    draw, share = F.xxhash64(*key), (2 * n + 100) / max(rows.count(), 1)
+    return rows.where(draw / 2.0**64 + 0.5 <= share).orderBy(draw).limit(n)
+
+
 def number_within(rows: DataFrame, groups: list[str], order: Order, superset: DataFrame | None = None) -> DataFrame:
     """Add each row's `position` in its group, from 0, and the `group_size`. Group keys are not null.
 

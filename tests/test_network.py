@@ -2,12 +2,16 @@
 
 from collections import Counter
 from itertools import combinations
+from pathlib import Path
 from random import Random
 
+import numpy as np
+import pyarrow.parquet as pq
 import pytest
 
 from foliograph.network import queries, sql, traversal, triangles
 from foliograph.network.neighbourhoods import Neighbourhoods
+from foliograph.operators import products
 from foliograph.sources.tables import Graph
 from tests import plain
 from tests.support import assert_matches_sql, assert_rows, stated_queries, write_table
@@ -71,6 +75,33 @@ def test_triangles(network):
     assert_rows(triangles.clustering(neighbourhoods), expected)
 
 
+def test_overlapping_consortia_have_exact_triangles_and_save_nothing_beyond_pairs(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(products, "ENTRIES_PER_TILE", 30_000)
+    random, member = Random(1), np.zeros((200, 40), int)
+    for article in range(40):
+        member[random.sample(range(article, article + 160), 128), article] = 1
+    write_table(tmp_path / "author_vertices.parquet", "author_vertices", [(author, "Li") for author in range(200)])
+    edges = [(i, *edge) for i, edge in enumerate(np.argwhere(member).tolist())]
+    write_table(tmp_path / "wrote_edges.parquet", "wrote_edges", edges)
+    linked = np.sign(member @ member.T) * (1 - np.eye(200, dtype=int))
+    expected = zip(range(200), linked.sum(axis=1), np.diag(linked @ linked @ linked) // 2, strict=True)
+
+    scratch = Path(spark.conf.get("spark.checkpoint.dir"))
+    before = set(scratch.glob("*"))
+    found = queries.coauthor_triangles(spark, str(tmp_path)).drop("clustering")
+    assert_rows(found, [tuple(map(int, row)) for row in expected])
+    for table in set(scratch.glob("*")) - before:
+        assert sum(pq.read_metadata(file).num_rows for file in table.glob("*.parquet")) <= 200**2
+
+
+def test_the_traversal_queries_run_on_the_whole_network(spark, odd_dir):
+    graph = Graph.read(spark, odd_dir)
+    whole = Neighbourhoods.of(graph.named_authors(), graph.authorships())
+    assert_rows(queries.collaboration_distance(spark, odd_dir), traversal.distances_from_best_connected(whole))
+    assert_rows(queries.coauthor_core(spark, odd_dir), traversal.dense_core(whole))
+    assert_rows(queries.coauthor_communities(spark, odd_dir), traversal.communities(whole))
+
+
 def test_distances(network):
     neighbourhoods, coauthors = network
     source = min(coauthors, key=lambda author: (-len(coauthors[author]), author))
