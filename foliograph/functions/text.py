@@ -3,15 +3,29 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from foliograph.functions.values import choose, let, or_blank
+from foliograph.functions.values import let, or_blank
 
 WORD = r"[\p{L}\p{N}]+"
 
 # Word endings and the tags they suggest, in the order in which they are tried.
 SUFFIX_TAGS = {"ing": "VBG", "ed": "VBD", "ly": "RB"}
 
-# The universal word class of each fine tag.
-COARSE_TAGS = {"CD": "NUM", "NNP": "PROPN", "VBG": "VERB", "VBD": "VERB", "RB": "ADV", "NN": "NOUN"}
+# Beginnings of Penn Treebank tags and their universal word classes, in the order in which they are tried.
+COARSE_TAGS = {
+    "NNP": "PROPN",
+    "NN": "NOUN",
+    "VB": "VERB",
+    "MD": "VERB",
+    "JJ": "ADJ",
+    "RB": "ADV",
+    "CD": "NUM",
+    "DT": "DET",
+    "IN": "ADP",
+    "CC": "CCONJ",
+    "PRP": "PRON",
+    "TO": "PART",
+    "SYM": "SYM",
+}
 
 
 def tokens(text: Column | str, pattern: str = WORD) -> Column:
@@ -33,8 +47,8 @@ def shape_tag(token: Column) -> Column:
 
 
 def coarse_tag(tag: Column) -> Column:
-    """The universal word class of a shape tag."""
-    return choose(tag, COARSE_TAGS)
+    """The universal word class of a shape tag or a learned one; 'X' if it has none."""
+    return F.coalesce(*[F.when(tag.startswith(start), coarse) for start, coarse in COARSE_TAGS.items()], F.lit("X"))
 
 
 def word_counts(words: Column) -> Column:

@@ -23,6 +23,12 @@ def keyword_edges_learned_tags(spark: SparkSession, data_dir: str) -> DataFrame:
     return tagger.tags_per_keyword(model, records, read_table(spark, data_dir, "stop_words"))
 
 
+def abstract_learned_tagging(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every token of every abstract with a part-of-speech tag learned from context, and its coarse word class."""
+    model = tagger.train_tagger(read_delivery(spark, data_dir, "tagged_sentences"))
+    return tagger.tag_abstracts(model, read_delivery(spark, data_dir, "parsed_articles"))
+
+
 def author_disambiguation(spark: SparkSession, data_dir: str) -> DataFrame:
     """The person behind each author vertex. Registry codes ending in 0, 1 or 2 are held out for testing."""
     return group_people(Graph.read(spark, data_dir), hidden_code_endings="012")

@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from foliograph.extract.keywords import KeywordCounter, without_stop_words
-from foliograph.functions.text import WORD, tokens, word_counts
+from foliograph.functions.text import WORD, coarse_tag, tokens, word_counts
 from foliograph.functions.values import let
 from foliograph.sources.store import Store
 
@@ -85,6 +85,13 @@ def tags_per_keyword(tagger: PipelineModel, records: DataFrame, stop_words: Data
     return keywords.withColumns({"tags": F.col("counted.word"), "tag_counts": F.col("counted.n")}).drop("counted")
 
 
+def tag_abstracts(tagger: PipelineModel, records: DataFrame) -> DataFrame:
+    """Every token of every abstract in order, with the tag that it gets among its neighbours and its coarse tag."""
+    tagged = tagger.transform(_with_clues(_in_context(records, tokens("abstract"), "record_id")))
+    fine = tagged.selectExpr("record_id", "position", "token", "predicted_tag AS tag")
+    return fine.withColumn("coarse_tag", coarse_tag(F.col("tag")))
+
+
 def sentence_tokens(sentences: DataFrame) -> DataFrame:
     """One row per non-null token of tagged sentences, with its true `tag` and the tagger's `clues`."""
     placed = _in_context(sentences, F.col("tokens.token"), "sentence_id", tags=F.col("tokens"))

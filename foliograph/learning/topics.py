@@ -1,66 +1,66 @@
 """Research topics, learned from keyword counts by latent Dirichlet allocation.
 
+The model is a table with one row per term, so a vocabulary of any size keeps a weight for each term and topic. A pass
+joins it to the articles, infers their mixes in Arrow batches (the zero-order collapsed update of Asuncion et al.,
+2009), and adds up what each term gave to each topic.
+
 A few words are in most abstracts, and on raw counts every topic would be about them. Counts are therefore
 weighted by rarity (after Wilson and Chew, 2010), and a topic is described by what sets its articles apart.
 """
 
-from pyspark.ml.clustering import LDA
-from pyspark.ml.functions import vector_to_array
-from pyspark.ml.linalg import VectorUDT
-from pyspark.sql import DataFrame
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from foliograph.operators.joins import attach
-from foliograph.operators.parallel import spread
-from foliograph.operators.ranking import number_all, top_k
-from foliograph.sources.scratch import materialize
+from foliograph.operators.ranking import top_k
+from foliograph.sources.scratch import RollingTable, materialize
 from foliograph.sources.store import Store
 from foliograph.sources.tables import Graph
 
-# The model has a weight for each topic and slot. Terms beyond this many share slots rather than drop out.
-MAX_SLOTS = 2**18
 TERMS_PER_TOPIC = 8
+# Small pseudo-counts: an article is about few topics, and a topic has few terms.
+TOPIC_SMOOTHING = 0.1
+TERM_SMOOTHING = 0.1
+# One in so many of the articles' terms is hidden while the model is learned, to measure it.
+HELD_OUT_ONE_IN = 10
 
-LDA_SETTINGS = {
-    # Every pass reads all articles, so its estimate may all but replace that of the pass before.
-    "subsamplingRate": 1.0,
-    "learningOffset": 1.0,
-    "learningDecay": 0.01,
-    # An article is about few topics.
-    "docConcentration": [0.1],
-    "optimizeDocConcentration": False,
-    # Strong smoothing lets a rare term leave the topic in which it happened to start.
-    "topicConcentration": 1.0,
-}
+_SWEEPS_PER_PASS = 5
 
 
-def learn_topics(graph: Graph, store: Store, n_topics: int = 10, n_passes: int = 12, seed: int = 1) -> None:
-    """Learn topics from all stored articles, and publish three tables.
+def learn_topics(graph: Graph, store: Store, n_topics: int = 10, n_passes: int = 10, seed: int = 1) -> None:
+    """Learn topics from all stored articles, and publish five tables.
 
     - `topic_mixes`: each article's year and share of every topic; the mix is even without keywords.
+    - `term_topics`: each term's weighted count in every topic.
     - `topics`: each topic's most telling terms.
     - `topic_years`: each topic's mean share among a year's articles with keywords, and how many it leads.
+    - `topic_quality`: the perplexity of the held-out terms, under the topics and under one distribution for all.
     """
     spellings = graph.real_keywords().select("keyword_id", F.lower("keyword").alias("term"))
     uses = graph.keyword_uses().join(graph.articles, "article_id", "left_semi").join(spellings, "keyword_id")
     uses = materialize(uses.groupBy("article_id", "term").agg(F.expr("sum(greatest(term_count, 1)) AS n")))
-    # Numbering by frequency gives the commonest terms a slot each.
     vocabulary = uses.groupBy("term").agg(F.count("*").alias("reach"))
-    vocabulary = number_all(vocabulary, [F.desc("reach"), "term"], "number")
     n_articles = uses.select("article_id").distinct().count()
-
-    mixes = graph.article_years()
-    if n_articles:
-        documents = spread(materialize(_weight_vectors(uses, vocabulary, n_articles)))
-        model = LDA(k=n_topics, maxIter=n_passes, seed=seed, **LDA_SETTINGS).fit(documents)
-        inferred = model.transform(documents).select("article_id", vector_to_array("topicDistribution").alias("mix"))
-        mixes = mixes.join(inferred, "article_id", "left")
-    else:
-        mixes = mixes.withColumn("mix", F.lit(None).cast("array<double>"))
+    weight = (1 + F.log("n")) * (1 - F.log(n_articles + 1.0, "reach"))
+    held_out = F.pmod(F.xxhash64(F.lit(seed), "article_id", "term"), HELD_OUT_ONE_IN) == 0
+    uses = attach(uses, vocabulary, "term").withColumns({"weight": weight, "hidden": held_out})
+    uses = materialize(uses.drop("n", "reach"))
+
+    state = RollingTable()
+    model = state.advance(_random_model(uses, n_topics, seed))
+    for _ in range(n_passes):
+        model = state.advance(_term_counts(_infer(uses, model, n_topics), n_topics))
+    store.write("topic_quality", _perplexities(_infer(uses, model, n_topics)))
+
+    inferred = materialize(_infer(uses.withColumn("hidden", F.lit(False)), model, n_topics))
+    mixes = graph.article_years().join(inferred.where("is_first").select("article_id", "mix"), "article_id", "left")
     mixes = store.write("topic_mixes", _with_main_topic(mixes, n_topics))
-    topics = _telling_terms(mixes, uses, vocabulary, n_articles)
-    store.write_all({"topics": topics, "topic_years": _topic_years(mixes)})
+    reports = {"topics": _telling_terms(mixes, uses, vocabulary, n_articles), "topic_years": _topic_years(mixes)}
+    store.write_all(reports | {"term_topics": _term_counts(inferred, n_topics)})
 
 
 def described_articles(store: Store) -> DataFrame:
@@ -71,16 +71,77 @@ def described_articles(store: Store) -> DataFrame:
     return described.select("article_id", "year", "topic_mix", "main_topic", "topic_terms", "topic_share_in_year")
 
 
-def _weight_vectors(uses: DataFrame, vocabulary: DataFrame, n_articles: int) -> DataFrame:
-    """One sparse vector per article. It is assembled as JSON, the one way to make one without Python."""
-    n_slots = min(vocabulary.count(), MAX_SLOTS)
-    rarity = 1 - F.log(n_articles + 1.0, "reach")
-    slots = uses.join(vocabulary, "term").groupBy("article_id", (F.col("number") % n_slots).alias("slot"))
-    weights = slots.agg(F.sum((1 + F.log("n")) * rarity).alias("weight"))
-    cells = weights.groupBy("article_id").agg(F.sort_array(F.collect_list(F.struct("slot", "weight"))).alias("cells"))
-    layout = F.expr(f"struct(0 AS type, {n_slots} AS size, cells.slot AS indices, cells.weight AS values)")
-    vector = F.from_json(F.to_json(F.struct(layout.alias("vector"))), StructType().add("vector", VectorUDT()))
-    return cells.select("article_id", vector["vector"].alias("features"))
+def _random_model(uses: DataFrame, n_topics: int, seed: int) -> DataFrame:
+    """The counts if each article were wholly about the topic that its hash picks."""
+    picked = F.when(~F.col("hidden"), F.pmod(F.xxhash64(F.lit(seed), "article_id"), n_topics))
+    counts = [F.when(picked == topic, F.col("weight")).otherwise(0) for topic in range(n_topics)]
+    return _term_counts(uses.withColumn("counts", F.array(counts)), n_topics)
+
+
+def _term_counts(inferred: DataFrame, n_topics: int) -> DataFrame:
+    return inferred.groupBy("term").agg(_vector_sum("counts", n_topics).alias("counts"))
+
+
+def _vector_sum(name: str, length: int) -> Column:
+    return F.array([F.sum(F.get(name, at)) for at in range(length)])
+
+
+def _infer(uses: DataFrame, model: DataFrame, n_topics: int) -> DataFrame:
+    """Each use with its article's `mix`, its weight split into `counts`, and its chance with and without topics.
+
+    An article's terms meet in one row. They come from one abstract, which was one row as well.
+    """
+    smoothed = model.select("term", F.transform("counts", lambda count: count + TERM_SMOOTHING).alias("counts"))
+    totals = np.array(smoothed.agg(_vector_sum("counts", n_topics)).first()[0], float)
+
+    def infer(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            cells, sizes = batch["cells"].flatten(), batch["cells"].value_lengths().to_numpy()
+            article, starts = np.arange(len(sizes)).repeat(sizes), sizes.cumsum() - sizes
+            in_topics = cells.field("counts").flatten().to_numpy().reshape(-1, n_topics)
+            chances = in_topics / totals
+            weights = cells.field("weight").to_numpy() * ~cells.field("hidden").to_numpy(zero_copy_only=False)
+            counts = _scaled(chances, weights)
+            for _ in range(_SWEEPS_PER_PASS):
+                others = np.add.reduceat(counts, starts)[article] - counts
+                counts = _scaled(chances * (others + TOPIC_SMOOTHING), weights)
+            mixes = _scaled(np.add.reduceat(counts, starts) + TOPIC_SMOOTHING, 1)[article]
+            yield pa.record_batch(
+                {
+                    "article_id": batch["article_id"].take(article),
+                    "is_first": np.diff(article, prepend=-1) > 0,
+                    **{name: cells.field(name) for name in ("term", "weight", "hidden")},
+                    "mix": _as_lists(mixes),
+                    "counts": _as_lists(counts),
+                    "chance": (chances * mixes).sum(axis=1),
+                    "unigram_chance": in_topics.sum(axis=1) / totals.sum(),
+                }
+            )
+
+    cell = F.struct("term", "weight", "hidden", "counts")
+    # Lists get no smaller by partial aggregation, so an article's terms are brought together first.
+    articles = uses.join(smoothed, "term").repartition("article_id").groupBy("article_id")
+    return articles.agg(F.collect_list(cell).alias("cells")).mapInArrow(
+        infer,
+        "article_id bigint, is_first boolean, term string, weight double, hidden boolean, "
+        "mix array<double>, counts array<double>, chance double, unigram_chance double",
+    )
+
+
+def _scaled(rows: np.ndarray, totals: np.ndarray | float) -> np.ndarray:
+    return rows * (totals / rows.sum(axis=1))[:, None]
+
+
+def _as_lists(rows: np.ndarray) -> pa.ListArray:
+    return pa.ListArray.from_arrays(np.arange(0, rows.size + 1, rows.shape[1], dtype=np.int32), rows.ravel())
+
+
+def _perplexities(inferred: DataFrame) -> DataFrame:
+    return inferred.where("hidden").selectExpr(
+        "count(*) AS n_held_out",
+        "exp(-sum(weight * ln(chance)) / sum(weight)) AS perplexity",
+        "exp(-sum(weight * ln(unigram_chance)) / sum(weight)) AS unigram_perplexity",
+    )
 
 
 def _with_main_topic(mixes: DataFrame, n_topics: int) -> DataFrame:

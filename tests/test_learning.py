@@ -9,6 +9,7 @@ import pytest
 import regex
 from pyspark.sql import functions as F
 
+from foliograph.functions.text import WORD
 from foliograph.learning import queries
 from foliograph.learning.collaborators import suggest_collaborators
 from foliograph.learning.disambiguation import group_people
@@ -108,6 +109,33 @@ def test_learned_tags_keep_counts_exact_and_follow_clear_training(spark, request
     assert n_agreeing >= 0.85 * n_clear
 
 
+def test_abstract_tokens_get_their_usual_tags_also_in_context(spark, medium_dir):
+    seen, training = training_tags(medium_dir), tagged_tokens(medium_dir, held_out=False)
+    after = defaultdict(Counter)
+    for (sentence, position), element in training.items():
+        if element["tag"] and (previous := training.get((sentence, position - 1))):
+            after[previous["token"], element["token"]][element["tag"]] += 1
+
+    def usual(tags: Counter) -> str | None:
+        return next((tag for tag, n in tags.items() if tags.total() >= 5 and n >= 0.8 * tags.total()), None)
+
+    rows = {row[:2]: row[2:] for row in tuples(queries.abstract_learned_tagging(spark, medium_dir))}
+    abstracts = {record["record_id"]: record["abstract"] or "" for record in stored(medium_dir, "parsed_articles")}
+    words = {(i, at): word for i, text in abstracts.items() for at, word in enumerate(regex.findall(WORD, text), 1)}
+    assert {place: row[0] for place, row in rows.items()} == words
+    overall, in_context = [], []
+    for (record, position), (token, tag, _) in rows.items():
+        tags = seen.get(token, Counter())
+        if expected := usual(tags):
+            overall.append(tag == expected)
+        expected = usual(after[words.get((record, position - 1)), token])
+        if expected and tags[expected] < max(tags.values()):
+            in_context.append(tag == expected)
+    assert sum(overall) >= 0.95 * len(overall) and sum(in_context) > 0.6 * len(in_context)
+    classes = {row[1:] for row in rows.values()}
+    assert {("NNS", "NOUN"), ("JJ", "ADJ"), ("DT", "DET")} <= classes and all(coarse for _, coarse in classes)
+
+
 def test_people_are_grouped_better_than_by_name_alone(spark, medium_dir):
     authors = plain.named_authors(medium_dir)
     person = dict(tuples(queries.author_disambiguation(spark, medium_dir)))
@@ -142,6 +170,24 @@ def test_without_any_codes_namesakes_at_one_affiliation_are_one_person(spark):
     assert_rows(group_people(graph_of(spark, author_vertices=authors)), [(1, 1), (2, 1), (3, 3), (4, 4)])
 
 
+@pytest.mark.parametrize("large_team", [2, 256, 1_000])
+def test_a_coauthor_in_common_joins_namesakes_in_teams_of_any_size(spark, large_team):
+    crowd = list(range(100, 356))
+    teams = [[1, *crowd], [2, *crowd], [3, 355], [4, *range(400, 700)], [5, 20], [6, 20, 21], [7, 699, *range(700, 999)]]
+    edges = [(author, article) for article, team in enumerate(teams) for author in team]
+    authors = [(author, "Li" if author < 10 else f"Other {author}") for author in range(999)]
+    graph = graph_of(spark, author_vertices=authors, wrote_edges=[(i, *edge) for i, edge in enumerate(edges)])
+    people = group_people(graph, large_team=large_team).where("author_id < 8")
+    assert_rows(people, [(0, 0), (1, 1), (2, 1), (3, 1), (4, 4), (5, 5), (6, 5), (7, 4)])
+
+
+def test_a_third_namesake_takes_no_evidence_from_a_pair_and_codes_keep_people_apart(spark):
+    authors = [(1, "Li", "", "Lab, Bern"), (2, "Li", "", "Lab, Oslo"), (3, "Li", "", "Lab, Rome")]
+    authors += [(4, "Wu", "", "Unit"), (5, "Xu", "", "Unit"), (6, "Yu", "", "Unit", "A7"), (7, "Yu", "", "Unit", "B7")]
+    graph = graph_of(spark, author_vertices=authors, wrote_edges=[(1, 2, 1), (2, 4, 1), (3, 3, 2), (4, 5, 2)])
+    assert_rows(group_people(graph), [(1, 1), (2, 2), (3, 2), (4, 4), (5, 5), (6, 6), (7, 7)])
+
+
 def test_suggestions_come_true_about_as_often_as_most_coauthors_in_common(spark, medium_dir):
     candidates, ever = candidates_in_2020(medium_dir), coauthors_up_to(medium_dir, "9999")
     rows = queries.collaboration_prediction(spark, medium_dir).collect()
@@ -154,9 +200,37 @@ def test_suggestions_come_true_about_as_often_as_most_coauthors_in_common(spark,
     assert sum(row.candidate_id in ever[row.author_id] for row in rows) >= 0.9 * baseline_hits > 0
 
 
-def test_suggestions_stay_exact_around_hubs_and_large_teams(spark, small_dir):
-    rows = suggest_collaborators(Graph.read(spark, small_dir), large_team=4, hub_degree=3).collect()
+def test_suggestions_do_not_depend_on_what_counts_as_a_hub_or_large_team(spark, small_dir):
+    graph = Graph.read(spark, small_dir)
+    rows = suggest_collaborators(graph, large_team=4, hub_degree=3).collect()
     assert_valid_suggestions(rows, candidates_in_2020(small_dir))
+    assert_rows(rows, suggest_collaborators(graph))
+
+
+def test_shared_members_of_large_teams_lead_the_suggestions(spark):
+    old, left_out, newcomers = list(range(100, 165)), range(120, 165), list(range(200, 245))
+    teams = [old, old[:20] + newcomers, [*range(64), 164], [*left_out, *newcomers]]
+    edges = [(author, article) for article, team in enumerate(teams) for author in team]
+    graph = graph_of(
+        spark,
+        article_vertices=[{"article_id": i, "publication_year": "2022" if i == 3 else "2019"} for i in range(4)],
+        author_vertices=[(author, "Li") for author in range(245)],
+        wrote_edges=[(i, *edge) for i, edge in enumerate(edges)],
+    )
+    found = suggest_collaborators(graph).where("author_id >= 120").select("author_id", "candidate_id", "n_common")
+    expected = [(author, other, 20) for author in left_out for other in newcomers[:5]]
+    assert_rows(found, expected + [(author, other, 20) for author in newcomers for other in left_out[:5]])
+
+
+def test_topics_predict_held_out_terms_and_keep_every_term(spark, medium_dir, store):
+    graph = Graph.read(spark, medium_dir)
+    learn_topics(graph, store)
+    quality = store.read("topic_quality").first()
+    assert quality.perplexity < 0.6 * quality.unigram_perplexity
+    leads = [n for topic, n in tuples(store.read("topic_mixes").groupBy("main_topic").count()) if topic is not None]
+    assert len(leads) == 10 and min(leads) > 0.03 * sum(leads)
+    used = graph.real_keywords().join(graph.present_in.join(graph.articles, "article_id"), "keyword_id", "left_semi")
+    assert_rows(store.read("term_topics").select("term"), used.select(F.lower("keyword")).distinct())
 
 
 def test_topics_recover_two_separate_vocabularies_and_their_years(spark, store):
