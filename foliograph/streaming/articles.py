@@ -15,7 +15,7 @@ from foliograph.operators.joins import attach
 from foliograph.operators.parallel import side_by_side, spread
 from foliograph.operators.ranking import newest_per, top_k
 from foliograph.plans.staged_build import edge_tables, identified, vertex_tables
-from foliograph.schema import ARTICLE_FIELDS, AUTHOR, AUTHOR_NAME, EDGE_KINDS, ID_TRIPLE, KEYWORD
+from foliograph.schema import ARTICLE_FIELDS, AUTHOR, AUTHOR_NAME, EDGE_KINDS, ID_TRIPLE, KEYWORD, string_columns
 from foliograph.sources.article_xml import parse_files, readable_records, unreadable_files
 from foliograph.sources.scratch import RollingTable
 from foliograph.sources.store import Store
@@ -24,6 +24,16 @@ from foliograph.streaming.upsert import UpsertTable
 
 SECONDS_PER_DAY = 86_400
 
+_REVISION = "revision struct<article_id string, received_at timestamp, file_id bigint>"
+_ARTICLES = f"{_REVISION}, n_deliveries bigint, {string_columns(ARTICLE_FIELDS)}"
+_WROTE = f"{_REVISION}, priority int, {string_columns(AUTHOR.key)}"
+_PRESENT_IN = f"{_REVISION}, {string_columns(KEYWORD.key)}, term_count int"
+_REJECTED = "file_id bigint, file_path string, n_bytes bigint, reason string, content binary"
+_TOTALS = (
+    f"{string_columns(AUTHOR_NAME)}, n_records bigint, n_first bigint, first_seen timestamp, last_seen timestamp, "
+    "claim struct<received_at timestamp, record_id bigint, earliness int, affiliation string>"
+)
+
 
 class XmlIngest:
     """Keeps each article, by id triple, and its edges at the newest revision among the files that arrive.
@@ -34,10 +44,10 @@ class XmlIngest:
 
     def __init__(self, store: Store):
         self.store = store
-        self.articles = UpsertTable(store, "article_vertices", _merge_deliveries)
-        self.wrote = UpsertTable(store, "wrote_edges", _newest_edges)
-        self.present_in = UpsertTable(store, "present_in_edges", _newest_edges)
-        self.rejected = UpsertTable(store, "rejected_files", lambda rows: rows)
+        self.articles = UpsertTable(store, "article_vertices", _ARTICLES, _merge_deliveries)
+        self.wrote = UpsertTable(store, "wrote_edges", _WROTE, _newest_edges)
+        self.present_in = UpsertTable(store, "present_in_edges", _PRESENT_IN, _newest_edges)
+        self.rejected = UpsertTable(store, "rejected_files", _REJECTED, lambda rows: rows)
         # The stream may run for months, so each batch's scratch tables replace those of the one before.
         self._parsed, self._newest = RollingTable(), RollingTable()
 
@@ -96,34 +106,43 @@ def _newest_edges(edges: DataFrame) -> DataFrame:
 
 
 class AuthorTotals:
-    """Keeps each author name's record counts, first and last appearance, and current affiliation."""
+    """Keeps each author name's record counts, first and last appearance, and current affiliation.
+
+    The stream has no state. Each batch writes its own totals, and the table adds them up.
+    """
 
     def __init__(self, store: Store):
-        self.table = UpsertTable.by_key(store, "author_totals", AUTHOR_NAME)
+        self.table = UpsertTable(store, "author_totals", _TOTALS, partial(self._add_up, batch_id=F.max))
 
     def start(self, records: DataFrame, interval: str | None = None) -> StreamingQuery:
         """Start or resume the totals over a stream of `parsed_articles`."""
         entries = marked_author_entries(records, "record_id", "received_at").where(any_filled(AUTHOR_NAME))
-        claim = F.struct("received_at", "record_id", (-F.col("priority")).alias("earliness"), "affiliation")
-        totals = entries.groupBy(AUTHOR_NAME).agg(
-            F.count_if("is_first_mention").alias("n_records"),
-            F.count_if(F.col("priority") == 1).alias("n_first"),
-            F.min("received_at").alias("first_seen"),
-            F.max("received_at").alias("last_seen"),
-            or_blank(F.max(F.when(F.col("affiliation") != "", claim))["affiliation"]).alias("affiliation"),
+        contributions = entries.selectExpr(
+            *AUTHOR_NAME,
+            "int(is_first_mention) AS n_records",
+            "int(priority = 1) AS n_first",
+            "received_at AS first_seen",
+            "received_at AS last_seen",
+            "if(affiliation != '', struct(received_at, record_id, -priority AS earliness, affiliation), NULL) AS claim",
         )
-        return self.table.follow(totals, interval)
+        return self.table.follow(contributions, interval, self._add_up)
 
     def result(self) -> DataFrame:
         """The totals so far."""
-        return self.table.read()
+        return self.table.read().withColumn("affiliation", or_blank("claim.affiliation")).drop("claim")
+
+    @staticmethod
+    def _add_up(totals: DataFrame, **others) -> DataFrame:
+        rules = {"n_records": F.sum, "n_first": F.sum, "first_seen": F.min, "last_seen": F.max, "claim": F.max} | others
+        return totals.groupBy(AUTHOR_NAME).agg(*[rule(name).alias(name) for name, rule in rules.items()])
 
 
 class DailyKeywords:
     """Keeps the k terms that are in most of each UTC day's abstracts."""
 
     def __init__(self, store: Store, k: int = 10):
-        self.table = UpsertTable.by_key(store, "daily_keywords", ["day", "term"])
+        schema = "day date, rank int, term string, n_records bigint, n_occurrences bigint"
+        self.table = UpsertTable.by_key(store, "daily_keywords", schema, ["day", "term"])
         self.k = k
 
     def start(self, records: DataFrame, stop_words: DataFrame, interval: str | None = None) -> StreamingQuery:

@@ -6,7 +6,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from foliograph.operators.joins import restrict
+from foliograph.operators.parallel import side_by_side
+from foliograph.operators.ranking import first_per
 from foliograph.operators.unions import union_all
+from foliograph.schema import TABLE_SCHEMAS, WROTE
 from foliograph.sources.scratch import RollingTable
 from foliograph.sources.store import Store
 from foliograph.sources.tables import Graph
@@ -21,53 +25,63 @@ class EdgeDeduplication:
     """Turns an at-least-once feed of wrote edges into a table that holds each edge once.
 
     An edge is its author, article and priority, so a write retried under a new edge_id is a repeat too.
-    The earliest row wins even if it arrives last.
+    The earliest row wins even if it arrives last. The stream has no state, since the table itself merges by edge.
     """
 
     KEY = ("author_id", "article_id", "priority")
 
     def __init__(self, store: Store):
-        self.table = UpsertTable.by_key(store, "distinct_wrote_edges", list(self.KEY))
+        self.table = UpsertTable(store, "distinct_wrote_edges", TABLE_SCHEMAS[WROTE.table], self._earliest)
 
     def start(self, edges: DataFrame, interval: str | None = None) -> StreamingQuery:
         """Start or resume on a stream of `wrote_edges`."""
-        earliest = edges.groupBy(*self.KEY).agg(F.min(F.struct("loaded_at", "edge_id")).alias("first"))
-        return self.table.follow(earliest.select("first.edge_id", *self.KEY, "first.loaded_at"), interval)
+        return self.table.follow(edges, interval, self._earliest)
 
     def result(self) -> DataFrame:
         """The distinct edges so far."""
         return self.table.read()
 
+    def _earliest(self, edges: DataFrame) -> DataFrame:
+        return first_per(edges, list(self.KEY), ["loaded_at", "edge_id"])
+
 
 class EdgeArticleMatch:
     """Attaches wrote edges to their article if the two were stored within `max_lag_seconds` of each other.
 
-    The state of a stream join is not rebalanced at run time. Each article is therefore kept `n_salts`
-    times and its edges are hashed over these copies; the number must stay the same across restarts.
+    Each article and each edge is kept once, in a table and not in the stream's state. An edge waits there until its
+    article has come. Every batch is joined as an ordinary job, in which Spark splits a hot article over many tasks.
     """
 
-    def __init__(self, store: Store, max_lag_seconds: int = SECONDS_PER_HOUR, n_salts: int = 8):
-        self.store = store
-        self.folder = f"{store.root}/matched_wrote_edges"
-        self.max_lag_seconds = max_lag_seconds
-        self.n_salts = n_salts
+    _ARTICLE = "article struct<pmid string, loaded_at timestamp>"
+
+    def __init__(self, store: Store, max_lag_seconds: int = SECONDS_PER_HOUR):
+        self.store, self.max_lag_seconds = store, max_lag_seconds
+        self.articles = UpsertTable(store, "seen_articles", f"article_id bigint, {self._ARTICLE}", lambda rows: rows)
+        settled_first = partial(first_per, groups=["edge_id"], order=[F.desc_nulls_last("article")])
+        self.edges = UpsertTable(store, "seen_edges", f"{TABLE_SCHEMAS[WROTE.table]}, {self._ARTICLE}", settled_first)
+        self._batch = RollingTable()
 
     def start(self, edges: DataFrame, articles: DataFrame, interval: str | None = None) -> StreamingQuery:
         """Start or resume on streams of `wrote_edges` and `article_vertices`."""
-        salted = edges.dropDuplicates(["edge_id"]).withColumn("salt", F.pmod(F.hash("edge_id"), F.lit(self.n_salts)))
-        copies = articles.selectExpr(
-            "article_id", "pmid", "loaded_at AS article_loaded_at", f"explode(sequence(0, {self.n_salts - 1})) AS salt"
-        )
-        lag = F.unix_micros("loaded_at") - F.unix_micros("article_loaded_at")
-        in_time = F.abs(lag) <= self.max_lag_seconds * MICROS_PER_SECOND
-        joined = salted.join(copies, ["article_id", "salt"]).where(in_time)
-        matches = joined.select("edge_id", "author_id", "article_id", "priority", "pmid", lag.alias("lag_micros"))
-        writer = matches.writeStream.format("parquet").option("path", self.folder)
-        return start(writer, self.store, "matched_wrote_edges", interval)
+        arrivals = union_all([edges, articles.selectExpr("article_id", "struct(pmid, loaded_at) AS article")])
+        return start(arrivals.writeStream.foreachBatch(self._match), self.store, "edge_article_match", interval)
 
     def result(self) -> DataFrame:
         """The matches so far."""
-        return self.store.spark.read.parquet(self.folder)
+        lag = F.unix_micros("loaded_at") - F.unix_micros("article.loaded_at")
+        in_time = self.edges.read().where(F.abs(lag) <= self.max_lag_seconds * MICROS_PER_SECOND)
+        return in_time.select("edge_id", "author_id", "article_id", "priority", "article.pmid", lag.alias("lag_micros"))
+
+    def _match(self, arrivals: DataFrame, batch_id: int) -> None:
+        arrivals = self._batch.advance(arrivals)
+        new_edges = arrivals.where("article IS NULL").drop("article")
+        new_articles = arrivals.where("article IS NOT NULL").select("article_id", "article")
+        earlier = self.articles.unmerged_before(batch_id).drop("batch_id")
+        needed = restrict(earlier, new_edges, ["article_id"]).union(new_articles)
+        waiting = self.edges.unmerged_before(batch_id).where("article IS NULL").drop("article", "batch_id")
+        changes = new_edges.join(needed, "article_id", "left").unionByName(waiting.join(new_articles, "article_id"))
+        upserts = [partial(self.edges.upsert, changes, batch_id), partial(self.articles.upsert, new_articles, batch_id)]
+        side_by_side(arrivals.sparkSession, upserts)
 
 
 class DanglingMonitor:
@@ -80,7 +94,8 @@ class DanglingMonitor:
     COUNTS = ("n_rows", "n_edges", "n_missing_article", "n_missing_keyword", "n_null_count")
 
     def __init__(self, store: Store):
-        self.table = UpsertTable(store, "hourly_edge_health", self._add_up)
+        schema = ", ".join(["hour_start timestamp", *[f"{name} bigint" for name in self.COUNTS]])
+        self.table = UpsertTable(store, "hourly_edge_health", schema, self._add_up)
         self._batch = RollingTable()
 
     def start(self, edges: DataFrame, graph: Graph, interval: str | None = None) -> StreamingQuery:

@@ -3,62 +3,100 @@
 from __future__ import annotations
 
 from collections.abc import Callable
-from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from foliograph.operators.ranking import first_per
-from foliograph.sources.folders import child_names
+from foliograph.sources.folders import child_names, hadoop_path
 from foliograph.sources.scratch import RollingTable
 from foliograph.sources.store import Store
 from foliograph.streaming.runtime import start
 
-BATCHES_PER_SNAPSHOT = 32
+# So many pieces of one size are merged into one piece of the next size.
+FAN_IN = 4
 
 
-@dataclass(frozen=True)
 class UpsertTable:
-    """A table kept as a snapshot plus the batches since, which `merge` reduces to the current rows.
+    """A table kept in a few pieces, each the merged rows of a run of batches. `merge` reduces them to the current rows.
 
-    Each batch is published under its number. A batch that is replayed after a failure thus replaces its
-    first attempt, and nothing is doubled. `merge` sees a `batch_id` column and keeps all columns.
+    Pieces are merged like the digits of a counter, so a row is rewritten about log(number of batches) times. Each is
+    published under the number of its last batch. A batch that is replayed after a failure thus replaces its first
+    attempt, and nothing is doubled. `merge` sees a `batch_id` column, keeps all columns, and is applied repeatedly.
+
+    A piece that has been merged away is removed one batch later, if this object wrote it. Those that earlier runs
+    wrote are never touched; `superseded` lists them.
     """
 
-    store: Store
-    name: str
-    merge: Callable[[DataFrame], DataFrame]
-    _batch: RollingTable = field(default_factory=RollingTable, init=False)
+    def __init__(self, store: Store, name: str, schema: str, merge: Callable[[DataFrame], DataFrame]):
+        self.store, self.name, self.merge = store, name, merge
+        self._schema = f"{schema}, batch_id bigint"
+        self._batch = RollingTable()
+        self._own_pieces: dict[int, str] = {}
 
     @classmethod
-    def by_key(cls, store: Store, name: str, key: list[str]) -> UpsertTable:
+    def by_key(cls, store: Store, name: str, schema: str, key: list[str]) -> UpsertTable:
         """A table in which the last batch to write a key wins."""
-        return cls(store, name, lambda rows: first_per(rows, key, [F.desc("batch_id")]))
+        return cls(store, name, schema, lambda rows: first_per(rows, key, [F.desc("batch_id")]))
 
     def follow(
-        self, aggregate: DataFrame, interval: str | None, select: Callable[[DataFrame], DataFrame] = lambda rows: rows
+        self, stream: DataFrame, interval: str | None, select: Callable[[DataFrame], DataFrame] = lambda rows: rows
     ) -> StreamingQuery:
-        """Start a job that upserts the changed rows of a streaming aggregate, or what `select` keeps of them."""
-        writer = aggregate.writeStream.foreachBatch(lambda rows, batch_id: self.upsert(select(rows), batch_id))
+        """Start a job that upserts the new or changed rows of a stream, or what `select` makes of each batch."""
+        writer = stream.writeStream.foreachBatch(lambda rows, batch_id: self.upsert(select(rows), batch_id))
         return start(writer.outputMode("update"), self.store, self.name, interval)
 
     def upsert(self, rows: DataFrame, batch_id: int) -> None:
         """Apply one micro-batch; fit for `foreachBatch`."""
+        self._retire_own_pieces(batch_id)
         rows = rows.withColumn("batch_id", F.lit(batch_id).cast("bigint"))
-        if batch_id and batch_id % BATCHES_PER_SNAPSHOT == 0:
-            rows = self.merge(self._history(batch_id - 1).unionByName(self._batch.advance(rows)))
+        if absorbed := set(_live_pieces(batch_id - 1)) - set(_live_pieces(batch_id)):
+            rows = self.merge(self._read_pieces(sorted(absorbed)).unionByName(self._batch.advance(rows)))
+        if batch_id not in self._started():
+            self._own_pieces[batch_id] = f"{self.store.root}/{self._piece(batch_id)}"
         self.store.write(self._piece(batch_id), rows)
 
     def read(self) -> DataFrame:
         """The current rows."""
-        started = sorted(map(int, child_names(self.store.spark, f"{self.store.root}/{self.name}")), reverse=True)
-        last = next((batch_id for batch_id in started if self.store.has(self._piece(batch_id))), 0)
-        return self.merge(self._history(last)).drop("batch_id")
+        return self.merge(self.unmerged_before(self._last_complete() + 1)).drop("batch_id")
+
+    def unmerged_before(self, batch_id: int) -> DataFrame:
+        """The rows of all earlier batches as they lie in their pieces, which takes no shuffle."""
+        return self._read_pieces(_live_pieces(batch_id - 1))
+
+    def superseded(self) -> list[str]:
+        """The folders that neither a reader nor a restart needs any more."""
+        last = self._last_complete()
+        dead = [piece for piece in self._started() if piece < last and piece not in _live_pieces(last - 1)]
+        return [f"{self.store.root}/{self._piece(piece)}" for piece in dead]
+
+    def _retire_own_pieces(self, batch_id: int) -> None:
+        """A batch begins only when the one before can no longer be replayed."""
+        for piece in self._own_pieces.keys() - {batch_id, *_live_pieces(batch_id - 1)}:
+            file_system, path = hadoop_path(self.store.spark, self._own_pieces.pop(piece))
+            file_system.delete(path, True)
 
-    def _history(self, last: int) -> DataFrame:
-        batches = range(last - last % BATCHES_PER_SNAPSHOT, last + 1)
-        return self.store.spark.read.parquet(*[self.store.location(self._piece(batch_id)) for batch_id in batches])
+    def _read_pieces(self, pieces: list[int]) -> DataFrame:
+        spark, folders = self.store.spark, [self.store.location(self._piece(piece)) for piece in pieces]
+        return spark.read.schema(self._schema).parquet(*folders)
+
+    def _started(self) -> list[int]:
+        return sorted(map(int, child_names(self.store.spark, f"{self.store.root}/{self.name}")))
+
+    def _last_complete(self) -> int:
+        return next((piece for piece in reversed(self._started()) if self.store.has(self._piece(piece))), -1)
 
     def _piece(self, batch_id: int) -> str:
         return f"{self.name}/{batch_id:08d}"
+
+
+def _live_pieces(last: int) -> list[int]:
+    """The pieces that together hold the batches from 0 to `last`."""
+    pieces, n_batches, span = [], last + 1, 1
+    while n_batches:
+        while n_batches % (span * FAN_IN) == 0:
+            span *= FAN_IN
+        pieces.append(n_batches - 1)
+        n_batches -= span
+    return pieces

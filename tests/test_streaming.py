@@ -4,6 +4,7 @@ from collections.abc import Iterator
 from pathlib import Path
 from random import Random
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame
@@ -55,6 +56,8 @@ def test_edges_meet_their_articles_across_restarts(odd_dir, store, deliveries):
     for edges, articles in zip(deliveries("wrote_edges"), deliveries("article_vertices"), strict=True):
         EdgeArticleMatch(store).start(edges, articles).awaitTermination()
     assert_matches_sql(EdgeArticleMatch(store).result(), odd_dir, sql.STREAM_EDGE_ARTICLE_MATCH)
+    assert EdgeArticleMatch(store).articles.unmerged_before(3).count() == len(stored(odd_dir, "article_vertices"))
+    assert not list(Path(store.root).rglob("state"))
 
 
 def test_edge_health_across_restarts(spark, odd_dir, store, deliveries):
@@ -67,6 +70,7 @@ def test_the_earliest_row_of_an_edge_wins_across_restarts(odd_dir, store, delive
     for feed in deliveries("wrote_edges"):
         EdgeDeduplication(store).start(feed).awaitTermination()
     assert_rows(EdgeDeduplication(store).result(), plain.earliest_edges(odd_dir))
+    assert not list(Path(store.root).rglob("state"))
 
 
 def test_an_ingest_that_dies_within_a_batch_loses_and_doubles_nothing(spark, odd_dir, store, deliveries):
@@ -104,11 +108,29 @@ def test_a_published_table_is_streamed_in_its_newest_version(spark, store):
     assert_rows(queries.stream_author_totals(spark, store.root).select("sur_name"), [("New",)])
 
 
-def test_snapshots_and_replayed_batches_leave_the_last_value_of_each_key(spark, store, monkeypatch):
-    monkeypatch.setattr(upsert, "BATCHES_PER_SNAPSHOT", 2)
-    table = UpsertTable.by_key(store, "values", ["key"])
-    batches = [[("a", 0), ("b", 0), ("c", 0)], [("b", 1)], [("c", 2)], [("d", 3)]]
-    for batch_id in [0, 1, 2, 2, 3, 3]:
-        table.upsert(frame(spark, "key string, value int", batches[batch_id]), batch_id)
+def test_an_empty_feed_gives_empty_results(spark, store, tmp_path):
+    job, count_keywords = XmlIngest(store), keywords_by_shape(frame(spark, "stop_words", []))
+    (tmp_path / "feed").mkdir()
+    job.start(read_feed(spark, str(tmp_path / "feed"), "article_files"), count_keywords).awaitTermination()
+    for kind in (XmlIngest, AuthorTotals, DailyKeywords, EdgeDeduplication, EdgeArticleMatch, DanglingMonitor):
+        assert kind(store).result().collect() == []
+
+
+def test_merges_and_replayed_batches_leave_the_last_value_of_each_key(spark, store, monkeypatch):
+    monkeypatch.setattr(upsert, "FAN_IN", 2)
+    batches = [[("a", 0), ("b", 0), ("c", 0)], [("b", 1)], [("c", 2)], [("d", 3)], []]
+    for run in ([0, 1, 1, 2], [2, 3, 3, 4]):
+        table = UpsertTable.by_key(store, "values", "key string, value int", ["key"])
+        for batch_id in run:
+            table.upsert(frame(spark, "key string, value int", batches[batch_id]), batch_id)
     assert_rows(table.read(), [("a", 0), ("b", 1), ("c", 2), ("d", 3)])
-    assert {Path(file).parts[-3] for file in table.read().inputFiles()} == {"00000002", "00000003"}
+    assert {Path(file).parts[-3] for file in table.read().inputFiles()} == {"00000003", "00000004"}
+    assert [Path(folder).name for folder in table.superseded()] == ["00000001", "00000002"]
+
+
+def test_after_a_hundred_batches_the_files_are_in_proportion_to_the_table(spark, store):
+    table = UpsertTable.by_key(store, "values", "id bigint", ["id"])
+    for batch_id in range(100):
+        table.upsert(spark.range(10 * batch_id, 10 * batch_id + 30, numPartitions=1), batch_id)
+    assert_rows(table.read(), spark.range(1_020))
+    assert sum(pq.read_metadata(file).num_rows for file in Path(store.root).rglob("*.parquet")) < 1.2 * 1_020
