@@ -62,7 +62,7 @@ def keyword_profiles(graph: Graph, k: int = 5) -> DataFrame:
 
 def affiliation_pairs(graph: Graph) -> DataFrame:
     """Every two affiliations that share a stored article, with the number and the years of those articles."""
-    affiliated = graph.wrote.join(graph.authors.where("affiliation != ''"), "author_id")
+    affiliated = graph.wrote.join(graph.author_keys().where("affiliation != ''"), "author_id")
     members = affiliated.select("article_id", "affiliation").distinct()
     dated = materialize(with_group_size(members, "article_id", graph.article_years()).where("group_size > 1"))
     pairs = tiled_pairs(dated, "article_id", "affiliation")

@@ -14,17 +14,18 @@ from foliograph.maintenance import merge
 from foliograph.maintenance.delivery import merge_delivery
 from foliograph.maintenance.deposit import deposit_wrote_edges
 from foliograph.maintenance.numbering import store_empty_graph, store_graph
+from foliograph.maintenance.withdrawal import withdraw_articles
 from foliograph.plans.archive_build import build_from_archive, build_sample
 from foliograph.plans.folder_ingest import ingest_folder
-from foliograph.plans.staged_build import build_graph, built_graph
-from foliograph.search.fulltext import search_authors, search_keywords, search_titles
-from foliograph.search.index import INDEX_TABLE, build_index
+from foliograph.plans.staged_build import build_graph
+from foliograph.search.fulltext import search_articles, search_authors, search_keywords, search_titles
+from foliograph.search.index import SearchIndex
 from foliograph.sources.archive import read_archive, write_archive
 from foliograph.sources.article_xml import save_parsed
 from foliograph.sources.edge_files import load_edge_files, read_edge_files
-from foliograph.sources.folders import read_folder
 from foliograph.sources.store import Store
 from foliograph.sources.tables import Graph, read_stop_words, read_table
+from foliograph.sources.trees import read_folder, take_inventory
 from foliograph.streaming.articles import XmlIngest
 from foliograph.streaming.runtime import read_feed
 
@@ -52,6 +53,11 @@ ARGUMENTS = {
 }
 
 
+def inventory(spark: SparkSession, folder: str, output: str) -> DataFrame:
+    """List every file of a folder tree, and count each folder's files, XML files, empty files and bytes."""
+    return take_inventory(spark, folder, Store(spark, output))
+
+
 def pack(spark: SparkSession, folder: str, archive: str, name_pattern: str = "*.nxml") -> None:
     """Pack a folder tree of XML files into a new archive of sequence files."""
     write_archive(read_folder(spark, folder, name_pattern), archive, stamped=True)
@@ -135,13 +141,15 @@ def split(spark: SparkSession, dump: str, output: str) -> DataFrame:
 
 def load(spark: SparkSession, dump: str, data: str) -> None:
     """Load a GraphSON dump as the stored graph of a data folder. What is rejected goes to its folder `loaded`."""
-    loaded = load_dump(read_dump(spark, dump), Store(spark, f"{data}/loaded"))
-    store_graph(loaded, Store(spark, data))
+    loaded = Store(spark, f"{data}/loaded")
+    load_dump(read_dump(spark, dump), loaded)
+    load_tables(spark, loaded.root, data)
 
 
 def load_tables(spark: SparkSession, built: str, data: str) -> None:
     """Load the vertex and edge tables of a build as the stored graph of a data folder."""
-    store_graph(built_graph(Store(spark, built)), Store(spark, data))
+    store_graph(Store(spark, built), Store(spark, data))
+    _renew_index(spark, data)
 
 
 def init(spark: SparkSession, data: str) -> None:
@@ -156,14 +164,15 @@ def export(spark: SparkSession, data: str, output: str, items_per_line: int = IT
 
 def index(spark: SparkSession, data: str) -> None:
     """Build the full-text index of a data folder's stored graph, in place of any earlier one."""
-    build_index(Graph.read(spark, data), Store(spark, data))
+    SearchIndex(Store(spark, data)).build(Graph.read(spark, data))
 
 
 def search(spark: SparkSession, requests: str, data: str, output: str) -> None:
-    """Answer a batch of searches from the stored index, as title_hits, author_hits and keyword_hits."""
+    """Answer a batch of searches from the stored index, as article_hits, title_hits, author_hits and keyword_hits."""
     asked = read_table(spark, requests, "lookup_requests")
-    graph, entries = Graph.read(spark, data), Store(spark, data).read(INDEX_TABLE)
+    graph, entries = Graph.read(spark, data), SearchIndex(Store(spark, data)).entries()
     hits = {
+        "article_hits": search_articles(entries, asked),
         "title_hits": search_titles(graph, entries, asked),
         "author_hits": search_authors(entries, asked),
         "keyword_hits": search_keywords(graph, entries, asked),
@@ -180,6 +189,14 @@ def update(spark: SparkSession, delivery: str, data: str, stop_words: str = "",
     return changes
 
 
+def withdraw(spark: SparkSession, requests: str, data: str) -> DataFrame:
+    """Remove the requested articles from a stored graph, with the authors and keywords that only they used."""
+    asked = read_table(spark, requests, "lookup_requests")
+    report = withdraw_articles(Graph.read(spark, data), asked, Store(spark, data))
+    _renew_index(spark, data)
+    return report
+
+
 def deposit_edges(spark: SparkSession, folder: str, data: str) -> None:
     """Add the wrote edges in a folder of exported JSON arrays to a stored graph, unless it has them."""
     deposit_wrote_edges(Graph.read(spark, data), read_edge_files(spark, folder), Store(spark, data))
@@ -221,5 +238,6 @@ def _keyword_counter(spark: SparkSession, stop_words: str, tagger: str) -> Keywo
 
 def _renew_index(spark: SparkSession, data: str) -> None:
     """Keep the data folder's index, if it has one, in step with its changed vertices."""
-    if Store(spark, data).has(INDEX_TABLE):
-        index(spark, data)
+    stored = SearchIndex(Store(spark, data))
+    if stored.exists():
+        stored.refresh(Graph.read(spark, data))

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from foliograph.extract.ids import with_edge_id
+from foliograph.functions.values import or_empty
 from foliograph.graphson.reader import (
     declared_source_label,
     first_value,
@@ -52,6 +53,7 @@ def resolve_dump(parsed: DataFrame) -> tuple[DataFrame, DataFrame]:
 def load_dump(lines: DataFrame, store: Store) -> Graph:
     """Publish a dump as the five tables of a graph, and return that graph.
 
+    `author_affiliations` has each author's affiliations from all of their lines, or one null if there is none.
     What can't be loaded goes to `rejected_lines` and `rejected_edges` with a reason, and vertices that
     break a unique key are loaded but reported in `shared_keys`. The tables depend on the dump alone, so
     loading it again changes no row.
@@ -61,16 +63,8 @@ def load_dump(lines: DataFrame, store: Store) -> Graph:
     reason = F.coalesce("fault", F.when(F.isnull("weight"), "bad_weight"))
     edges = materialize(edges.withColumn("reason", reason).drop("fault"))
 
-    affiliations = F.col("properties")["affiliations"]["value"]
-    columns = {
-        ARTICLE: [first_value(name) for name in ARTICLE_FIELDS],
-        AUTHOR: [
-            *[first_value(name) for name in AUTHOR_NAME],
-            F.coalesce(first_value("affiliations"), first_value("affiliation")).alias("affiliation"),
-            affiliations.alias("affiliations"),
-        ],
-        KEYWORD: [first_value(name) for name in KEYWORD_KEY],
-    }
+    properties = {ARTICLE: ARTICLE_FIELDS, AUTHOR: AUTHOR_NAME, KEYWORD: KEYWORD_KEY}
+    columns = {kind: [first_value(name) for name in names] for kind, names in properties.items()}
     tables = {
         kind.table: vertices.where(F.col("label") == kind.label).select(F.col("vertex_id").alias(kind.id), *typed)
         for kind, typed in columns.items()
@@ -79,6 +73,7 @@ def load_dump(lines: DataFrame, store: Store) -> Graph:
         loaded = edges.where(F.isnull("reason") & (F.col("edge_label") == kind.label))
         typed = loaded.select("source_id", "target_id", "weight")
         tables[kind.table] = with_edge_id(typed.toDF(kind.source.id, ARTICLE.id, kind.weight_column), kind)
+    tables["author_affiliations"] = tables[AUTHOR.table].join(_affiliations(parsed), AUTHOR.id, "left")
     reports = {
         "rejected_lines": rejected_lines(parsed),
         "rejected_edges": edges.where("reason IS NOT NULL"),
@@ -87,6 +82,13 @@ def load_dump(lines: DataFrame, store: Store) -> Graph:
     return Graph.of(store.write_all(tables | reports))
 
 
+def _affiliations(parsed: DataFrame) -> DataFrame:
+    values = [or_empty(F.col("properties")[name]["value"]) for name in ("affiliations", "affiliation")]
+    listed = F.explode(F.array_compact(F.array_union(*values)))
+    authors = parsed.where(F.col("route") == AUTHOR.label)
+    return authors.select("vertex_id", listed).distinct().toDF(AUTHOR.id, "affiliation")
+
+
 def vertex_summary(graph: Graph) -> DataFrame:
     """Each vertex of a loaded graph with its name, its numbers of edges and the sum of their weights."""
     names = {ARTICLE: "full_title", AUTHOR: "sur_name", KEYWORD: "keyword"}

@@ -4,7 +4,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from foliograph.functions.keys import stable_id
-from foliograph.functions.values import or_blank
 from foliograph.graphson.audit import EDGE_KEY, asymmetric_edges, dangling_edges
 from foliograph.graphson.load import resolve_dump
 from foliograph.graphson.reader import (
@@ -30,33 +29,39 @@ def prune_keywords(lines: DataFrame, store: Store, name: str = "graphson_pruned"
     All other lines are kept byte for byte, so articles may still list edges from dropped keywords. Also
     publishes the `dangling_edges` that were found and the `rejected_lines`.
     """
-    # Equal lines share their fate. Naming them by a digest spares both a copy of the text and a second parse.
-    lines = lines.withColumn("digest", F.md5(or_blank("line")))
     outlines = materialize(without_accepted_text(outline(parse_lines(lines))))
     dangling = dangling_edges(outlines.where(has_declared_label()))
     reports = store.write_all({"dangling_edges": dangling, "rejected_lines": rejected_lines(outlines)})
-
     culprits = reports["dangling_edges"].where(F.col("edge_label") == PRESENT_IN.label)
-    keywords = outlines.where(F.col("route") == KEYWORD.label)
-    pruned = attach(keywords, culprits.selectExpr("source_id AS vertex_id").distinct(), "vertex_id", "left_semi")
-    dropped = materialize(pruned.unionByName(outlines.where(~has_declared_label())).select("digest").distinct())
-    return store.write_lines(name, lines.join(dropped, "digest", "left_anti"))
+    if culprits.isEmpty() and reports["rejected_lines"].isEmpty():
+        return store.write_lines(name, lines)
+
+    # Only the keywords meet the join. All other lines are copied without a shuffle.
+    routed = materialize(parse_lines(lines).where(has_declared_label()).select("route", "vertex_id", "line"))
+    is_keyword = F.col("route") == KEYWORD.label
+    bad_ids = culprits.selectExpr("source_id AS vertex_id").distinct()
+    sound_keywords = attach(routed.where(is_keyword), bad_ids, "vertex_id", "left_anti")
+    return store.write_lines(name, routed.where(~is_keyword).unionByName(sound_keywords))
 
 
 def repair_dump(lines: DataFrame, store: Store) -> DataFrame:
     """Publish `graphson_repaired`: every vertex, and every sound out-edge listed anew at both its ends.
 
-    The written dump is read back and checked. Returns its vertices with n_in, n_out and n_dropped.
+    The written dump is read back and checked before it counts as published. Returns its vertices with n_in, n_out and
+    n_dropped.
     """
     vertices, edges = resolve_dump(materialize(vertex_lines(lines).drop("inE")))
     edges = materialize(edges)
     sound = edges.where("fault IS NULL").withColumn("edge_id", stable_id(*EDGE_KEY, "weight"))
-    location = store.write_lines("graphson_repaired", to_lines(vertices.withColumn("sheet", F.lit(0)), sound))
+    location = store.next_location("graphson_repaired")
+    repaired = to_lines(vertices.withColumn("sheet", F.lit(0)), sound).select("line")
+    repaired.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", False).text(location)
 
     written = materialize(vertex_lines(read_dump(store.spark, location)).drop("properties"))
     faults = dangling_edges(outline(written)).select(EDGE_KEY).union(asymmetric_edges(written).select(EDGE_KEY))
     if not faults.isEmpty():
         raise RuntimeError(f"The repaired dump in {location} has dangling or one-sided edges.")
+    store.publish(location)
 
     degrees = line_degrees(written).groupBy("vertex_id", "label")
     totals = degrees.agg(F.sum("n_in").alias("n_in"), F.sum("n_out").alias("n_out"))

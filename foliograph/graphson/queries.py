@@ -79,8 +79,9 @@ def dump_store_reconcile(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def graphson_store_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the dump as a stored graph with numeric ids, and list its edges under the new ids and the old."""
-    store = Store.scratch(spark, "stored-graph")
-    graph = store_graph(load_dump(_lines(spark, data_dir), Store.scratch(spark, "load")), store)
+    loaded, store = Store.scratch(spark, "load"), Store.scratch(spark, "stored-graph")
+    load_dump(_lines(spark, data_dir), loaded)
+    graph = store_graph(loaded, store)
     articles = vertex_numbers(store, ARTICLE).toDF("dump_article_id", "article_id")
     return union_all(
         graph.table(kind)

@@ -41,7 +41,8 @@ def export_graph(graph: Graph, store: Store, items_per_line: int = ITEMS_PER_LIN
     edges = materialize_all(*map(sound_edges, EDGE_KINDS))
     tables = {kind.table: graph.table(kind) for kind in VERTEX_KINDS}
     tables |= {kind.table: rows for kind, rows in zip(EDGE_KINDS, edges, strict=True)}
-    return write_dump(graph_lines(Graph.of(tables), items_per_line=items_per_line), store)
+    affiliations = None if graph.further_affiliations is None else graph.author_keys()
+    return write_dump(graph_lines(Graph.of(tables), affiliations, items_per_line), store)
 
 
 def graph_lines(graph: Graph, affiliations: DataFrame | None = None, items_per_line: int = ITEMS_PER_LINE) -> DataFrame:
@@ -92,13 +93,13 @@ def to_lines(vertices: DataFrame, edges: DataFrame, items_per_line: int = ITEMS_
     return lines.select("label", F.to_json(vertex, {"ignoreNullFields": "true"}).alias("line"))
 
 
-def write_dump(lines: DataFrame, store: Store) -> str:
+def write_dump(lines: DataFrame, store: Store, codec: str | None = None) -> str:
     """Publish `graphson_by_label`, one folder per label, and merge these into `graphson_merged`.
 
     Returns the location of the merged dump.
     """
-    by_label = store.write_lines("graphson_by_label", lines, partition_by="label")
-    return store.write_lines("graphson_merged", read_dump(store.spark, by_label))
+    by_label = store.write_lines("graphson_by_label", lines, partition_by="label", codec=codec)
+    return store.write_lines("graphson_merged", read_dump(store.spark, by_label), codec=codec)
 
 
 def split_by_label(lines: DataFrame, store: Store) -> DataFrame:

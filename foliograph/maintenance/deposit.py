@@ -25,7 +25,7 @@ def deposit_wrote_edges(graph: Graph, files: DataFrame, store: Store) -> DataFra
     exported, unreadable = split_edge_files(files)
     articles = lowest_ids(graph.articles.where(any_filled(ID_TRIPLE)), ARTICLE, exported)
     resolved = attach(exported, articles, ARTICLE.key, "left")
-    resolved = materialize(attach(resolved, lowest_ids(graph.authors, AUTHOR, exported), AUTHOR.key, "left"))
+    resolved = materialize(attach(resolved, lowest_ids(graph.author_keys(), AUTHOR, exported), AUTHOR.key, "left"))
 
     place = F.struct("file_id", "position")
     firsts = resolved.groupBy(_WROTE_KEY).agg(F.min(place).alias("first_place"))

@@ -6,28 +6,44 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from foliograph.maintenance.affiliations import main_affiliation
 from foliograph.operators.parallel import side_by_side
 from foliograph.operators.ranking import number_all
-from foliograph.schema import ARTICLE, EDGE_KINDS, TABLE_SCHEMAS, VERTEX_KINDS, EdgeKind, VertexKind
+from foliograph.schema import (
+    ARTICLE,
+    AUTHOR,
+    AUTHOR_NAME,
+    EDGE_KINDS,
+    FURTHER_AFFILIATIONS,
+    TABLE_SCHEMAS,
+    VERTEX_KINDS,
+    EdgeKind,
+    VertexKind,
+)
 from foliograph.sources.folders import exists
 from foliograph.sources.store import Store
 from foliograph.sources.tables import Graph, table_location
 
 
-def store_graph(graph: Graph, store: Store) -> Graph:
-    """Publish the five tables under their declared schemas, which makes the store a data folder.
+def store_graph(built: Store, store: Store) -> Graph:
+    """Publish the tables of a build or a loaded dump under their declared schemas, which makes the store a data folder.
 
     Vertices are numbered in the order of their string ids, and `article_numbers`, `author_numbers` and
     `keyword_numbers` map each `external_id` to its number. The same graph always gets the same numbers.
+    Authors keep all their affiliations, as `maintenance.affiliations` describes.
     """
+    affiliations = built.read("author_affiliations")
+    authors = affiliations.groupBy(AUTHOR.id, *AUTHOR_NAME).agg(main_affiliation().alias("affiliation"))
+    graph = Graph(lambda name: authors if name == AUTHOR.table else built.read(name))
     side_by_side(store.spark, [partial(_store_vertices, graph, kind, store) for kind in VERTEX_KINDS])
-    side_by_side(store.spark, [partial(_store_edges, graph, kind, store) for kind in EDGE_KINDS])
+    edges = [partial(_store_edges, graph, kind, store) for kind in EDGE_KINDS]
+    side_by_side(store.spark, [*edges, partial(_store_further_affiliations, affiliations, store)])
     return Graph.read(store.spark, store.root)
 
 
 def store_empty_graph(store: Store) -> None:
-    """Publish the five tables without rows, for deliveries to be merged into."""
-    spark, names = store.spark, [kind.table for kind in [*VERTEX_KINDS, *EDGE_KINDS]]
+    """Publish the tables of a graph without rows, for deliveries to be merged into."""
+    spark, names = store.spark, [FURTHER_AFFILIATIONS, *[kind.table for kind in [*VERTEX_KINDS, *EDGE_KINDS]]]
     if any(exists(spark, table_location(spark, store.root, name)) for name in names):
         raise FileExistsError(f"There already is a graph in {store.root}")
     store.write_all({name: spark.createDataFrame([], TABLE_SCHEMAS[name]) for name in names})
@@ -44,6 +60,13 @@ def _store_vertices(graph: Graph, kind: VertexKind, store: Store) -> DataFrame:
     return store.write(kind.table, _as_declared(numbered, kind.table))
 
 
+def _store_further_affiliations(affiliations: DataFrame, store: Store) -> DataFrame:
+    numbers = vertex_numbers(store, AUTHOR)
+    numbered = affiliations.withColumnRenamed(AUTHOR.id, "external_id").join(numbers, "external_id")
+    further = numbered.join(store.read(AUTHOR.table), [AUTHOR.id, "affiliation"], "left_anti")
+    return store.write(FURTHER_AFFILIATIONS, _as_declared(further.dropna(subset="affiliation"), FURTHER_AFFILIATIONS))
+
+
 def _store_edges(graph: Graph, kind: EdgeKind, store: Store) -> DataFrame:
     key = [ARTICLE.id, kind.source.id, kind.weight_column]
     edges = graph.table(kind).select(key)

@@ -9,6 +9,7 @@ from foliograph.maintenance.deposit import deposit_wrote_edges
 from foliograph.maintenance.merge import merge_duplicates
 from foliograph.maintenance.refresh import refresh_keyword_edges, refresh_wrote_edges
 from foliograph.maintenance.upsert import upsert_articles, upsert_authors
+from foliograph.maintenance.withdrawal import withdraw_articles
 from foliograph.schema import VERTEX_KINDS
 from foliograph.sources.store import Store
 from foliograph.sources.tables import Graph, read_delivery, read_table
@@ -70,3 +71,9 @@ def graph_delivery_merge(spark: SparkSession, data_dir: str) -> DataFrame:
 def duplicate_vertex_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge duplicate articles and keywords, and list the edges that remain."""
     return merge_duplicates(Graph.read(spark, data_dir), Store.scratch(spark, "merge"))
+
+
+def article_withdrawal(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Withdraw the requested articles, and list the vertices that go or lose edges."""
+    requests = read_table(spark, data_dir, "lookup_requests")
+    return withdraw_articles(Graph.read(spark, data_dir), requests, Store.scratch(spark, "withdrawal"))

@@ -9,10 +9,20 @@ from pyspark.sql import functions as F
 
 from foliograph.extract.authors import author_entries
 from foliograph.extract.keywords import KeywordCounter
+from foliograph.maintenance.affiliations import match_by_name, with_further_affiliations
 from foliograph.maintenance.upsert import lowest_ids, winning_records, with_new_ids
 from foliograph.operators.joins import attach
 from foliograph.operators.unions import union_all
-from foliograph.schema import ARTICLE, AUTHOR_KEY, ID_TRIPLE, KEYWORD_KEY, PRESENT_IN, WROTE, EdgeKind
+from foliograph.schema import (
+    ARTICLE,
+    AUTHOR_KEY,
+    FURTHER_AFFILIATIONS,
+    ID_TRIPLE,
+    KEYWORD_KEY,
+    PRESENT_IN,
+    WROTE,
+    EdgeKind,
+)
 from foliograph.sources.scratch import materialize
 from foliograph.sources.store import Store
 from foliograph.sources.tables import Graph
@@ -38,11 +48,13 @@ def refresh_wrote_edges(graph: Graph, records: DataFrame, store: Store) -> DataF
 
     Publishes `author_vertices` with the unseen authors added, and `wrote_edges`. Returns each old and new
     author position of those articles with its `action`: 'inserted', 'unchanged' or 'deleted'.
+    If the graph's authors are names, an unseen affiliation is added to its author's `further_affiliations`.
     """
     revised = _revised_articles(graph, records, "author_list", "affiliation_list")
     entries = author_entries(revised, ARTICLE.id, placeholder=True)
     wanted = entries.selectExpr(*_EDGE_KEYS[WROTE], "priority AS new_weight")
-    return _replace_edges(graph, WROTE, revised, wanted, store).select(*_EDGE_KEYS[WROTE], "action")
+    replace = _replace_edges if graph.further_affiliations is None else _replace_edges_by_name
+    return replace(graph, WROTE, revised, wanted, store).select(*_EDGE_KEYS[WROTE], "action")
 
 
 def _revised_articles(graph: Graph, records: DataFrame, *columns: str) -> DataFrame:
@@ -74,6 +86,18 @@ def _replace_edges(graph: Graph, kind: EdgeKind, revised: DataFrame, wanted: Dat
     return changes
 
 
+def _replace_edges_by_name(
+    graph: Graph, kind: EdgeKind, revised: DataFrame, wanted: DataFrame, store: Store
+) -> DataFrame:
+    """Like `_replace_edges`, with each author entry under the main affiliation of the author whom it matches."""
+    matches = materialize(match_by_name(graph, wanted))
+    renamed = wanted.join(matches, AUTHOR_KEY).withColumn("affiliation", F.col("main")).select(wanted.columns)
+    changes = _replace_edges(graph, kind, revised, renamed, store)
+    author_ids = lowest_ids(store.read(kind.source.table), kind.source, changes)
+    store.write(FURTHER_AFFILIATIONS, with_further_affiliations(graph, matches, author_ids))
+    return changes
+
+
 def _compare(graph: Graph, kind: EdgeKind, revised: DataFrame, wanted: DataFrame) -> DataFrame:
     """Stored against wanted edges of the revised articles; `old` is the stored edge with the greatest weight."""
     source, key = kind.source, _EDGE_KEYS[kind]

@@ -204,3 +204,21 @@ LEFT JOIN article_map a ON a.old_id = article_id
 LEFT JOIN keyword_map k ON k.old_id = CASE WHEN source_label = 'keyword' THEN source_id END
 GROUP BY 1, 2, 3
 """
+
+ARTICLE_WITHDRAWAL = f"""
+WITH {BLANKED_VERTICES}, {ALL_EDGES},
+asked AS (
+    SELECT coalesce(pmid, '') AS pmid, coalesce(pmc, '') AS pmc, coalesce(doi, '') AS doi
+    FROM lookup_requests WHERE kind = 'article'
+),
+withdrawn AS (SELECT article_id FROM articles SEMI JOIN asked USING (pmid, pmc, doi) WHERE pmid || pmc || doi != ''),
+fates AS (SELECT *, article_id IN (FROM withdrawn) AS lost FROM all_edges)
+SELECT 'article' AS label, article_id AS vertex_id, count(edge_id) AS n_lost, 0::BIGINT AS n_left, true AS removed
+FROM withdrawn LEFT JOIN all_edges USING (article_id)
+GROUP BY article_id
+UNION ALL
+SELECT source_label, source_id, count(*) FILTER (lost), count(*) FILTER (NOT lost), bool_and(lost)
+FROM fates SEMI JOIN all_vertices ON vertex_label = source_label AND vertex_id = source_id
+GROUP BY source_label, source_id
+HAVING bool_or(lost)
+"""

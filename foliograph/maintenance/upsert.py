@@ -78,7 +78,7 @@ def upsert_authors(graph: Graph, records: DataFrame, store: Store, referrers: Se
     Returns the map from every delivered (sur_name, first_name, affiliation) to its author_id.
     """
     delivered = materialize(author_entries(records).groupBy(AUTHOR_KEY).agg(F.count("*").alias("n_entries")))
-    known = lowest_ids(graph.authors, AUTHOR, delivered).withColumnRenamed(AUTHOR.id, "stored_id")
+    known = lowest_ids(graph.author_keys(), AUTHOR, delivered).withColumnRenamed(AUTHOR.id, "stored_id")
     resolved = materialize(delivered.join(known, AUTHOR_KEY, "left"))
     matched = resolved.where("stored_id IS NOT NULL").selectExpr("*", "'matched' AS action", "stored_id AS author_id")
     unseen = resolved.where("stored_id IS NULL").withColumn("action", F.lit("inserted"))

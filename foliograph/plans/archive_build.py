@@ -1,6 +1,6 @@
 """The main build: from an archive of article XML to a published GraphSON graph."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from foliograph.extract.keywords import KeywordCounter
@@ -30,13 +30,10 @@ def build_from_archive(
     """
     store = Store(spark, output)
     parsed = materialize(parse_files(read_archive(spark, archive)))
-    graph, affiliations = _assemble(parsed, count_keywords, store)
-    merged = write_dump(graph_lines(graph, affiliations, items_per_line), store)
+    graph, affiliations = assemble(readable_records(parsed), unreadable_files(parsed), count_keywords, store)
+    merged = write_dump(graph_lines(graph, affiliations, items_per_line), store, codec="snappy")
     published = prune_keywords(read_dump(spark, merged), store, "graph")
-
-    keys = {kind.label: natural_key(*map(first_value, names)) for kind, names in BUILD_KEYS.items()}
-    key = F.max(choose(F.col("label"), keys)).alias("natural_key")
-    return read_vertex_totals(spark, published, key).select(
+    return read_vertex_totals(spark, published, published_key()).select(
         "label", "natural_key", "vertex_id", "n_wrote", "n_present_in", "priority_sum", "count_sum"
     )
 
@@ -52,7 +49,7 @@ def build_sample(
     drawn = materialize(files.select(F.when(in_hash_sample("file_path", fraction, seed), F.struct("*")).alias("file")))
     parsed = materialize(parse_files(drawn.where("file IS NOT NULL").select("file.*")))
     sampled = store.write("sampled_files", parsed.select("file_id", "file_path", "reason"))
-    graph, affiliations = _assemble(parsed, count_keywords, store)
+    graph, affiliations = assemble(readable_records(parsed), unreadable_files(parsed), count_keywords, store)
     store.write_lines("sampled_graph", graph_lines(graph, affiliations))
 
     counted = {"files": drawn, "sampled": sampled, "unreadable": sampled.where("reason IS NOT NULL")}
@@ -60,10 +57,17 @@ def build_sample(
     return union_all(rows.select(F.lit(item).alias("item"), F.count("*").alias("n")) for item, rows in counted.items())
 
 
-def _assemble(parsed: DataFrame, count_keywords: KeywordCounter, store: Store) -> tuple[Graph, DataFrame]:
-    """The graph of the readable files and its authors' affiliations. The other files are quarantined."""
-    files = {"documents": current_documents(readable_records(parsed)), "unreadable_files": unreadable_files(parsed)}
-    documents = store.write_all(files)["documents"]
+def published_key() -> Column:
+    """The aggregate that gives the natural key of a vertex from its published lines."""
+    keys = {kind.label: natural_key(*map(first_value, names)) for kind, names in BUILD_KEYS.items()}
+    return F.max(choose(F.col("label"), keys)).alias("natural_key")
+
+
+def assemble(
+    records: DataFrame, unreadable: DataFrame, count_keywords: KeywordCounter, store: Store
+) -> tuple[Graph, DataFrame]:
+    """The graph of the records and its authors' affiliations. The unreadable files are quarantined."""
+    documents = store.write_all({"documents": current_documents(records), "unreadable_files": unreadable})["documents"]
     saved = store.write_all(mention_tables(documents, count_keywords))
     mentions = saved["author_mentions"], saved["keyword_mentions"]
     tables = vertex_tables(documents, *mentions) | edge_tables(*mentions)

@@ -8,9 +8,9 @@ from foliograph.extract.ids import with_edge_id
 from foliograph.functions.keys import stable_id
 from foliograph.schema import ARTICLE, AUTHOR, AUTHOR_KEY, ID_TRIPLE, WROTE, VertexKind
 from foliograph.sources.article_xml import parse_files, readable_records, unreadable_files
-from foliograph.sources.folders import read_folder
 from foliograph.sources.scratch import materialize
 from foliograph.sources.store import Store
+from foliograph.sources.trees import read_folder
 
 
 def ingest_folder(spark: SparkSession, folder: str, output: str) -> DataFrame:

@@ -5,6 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from foliograph.extract.keywords import keywords_by_shape
 from foliograph.learning.tagger import keywords_by_tagger, train_tagger
 from foliograph.plans.archive_build import build_sample
+from foliograph.plans.roundtrip import round_trip
 from foliograph.plans.staged_build import build_graph, edges_by_natural_key
 from foliograph.sources.store import Store
 from foliograph.sources.tables import Graph, read_delivery, read_table
@@ -34,3 +35,9 @@ def graph_build_learned_tags(spark: SparkSession, data_dir: str) -> DataFrame:
     store = Store.scratch(spark, "build")
     build_graph(read_table(spark, data_dir, "parsed_articles"), count_keywords, store)
     return edges_by_natural_key(Graph(store.read))
+
+
+def graph_store_roundtrip(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Take the delivered files through build, load, update and export, and list the vertices that come out."""
+    count_keywords = keywords_by_shape(read_table(spark, data_dir, "stop_words"))
+    return round_trip(read_delivery(spark, data_dir, "article_files"), count_keywords, Store.scratch(spark, "trip"))

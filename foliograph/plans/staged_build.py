@@ -60,13 +60,6 @@ def build_graph(
     return pending
 
 
-def built_graph(store: Store) -> Graph:
-    """The graph of a finished build, in which each author has the first of their affiliations that is not blank."""
-    first_affiliation = F.min(F.nullif("affiliation", F.lit(""))).alias("affiliation")
-    authors = store.read("author_affiliations").groupBy(AUTHOR.id, *AUTHOR_NAME).agg(first_affiliation)
-    return Graph(lambda name: authors if name == AUTHOR.table else store.read(name))
-
-
 def identified(rows: DataFrame, kind: VertexKind) -> DataFrame:
     """Add the stable id of the vertex of this kind that each row describes."""
     return rows.withColumn(kind.id, stable_id(*BUILD_KEYS[kind]))

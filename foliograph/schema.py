@@ -53,6 +53,9 @@ EDGE_KINDS = [WROTE, PRESENT_IN]
 EDGE_LABELS = [kind.label for kind in EDGE_KINDS]
 EDGE_ENDS = [(edge, vertex) for edge in EDGE_KINDS for vertex in (edge.source, ARTICLE)]
 
+# The table that a graph has if its authors are names with any number of affiliations.
+FURTHER_AFFILIATIONS = "further_affiliations"
+
 STRING_PROPERTIES = [*ARTICLE_FIELDS, *KEYWORD_KEY, *AUTHOR_KEY, "affiliations"]
 
 
@@ -72,6 +75,7 @@ TABLE_SCHEMAS = {
     "graphson_lines": "line_id bigint, file_name string, line string",
     "article_vertices": f"article_id bigint, {string_columns(ARTICLE_FIELDS)}, loaded_at timestamp",
     "author_vertices": f"author_id bigint, {string_columns(AUTHOR_KEY)}, person_code string",
+    FURTHER_AFFILIATIONS: f"author_id bigint, {string_columns(AUTHOR_KEY)}",
     "keyword_vertices": "keyword_id bigint, keyword string, tag string",
     "wrote_edges": "edge_id bigint, author_id bigint, article_id bigint, priority int, loaded_at timestamp",
     "present_in_edges": (

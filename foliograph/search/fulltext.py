@@ -5,6 +5,8 @@ A query is joined to the vertices that have its rarest term and checked there fo
 in most titles yields no candidates unless nothing rarer is asked for.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -12,8 +14,9 @@ from foliograph.functions.text import terms
 from foliograph.functions.values import or_zero
 from foliograph.operators.joins import attach
 from foliograph.operators.parallel import spread
-from foliograph.operators.ranking import first_per, top_k_of
-from foliograph.schema import AUTHOR_NAME
+from foliograph.operators.ranking import Order, first_per, top_k_of
+from foliograph.schema import AUTHOR_NAME, ID_TRIPLE
+from foliograph.search.index import term_bucket
 from foliograph.sources.scratch import materialize
 from foliograph.sources.tables import Graph
 
@@ -22,26 +25,36 @@ _SEPARATOR = " "
 
 # Queries with up to this much text in all are sent to every task, so that no candidate is shuffled.
 MAX_BROADCAST_QUERY_BYTES = 4 * 2**20
+# Up to this many requested terms are pushed down to the scan of the index.
+MAX_FILTER_TERMS = 5_000
 
 
 def search_titles(graph: Graph, index: DataFrame, requests: DataFrame, k: int = 10) -> DataFrame:
     """Per 'title_text' request, its number of hits and the k with the shortest titles."""
     asked = _queries(requests.where("kind = 'title_text'"), F.col("search_text"))
-    entries = index.where("label = 'article' AND field = 'full_title'")
-    hits = _hits(asked, entries, F.max("field_length").alias("title_length"))
-    best = _best(asked, hits.select("query", "vertex_id", "title_length"), F.asc("title_length"), k)
-    titled = materialize(best).withColumnRenamed("vertex_id", "article_id").join(graph.articles, "article_id")
+    hits = _hits(asked, index.where("label = 'article' AND field = 'full_title'"))
+    best = materialize(_best(asked, hits.select("query", "vertex_id", "name_length"), ["name_length"], k))
+    titled = best.withColumnRenamed("vertex_id", "article_id").join(graph.articles, "article_id")
     return titled.select("request_id", "rank", "article_id", "full_title", "n_hits")
 
 
+def search_articles(index: DataFrame, requests: DataFrame, k: int = 10) -> DataFrame:
+    """Per 'title_text' or 'article' request, the articles that have all its terms in their ids or title.
+
+    Gives the number of hits, and the k with most of the terms in their ids and then with the shortest titles.
+    """
+    text = F.when(F.col("kind") == "article", F.concat_ws(" ", *ID_TRIPLE)).otherwise(F.col("search_text"))
+    asked = _queries(requests.where("kind IN ('title_text', 'article')"), text)
+    hits = _hits(asked, index.where("label = 'article'"), ID_TRIPLE)
+    best = _best(asked, hits, [F.desc("telling_terms"), "name_length"], k)
+    return best.selectExpr("request_id", "rank", "vertex_id AS article_id", "telling_terms AS id_terms", "n_hits")
+
+
 def search_authors(index: DataFrame, requests: DataFrame, k: int = 10) -> DataFrame:
     """Per 'author_text' request, its number of hits and the k with most of its terms in their name."""
     asked = _queries(requests.where("kind = 'author_text'"), F.col("search_text"))
-    name = F.collect_set(F.when(F.col("field").isin(AUTHOR_NAME), F.col("term"))).alias("name")
-    hits = _hits(asked, index.where("label = 'author'"), name)
-    scored = hits.selectExpr("query", "vertex_id", "size(array_intersect(wanted, name)) AS name_terms")
-    best = _best(asked, scored, F.desc("name_terms"), k)
-    return best.selectExpr("request_id", "rank", "vertex_id AS author_id", "name_terms", "n_hits")
+    best = _best(asked, _hits(asked, index.where("label = 'author'"), AUTHOR_NAME), [F.desc("telling_terms")], k)
+    return best.selectExpr("request_id", "rank", "vertex_id AS author_id", "telling_terms AS name_terms", "n_hits")
 
 
 def search_keywords(graph: Graph, index: DataFrame, requests: DataFrame, k: int = 10) -> DataFrame:
@@ -49,12 +62,24 @@ def search_keywords(graph: Graph, index: DataFrame, requests: DataFrame, k: int
 
     This is the forgiving twin of the exact lookup. The k hits with the fewest terms are listed.
     """
-    text = F.concat_ws(" ", "keyword", "tag")
-    asked = _queries(requests.where("kind = 'keyword'"), text)
-    hits = _hits(asked, index.where("label = 'keyword'")).select("query", "vertex_id")
-    spelled = hits.join(graph.keywords.withColumnRenamed("keyword_id", "vertex_id"), "vertex_id")
-    best = _best(asked, spelled.withColumn("n_terms", F.size(terms(text))), F.asc("n_terms"), k)
-    return best.selectExpr("request_id", "rank", "vertex_id AS keyword_id", "keyword", "tag", "n_hits")
+    asked = _queries(requests.where("kind = 'keyword'"), F.concat_ws(" ", "keyword", "tag"))
+    best = materialize(_best(asked, _hits(asked, index.where("label = 'keyword'")), ["name_length"], k))
+    spelled = best.withColumnRenamed("vertex_id", "keyword_id").join(graph.keywords, "keyword_id")
+    return spelled.select("request_id", "rank", "keyword_id", "keyword", "tag", "n_hits")
+
+
+def entries_of_terms(entries: DataFrame, wanted: DataFrame) -> DataFrame:
+    """The index entries whose term is in the column `term` of `wanted`.
+
+    A few terms become a filter, by which the scan skips the other buckets, files and row groups. Many are joined.
+    """
+    distinct = wanted.select("term").distinct()
+    few = distinct.select("term", term_bucket()).limit(MAX_FILTER_TERMS + 1).collect()
+    if len(few) > MAX_FILTER_TERMS:
+        return attach(entries, distinct, "term", "left_semi")
+    in_buckets = entries.where(F.col("bucket").isin(sorted({row.bucket for row in few})))
+    # A term has only letters, marks and numbers, so it can stand in SQL as it is.
+    return in_buckets.where(f"term IN ({', '.join(repr(row.term) for row in few) or 'NULL'})")
 
 
 def _queries(requests: DataFrame, text: Column) -> DataFrame:
@@ -63,18 +88,21 @@ def _queries(requests: DataFrame, text: Column) -> DataFrame:
     return materialize(requests.select("request_id", query.alias("query")))
 
 
-def _hits(asked: DataFrame, entries: DataFrame, *details: Column) -> DataFrame:
-    """One row per query and hit: query, its `wanted` terms, vertex_id, and `details` of the vertex's entries."""
+def _hits(asked: DataFrame, entries: DataFrame, telling_fields: Sequence[str] = ()) -> DataFrame:
+    """(query, vertex_id, name_length, telling_terms) per hit, the last being its terms found in `telling_fields`."""
     wanted = F.split("query", _SEPARATOR)
     query_terms = asked.select("query").distinct().withColumn("term", F.explode(wanted))
-    relevant = attach(entries, query_terms.select("term").distinct(), "term", "left_semi")
-    vertices = materialize(relevant.groupBy("vertex_id").agg(F.collect_set("term").alias("terms"), *details))
+    vertices = entries_of_terms(entries, query_terms).groupBy("vertex_id", "name_length")
+    telling = F.collect_set(F.when(F.col("field").isin(list(telling_fields)), F.col("term")))
+    vertices = materialize(vertices.agg(F.collect_set("term").alias("terms"), telling.alias("telling")))
 
     frequencies = vertices.select(F.explode("terms").alias("term")).groupBy("term").count()
     weighed = attach(query_terms, frequencies, "term", "left")
     rarest = first_per(weighed, ["query"], [F.asc_nulls_first("count"), "term"]).where("count > 0")
     candidates = _having_term(vertices, materialize(rarest.select("query", "term", wanted.alias("wanted"))))
-    return candidates.where(F.size(F.array_except("wanted", "terms")) == 0)
+    return candidates.where(F.size(F.array_except("wanted", "terms")) == 0).selectExpr(
+        "query", "vertex_id", "name_length", "size(array_intersect(wanted, telling)) AS telling_terms"
+    )
 
 
 def _having_term(vertices: DataFrame, queries: DataFrame) -> DataFrame:
@@ -87,6 +115,9 @@ def _having_term(vertices: DataFrame, queries: DataFrame) -> DataFrame:
     return postings.select("term", "vertex_id").join(queries, "term").join(vertices, "vertex_id")
 
 
-def _best(asked: DataFrame, hits: DataFrame, order: Column, k: int) -> DataFrame:
-    """Each request with its k best hits, ties to the lowest id, their `rank`, and `n_hits` in all."""
-    return attach(asked, top_k_of(materialize(hits), ["query"], [order, "vertex_id"], k, "n_hits"), "query")
+def _best(asked: DataFrame, hits: DataFrame, order: Order, k: int) -> DataFrame:
+    """Each request with its k best hits, ties to the lowest id, their `rank`, and `n_hits` in all.
+
+    Hits are cut and counted in the tasks that find them, so they are neither saved nor shuffled.
+    """
+    return attach(asked, top_k_of(hits, ["query"], [*order, "vertex_id"], k, "n_hits"), "query")

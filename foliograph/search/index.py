@@ -1,48 +1,154 @@
 """The full-text index: a table with one entry per label, field, term and vertex."""
 
-from pyspark.sql import DataFrame
+from functools import partial
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from foliograph.functions.text import terms, word_counts
+from foliograph.functions.text import WORD, terms, word_counts
+from foliograph.operators.joins import restrict
+from foliograph.operators.parallel import side_by_side
 from foliograph.operators.unions import union_all
-from foliograph.schema import ARTICLE, AUTHOR, AUTHOR_KEY, ID_TRIPLE, KEYWORD, KEYWORD_KEY
+from foliograph.schema import ARTICLE, AUTHOR, AUTHOR_KEY, AUTHOR_NAME, ID_TRIPLE, KEYWORD, KEYWORD_KEY, VertexKind
+from foliograph.sources.scratch import materialize
 from foliograph.sources.store import Store
 from foliograph.sources.tables import Graph
 
 INDEX_TABLE = "search_index"
 INDEXED_FIELDS = {ARTICLE: [*ID_TRIPLE, "full_title"], AUTHOR: AUTHOR_KEY, KEYWORD: KEYWORD_KEY}
+# The fields that name a vertex. Of equally good hits, the one with the shorter name is the closer.
+NAME_FIELDS = {ARTICLE: ["full_title"], AUTHOR: AUTHOR_NAME, KEYWORD: KEYWORD_KEY}
+N_BUCKETS = 4
+
+_VERTEX = ["label", "vertex_id"]
+_TERM = ["label", "field", "term"]
+_ENTRIES = "vertex_id bigint, name_length int, term string, n_occurrences int, label string, field string, bucket int"
 
 
-def index_entries(graph: Graph) -> DataFrame:
-    """(label, field, vertex_id, field_length, term, n_occurrences), computed without a shuffle.
+class SearchIndex:
+    """The stored index: a base, and a patch that holds the vertices that have changed since the base was built.
 
-    field_length counts all terms of the value. A filter on label and field prunes the scan to that column,
-    so searches run on these entries as well as on the stored index.
+    Both are partitioned by label, field and a hash bucket of the term, and sorted by term across the files of each
+    partition. Both also keep a fingerprint of each of their vertices, by which a refresh finds what has changed.
     """
-    values = union_all(
-        graph.table(kind).selectExpr(
-            f"'{kind.label}' AS label", f"'{field}' AS field", f"{kind.id} AS vertex_id", f"{field} AS text"
-        )
-        for kind, fields in INDEXED_FIELDS.items()
-        for field in fields
-    )
-    split = values.withColumn("terms", terms("text")).withColumn("field_length", F.size("terms"))
-    counted = F.inline(word_counts(F.col("terms"))).alias("term", "n_occurrences")
-    return split.select("label", "field", "vertex_id", "field_length", counted)
+
+    def __init__(self, store: Store):
+        self.store = store
+
+    def exists(self) -> bool:
+        """Whether an index has been built."""
+        return self.store.has(INDEX_TABLE)
+
+    def build(self, graph: Graph) -> DataFrame:
+        """Publish a new base in place of any earlier index, and return its entries."""
+        self.store.write_folder(INDEX_TABLE, partial(_write_part, index_entries(graph), _fingerprints(graph)))
+        return self.entries()
+
+    def entries(self) -> DataFrame:
+        """The current entries, with the columns of `index_entries`."""
+        base, patch = self._base(), self._patch()
+        if patch is None:
+            return base[0]
+        return base[0].join(patch[1], _VERTEX, "left_anti").unionByName(patch[0])
+
+    def refresh(self, graph: Graph) -> DataFrame:
+        """Index the graph's new and changed vertices and forget its removed ones, by writing a new patch.
+
+        Returns (label, field, term, n_added, n_removed, n_vertices) for the terms whose set of vertices has changed.
+        """
+        indexed, patch, before = self._base()[1], self._patch(), self.entries()
+        if patch is not None:
+            indexed = indexed.join(patch[1], _VERTEX, "left_anti").unionByName(patch[1])
+        compared = _fingerprints(graph).join(indexed.toDF(*_VERTEX, "indexed"), _VERTEX, "full")
+        changed = materialize(compared.where("fingerprint IS DISTINCT FROM indexed").drop("indexed"))
+        fresh = materialize(index_entries(graph, only=changed))
+        if not changed.isEmpty():
+            parts = [fresh, changed]
+            if patch is not None:
+                earlier = [rows.join(changed, _VERTEX, "left_anti") for rows in patch]
+                parts = map(union_all, zip(earlier, parts, strict=True))
+            self._patches().write_folder("patch", partial(_write_part, *parts))
+        return _differences(before.join(changed, _VERTEX, "left_semi"), fresh, self.entries())
+
+    def _base(self) -> tuple[DataFrame, DataFrame]:
+        return self._read_part(self.store.location(INDEX_TABLE))
+
+    def _patches(self) -> Store:
+        return Store(self.store.spark, self.store.location(INDEX_TABLE))
+
+    def _patch(self) -> tuple[DataFrame, DataFrame] | None:
+        patches = self._patches()
+        return self._read_part(patches.location("patch")) if patches.has("patch") else None
+
+    def _read_part(self, folder: str) -> tuple[DataFrame, DataFrame]:
+        spark = self.store.spark
+        vertices = spark.read.schema("label string, vertex_id bigint, fingerprint bigint").parquet(f"{folder}/vertices")
+        return spark.read.schema(_ENTRIES).parquet(f"{folder}/entries"), vertices
 
 
-def build_index(graph: Graph, store: Store) -> DataFrame:
-    """Publish `search_index` in place of any earlier one.
+def index_entries(graph: Graph, only: DataFrame | None = None) -> DataFrame:
+    """(label, field, vertex_id, name_length, term, n_occurrences, bucket), if need be `only` for some vertices.
 
-    Each file holds one label and field and is sorted by term, so Parquet's statistics lead a search to its entries.
+    name_length counts all terms of the vertex's `NAME_FIELDS`. A filter on label and field prunes the scan to these
+    columns, so searches run on such entries as well as on the stored index.
     """
-    return store.write(INDEX_TABLE, index_entries(graph).sortWithinPartitions("term"))
+
+    def field_entries(kind: VertexKind, field: str) -> DataFrame:
+        has_several = field == "affiliation" and graph.further_affiliations is not None
+        rows = _vertices(graph.author_keys() if has_several else graph.table(kind), kind)
+        rows = rows if only is None else rows.join(only, _VERTEX, "left_semi")
+        name_length = F.regexp_count(F.concat_ws(" ", *NAME_FIELDS[kind]), F.lit(WORD)).alias("name_length")
+        values = rows.select("label", F.lit(field).alias("field"), "vertex_id", name_length, F.col(field).alias("text"))
+        entries = values.select("*", F.inline(word_counts(terms("text"))).alias("term", "n_occurrences")).drop("text")
+        if has_several:
+            return entries.groupBy(entries.columns[:-1]).agg(F.sum("n_occurrences").cast("int").alias("n_occurrences"))
+        return entries
+
+    entries = union_all(field_entries(kind, field) for kind, fields in INDEXED_FIELDS.items() for field in fields)
+    return entries.withColumn("bucket", term_bucket())
+
+
+def term_bucket() -> Column:
+    """The bucket of the column `term`."""
+    return F.pmod(F.hash("term"), N_BUCKETS).alias("bucket")
 
 
 def term_statistics(index: DataFrame) -> DataFrame:
     """Per label, field and term, how many vertices have it, how often, and the lowest of them."""
-    return index.groupBy("label", "field", "term").agg(
+    return index.groupBy(_TERM).agg(
         F.count("*").alias("n_vertices"),
         F.sum("n_occurrences").alias("n_occurrences"),
         F.min("vertex_id").alias("first_vertex_id"),
     )
+
+
+def _vertices(rows: DataFrame, kind: VertexKind) -> DataFrame:
+    return rows.select(F.lit(kind.label).alias("label"), F.col(kind.id).alias("vertex_id"), *INDEXED_FIELDS[kind])
+
+
+def _fingerprints(graph: Graph) -> DataFrame:
+    def of_kind(kind: VertexKind) -> DataFrame:
+        fingerprint = F.xxhash64(F.array_join(F.array(INDEXED_FIELDS[kind]), "\x1f", ""))
+        if kind is AUTHOR and graph.further_affiliations is not None:
+            authors = _vertices(graph.author_keys(), kind).groupBy(_VERTEX)
+            return authors.agg(F.bit_xor(fingerprint).alias("fingerprint"))
+        return _vertices(graph.table(kind), kind).select(*_VERTEX, fingerprint.alias("fingerprint"))
+
+    return union_all(map(of_kind, INDEXED_FIELDS))
+
+
+def _write_part(entries: DataFrame, vertices: DataFrame, folder: str) -> None:
+    order = ["label", "field", "bucket", "term", "vertex_id"]
+    # With the vertex in the sort key, the entries of a very common term are split over several tasks and files.
+    clustered = entries.repartitionByRange(*order).sortWithinPartitions(order).write.partitionBy(order[:3])
+    writes = [partial(clustered.parquet, f"{folder}/entries"), partial(vertices.write.parquet, f"{folder}/vertices")]
+    side_by_side(entries.sparkSession, writes)
+
+
+def _differences(stale: DataFrame, fresh: DataFrame, current: DataFrame) -> DataFrame:
+    signed = union_all([stale.withColumn("sign", F.lit(-1)), fresh.withColumn("sign", F.lit(1))])
+    moves = signed.groupBy(*_TERM, "vertex_id").agg(F.sum("sign").alias("sign")).where("sign != 0")
+    counts = [F.expr("count_if(sign > 0) AS n_added"), F.expr("count_if(sign < 0) AS n_removed")]
+    changes = materialize(moves.groupBy(_TERM).agg(*counts))
+    sizes = restrict(current.groupBy(_TERM).agg(F.count("*").alias("n_vertices")), changes, _TERM)
+    return changes.join(sizes, _TERM, "left").fillna(0)

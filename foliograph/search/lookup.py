@@ -58,8 +58,9 @@ def _match(graph: Graph, requests: DataFrame, kind: VertexKind, telling: list[st
     """The requests of a kind, and the vertices they ask for. A key blank in all `telling` parts finds none."""
     asked = requests.where(F.col("kind") == kind.label).select("request_id", *kind.key).fillna("")
     keys = asked.select(kind.key).where(any_filled(telling)).distinct()
+    vertices = graph.author_keys() if kind is AUTHOR else graph.table(kind)
     # Once the matches are saved Spark knows how few they are, and finds their edges without shuffling all others.
-    return asked, materialize(attach(graph.table(kind).fillna("", kind.key), keys, kind.key, "left_semi"))
+    return asked, materialize(attach(vertices.fillna("", kind.key), keys, kind.key, "left_semi"))
 
 
 def _edges_to_stored_articles(graph: Graph, kind: EdgeKind, sources: DataFrame) -> DataFrame:

@@ -1,9 +1,14 @@
 """Answers to the lookup and search requests in a data folder."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
-from foliograph.search.fulltext import search_authors, search_keywords, search_titles
-from foliograph.search.index import build_index, index_entries, term_statistics
+from foliograph.extract.keywords import keywords_by_shape
+from foliograph.maintenance.delivery import merge_delivery
+from foliograph.operators.parallel import side_by_side
+from foliograph.search.fulltext import search_articles, search_authors, search_keywords, search_titles
+from foliograph.search.index import SearchIndex, index_entries, term_statistics
 from foliograph.search.lookup import look_up_articles, look_up_authors, look_up_keywords
 from foliograph.search.suggest import complete_keywords, find_experts
 from foliograph.sources.store import Store
@@ -14,9 +19,31 @@ def _requests(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "lookup_requests")
 
 
+def _entries(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The data folder's stored index, or if it has none, the same entries straight from its vertices."""
+    index = SearchIndex(Store(spark, data_dir))
+    return index.entries() if index.exists() else index_entries(Graph.read(spark, data_dir))
+
+
 def search_index_build(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the full-text index of articles, authors and keywords, and list its terms."""
-    return term_statistics(build_index(Graph.read(spark, data_dir), Store.scratch(spark, "index")))
+    return term_statistics(SearchIndex(Store.scratch(spark, "index")).build(Graph.read(spark, data_dir)))
+
+
+def search_index_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Index the stored graph, merge the parsed articles into it, and list the terms that the refresh changes."""
+    graph, store = Graph.read(spark, data_dir), Store.scratch(spark, "index")
+    records = read_table(spark, data_dir, "parsed_articles")
+    count_keywords = keywords_by_shape(read_table(spark, data_dir, "stop_words"))
+    index = SearchIndex(store)
+    side_by_side(spark, [partial(index.build, graph), partial(merge_delivery, graph, records, count_keywords, store)])
+    return index.refresh(graph.updated_by(store))
+
+
+def article_index_search(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store the index, and search it for articles by id and title: the number of hits and the ten best."""
+    entries = SearchIndex(Store.scratch(spark, "index")).build(Graph.read(spark, data_dir))
+    return search_articles(entries, _requests(spark, data_dir))
 
 
 def article_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -36,19 +63,17 @@ def keyword_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def title_search(spark: SparkSession, data_dir: str) -> DataFrame:
     """Search article titles: each request's number of hits and the ten closest."""
-    graph = Graph.read(spark, data_dir)
-    return search_titles(graph, index_entries(graph), _requests(spark, data_dir))
+    return search_titles(Graph.read(spark, data_dir), _entries(spark, data_dir), _requests(spark, data_dir))
 
 
 def author_search(spark: SparkSession, data_dir: str) -> DataFrame:
     """Search author names and affiliations: each request's number of hits and the ten best."""
-    return search_authors(index_entries(Graph.read(spark, data_dir)), _requests(spark, data_dir))
+    return search_authors(_entries(spark, data_dir), _requests(spark, data_dir))
 
 
 def keyword_search(spark: SparkSession, data_dir: str) -> DataFrame:
     """Search keywords and tags whatever their case and spacing: the number of hits and the ten closest."""
-    graph = Graph.read(spark, data_dir)
-    return search_keywords(graph, index_entries(graph), _requests(spark, data_dir))
+    return search_keywords(Graph.read(spark, data_dir), _entries(spark, data_dir), _requests(spark, data_dir))
 
 
 def keyword_prefix_search(spark: SparkSession, data_dir: str) -> DataFrame:

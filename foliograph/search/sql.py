@@ -1,8 +1,8 @@
 """DuckDB statements of the results in `queries`, against which the tests check the Spark jobs."""
 
 from foliograph.analytics.sql import VIEWS
-from foliograph.extract.sql import WORD
-from foliograph.maintenance.sql import BLANKED_VERTICES
+from foliograph.extract.sql import AUTHOR_ENTRIES, KEYWORD_COUNTS, WORD
+from foliograph.maintenance.sql import BLANKED_VERTICES, WINNERS
 
 POSTINGS = f"""
 fields AS (
@@ -18,7 +18,9 @@ fields AS (
 ),
 postings AS (SELECT label, field, id, lower(unnest(regexp_extract_all(text, {WORD}))) AS term FROM fields),
 texts AS (
-    SELECT request_id, kind, if(kind = 'keyword', concat_ws(' ', keyword, tag), search_text) AS text
+    SELECT request_id, kind,
+           CASE kind WHEN 'keyword' THEN concat_ws(' ', keyword, tag) WHEN 'article' THEN concat_ws(' ', pmid, pmc, doi)
+                     ELSE search_text END AS text
     FROM lookup_requests
 ),
 wanted AS (
@@ -144,3 +146,57 @@ FROM counted
 WINDOW best AS (PARTITION BY request_id ORDER BY n_articles DESC, author_id)
 QUALIFY rank <= 5
 """
+
+ARTICLE_INDEX_SEARCH = f"""
+WITH {POSTINGS},
+hits AS (
+    SELECT request_id, id AS article_id, (count(DISTINCT term) FILTER (field != 'full_title'))::INT AS id_terms
+    FROM wanted JOIN postings USING (term)
+    WHERE kind IN ('title_text', 'article') AND label = 'article'
+    GROUP BY request_id, id, n_wanted HAVING count(DISTINCT term) = n_wanted
+)
+SELECT request_id, (row_number() OVER best)::INT AS rank, article_id, id_terms,
+       count(*) OVER (PARTITION BY request_id) AS n_hits
+FROM hits JOIN article_vertices USING (article_id)
+WINDOW best AS (
+    PARTITION BY request_id
+    ORDER BY id_terms DESC, len(regexp_extract_all(coalesce(full_title, ''), {WORD})), article_id
+)
+QUALIFY rank <= 10
+"""
+
+SEARCH_INDEX_REFRESH = f"""
+WITH {POSTINGS}, {BLANKED_VERTICES}, {WINNERS}, {AUTHOR_ENTRIES}, {KEYWORD_COUNTS},
+delivered AS (
+    SELECT coalesce(article_id::TEXT, 'new' || record_id) AS id, w.*
+    FROM winners w LEFT JOIN articles USING (pmid, pmc, doi)
+),
+new_authors AS (
+    SELECT sur_name, first_name, affiliation FROM entries SEMI JOIN winners USING (record_id)
+    EXCEPT SELECT sur_name, first_name, affiliation FROM authors
+),
+new_keywords AS (
+    SELECT keyword, tag FROM counts SEMI JOIN winners USING (record_id) EXCEPT SELECT keyword, tag FROM keywords
+),
+new_fields AS (
+    SELECT 'article' AS label, id, unnest(['pmid', 'pmc', 'doi', 'full_title']) AS field,
+           unnest([pmid, pmc, doi, full_title]) AS text
+    FROM delivered
+    UNION ALL
+    SELECT 'author', to_json(a)::TEXT, unnest(['sur_name', 'first_name', 'affiliation']),
+           unnest([sur_name, first_name, affiliation])
+    FROM new_authors a
+    UNION ALL
+    SELECT 'keyword', to_json(k)::TEXT, unnest(['keyword', 'tag']), unnest([keyword, tag]) FROM new_keywords k
+),
+earlier AS (SELECT DISTINCT label, field, term, id::TEXT AS id FROM postings),
+later AS (
+    SELECT * FROM earlier WHERE label != 'article' OR id NOT IN (SELECT id FROM delivered)
+    UNION SELECT label, field, lower(unnest(regexp_extract_all(text, {WORD}))), id FROM new_fields
+)
+SELECT label, field, term, count(*) - count(earlier.id) AS n_added, count(*) - count(later.id) AS n_removed,
+       count(later.id) AS n_vertices
+FROM earlier FULL JOIN later USING (label, field, term, id)
+GROUP BY ALL
+HAVING n_added + n_removed > 0
+"""

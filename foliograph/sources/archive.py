@@ -1,6 +1,7 @@
 """Archives: Hadoop sequence files of (path, bytes), which hold millions of small files in a few large ones.
 
-Spark reads and writes this format only through RDDs, so they are confined to this module.
+Spark reads and writes this format only through RDDs. PySpark's own would pickle every record, so this module chains
+the JVM's RDDs to DataFrames directly, and no record passes through Python.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -9,6 +10,12 @@ from pyspark.sql import functions as F
 # The optional end of a key, `;<received_at in microseconds>;<file_id>`, that orders revisions of a file.
 _DELIVERY_STAMP = r";(-?\d+);(-?\d+)\z"
 
+_COMPRESSION = {
+    "mapreduce.output.fileoutputformat.compress": "true",
+    "mapreduce.output.fileoutputformat.compress.type": "BLOCK",
+    "mapreduce.output.fileoutputformat.compress.codec": "org.apache.hadoop.io.compress.SnappyCodec",
+}
+
 
 def write_archive(files: DataFrame, folder: str, stamped: bool = False) -> None:
     """Write one record per file into a new folder. Content is never decoded; null becomes zero bytes.
@@ -19,26 +26,30 @@ def write_archive(files: DataFrame, folder: str, stamped: bool = False) -> None:
     key = F.col("file_path")
     if stamped:
         key = F.concat_ws(";", key, F.coalesce(F.unix_micros("received_at"), F.lit(0)), "file_id")
-    records = files.select(key, F.coalesce("content", F.lit(b""))).rdd.map(tuple)
-    # Spark first peeks at one record and hangs up on the worker, which may log a harmless BrokenPipeError.
-    records.saveAsNewAPIHadoopFile(
-        folder,
-        "org.apache.hadoop.mapreduce.lib.output.SequenceFileOutputFormat",
-        keyClass="org.apache.hadoop.io.Text",
-        valueClass="org.apache.hadoop.io.BytesWritable",
-        conf={
-            "mapreduce.output.fileoutputformat.compress": "true",
-            "mapreduce.output.fileoutputformat.compress.type": "BLOCK",
-            "mapreduce.output.fileoutputformat.compress.codec": "org.apache.hadoop.io.compress.SnappyCodec",
-        },
-    )
+    spark = files.sparkSession
+    jvm, encoders = spark._jvm, spark._jvm.org.apache.spark.sql.Encoders
+    rows = files.select(key, F.coalesce("content", F.lit(b""))).toDF("key", "value")
+    pairs = getattr(rows._jdf, "as")(encoders.tuple(encoders.STRING(), encoders.BINARY())).rdd()
+    converter = jvm.org.apache.spark.api.python.JavaToWritableConverter()
+    records = jvm.org.apache.spark.api.python.PythonHadoopUtil.convertRDD(pairs, converter, converter)
+
+    settings = jvm.org.apache.hadoop.conf.Configuration(spark._jsc.hadoopConfiguration())
+    for name, value in _COMPRESSION.items():
+        settings.set(name, value)
+    output_format = jvm.java.lang.Class.forName("org.apache.hadoop.mapreduce.lib.output.SequenceFileOutputFormat")
+    writer = jvm.org.apache.spark.api.java.JavaPairRDD.fromJavaRDD(records.toJavaRDD())
+    writer.saveAsNewAPIHadoopFile(folder, *_record_classes(spark), output_format, settings)
 
 
 def scan_archive(spark: SparkSession, folder: str) -> DataFrame:
     """The records of an archive exactly as stored: (file_path, content)."""
-    context = spark.sparkContext
-    records = context.sequenceFile(folder, minSplits=context.defaultParallelism)
-    return spark.createDataFrame(records, "file_path string, content binary", verifySchema=False)
+    encoders, classes = spark._jvm.org.apache.spark.sql.Encoders, _record_classes(spark)
+    records = spark._jsc.sequenceFile(folder, *classes, spark.sparkContext.defaultParallelism)
+    pairs = spark._jsparkSession.createDataset(records.rdd(), encoders.tuple(*map(encoders.bean, classes)))
+    # The reader reuses its buffers, of which only the first `length` bytes belong to the record.
+    return DataFrame(pairs.toDF(), spark).selectExpr(
+        "string(substring(_1.bytes, 1, _1.length)) AS file_path", "substring(_2.bytes, 1, _2.length) AS content"
+    )
 
 
 def read_archive(spark: SparkSession, folder: str) -> DataFrame:
@@ -53,3 +64,7 @@ def read_archive(spark: SparkSession, folder: str) -> DataFrame:
         "content",
         F.timestamp_micros(micros).alias("received_at"),
     )
+
+
+def _record_classes(spark: SparkSession) -> list:
+    return [spark._jvm.java.lang.Class.forName(f"org.apache.hadoop.io.{name}") for name in ("Text", "BytesWritable")]

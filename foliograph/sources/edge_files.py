@@ -6,9 +6,9 @@ from pyspark.sql import functions as F
 from foliograph.functions.strict_json import parse_json
 from foliograph.functions.values import or_blank, strict_int
 from foliograph.schema import ARTICLE_FIELDS, AUTHOR_KEY, string_columns
-from foliograph.sources.folders import read_folder
 from foliograph.sources.scratch import materialize
 from foliograph.sources.store import Store
+from foliograph.sources.trees import read_folder
 
 TEXT_MEMBERS = [*AUTHOR_KEY, *ARTICLE_FIELDS]
 BODY_SCHEMA = f"array<struct<{string_columns([*TEXT_MEMBERS, 'priority'])}>>"

@@ -62,18 +62,22 @@ class Store:
         writes = [partial(self.write, name, rows) for name, rows in tables.items()]
         return dict(zip(tables, side_by_side(self.spark, writes), strict=True))
 
-    def write_lines(self, name: str, rows: DataFrame, partition_by: str | None = None) -> str:
-        """Publish the `line` column as text files, and return their folder."""
+    def write_lines(self, name: str, rows: DataFrame, partition_by: str | None = None, codec: str | None = None) -> str:
+        """Publish the `line` column as text files, compressed if a codec is named, and return their folder."""
         lines = rows.select("line", partition_by) if partition_by else rows.select("line")
-        return self.write_folder(name, _writer(lines, partition_by).text)
+        return self.write_folder(name, partial(_writer(lines, partition_by).text, compression=codec))
 
     def write_folder(self, name: str, write: Callable[[str], None]) -> str:
         """Publish whatever `write` puts into the new folder that it is given, and return that folder."""
         folder = self.next_location(name)
         write(folder)
+        self.publish(folder)
+        return folder
+
+    def publish(self, folder: str) -> None:
+        """Mark a folder from `next_location` as complete."""
         touch(self.spark, f"{folder}/_SUCCESS")
         log.info("Published %s", folder)
-        return folder
 
     def mark(self, stage: str) -> None:
         """Record that a stage of the job is complete."""

@@ -14,7 +14,9 @@ from foliograph.operators.parallel import spread
 from foliograph.schema import (
     ARTICLE,
     AUTHOR,
+    AUTHOR_KEY,
     AUTHOR_NAME,
+    FURTHER_AFFILIATIONS,
     KEYWORD,
     PRESENT_IN,
     TABLE_SCHEMAS,
@@ -22,6 +24,7 @@ from foliograph.schema import (
     EdgeKind,
     VertexKind,
 )
+from foliograph.sources.folders import exists
 from foliograph.sources.store import Store
 
 
@@ -56,18 +59,23 @@ class Graph:
     twice, and an edge may point at a vertex that is not stored.
     """
 
-    def __init__(self, open_table: Callable[[str], DataFrame]):
+    def __init__(self, open_table: Callable[[str], DataFrame | None]):
         self._open_table = cache(open_table)
 
     @classmethod
     def of(cls, tables: Mapping[str, DataFrame]) -> Graph:
         """A graph of DataFrames, by table name."""
-        return cls(tables.__getitem__)
+        return cls(({FURTHER_AFFILIATIONS: None} | dict(tables)).__getitem__)
 
     @classmethod
     def read(cls, spark: SparkSession, data_dir: str) -> Graph:
         """The graph in a data folder."""
-        return cls(lambda name: read_table(spark, data_dir, name))
+
+        def open_table(name: str) -> DataFrame | None:
+            is_absent = name == FURTHER_AFFILIATIONS and not exists(spark, table_location(spark, data_dir, name))
+            return None if is_absent else read_table(spark, data_dir, name)
+
+        return cls(open_table)
 
     def updated_by(self, store: Store) -> Graph:
         """This graph, with the tables that maintenance jobs have published in place of its own."""
@@ -96,6 +104,16 @@ class Graph:
     def present_in(self) -> DataFrame:
         return self.table(PRESENT_IN)
 
+    @property
+    def further_affiliations(self) -> DataFrame | None:
+        """The affiliations besides each author's main one, or None if a vertex is one name at one affiliation."""
+        return self._open_table(FURTHER_AFFILIATIONS)
+
+    def author_keys(self) -> DataFrame:
+        """(author_id, sur_name, first_name, affiliation) for every affiliation of every author."""
+        main = self.authors.select(AUTHOR.id, *AUTHOR_KEY)
+        return main if self.further_affiliations is None else main.unionByName(self.further_affiliations)
+
     def named_authors(self) -> DataFrame:
         """The authors without the nameless placeholders."""
         return self.authors.where(any_filled(AUTHOR_NAME))

@@ -15,7 +15,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from foliograph.catalog import public_functions
-from foliograph.schema import EDGE_KINDS, TABLE_SCHEMAS, VERTEX_KINDS
+from foliograph.schema import EDGE_KINDS, FURTHER_AFFILIATIONS, TABLE_SCHEMAS, VERTEX_KINDS
 from foliograph.sources.tables import Graph
 
 
@@ -38,7 +38,7 @@ def frame(spark: SparkSession, schema: str, rows: list) -> DataFrame:
 
 def graph_of(spark: SparkSession, **tables: list) -> Graph:
     """A graph of the given rows; the other tables are empty."""
-    names = [kind.table for kind in [*VERTEX_KINDS, *EDGE_KINDS]]
+    names = {kind.table for kind in [*VERTEX_KINDS, *EDGE_KINDS]} | tables.keys()
     return Graph.of({name: frame(spark, name, tables.get(name, [])) for name in names})
 
 
@@ -56,7 +56,7 @@ def stored(data_dir: str, name: str) -> list[dict]:
 def run_sql(data_dir: str, statement: str) -> pa.Table:
     """The result of a DuckDB statement over the tables of a data folder."""
     with duckdb.connect() as connection:
-        for name in TABLE_SCHEMAS:
+        for name in TABLE_SCHEMAS.keys() - {FURTHER_AFFILIATIONS}:
             connection.execute(f"CREATE VIEW {name} AS FROM '{data_dir}/{name}.parquet'")
         return pa.table(connection.sql(statement))
 

@@ -52,21 +52,30 @@ def test_from_xml_files_to_a_maintained_graph_and_back_to_graphson(spark, tmp_pa
     run("export", data.root, results.root)
     assert len(text_lines(results.location("graphson_merged"))) == 3 + 2 + 4
 
+    withdrawal = {"request_id": 1, "kind": "article", "pmid": "2"}
+    write_table(tmp_path / "withdrawals" / "lookup_requests.parquet", "lookup_requests", [withdrawal])
+    run("withdraw", tmp_path / "withdrawals", data.root)
+    run("search", tmp_path / "requests", data.root, results.root)
+    assert results.read("article_hits").isEmpty()
+
 
-@pytest.mark.parametrize("route", ["build-tables", "watch", "update"])
+@pytest.mark.parametrize("route", ["load", "build-tables", "watch", "update"])
 def test_every_route_leads_to_the_same_stored_graph(spark, tmp_path, route):
-    content = article_xml("1", "Cells", "the cell and the cell wall", [("Li", "Na", "Lab")])
-    delivery, built, data = (tmp_path / name for name in ("delivery", "built", "data"))
-    if route == "watch":
-        write_table(tmp_path / "feed" / "1.parquet", "article_files", [(1, "1.nxml", content, at(0))])
-        run("watch", tmp_path / "feed", tmp_path / "watched")
-        run("snapshot", tmp_path / "watched", built)
-    else:
-        run("pack", write_files(tmp_path / "in", {"1.nxml": content}), tmp_path / "archive")
-        run("parse", tmp_path / "archive", delivery)
+    files = {
+        "1.nxml": article_xml("1", "Cells", "the cell and the cell wall", [("Li", "Na", "Rome"), ("Wu", "Bo", "")]),
+        "2.nxml": article_xml("2", "Walls", "wall", [("Li", "Na", "")]),
+        "3.nxml": article_xml("3", "Genes", "", [("Li", "Na", "Oslo")]),
+    }
+    archive, delivery, built, data = (tmp_path / name for name in ("archive", "delivery", "built", "data"))
+    arrivals = [(i, *file, at(0)) for i, file in enumerate(files.items())]
+    write_table(tmp_path / "feed" / "1.parquet", "article_files", arrivals)
+    run("pack", write_files(tmp_path / "in", files), archive)
+    run("parse", archive, delivery)
+    watched = tmp_path / "watched"
     steps = {
+        "load": [("build", archive, built, "--items-per-line", "1"), ("load", built / "graph" / "v00001", data)],
         "build-tables": [("build-tables", delivery, built), ("load-tables", built, data)],
-        "watch": [("load-tables", built, data)],
+        "watch": [("watch", tmp_path / "feed", watched), ("snapshot", watched, built), ("load-tables", built, data)],
         "update": [("init", data), ("update", delivery, data)],
     }
     for step in steps[route]:
@@ -74,9 +83,19 @@ def test_every_route_leads_to_the_same_stored_graph(spark, tmp_path, route):
 
     graph = Graph.read(spark, str(data))
     written = graph.wrote.join(graph.authors, "author_id").join(graph.articles, "article_id")
-    assert_rows(written.select("full_title", "sur_name", "affiliation", "priority"), [("Cells", "Li", "Lab", 1)])
+    expected = [("1", "Li", "Oslo", 1), ("1", "Wu", "", 2), ("2", "Li", "Oslo", 1), ("3", "Li", "Oslo", 1)]
+    assert_rows(written.select("pmid", "sur_name", "affiliation", "priority"), expected)
+    further = graph.further_affiliations.join(graph.authors, ["author_id", "sur_name"], "left_semi")
+    assert_rows(further.select("sur_name", "affiliation"), [("Li", ""), ("Li", "Rome")])
     used = graph.present_in.join(graph.keywords, "keyword_id").join(graph.articles, "article_id")
-    assert_rows(used.select("pmid", "keyword", "term_count"), [("1", "cell", 2), ("1", "wall", 1)])
+    expected = [("1", "cell", 2), ("1", "wall", 1), ("2", "wall", 1), ("3", "", 0)]
+    assert_rows(used.select("pmid", "keyword", "term_count"), expected)
+
+    if route == "load":
+        run("update", delivery, data)
+        again = Graph.read(spark, str(data))
+        for table in ("articles", "authors", "further_affiliations", "keywords", "wrote", "present_in"):
+            assert_rows(getattr(again, table), getattr(graph, table))
 
 
 def test_a_stored_graph_is_not_started_afresh_by_mistake(spark, tmp_path):

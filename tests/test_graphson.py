@@ -4,7 +4,7 @@ import json
 
 import pytest
 
-from foliograph.graphson import queries, sql, writer
+from foliograph.graphson import prune, queries, sql, writer
 from foliograph.graphson.audit import audit_edges
 from foliograph.graphson.conformance import quarantine_bad_properties
 from foliograph.graphson.load import load_dump, vertex_summary
@@ -175,3 +175,11 @@ def test_a_long_list_of_affiliations_takes_several_lines_with_distinct_ids(spark
     assert len(lines) == 5
     assert sorted(entry["value"] for entry in entries) == sorted(places)
     assert len({entry["id"] for entry in entries} - {0, 1}) == len(places)
+
+
+def test_a_repair_that_fails_its_check_is_not_published(spark, store, monkeypatch):
+    lines = frame(spark, "graphson_lines", [(i, "dump", text) for i, text in enumerate(KEPT)])
+    monkeypatch.setattr(prune, "to_lines", lambda vertices, edges: lines)
+    with pytest.raises(RuntimeError, match="dangling or one-sided"):
+        repair_dump(lines, store)
+    assert not store.has("graphson_repaired")

@@ -10,9 +10,13 @@ from foliograph.maintenance.audit import loose_ends, shared_keys
 from foliograph.maintenance.delivery import merge_delivery
 from foliograph.maintenance.deposit import deposit_wrote_edges
 from foliograph.maintenance.merge import merge_duplicates
-from foliograph.maintenance.refresh import refresh_keyword_edges
+from foliograph.maintenance.refresh import refresh_keyword_edges, refresh_wrote_edges
 from foliograph.maintenance.upsert import upsert_articles, upsert_authors
+from foliograph.maintenance.withdrawal import withdraw_articles
 from foliograph.schema import ARTICLE, EDGE_KINDS, KEYWORD, VERTEX_KINDS
+from foliograph.search.fulltext import search_authors
+from foliograph.search.index import index_entries
+from foliograph.search.lookup import look_up_authors
 from foliograph.sources.tables import Graph, read_table
 from tests.support import assert_matches_sql, assert_rows, frame, graph_of, stated_queries, tuples, write_files
 
@@ -138,3 +142,43 @@ def test_after_a_merge_only_blank_article_keys_repeat(graph, store):
         gone = store.read(f"merged_{kind.label}_ids")
         assert gone.count() == graph.table(kind).count() - merged.table(kind).count() > 0
         assert merged.present_in.join(gone, kind.id).isEmpty()
+
+
+def test_a_withdrawal_removes_only_what_was_left_without_edges_and_can_be_repeated(spark, store):
+    graph = graph_of(
+        spark,
+        article_vertices=[(1, "p1"), (2, "p2"), (3,)],
+        author_vertices=[(1, "Only here"), (2, "Also elsewhere"), (3, "Never wrote")],
+        keyword_vertices=[(1, "dangles")],
+        wrote_edges=[(1, 1, 1), (1, 1, 1), (2, 2, 1), (3, 2, 2), (4, 9, 1)],
+        present_in_edges=[(1, 1, 1), (2, 1, 8)],
+    )
+    asked = [{"request_id": i, "kind": "article", "pmid": pmid} for i, pmid in enumerate(["p1", "p1", "", "p9"])]
+    requests = frame(spark, "lookup_requests", asked)
+    expected = [("article", 1, 4, 0, True), ("author", 1, 1, 0, True), ("author", 2, 1, 1, False)]
+    for report in ([*expected, ("keyword", 1, 1, 1, False)], []):
+        assert_rows(withdraw_articles(graph, requests, store), report)
+        graph = graph.updated_by(store)
+        left = [sorted(row[0] for row in graph.table(kind).collect()) for kind in [*VERTEX_KINDS, *EDGE_KINDS]]
+        assert left == [[2, 3], [2, 3], [1], [3], [2]]
+
+
+def test_an_author_who_is_a_name_gains_affiliations_and_is_found_by_any(spark, store):
+    graph = graph_of(
+        spark,
+        article_vertices=[(1, "p1")],
+        author_vertices=[(1, "Li", "Na", "Oslo"), (2, "Li", "Na", "Bern")],
+        further_affiliations=[(2, "Li", "Na", "Rome")],
+    )
+    entries, places = [["Li", "Na", "a"], ["Li", "Na", "b"]], [["a", "Rome"], ["b", "Kyiv"]]
+    record = {"record_id": 1, "pmid": "p1", "author_list": entries, "affiliation_list": places}
+    refresh_wrote_edges(graph, frame(spark, "parsed_articles", [record]), store)
+    graph = graph.updated_by(store)
+    assert_rows(graph.wrote.select("author_id", "priority"), [(2, 1), (1, 2)])
+    assert_rows(graph.author_keys()["author_id", "affiliation"], [(1, "Oslo"), (1, "Kyiv"), (2, "Bern"), (2, "Rome")])
+
+    by_key = {"request_id": 1, "kind": "author", "sur_name": "Li", "first_name": "Na", "affiliation": "Kyiv"}
+    by_text = {"request_id": 2, "kind": "author_text", "search_text": "li rome"}
+    requests = frame(spark, "lookup_requests", [by_key, by_text])
+    assert_rows(look_up_authors(graph, requests), [(1, [1], [1])])
+    assert_rows(search_authors(index_entries(graph), requests), [(2, 1, 2, 1, 1)])

@@ -10,7 +10,8 @@ from pyspark.sql import functions as F
 
 from foliograph.extract.keywords import KeywordCounter, keywords_by_shape
 from foliograph.functions.keys import KEY_SEPARATOR
-from foliograph.functions.text import COARSE_TAGS
+from foliograph.functions.text import SUFFIX_TAGS
+from foliograph.graphson.reader import read_dump
 from foliograph.plans import queries, sql
 from foliograph.plans.archive_build import build_from_archive, build_sample
 from foliograph.plans.folder_ingest import ingest_folder
@@ -33,7 +34,7 @@ def test_the_published_graph_equals_one_built_by_hand(spark, data_dir, store, tm
     assert_rows(result.drop("vertex_id"), plain.built_vertices(data_dir))
 
     published = sorted(text_lines(store.location("graph")))
-    assert published == sorted(text_lines(store.location("graphson_by_label")))
+    assert published == sorted(row.line for row in read_dump(spark, store.location("graphson_by_label")).collect())
     plain.assert_listed_at_both_ends(published)
     unreadable = [(file["file_id"], file["reason"]) for file in plain.delivered_files(data_dir) if file["reason"]]
     assert_rows(store.read("unreadable_files").select("file_id", "reason"), unreadable)
@@ -68,10 +69,29 @@ def test_a_sampled_build_counts_what_a_build_by_hand_does(spark, medium_dir, sto
 
     inputs = read_table(spark, medium_dir, "article_files"), shape_keywords(spark, medium_dir)
     assert_rows(build_sample(*inputs, store, fraction, seed), list(expected.items()))
+    if seed == 81 and fraction:
+        assert_rows(queries.graph_build_sampled(spark, medium_dir), list(expected.items()))
     assert_rows(store.read("sampled_files").select("file_id"), [(file["file_id"],) for file in sampled])
     assert len(text_lines(store.location("sampled_graph"))) == len(vertices)
 
 
+def test_build_load_update_and_export_lose_nothing(spark, data_dir):
+    newest = {tuple(file[name] for name in ID_TRIPLE): file for file in plain.readable_files(data_dir)}
+    files = [file for triple, file in newest.items() if any(triple)]
+    weights, places = defaultdict(list), defaultdict(set)
+    for _, label, source, article, weight in plain.built_edges(files, plain.stop_words(data_dir)):
+        weights[label, source].append(weight)
+        weights["article", article].append(weight)
+    for file in files:
+        for sur_name, first_name, _, affiliation in file["authors"] or [("", "", "", "")]:
+            places["author", (sur_name, first_name)].add(affiliation)
+    expected = [
+        (label, KEY_SEPARATOR.join(key), sorted(places[label, key]), len(found), sum(found))
+        for (label, key), found in weights.items()
+    ]
+    assert_rows(queries.graph_store_roundtrip(spark, data_dir), expected)
+
+
 def test_a_build_in_two_starts_matches_its_sql(spark, small_dir):
     assert_matches_sql(queries.graph_build_resume(spark, small_dir), small_dir, sql.GRAPH_BUILD_RESUME)
 
@@ -88,7 +108,7 @@ def test_learned_tags_change_nothing_in_a_build_but_the_tags(spark, data_dir):
     tags = edges.where("label = 'present_in' AND weight > 0").select(F.substring_index("source_key", KEY_SEPARATOR, -1))
     taught = read_table(spark, data_dir, "tagged_sentences").where("NOT held_out").select(F.explode("tokens.tag"))
     assert tags.subtract(taught).isEmpty()
-    assert set(tuples(tags)) - {(tag,) for tag in COARSE_TAGS}
+    assert set(tuples(tags)) - {(tag,) for tag in ["CD", "NNP", "NN", *SUFFIX_TAGS.values()]}
 
 
 def test_a_restart_keeps_complete_stages_and_ignores_torn_output(spark, odd_dir, store):

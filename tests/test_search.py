@@ -1,12 +1,14 @@
 """Lookups, the full-text index, searches and suggestions."""
 
+import re
+
 import pytest
 
 from foliograph.search import fulltext, queries, sql
-from foliograph.search.fulltext import search_titles
-from foliograph.search.index import build_index
+from foliograph.search.fulltext import entries_of_terms, search_titles
+from foliograph.search.index import SearchIndex, index_entries
 from foliograph.sources.tables import Graph, read_table
-from tests.support import assert_matches_sql, assert_rows, graph_of, stated_queries
+from tests.support import assert_matches_sql, assert_rows, frame, graph_of, stated_queries
 
 
 @pytest.mark.parametrize(("query", "statement"), stated_queries(queries, sql))
@@ -16,17 +18,41 @@ def test_query_matches_its_sql(spark, data_dir, query, statement):
 
 def test_a_search_on_the_stored_index_finds_the_same(spark, odd_dir, store):
     graph = Graph.read(spark, odd_dir)
-    hits = search_titles(graph, build_index(graph, store), read_table(spark, odd_dir, "lookup_requests"))
+    hits = search_titles(graph, SearchIndex(store).build(graph), read_table(spark, odd_dir, "lookup_requests"))
     assert_matches_sql(hits, odd_dir, sql.TITLE_SEARCH)
 
 
 def test_a_batch_too_large_to_broadcast_finds_the_same(spark, odd_dir, monkeypatch):
     monkeypatch.setattr(fulltext, "MAX_BROADCAST_QUERY_BYTES", 1)
+    monkeypatch.setattr(fulltext, "MAX_FILTER_TERMS", 1)
     assert_matches_sql(queries.author_search(spark, odd_dir), odd_dir, sql.AUTHOR_SEARCH)
 
 
 def test_a_rebuild_leaves_nothing_of_the_earlier_index(spark, store):
-    build_index(graph_of(spark, author_vertices=[(1, "Li")], keyword_vertices=[(1, "old")]), store)
-    build_index(graph_of(spark, keyword_vertices=[(2, "New-new")]), store)
-    entries = store.read("search_index").select("label", "field", "term", "vertex_id", "n_occurrences")
-    assert_rows(entries, [("keyword", "keyword", "new", 2, 2)])
+    SearchIndex(store).build(graph_of(spark, keyword_vertices=[(1, "old")]))
+    SearchIndex(store).refresh(graph_of(spark, author_vertices=[(1, "Li")], keyword_vertices=[(1, "old")]))
+    entries = SearchIndex(store).build(graph_of(spark, keyword_vertices=[(2, "New-new")]))
+    assert_rows(entries["label", "field", "term", "vertex_id", "n_occurrences"], [("keyword", "keyword", "new", 2, 2)])
+
+
+def test_a_search_reads_only_the_bucket_and_row_groups_of_its_term(spark, store, capsys):
+    entries = SearchIndex(store).build(graph_of(spark, keyword_vertices=[(i, f"wörd{i}") for i in range(40)]))
+    found = entries_of_terms(entries, frame(spark, "term string", [("wörd7",)]))
+    found.explain("formatted")
+    plan = capsys.readouterr().out
+    assert re.search(r"PartitionFilters: .*\(bucket#\d+ = \d\)", plan) and "EqualTo(term,wörd7)" in plan
+    assert_rows(found.select("vertex_id"), [(7,)])
+
+
+def test_refreshes_equal_a_new_build_and_a_repeated_one_changes_nothing(spark, store):
+    def graph(titles: dict[int, str]) -> Graph:
+        return graph_of(spark, article_vertices=[{"article_id": i, "full_title": title} for i, title in titles.items()])
+
+    index = SearchIndex(store)
+    index.build(graph({1: "red cell", 2: "red wall", 3: "gene"}))
+    changes = index.refresh(graph({1: "red red gene", 2: "red wall", 3: "gene", 4: "new"}))
+    assert_rows(changes.drop("label", "field"), [("cell", 0, 1, 0), ("gene", 1, 0, 2), ("new", 1, 0, 1)])
+    last = graph({1: "red cell", 3: "gene", 4: "new"})
+    index.refresh(last)
+    assert index.refresh(last).isEmpty()
+    assert_rows(index.entries().select(index_entries(last).columns), index_entries(last))

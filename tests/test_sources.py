@@ -4,12 +4,12 @@ from pathlib import Path
 
 import pytest
 
-from foliograph.sources import queries, sql
+from foliograph.sources import queries, sql, trees
 from foliograph.sources.archive import read_archive, write_archive
 from foliograph.sources.edge_files import load_edge_files, read_edge_files
-from foliograph.sources.folders import read_folder
 from foliograph.sources.scratch import RollingTable, materialize
 from foliograph.sources.tables import read_stop_words, read_table
+from foliograph.sources.trees import read_folder, take_inventory
 from tests.support import assert_matches_sql, assert_rows, at, frame, stated_queries, write_files, write_table
 
 
@@ -47,14 +47,32 @@ def test_an_archive_without_stamps_still_tells_files_apart(spark, tmp_path):
     assert read_archive(spark, str(tmp_path / "archive")).select("file_id").distinct().count() == 2
 
 
-def test_a_folder_tree_gives_each_matching_file_once(spark, tmp_path):
-    files = {"a.nxml": b"1", "x=1/é +%20/b.nxml": b"2", "x=1/é +%20/empty.nxml": b"", "c.NXML": b"3"}
-    found = read_folder(spark, write_files(tmp_path, files), "*.nxml").collect()
-    assert sorted((Path(row.file_path).name, row.content) for row in found) == [
-        ("a.nxml", b"1"),
-        ("b.nxml", b"2"),
-        ("empty.nxml", None),
-    ]
+def test_an_archive_is_scanned_without_python(spark, tmp_path):
+    files = [(number, f"{'é' * (9 - number)}.nxml", b"x" * 1_000 * (9 - number), at(0)) for number in range(10)]
+    write_archive(frame(spark, "article_files", files).coalesce(1), str(tmp_path / "archive"), stamped=True)
+    scanned = read_archive(spark, str(tmp_path / "archive"))
+    assert "Python" not in scanned._jdf.queryExecution().toRdd().toDebugString()
+    assert_rows(scanned, files)
+
+
+def test_a_folder_tree_gives_each_matching_file_once_whatever_its_name(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(trees, "_BYTES_PER_BATCH", 3)
+    names = ["w/ok.nxml", "w/_a.nxml", "w/.b.nxml", "_incoming/.c/c.nxml", "x=1/é +%20:[]/b.nxml"]
+    files = {name: name.encode() for name in [*names, *[f"{i}.nxml" for i in range(30)]]} | {"w/empty.nxml": b""}
+    root = write_files(tmp_path / "in é%", files | {"c.NXML": b"3"})
+    found = read_folder(spark, root, "*.nxml").select("file_path", "content")
+    assert_rows(found, [(f"{root}/{name}", content) for name, content in files.items()])
+    assert read_folder(spark, root, "*.json").isEmpty()
+    with pytest.raises(FileNotFoundError, match="absent"):
+        read_folder(spark, f"{root}/absent")
+
+
+def test_an_inventory_counts_every_file_in_all_folders_above_it(spark, tmp_path, store):
+    root = write_files(tmp_path / "in", {"top.txt": b"12", "w/_a.nxml": b"", "w/.j/b.nxml": b"123", "w/.j/c.NXML": b"1"})
+    (tmp_path / "in" / "nothing").mkdir()
+    expected = [("", 0, 4, 2, 1, 6), ("w/", 1, 3, 2, 1, 4), ("w/.j/", 2, 2, 1, 0, 4)]
+    assert_rows(take_inventory(spark, root, store), expected)
+    assert store.read("file_listing").count() == 4
 
 
 def test_a_half_written_version_is_ignored_and_never_reused(spark, store):
