@@ -8,6 +8,7 @@ import regex
 from foliograph.analytics import queries, sql
 from foliograph.analytics.adjacency import chunked_out_edges
 from foliograph.analytics.sizing import estimate_build_size
+from foliograph.operators import ranking
 from foliograph.schema import EDGE_ENDS, EDGE_KINDS, PRESENT_IN
 from tests import plain
 from tests.support import assert_matches_sql, assert_rows, frame, graph_of, stated_queries, stored
@@ -18,7 +19,8 @@ def test_query_matches_its_sql(spark, data_dir, query, statement):
     assert_matches_sql(query(spark, data_dir), data_dir, statement)
 
 
-def test_a_hub_sorted_by_many_tasks_is_cut_into_consecutive_chunks(spark, configure):
+def test_a_hub_sorted_by_many_tasks_is_cut_into_consecutive_chunks(spark, configure, monkeypatch):
+    monkeypatch.setattr(ranking, "MAX_WINDOW_ROWS", 50)
     configure({"spark.sql.adaptive.coalescePartitions.enabled": False})
     graph = graph_of(
         spark,
