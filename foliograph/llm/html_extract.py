@@ -12,6 +12,8 @@ from foliograph.llm.dom import Forest
 from foliograph.llm.dom_features import NodeTable, node_features
 from foliograph.llm.frames import utf8_values
 from foliograph.llm.page_layouts import example_page
+from foliograph.operators.ranking import hash_sample
+from foliograph.sources.scratch import materialize
 
 # Pages are scored together until they have this many nodes.
 _NODES_AT_ONCE = 10_000
@@ -34,9 +36,9 @@ def train_extractor(labelled: DataFrame, max_pages: int = 1_500) -> list[Tree]:
     The trees are fitted on a bounded sample, the `max_pages` pages with the lowest hash. Rows with a null in either
     column are ignored. Without any example the extractor keeps nothing.
     """
-    pages = labelled.select("html", "main_text").dropna()
+    pages = materialize(labelled.select("html", "main_text")).dropna()
     forest, wanted = Forest(), []
-    for page in pages.orderBy(F.xxhash64("html", "main_text")).limit(max_pages).collect():
+    for page in hash_sample(pages, pages.columns, max_pages).collect():
         first, blocks = len(forest.nodes), set(page.main_text.split("\n"))
         forest.add_page(page.html)
         wanted += [forest.texts.get(node) in blocks for node in range(first, len(forest.nodes))]

@@ -16,11 +16,16 @@ from pyspark.sql import functions as F
 
 from foliograph.llm.frames import utf8_values
 from foliograph.operators.ranking import top_k
+from foliograph.sources.scratch import materialize
 
 UNDETERMINED = "und"
 
 # Texts are compressed piece by piece. In one go, a long text would soon refer only to itself.
 PIECE_BYTES = 2048
+# The headers of a compressed piece, which say nothing about its language.
+_FRAME_BYTES = 9
+# So many times more texts are drawn than a dictionary needs, since some of them will be copies.
+_OVERSAMPLING = 10
 
 _ASCII_SEPARATORS = bytes(code for code in range(128) if not chr(code).isalpha())
 _TO_SPACES = bytes.maketrans(_ASCII_SEPARATORS, b" " * len(_ASCII_SEPARATORS))
@@ -52,20 +57,21 @@ def train_language_model(
     hashed place in a text that is itself chosen by its hash. Rows with a null lang or without a letter teach nothing,
     a repeated text counts once, and other columns are ignored. More than `max_languages` are an error.
     """
-    draw = F.xxhash64("text")
-    start = F.pmod(draw, F.greatest(F.length("text") - passage_chars + 1, F.lit(1))) + 1
-    usable = labelled.where(F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}"))
-    passages = usable.select("lang", draw.alias("draw"), F.substring("text", start, passage_chars).alias("passage"))
-
     counts = labelled.where(F.col("lang").isNotNull()).groupBy("lang").count()
-    languages = [row.lang for row in counts.orderBy(F.desc("count"), "lang").limit(max_languages + 1).collect()]
-    if len(languages) > max_languages:
+    counts = materialize(counts.orderBy(F.desc("count"), "lang").limit(max_languages + 1))
+    contents = {row.lang: [] for row in counts.orderBy(F.desc("count"), "lang").collect()}
+    if len(contents) > max_languages:
         raise ValueError(f"There are more than {max_languages} languages.")
-    sample = top_k(passages, ["lang"], ["draw", "passage"], passages_per_language).collect()
-    contents = {language: {} for language in languages}
-    for row in sorted(sample, key=lambda row: row.rank):
-        contents[row.lang][row.draw] = _words(row.passage)
-    return LanguageModel({language: b"".join(parts.values()) for language, parts in contents.items() if parts})
+
+    draw = F.xxhash64("text")
+    is_drawn = draw / 2.0**64 + 0.5 <= _OVERSAMPLING * passages_per_language / F.col("count")
+    drawn = labelled.select("lang", "text").join(F.broadcast(counts), "lang").where(is_drawn)
+    start = F.pmod(draw, F.greatest(F.length("text") - passage_chars + 1, F.lit(1))) + 1
+    passage = F.substring("text", start, passage_chars).alias("passage")
+    passages = drawn.where(F.col("text").rlike(r"\p{L}")).select("lang", draw.alias("draw"), passage).distinct()
+    for row in sorted(top_k(passages, ["lang"], ["draw", "passage"], passages_per_language).collect()):
+        contents[row.lang].append(_words(row.passage))
+    return LanguageModel({language: b"".join(parts) for language, parts in contents.items() if parts})
 
 
 def detect_language(model: LanguageModel, text: Column | str = "text", min_margin: float = 0.02) -> Column:
@@ -94,7 +100,8 @@ def _closest(text: str, compressors: dict[str, zstandard.ZstdCompressor]) -> tup
         return UNDETERMINED, 0.0
     words = _words(text)
     pieces = [words[start : start + PIECE_BYTES] for start in range(0, len(words), PIECE_BYTES)]
-    sizes = {language: sum(map(len, map(packer.compress, pieces))) for language, packer in compressors.items()}
+    framing = _FRAME_BYTES * len(pieces)
+    sizes = {name: sum(map(len, map(packer.compress, pieces))) - framing for name, packer in compressors.items()}
     best = min(sizes, key=sizes.get)
     smallest = sizes.pop(best)
     return best, max(0.0, 1 - smallest / min(sizes.values(), default=len(words)))

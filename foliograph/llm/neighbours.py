@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from foliograph.llm.frames import deal
 from foliograph.llm.kdtree import KdTree, box_distances
 from foliograph.llm.projected_search import LeafSearch, Projection
-from foliograph.operators.ranking import top_k
+from foliograph.operators.ranking import hash_sample, top_k
 from foliograph.sources.scratch import materialize
 
 # The top of the tree has at most this many cells, which also bounds the broadcast tables of cell sizes.
@@ -55,8 +55,9 @@ class VectorIndex:
         def point_of(embeddings: pa.Array) -> pa.Array:
             return pa.array(map(bytes, projection.of_vectors(_matrix(embeddings, projection))), pa.binary())
 
-        sample = usable.select(F.xxhash64(F.lit(seed), "vec_id").alias("draw"), point_of("embedding").alias("point"))
-        points = np.frombuffer(b"".join(row.point for row in sample.orderBy("draw").limit(sample_size).collect()))
+        projected = usable.select("vec_id", point_of("embedding").alias("point"))
+        sample = hash_sample(projected, [F.lit(seed), "vec_id"], sample_size).collect()
+        points = np.frombuffer(b"".join(row.point for row in sample))
         tree = KdTree.fit(points.reshape(-1, n_projections), min(n_vectors // shard_size + 1, MAX_CELLS))
 
         @F.arrow_udf("bigint")

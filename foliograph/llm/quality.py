@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from foliograph.llm.byte_cnn import CHUNK_BYTES, ByteCnn, chunk_starts, chunks_at, fit
 from foliograph.llm.frames import utf8_values
+from foliograph.operators.ranking import hash_sample
 
 
 def train_quality_model(
@@ -30,11 +31,10 @@ def train_quality_model(
         return pa.array([_spread_chunks(text, chunks_per_document) for text in utf8_values(texts)], pa.binary())
 
     texts = docs.select("doc_id", "text")
-    draw = [F.xxhash64(F.lit(seed), "doc_id"), "doc_id"]
     known = labels.where(F.col("quality").isin(0, 1)).groupBy("doc_id").agg(F.min("quality").alias("quality"))
-    chosen = known.join(texts, "doc_id", "left_semi").orderBy(draw).limit(max_documents)
+    chosen = hash_sample(known.join(texts, "doc_id", "left_semi"), [F.lit(seed), "doc_id"], max_documents)
     examples = texts.join(F.broadcast(chosen), "doc_id").select("doc_id", "quality", excerpt("text").alias("chunks"))
-    sample = examples.orderBy(*draw, "chunks").limit(max_documents).collect()
+    sample = examples.orderBy("doc_id", "chunks").limit(max_documents).collect()
     chunks = np.frombuffer(b"".join(row.chunks for row in sample), np.uint8)
     good = np.array([row.quality for row in sample], np.float32)
     return fit(chunks.reshape(-1, chunks_per_document, CHUNK_BYTES), good, n_steps, seed)
