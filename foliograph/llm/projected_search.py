@@ -83,6 +83,7 @@ class LeafSearch:
     def _verify(self, due: np.ndarray, ids: np.ndarray, vectors: np.ndarray) -> None:
         k = self.scores.shape[1]
         products = self.queries[due] @ vectors.T
+        self.n_verified += products.size
         least = self.floors[due]
         if len(ids) > k and np.isinf(least).any():
             least = np.maximum(least, np.partition(products, -k - 1, axis=1)[:, -k - 1])
