@@ -1,6 +1,8 @@
 """Exact deduplication against a persistent index of text digests."""
 
-import hashlib
+import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 from itertools import pairwise
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -8,7 +10,7 @@ from pyspark.sql import functions as F
 
 from foliograph.llm.frames import distinct_documents, without_ids
 from foliograph.operators.joins import attach
-from foliograph.sources.folders import child_names
+from foliograph.sources.folders import child_names, hadoop_path
 from foliograph.sources.scratch import materialize
 
 _FOLDER_PREFIX = "buckets-"
@@ -29,19 +31,12 @@ class DigestIndex:
         stored = [name for name in child_names(spark, location) if name.startswith(_FOLDER_PREFIX)]
         wanted = n_buckets or spark.conf.get("spark.sql.shuffle.partitions")
         self.n_buckets = int(stored[0].removeprefix(_FOLDER_PREFIX) if stored else wanted)
-        folder = f"{location}/{_FOLDER_PREFIX}{self.n_buckets}"
-        self._spark = spark
-        self._table = f"foliograph_digests_{hashlib.sha256(folder.encode()).hexdigest()[:24]}"
-        quoted = folder.replace("\\", "\\\\").replace("'", "\\'")
-        spark.sql(
-            f"CREATE TABLE IF NOT EXISTS {self._table} (digest binary, keep_id bigint) USING parquet "
-            f"CLUSTERED BY (digest) SORTED BY (digest) INTO {self.n_buckets} BUCKETS LOCATION '{quoted}'"
-        )
+        self._spark, self._folder = spark, f"{location}/{_FOLDER_PREFIX}{self.n_buckets}"
 
     def entries(self) -> DataFrame:
         """(digest, keep_id) of every indexed text."""
-        self._spark.catalog.refreshTable(self._table)
-        return self._spark.table(self._table)
+        with self._as_table() as table:
+            return self._spark.table(table)
 
     def unseen(self, digests: DataFrame) -> DataFrame:
         """The entries that rows of (doc_id, digest) would add: the largest doc_id of each digest not yet indexed."""
@@ -51,7 +46,23 @@ class DigestIndex:
 
     def add(self, digests: DataFrame) -> None:
         """Append the unseen digests."""
-        self.unseen(digests).write.insertInto(self._table)
+        with self._as_table() as table:
+            self.unseen(digests).write.insertInto(table)
+
+    @contextmanager
+    def _as_table(self) -> Iterator[str]:
+        """Spark knows of buckets only through its catalog. The entry is external, so dropping it leaves the files."""
+        table = f"foliograph_digests_{uuid.uuid4().hex}"
+        file_system, path = hadoop_path(self._spark, self._folder)
+        quoted = file_system.makeQualified(path).toString().replace("\\", "\\\\").replace("'", "\\'")
+        self._spark.sql(
+            f"CREATE TABLE {table} (digest binary, keep_id bigint) USING parquet "
+            f"CLUSTERED BY (digest) SORTED BY (digest) INTO {self.n_buckets} BUCKETS LOCATION '{quoted}'"
+        )
+        try:
+            yield table
+        finally:
+            self._spark.sql(f"DROP TABLE {table}")
 
 
 def exact_duplicates(docs: DataFrame, index: DigestIndex, text: Column | str = "text", n_steps: int = 1) -> DataFrame:

@@ -36,8 +36,7 @@ def test_odd_rows(spark, index, n_steps):
 
 def test_a_reopened_index_remembers_and_a_repeated_delivery_adds_nothing(spark, index, tmp_path):
     exact_duplicates(documents(spark, [(1, "a"), (2, "b")]), index)
-    for table in spark.catalog.listTables(pattern="foliograph_digests_*"):
-        spark.sql(f"DROP TABLE {table.name}")
+    assert spark.catalog.listTables(pattern="foliograph*") == []
     reopened = DigestIndex(spark, str(tmp_path), n_buckets=99)
     assert reopened.n_buckets == 4
     for _ in range(2):
