@@ -6,11 +6,13 @@ neither of which forms the bucket's pairs as rows:
 1. Each member is compared with the bucket's lowest id. That is linear, and joins up a crowd of near copies.
 2. Buckets that still hold several components are cut into tiles of bounded size. A task compares the members of
    different components in its tile, and returns one link for each merge. No link is lost, however large the bucket.
+   Pages that crowd a bucket only because they share a template are first ruled out by what each has to itself.
 
 Texts travel only for documents whose signatures agree, and shingle sets are never stored.
 """
 
 from collections.abc import Iterator
+from itertools import accumulate
 
 import numpy as np
 import pyarrow as pa
@@ -18,6 +20,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from foliograph.functions.values import or_zero
 from foliograph.llm.frames import deal, distinct_documents, utf8_values, with_ids, without_ids
 from foliograph.llm.minhash import MinHash, signature, signature_matrix
 from foliograph.llm.stars import star_components
@@ -31,6 +34,7 @@ _DOCUMENT_WEIGHT = 1_000
 
 _BUCKET = ["band", "bucket"]
 _TILE = [*_BUCKET, "row", "column"]
+_OPEN, _APART, _CORE = range(3)
 
 
 def near_duplicates(docs: DataFrame, scheme: MinHash = MinHash(), block_weight: int = BLOCK_WEIGHT) -> DataFrame:
@@ -59,7 +63,8 @@ def _components(texts: DataFrame, scheme: MinHash, block_weight: int) -> DataFra
     )
     members = materialize(_bucket_members(distinct_sets, scheme))
     roots = star_components(_leader_links(members, distinct_sets, texts, scheme))
-    tiles = _open_tiles(members, distinct_sets, roots, block_weight)
+    members = materialize(_open_members(members, distinct_sets, roots, block_weight))
+    tiles = _tiles(_set_apart(members, texts, scheme), distinct_sets, block_weight)
     roots = star_components(roots.union(_tile_links(tiles, texts, scheme)))
 
     labels = distinct_sets.join(roots.toDF("doc_id", "root"), "doc_id", "left")
@@ -116,40 +121,69 @@ def _leader_links(members: DataFrame, distinct_sets: DataFrame, texts: DataFrame
     return passing(likely, needed, sets_agree)
 
 
-def _open_tiles(members: DataFrame, distinct_sets: DataFrame, roots: DataFrame, block_weight: int) -> DataFrame:
-    """The members of buckets with several components, each once for every tile that its block is part of.
+def _open_members(members: DataFrame, distinct_sets: DataFrame, roots: DataFrame, block_weight: int) -> DataFrame:
+    """The members of buckets with several components, with their component, their weight and their `standing`.
 
-    The heaviest component of a large bucket, its core, gets the last blocks to itself. These meet the other blocks
-    but not one another, so a crowd that is already connected costs no more than its size times the stragglers.
+    That is null in a bucket that fits one block. In a crowded one it tells the heaviest component from the rest.
     """
     sets = distinct_sets.join(roots.toDF("doc_id", "root"), "doc_id", "left").select(
         "doc_id",
         F.coalesce("root", "doc_id").alias("component"),
         (F.col("n_shingles") + _DOCUMENT_WEIGHT).alias("weight"),
     )
-    labelled = materialize(members.drop("leader").join(sets, "doc_id"))
+    labelled = members.drop("leader").join(sets, "doc_id")
     parts = labelled.groupBy(*_BUCKET, "component").agg(F.sum("weight").alias("weight"))
     buckets = parts.groupBy(_BUCKET).agg(
         F.sum("weight").alias("total"), F.max(F.struct("weight", "component")).alias("core")
     )
-    core_weight = F.when(F.col("total") > block_weight, F.col("core.weight")).otherwise(0)
-    layouts = buckets.where("total > core.weight").select(
-        *_BUCKET,
-        F.col("core.component").alias("core"),
-        F.ceil(core_weight / block_weight).alias("n_core"),
-        F.ceil((F.col("total") - core_weight) / block_weight).alias("n_rest"),
+    standing = F.when(F.col("component") == F.col("core.component"), _CORE).otherwise(_OPEN)
+    return attach(labelled, buckets.where("total > core.weight"), _BUCKET).select(
+        *labelled.columns, F.when(F.col("total") > block_weight, standing).alias("standing")
     )
 
-    n_core, n_rest, draw = F.col("n_core"), F.col("n_rest"), F.xxhash64("doc_id")
-    in_core = (n_core > 0) & (F.col("component") == F.col("core"))
-    blocks = attach(labelled, layouts, _BUCKET).join(distinct_sets.select("doc_id", "signature"), "doc_id")
-    blocks = blocks.select(
-        "*",
-        F.when(in_core, n_rest + F.pmod(draw, n_core)).otherwise(F.pmod(draw, n_rest)).alias("block"),
-        F.explode(F.sequence(F.lit(0), F.when(in_core, n_rest).otherwise(n_rest + n_core) - 1)).alias("partner"),
-    )
-    sides = {"row": F.least("block", "partner"), "column": F.greatest("block", "partner")}
-    return blocks.withColumns(sides).select(*_TILE, "block", "doc_id", "component", "signature")
+
+def _set_apart(members: DataFrame, texts: DataFrame, scheme: MinHash) -> DataFrame:
+    """Count the shingles that each member of a crowded bucket shares with no other, and draw two exact conclusions.
+
+    At a limit t, a set has no link if more than 1 - t of it is its own. And of two linked sets, the smaller has at most
+    (1 - t) / (1 + t) to itself, so the sets with more stand `_APART`: they need not meet one another.
+    """
+    crowd = members.where("standing IS NOT NULL").select("doc_id")
+    if crowd.isEmpty():
+        return members
+
+    @F.arrow_udf("array<bigint>")
+    def shingles(column: pa.Array) -> pa.Array:
+        return pa.array([scheme.shingles(text).view(np.int64) for text in utf8_values(column)], pa.list_(pa.int64()))
+
+    uses = with_ids(texts, crowd).select("doc_id", F.explode(shingles("text")).alias("shingle"))
+    owners = uses.groupBy("shingle").agg(F.min("doc_id").alias("doc_id"), F.count("*").alias("n")).where("n = 1")
+    counted = members.join(owners.groupBy("doc_id").agg(F.count("*").alias("n_own")), "doc_id", "left")
+    n_own = F.when(F.col("standing") == _OPEN, or_zero("n_own")).otherwise(0)
+    allowance = (100 - scheme.percent) * (F.col("weight") - _DOCUMENT_WEIGHT)
+    standing = F.when((100 + scheme.percent) * n_own > allowance, _APART).otherwise(F.col("standing"))
+    return materialize(counted.where(100 * n_own <= allowance).withColumn("standing", standing).drop("n_own"))
+
+
+def _tiles(members: DataFrame, distinct_sets: DataFrame, block_weight: int) -> DataFrame:
+    """Each member once for every tile that its block is part of.
+
+    A bucket's members are hashed into blocks by their standing. Open blocks meet all blocks, and the others only those
+    of another standing. A crowd that is connected already, or cannot be, thus costs its size times the stragglers.
+    """
+    members = members.fillna(_OPEN, ["standing"])
+    standings, standing = [_OPEN, _APART, _CORE], F.col("standing")
+    counts = [F.ceil(F.sum((standing == own).cast("int") * F.col("weight")) / block_weight) for own in standings]
+    layouts = members.groupBy(_BUCKET).agg(F.array(*accumulate(counts, initial=F.lit(0))).alias("starts"))
+    first, end, n_blocks = (F.get("starts", at) for at in (standing, standing + 1, len(standings)))
+    n_skipped = F.when(standing == _OPEN, 0).otherwise(end - first)
+    blocks = attach(members.join(distinct_sets.select("doc_id", "signature"), "doc_id"), layouts, _BUCKET)
+    turns = F.sequence(F.lit(0), n_blocks - n_skipped - 1)
+    blocks = blocks.where(n_blocks > n_skipped).withColumn("turn", F.explode(turns))
+    block = first + F.pmod(F.xxhash64("doc_id"), end - first)
+    partner = F.col("turn") + F.when(F.col("turn") < first, 0).otherwise(n_skipped)
+    places = {"row": F.least(block, partner), "column": F.greatest(block, partner), "block": block}
+    return blocks.withColumns(places).select(*_TILE, "block", "doc_id", "component", "signature")
 
 
 def _tile_links(tiles: DataFrame, texts: DataFrame, scheme: MinHash) -> DataFrame:

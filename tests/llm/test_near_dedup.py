@@ -6,7 +6,7 @@ from random import Random
 import numpy as np
 import pytest
 
-from foliograph.llm import frames, queries, sql
+from foliograph.llm import frames, near_dedup, queries, sql
 from foliograph.llm.minhash import MinHash, signature, signature_matrix
 from foliograph.llm.near_dedup import drop_near_duplicates, near_duplicates
 from foliograph.llm.stars import star_components
@@ -46,6 +46,7 @@ def crowded_rows() -> list[tuple]:
     for _ in range(50):
         page = template + random_words(random, 14)
         texts += [page, [*page, "more"]]
+    texts += [template + random_words(random, n_words) for n_words in range(6, 30)]
     random.shuffle(texts)
     return [(doc_id, " ".join(words)) for doc_id, words in enumerate(texts, -20)]
 
@@ -63,6 +64,22 @@ def test_no_link_is_lost_in_crowded_buckets_however_they_are_tiled(spark, crowde
     assert_rows(result, brute_force(crowded_rows, 4))
 
 
+def test_pages_of_one_template_are_not_compared_with_one_another(spark, monkeypatch):
+    random, n_tile_rows, tile_links = Random(5), [], near_dedup._tile_links
+    template = random_words(random, 104)
+    pages = [template + random_words(random, random.randrange(15, 40)) for _ in range(600)]
+    rows = [(doc_id, " ".join(words)) for doc_id, words in enumerate([*pages, [*pages[-1], "more"]])]
+
+    def counting_tile_links(tiles, *others):
+        n_tile_rows.append(tiles.count())
+        return tile_links(tiles, *others)
+
+    monkeypatch.setattr(near_dedup, "_tile_links", counting_tile_links)
+    dropped = near_duplicates(documents(spark, rows), block_weight=12_000).where("NOT kept")
+    assert_rows(dropped.select("doc_id", "component_id"), [(600, 599)])
+    assert n_tile_rows[0] < 20 * len(rows)
+
+
 def test_odd_texts_and_the_exact_limit(spark):
     random = Random(1)
     long, words, others = random_words(random, 200_000), random_words(random, 14), random_words(random, 23)
