@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Mapping
-from functools import cache
+from functools import cache, partial
 
 from pyspark.ml.feature import StopWordsRemover
 from pyspark.sql import DataFrame, SparkSession
@@ -24,6 +24,7 @@ from foliograph.schema import (
     EdgeKind,
     VertexKind,
 )
+from foliograph.session import split_hubs_by_default
 from foliograph.sources.folders import exists
 from foliograph.sources.store import Store
 
@@ -35,7 +36,8 @@ def table_location(spark: SparkSession, data_dir: str, name: str) -> str:
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """A table of a data folder under its declared schema."""
+    """A table of a data folder under its declared schema. See also `split_hubs_by_default`."""
+    split_hubs_by_default(spark)
     return spark.read.schema(TABLE_SCHEMAS[name]).parquet(table_location(spark, data_dir, name))
 
 
@@ -59,27 +61,26 @@ class Graph:
     twice, and an edge may point at a vertex that is not stored.
     """
 
-    def __init__(self, open_table: Callable[[str], DataFrame | None]):
-        self._open_table = cache(open_table)
+    def __init__(self, open_table: Callable[[str], DataFrame], has_optional: Callable[[str], bool] = lambda _: False):
+        self._open_table, self._has_optional = cache(open_table), cache(has_optional)
 
     @classmethod
     def of(cls, tables: Mapping[str, DataFrame]) -> Graph:
         """A graph of DataFrames, by table name."""
-        return cls(({FURTHER_AFFILIATIONS: None} | dict(tables)).__getitem__)
+        return cls(tables.__getitem__, tables.__contains__)
 
     @classmethod
     def read(cls, spark: SparkSession, data_dir: str) -> Graph:
         """The graph in a data folder."""
-
-        def open_table(name: str) -> DataFrame | None:
-            is_absent = name == FURTHER_AFFILIATIONS and not exists(spark, table_location(spark, data_dir, name))
-            return None if is_absent else read_table(spark, data_dir, name)
-
-        return cls(open_table)
+        locate = partial(table_location, spark, data_dir)
+        return cls(partial(read_table, spark, data_dir), lambda name: exists(spark, locate(name)))
 
     def updated_by(self, store: Store) -> Graph:
         """This graph, with the tables that maintenance jobs have published in place of its own."""
-        return Graph(lambda name: store.read(name) if store.has(name) else self._open_table(name))
+        return Graph(
+            lambda name: store.read(name) if store.has(name) else self._open_table(name),
+            lambda name: store.has(name) or self._has_optional(name),
+        )
 
     def table(self, kind: VertexKind | EdgeKind) -> DataFrame:
         return self._open_table(kind.table)
@@ -107,7 +108,7 @@ class Graph:
     @property
     def further_affiliations(self) -> DataFrame | None:
         """The affiliations besides each author's main one, or None if a vertex is one name at one affiliation."""
-        return self._open_table(FURTHER_AFFILIATIONS)
+        return self._open_table(FURTHER_AFFILIATIONS) if self._has_optional(FURTHER_AFFILIATIONS) else None
 
     def author_keys(self) -> DataFrame:
         """(author_id, sur_name, first_name, affiliation) for every affiliation of every author."""

@@ -92,13 +92,23 @@ EXPECTED = {
         (8, 3, 5, "cell wall", "NN", 0, 3),
     ],
     "expert_search": [(5, 1, 1, 2), (5, 2, 2, 2), (5, 3, 3, 1), (6, 1, 2, 2), (6, 2, 1, 1), (6, 3, 3, 1)],
-    "author_productivity": [(1, 1, 1, 0, 0.5, 2019, 2019), (2, 2, 1, 1, 1.0, 2019, 2020), (3, 1, 0, 1, 0.5, 2020, 2020)],
+    "author_productivity": [
+        (1, 1, 1, 0, 0.5, 2019, 2019),
+        (2, 2, 1, 1, 1.0, 2019, 2020),
+        (3, 1, 0, 1, 0.5, 2020, 2020),
+    ],
     "affiliation_collaboration": [("Li Lab", "Oslo", 2, 2019, 2020)],
     "top_articles_per_keyword": [
-        *[(1, 1, 4, "Gene again", 4, 4), (1, 2, 3, "Gene", 3, 4), (1, 3, 2, "Cell", 2, 4), (1, 4, 1, "Cell wall", 1, 4)],
+        *[(1, 1, 4, "Gene again", 4, 4), (1, 2, 3, "Gene", 3, 4)],
+        *[(1, 3, 2, "Cell", 2, 4), (1, 4, 1, "Cell wall", 1, 4)],
         *[(3, 1, 1, "Cell wall", 1, 3), (3, 2, 2, "Cell", 1, 3), (3, 3, 3, "Gene", 1, 3)],
     ],
-    "keyword_trends": [("cell", 2019, 1, 1.0), ("cell", 2020, 3, 1.0), ("gene", 2019, 1, 1.0), ("gene", 2020, 2, 2 / 3)],
+    "keyword_trends": [
+        ("cell", 2019, 1, 1.0),
+        ("cell", 2020, 3, 1.0),
+        ("gene", 2019, 1, 1.0),
+        ("gene", 2020, 2, 2 / 3),
+    ],
     "emerging_keywords": [(2020, 1, "cell", 3, 1, 2.0)],
     "keyword_tfidf": [
         *[(n, 1, n, 4, n * CELL, n * CELL / hypot(n * CELL, GENE)) for n in (1, 2, 3)],

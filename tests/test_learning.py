@@ -173,7 +173,8 @@ def test_without_any_codes_namesakes_at_one_affiliation_are_one_person(spark):
 @pytest.mark.parametrize("large_team", [2, 256, 1_000])
 def test_a_coauthor_in_common_joins_namesakes_in_teams_of_any_size(spark, large_team):
     crowd = list(range(100, 356))
-    teams = [[1, *crowd], [2, *crowd], [3, 355], [4, *range(400, 700)], [5, 20], [6, 20, 21], [7, 699, *range(700, 999)]]
+    teams = [[1, *crowd], [2, *crowd], [3, 355], [5, 20], [6, 20, 21]]
+    teams += [[4, *range(400, 700)], [7, *range(699, 999)]]
     edges = [(author, article) for article, team in enumerate(teams) for author in team]
     authors = [(author, "Li" if author < 10 else f"Other {author}") for author in range(999)]
     graph = graph_of(spark, author_vertices=authors, wrote_edges=[(i, *edge) for i, edge in enumerate(edges)])

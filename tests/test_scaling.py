@@ -3,7 +3,6 @@
 import re
 
 import pytest
-from pyspark import TaskContext
 from pyspark.sql import DataFrame
 
 from foliograph.extract import queries as extract
@@ -15,7 +14,7 @@ from foliograph.plans.sql import GRAPH_BUILD_RESUME
 from foliograph.plans.staged_build import build_graph, edges_by_natural_key
 from foliograph.search.index import index_entries
 from foliograph.sources.tables import Graph, read_table
-from tests.support import assert_matches_sql, assert_rows
+from tests.support import assert_matches_sql, assert_rows, losing_first_attempts
 
 
 @pytest.fixture
@@ -36,17 +35,6 @@ def skewed(spark) -> DataFrame:
     return spark.range(60_000, numPartitions=8).selectExpr("if(id % 3 = 0, 0, id) AS key", "md5(string(id)) AS value")
 
 
-def losing_first_attempts(rows: DataFrame) -> DataFrame:
-    """The same rows, from tasks that die once after having handed them all on."""
-
-    def die_once(batches):
-        yield from batches
-        if TaskContext.get().attemptNumber() == 0:
-            raise RuntimeError("This task is lost on purpose.")
-
-    return rows.mapInArrow(die_once, rows.schema)
-
-
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi"])
 def test_a_hot_key_is_split_when_a_summary_is_too_large_to_broadcast(skewed, configure, final_plan, how):
     configure(

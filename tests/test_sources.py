@@ -68,7 +68,8 @@ def test_a_folder_tree_gives_each_matching_file_once_whatever_its_name(spark, tm
 
 
 def test_an_inventory_counts_every_file_in_all_folders_above_it(spark, tmp_path, store):
-    root = write_files(tmp_path / "in", {"top.txt": b"12", "w/_a.nxml": b"", "w/.j/b.nxml": b"123", "w/.j/c.NXML": b"1"})
+    files = {"top.txt": b"12", "w/_a.nxml": b"", "w/.j/b.nxml": b"123", "w/.j/c.NXML": b"1"}
+    root = write_files(tmp_path / "in", files)
     (tmp_path / "in" / "nothing").mkdir()
     expected = [("", 0, 4, 2, 1, 6), ("w/", 1, 3, 2, 1, 4), ("w/.j/", 2, 2, 1, 0, 4)]
     assert_rows(take_inventory(spark, root, store), expected)
