@@ -53,6 +53,8 @@ def node_features(nodes: NodeTable) -> np.ndarray:
     telling = ~(holds["headline"] | holds["main"])
     in_furniture = nodes.within(nodes.is_a(*_FURNITURE) & telling)
     prose = (nodes.n_chars - nodes.n_link_chars) * ~in_furniture
+    # By the HTML standard, an article in an article is a comment on it.
+    nested = nodes.is_a("article") & nodes.within(nodes.is_a("article"))[nodes.parent]
     features = [
         *(nodes.is_a(kind) for kind in MARKS),
         *holds.values(),
@@ -61,6 +63,7 @@ def node_features(nodes: NodeTable) -> np.ndarray:
         *(nodes.within(nodes.is_a(kind) & telling) for kind in _FURNITURE),
         nodes.within(nodes.is_a("header", "header_word")),
         in_furniture,
+        nodes.within((nodes.subtree_sum(nested) > 0) & nodes.within(nodes.is_a("article"))[nodes.parent]),
         nodes.depth,
         *_density_features(nodes, prose),
         *_sibling_features(nodes),

@@ -19,7 +19,7 @@ from foliograph.sources.scratch import materialize
 _NODES_AT_ONCE = 10_000
 
 
-def layout_examples(spark: SparkSession, n_pages: int = 1_500, first: int = 0) -> DataFrame:
+def layout_examples(spark: SparkSession, n_pages: int = 3_000, first: int = 0) -> DataFrame:
     """(html, main_text) of generated pages in common layouts, to train on alone or beside hand-labelled pages."""
     fields = pa.struct([("html", pa.string()), ("main_text", pa.string())])
 
@@ -30,7 +30,7 @@ def layout_examples(spark: SparkSession, n_pages: int = 1_500, first: int = 0) -
     return spark.range(first, first + n_pages).select(compose("id").alias("page")).select("page.*")
 
 
-def train_extractor(labelled: DataFrame, max_pages: int = 1_500) -> list[Tree]:
+def train_extractor(labelled: DataFrame, max_pages: int = 3_000) -> list[Tree]:
     """Learn which nodes hold main text from (html, main_text), where main_text has one block to a line.
 
     The trees are fitted on a bounded sample, the `max_pages` pages with the lowest hash. Rows with a null in either

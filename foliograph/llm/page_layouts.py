@@ -79,6 +79,8 @@ class _Page:
             inline, at = self.draw.choice(["a", "b", "em"]), self.draw.randrange(len(words))
             words[at] = f"<{inline}>{words[at]}</{inline}>"
         marked = f"<b>{text}</b>" if self.chance(0.1) else " ".join(words)
+        if self.chance({"h1": 0.15, "h2": 0.05, "p": 0.02}.get(tag, 0)):
+            marked = f"<a>{text}</a>"
         return f"{marked}<br>" if tag == "br" else f"<{tag}>{marked}</{tag}>"
 
     def inset(self) -> str:
@@ -119,7 +121,8 @@ class _Page:
         author = self.draw.choice(["", "<b>{}</b>", "<div><a>{}</a></div>"])
         body = self.draw.choice(["<p>{}.</p>", "<p>{}.</p>", " {}.", '<div class="text"><p>{}.</p></div>'])
         thread = self.several(lambda: f"{start}{author.format(self.words(2))}{body.format(self.words(25))}</{tag}>", 3)
-        return self.part("comment", f"<h3>{self.words(2)}</h3>" * self.chance(0.6) + thread, named)
+        thread = f"<h3>{self.words(2)}</h3>" * self.chance(0.6) + thread
+        return f"<section>{thread}</section>" if tag == "article" else self.part("comment", thread, named)
 
     def links(self, n_words: int = 2) -> str:
         if self.chance(0.6):

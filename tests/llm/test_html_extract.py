@@ -34,6 +34,8 @@ SITES = {
         <p>{FIRST}<p>{SECOND}</div><div class="share"><a>Share</a></div></div>
         <ol class="comment-list"><li><div class="comment-body"><p>{REMARK}</p></div></ol>
         <div class="sidebar"><p>{REMARK}</p></div></div><div class="site-footer"><p>Imprint, privacy.</p></div>""",
+    "nested": f"""<article><h1><a href="/flood">Flood in the valley</a></h1><p>{FIRST}</p><p>{SECOND}</p>
+        <section><article><p>{REMARK}</p></article><article><p>{REMARK}</p></article></section></article>""",
     "unnamed": f"""<div><a>Home</a> | <a>News</a> | <a>Sport</a></div>
         <div><h1>Flood in the valley</h1><p>{FIRST}</p><p>{SECOND}</p></div>
         <div><ul><li><a>Another story of the day</a></li><li><a>And one more</a></li></ul></div><div>(c) Daily</div>""",
