@@ -111,7 +111,8 @@ def _draw(docs: DataFrame, mixture: Mixture, n_tokens: Column | None) -> DataFra
 
     draw = F.xxhash64(F.lit(mixture.seed), "doc_id")
     n_blocks = F.ceil(F.col("source_tokens") / mixture.block_tokens)
-    members = sized.join(sources, "key").withColumn("block", F.pmod(draw, n_blocks))
+    # Without a shuffle of their own, the blocks of a source would stay in the task that joined it.
+    members = sized.join(sources, "key").withColumn("block", F.pmod(draw, n_blocks)).repartition("key", "block")
     blocks = members.groupBy("key", "block", "source_tokens", "quota").agg(F.sum("n_tokens").alias("block_tokens"))
     placed = members.withColumn("in_block", _sum_before("n_tokens", ["key", "block"], [draw, "doc_id"]))
     copies = placed.join(_permuted_blocks(blocks, mixture.seed), ["key", "block"])
