@@ -1,5 +1,7 @@
 """From raw documents to packed training sequences: filter by quality, remove copies, mix the sources, pack."""
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 
 from foliograph.llm.exact_dedup import DigestIndex, drop_exact_duplicates
@@ -9,6 +11,7 @@ from foliograph.llm.packing import pack_texts
 from foliograph.llm.quality import drop_low_quality, train_quality_model
 from foliograph.llm.tables import read_corpus_table
 from foliograph.operators.parallel import spread
+from foliograph.session import get_session
 from foliograph.sources.scratch import new_scratch_folder
 from foliograph.sources.store import Store
 
@@ -60,3 +63,11 @@ def run(spark: SparkSession, sf_dir: str, output_dir: str | None = None) -> Data
     for name, stage in STAGES:
         docs = store.read(name) if store.has(name) else store.write(name, stage(spark, docs, sf_dir))
     return docs
+
+
+if __name__ == "__main__":
+    parser = argparse.ArgumentParser(description=__doc__)
+    parser.add_argument("data", help="a data folder with the tables documents and labels")
+    parser.add_argument("output", help="the folder under which each stage's table is published")
+    arguments = parser.parse_args()
+    run(get_session(), arguments.data, arguments.output).show()

@@ -80,7 +80,7 @@ def detect_language(model: LanguageModel, text: Column | str = "text", min_margi
     `closest` is the language that compresses it best, and in a tie the commoner one. `margin`, from 0 to 1, is the
     share of bytes that it saves against the runner-up, or against no compression if there is none. `language` is
     `closest` unless the margin is below `min_margin`; then it is 'und'. Both are 'und', with margin 0, if the text is
-    null or has no letter, or if no language was learned. Each row is judged on its own, whatever else the table holds.
+    null or has no letter, or if no language was learned. Each row is handled on its own, whatever else the table holds.
     """
     fields = pa.struct([("language", pa.string()), ("closest", pa.string()), ("margin", pa.float64())])
 
@@ -89,8 +89,8 @@ def detect_language(model: LanguageModel, text: Column | str = "text", min_margi
         compressors = model.compressors()
         for texts in batches:
             guesses = (_closest(text.decode(errors="replace"), compressors) for text in utf8_values(texts))
-            verdicts = [(best if margin >= min_margin else UNDETERMINED, best, margin) for best, margin in guesses]
-            yield pa.array(verdicts, fields)
+            findings = [(best if margin >= min_margin else UNDETERMINED, best, margin) for best, margin in guesses]
+            yield pa.array(findings, fields)
 
     return detect(text)
 

@@ -27,13 +27,13 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's closest language, learned from four fifths of them; `rejected` if the margin is too narrow."""
     docs, held_out = read_corpus_table(spark, data_dir, "documents"), _fold(5) == 0
     model = train_language_model(docs.where(~held_out))
-    judged = spread(docs).select("doc_id", detect_language(model).alias("verdict"))
-    return judged.select(
+    detected = spread(docs).select("doc_id", detect_language(model).alias("finding"))
+    return detected.select(
         "doc_id",
         held_out.alias("held_out"),
-        F.col("verdict.closest").alias("lang_pred"),
-        F.col("verdict.margin").alias("score"),
-        (F.col("verdict.language") != F.col("verdict.closest")).alias("rejected"),
+        F.col("finding.closest").alias("lang_pred"),
+        F.col("finding.margin").alias("score"),
+        (F.col("finding.language") != F.col("finding.closest")).alias("rejected"),
     )
 
 

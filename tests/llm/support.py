@@ -1,4 +1,4 @@
-"""Made-up documents, and ways to look at plans and reference results."""
+"""Made-up documents, and ways to look at plans and at DuckDB's results."""
 
 from random import Random
 

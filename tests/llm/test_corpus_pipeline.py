@@ -66,4 +66,5 @@ def test_every_stage_takes_odd_rows_or_none(spark, store, n_ordinary):
         assert docs.columns == with_clashing_columns(documents(spark, [])).columns
         docs = spark.read.parquet(store.write_folder(name, stage(spark, docs, store.root).write.parquet))
         sizes.append(docs.count())
-    assert sizes == ([67, 64, 63, 48, 48] if n_ordinary else [0] * 5)
+    # The small source is read just under twice, and the long text alone exceeds the quota of the other.
+    assert sizes == ([67, 64, 63, 119, 119] if n_ordinary else [0] * 5)

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from foliograph.llm import queries, sql
 from foliograph.llm.exact_dedup import DigestIndex, drop_exact_duplicates, exact_duplicates
 from tests.llm.support import document_sql, documents, physical_plan, with_clashing_columns
-from tests.support import assert_rows, frame
+from tests.support import assert_rows, frame, losing_first_attempts
 
 
 @pytest.fixture
@@ -61,5 +61,11 @@ def test_dropping_keeps_all_columns_and_takes_a_normalisation(spark, index):
     assert_rows(drop_exact_duplicates(docs, index, F.lower("text")), docs.where("doc_id > 1"))
 
 
+def test_lost_tasks_neither_drop_nor_double_an_entry(spark, index):
+    docs = losing_first_attempts(documents(spark, [(i, f"text {i % 50}") for i in range(100)]))
+    assert_rows(exact_duplicates(docs, index).where("kept").select("doc_id"), spark.range(50, 100))
+    assert_rows(index.entries().select("keep_id"), spark.range(50, 100))
+
+
 def test_no_documents_give_no_rows(spark, index):
     assert exact_duplicates(documents(spark, []), index, n_steps=2).collect() == []

@@ -29,7 +29,7 @@ def model(spark, training_rows) -> LanguageModel:
     return train_language_model(with_clashing_columns(documents(spark, training_rows)))
 
 
-def verdicts(spark, model: LanguageModel, texts: list, **options) -> list[tuple]:
+def findings(spark, model: LanguageModel, texts: list, **options) -> list[tuple]:
     docs = with_clashing_columns(documents(spark, list(enumerate(texts))))
     return [tuple(row[1]) for row in sorted(docs.select("doc_id", detect_language(model, **options)).collect())]
 
@@ -49,19 +49,19 @@ def test_only_lettered_texts_with_a_language_teach(spark, model, training_rows):
 
 
 def test_texts_without_letters_are_undetermined(spark, model):
-    assert verdicts(spark, model, [None, "", " 12 ?! ", "½ €"]) == [("und", "und", 0.0)] * 4
+    assert findings(spark, model, [None, "", " 12 ?! ", "½ €"]) == [("und", "und", 0.0)] * 4
 
 
 def test_the_whole_text_decides_and_case_and_signs_do_not(spark, model):
     shouted = "!! ".join(prose("ka", 40).upper().split())
-    found = verdicts(spark, model, [prose("ka", 3_000) + prose("zh", 100_000), prose("ka", 40), shouted])
-    assert [verdict[0] for verdict in found] == ["zh", "ka", "ka"]
+    found = findings(spark, model, [prose("ka", 3_000) + prose("zh", 100_000), prose("ka", 40), shouted])
+    assert [finding[0] for finding in found] == ["zh", "ka", "ka"]
     assert found[1] == found[2]
 
 
 def test_a_tie_goes_to_the_commoner_language_and_narrow_margins_are_rejected(spark, model):
     texts = ["q", prose("ka", 100) + " " + prose("zh", 100), prose("ka", 200)]
-    tie, mixed, pure = verdicts(spark, model, texts, min_margin=0.15)
+    tie, mixed, pure = findings(spark, model, texts, min_margin=0.15)
     assert tie == ("und", "zh", 0.0)
     assert mixed[0] == "und" and mixed[1] in SYLLABLES
     assert pure[0] == "ka"
@@ -69,8 +69,8 @@ def test_a_tie_goes_to_the_commoner_language_and_narrow_margins_are_rejected(spa
 
 def test_without_training_rows_everything_is_undetermined(spark):
     untrained = train_language_model(documents(spark, []))
-    assert verdicts(spark, untrained, ["words"]) == [("und", "und", 0.0)]
-    assert verdicts(spark, untrained, []) == []
+    assert findings(spark, untrained, ["words"]) == [("und", "und", 0.0)]
+    assert findings(spark, untrained, []) == []
 
 
 def test_too_many_languages_are_refused(spark, training_rows):

@@ -22,7 +22,8 @@ def brute_force(rows: list[tuple], width: int) -> list[tuple]:
         sets[doc_id] = {tuple(words[at : at + width]) for at in range(max(len(words) - width + 1, 1))} - {()}
 
     def linked(a: int, b: int) -> bool:
-        return bool(sets[a]) and 100 * len(sets[a] & sets[b]) >= 80 * len(sets[a] | sets[b])
+        n_shared = len(sets[a] & sets[b])
+        return n_shared > 0 and 100 * n_shared >= 80 * (len(sets[a]) + len(sets[b]) - n_shared)
 
     groups = plain.connected_groups(sets, linked)
     return [(doc_id, len(sets[doc_id]), min(group), doc_id == min(group)) for group in groups for doc_id in group]
