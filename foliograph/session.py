@@ -6,7 +6,7 @@ from contextlib import contextmanager
 from pyspark import SparkConf, SparkContext
 from pyspark.sql import SparkSession
 
-_SPLIT_SKEWED_JOINS = "spark.sql.adaptive.forceOptimizeSkewedJoin"
+SPLIT_SKEWED_JOINS = "spark.sql.adaptive.forceOptimizeSkewedJoin"
 
 DEFAULTS = {
     "spark.app.name": "foliograph",
@@ -15,7 +15,7 @@ DEFAULTS = {
     # Hub keywords and placeholder authors are split across tasks, even at the price of another shuffle.
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
-    _SPLIT_SKEWED_JOINS: "true",
+    SPLIT_SKEWED_JOINS: "true",
     # Tables of ids are several times larger in memory than as Parquet, which matters when one is broadcast.
     "spark.sql.sources.fileCompressionFactor": "4",
     # Iterative jobs generate the same code again and again.
@@ -42,10 +42,10 @@ def get_session(settings: dict[str, str] | None = None) -> SparkSession:
     return SparkSession.builder.config(map=merged).getOrCreate()
 
 
-def split_hubs_by_default(spark: SparkSession) -> None:
-    """Have skewed joins split in a session that was started elsewhere too, unless it has made its own choice."""
-    if spark.conf.get(_SPLIT_SKEWED_JOINS, None) is None:
-        spark.conf.set(_SPLIT_SKEWED_JOINS, "true")
+def default_setting(spark: SparkSession, name: str, value: str) -> None:
+    """Give a SQL setting this value, also in a session that was started elsewhere, unless it has chosen its own."""
+    if spark.conf.get(name, None) is None:
+        spark.conf.set(name, value)
 
 
 @contextmanager

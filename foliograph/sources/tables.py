@@ -24,7 +24,7 @@ from foliograph.schema import (
     EdgeKind,
     VertexKind,
 )
-from foliograph.session import split_hubs_by_default
+from foliograph.session import SPLIT_SKEWED_JOINS, default_setting
 from foliograph.sources.folders import exists
 from foliograph.sources.store import Store
 
@@ -36,8 +36,8 @@ def table_location(spark: SparkSession, data_dir: str, name: str) -> str:
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """A table of a data folder under its declared schema. See also `split_hubs_by_default`."""
-    split_hubs_by_default(spark)
+    """A table of a data folder under its declared schema. Unless told not to, the session will split its hubs."""
+    default_setting(spark, SPLIT_SKEWED_JOINS, "true")
     return spark.read.schema(TABLE_SCHEMAS[name]).parquet(table_location(spark, data_dir, name))
 
 
