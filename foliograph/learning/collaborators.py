@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from foliograph.learning.logistic import INTERCEPT, fit_weights
 from foliograph.network.introductions import HUB_DEGREE, Introductions
-from foliograph.network.neighbourhoods import PAIR, Neighbourhoods
+from foliograph.network.neighbourhoods import LARGE_TEAM, PAIR, Neighbourhoods
 from foliograph.operators.pairs import ring_pairs
 from foliograph.operators.parallel import side_by_side
 from foliograph.operators.ranking import hash_sample
@@ -19,9 +19,6 @@ TRAITS = ["log_output", "log_coauthors", "idle_years"]
 # The weights when the past is too short to learn from.
 PRIOR = {INTERCEPT: -3.0, "log_common": 1.0} | dict.fromkeys(TRAITS, 0.0)
 
-# Paths of two steps through a team take the cube of its size, so cohorts pay off early. No result depends on this.
-LARGE_TEAM_FOR_PATHS = 32
-
 
 def suggest_collaborators(
     graph: Graph,
@@ -29,14 +26,15 @@ def suggest_collaborators(
     k: int = 5,
     training_years: int = 3,
     max_examples: int = 200_000,
-    large_team: int = LARGE_TEAM_FOR_PATHS,
+    large_team: int = LARGE_TEAM,
     hub_degree: int = HUB_DEGREE,
 ) -> DataFrame:
     """Each author's k best co-authors of co-authors, from the articles up to `last_year` alone.
 
     The model sees the network as it was `training_years` earlier, and learns from a sample of at most `max_examples`
     such pairs which had written together by `last_year`. Its probability is the score. It rests on the exact number of
-    co-authors in common and on the `TRAITS` of both, and all candidates are ranked by it.
+    co-authors in common and on the `TRAITS` of both, and all candidates are ranked by it. `large_team` and `hub_degree`
+    only decide how the work is done.
     """
     past_articles = graph.article_years().where(F.col("year") <= last_year)
     history = materialize(graph.authorships().join(past_articles, "article_id"))
@@ -44,7 +42,7 @@ def suggest_collaborators(
 
     def as_of(authorships: DataFrame, year: int) -> tuple[Introductions, DataFrame]:
         network = Neighbourhoods.of(authorships.select("author_id").distinct(), authorships, large_team)
-        return Introductions(network, hub_degree), materialize(_traits(authorships, network, year))
+        return Introductions(network, authorships, hub_degree), materialize(_traits(authorships, network, year))
 
     steps = [
         partial(as_of, earlier_history, last_year - training_years),

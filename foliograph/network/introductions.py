@@ -14,11 +14,12 @@ from foliograph.network.neighbourhoods import PAIR, Neighbourhoods, both_ways
 from foliograph.operators.cohorts import cohort_memberships, find_cohorts
 from foliograph.operators.joins import attach
 from foliograph.operators.pairs import tiled_pairs, with_group_size
+from foliograph.operators.parallel import spread
 from foliograph.operators.ranking import number_within, top_k
 from foliograph.operators.unions import union_all
 from foliograph.sources.scratch import materialize, materialize_all
 
-HUB_DEGREE = 256
+HUB_DEGREE = 1_024
 
 _CIRCLES = ["circle", "other_circle"]
 # The co-authors that two circles with the stakes `a` and `b` in one pool have in common there.
@@ -32,8 +33,8 @@ class Introductions:
     the work is done. A pool is a hub or a cohort, and a circle's stake in it is how many there are its co-authors.
     """
 
-    def __init__(self, network: Neighbourhoods, hub_degree: int = HUB_DEGREE):
-        self.network = network
+    def __init__(self, network: Neighbourhoods, authorships: DataFrame, hub_degree: int = HUB_DEGREE):
+        self.network, self._authorships = network, authorships
         contacts = materialize(with_group_size(network.direct.toDF("via", "node"), "via"))
         self._broker_contacts = contacts.where(F.col("group_size") <= hub_degree)
         self._n_links = network.links.groupBy("node").agg(F.count("*").alias("n_links"))
@@ -74,12 +75,26 @@ class Introductions:
         """
         order = [merit.desc(), F.desc("appeal"), "other"]
         pooled = materialize(self._pooled_counts())
-        paths = tiled_pairs(self._broker_contacts, "via", "node").withColumnsRenamed({"a": "node", "b": "other"})
-        brokered = self.network.strangers(paths.groupBy(PAIR).agg(F.count("*").alias("n_brokers")))
+        brokered = self.network.strangers(self._paths_through_brokers().groupBy(PAIR).agg(F.count("*").alias("n_brokers")))
         close = top_k(both_ways(self._add_up(brokered, pooled)).join(appeals, "other"), ["node"], order, k)
         contenders = close.drop("rank").unionByName(self._best_by_pools(pooled, appeals, order, k))
         return top_k(contenders.groupBy(*PAIR, "appeal").agg(F.max("n_common").alias("n_common")), ["node"], order, k)
 
+    def _paths_through_brokers(self) -> DataFrame:
+        """(node, other) once for each broker between them, the lower id first.
+
+        Authors whose largest article is the same know each other, so only contacts of different such articles are
+        paired. Otherwise a team would cost the cube of its size.
+        """
+        authors = with_group_size(self._authorships, "article_id").groupBy(F.col("author_id").alias("node"))
+        homes = authors.agg(F.max(F.struct("group_size", "article_id"))["article_id"].alias("home"))
+        parties = self._broker_contacts.join(homes, "node").repartition("via").groupBy("via", "home")
+        brokers = parties.agg(F.collect_list("node").alias("party")).groupBy("via")
+        listed = spread(materialize(brokers.agg(F.collect_list("party").alias("parties"))))
+        steps = listed.selectExpr("parties", "posexplode(parties) AS (i, party)")
+        steps = steps.selectExpr("party", "explode(flatten(slice(parties, 1, i))) AS a")
+        return steps.selectExpr("a", "explode(party) AS b").selectExpr("least(a, b) AS node", "greatest(a, b) AS other")
+
     def _stakes_of(self, relations: DataFrame) -> DataFrame:
         """(circle, pool, stake): a circle knows the `whole` of its hubs and of the cohorts that overlap its own."""
         sizes = self.network.other_cohorts.groupBy("other_cohort").agg(F.count("*").alias("n"))
