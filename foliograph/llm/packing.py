@@ -48,7 +48,7 @@ def pack_documents(
         raise ValueError(f"capacity must be positive, and pieces_per_shard from 1 to {_BINS_PER_SHARD // 2}.")
     length = F.greatest(F.col("n_tokens").cast("bigint"), F.lit(0)).alias("length")
     sized = materialize(docs.select("doc_id", F.xxhash64("doc_id").alias("id_hash"), length, "source", "cluster"))
-    n_pieces = sized.agg(F.sum(F.ceil(F.col("length") / capacity))).first()[0] or 0
+    n_pieces = sized.agg(F.sum(F.greatest(F.ceil(F.col("length") / capacity), F.lit(1)))).first()[0] or 0
     starts = F.sequence(F.lit(0), F.greatest(F.col("length") - 1, F.lit(0)), F.lit(capacity))
     numbered = number_within(sized, ["id_hash"], ["length", "source", "cluster"])
     pieces = numbered.withColumn("token_start", F.explode(starts)).select(
@@ -66,14 +66,16 @@ def pack_documents(
         shard = shard.drop_columns("shard").sort_by([(name, "ascending") for name in ("doc_id", "copy", "token_start")])
         sources = shard["source"].to_pylist() if separate_sources else [None] * shard.num_rows
         items = list(zip(shard["n_tokens"].to_pylist(), sources, shard["cluster"].to_pylist(), strict=True))
-        order = _hardest_first(items, capacity)
-        numbers, offsets = zip(*best_fit([items[at] for at in order], capacity), strict=True)
-        bin_ids = pa.array([key[0].as_py() * _BINS_PER_SHARD + number for number in numbers], pa.int64())
-        return shard.take(order).set_column(0, "bin_id", bin_ids).set_column(1, "bin_offset", pa.array(offsets))
+        order = [at for at in _hardest_first(items, capacity) if items[at][0]]
+        bin_ids, offsets, first_id = [None] * len(items), [None] * len(items), key[0].as_py() * _BINS_PER_SHARD
+        for at, (number, offset) in zip(order, best_fit([items[at] for at in order], capacity), strict=True):
+            bin_ids[at], offsets[at] = first_id + number, offset
+        shard = shard.set_column(0, "bin_id", pa.array(bin_ids, pa.int64()))
+        return shard.set_column(1, "bin_offset", pa.array(offsets, pa.int64()))
 
     shard = F.pmod(F.xxhash64("doc_id", "copy", "token_start"), n_pieces // pieces_per_shard + 1)
-    sharded = deal(pieces.where("n_tokens > 0").withColumn("shard", shard), ["shard"])
-    return sharded.groupBy("shard").applyInArrow(pack_shard, pieces.schema).union(pieces.where("n_tokens = 0"))
+    sharded = deal(pieces.withColumn("shard", shard), ["shard"])
+    return sharded.groupBy("shard").applyInArrow(pack_shard, pieces.schema)
 
 
 def best_fit(items: Iterable[Item], capacity: int) -> list[tuple[int, int]]:
