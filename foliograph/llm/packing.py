@@ -10,7 +10,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from foliograph.llm.frames import deal
-from foliograph.llm.tokens import bpe_token_count
+from foliograph.llm.tokens import bpe_token_count, bpe_token_ids
+from foliograph.operators.joins import attach
 from foliograph.operators.ranking import number_within
 from foliograph.sources.scratch import materialize
 
@@ -22,10 +23,22 @@ _CONFLICT_PRIORITY = 0.25
 Item = tuple[int, Hashable, Hashable]
 
 
-def pack_texts(docs: DataFrame, capacity: int = 2_048, ranks_file: str | None = None) -> DataFrame:
+def pack_texts(docs: DataFrame, ranks_file: str | None = None, **options) -> DataFrame:
     """`pack_documents` for (doc_id, text, source): tokens as in `bpe_token_count`, and equal texts as a cluster."""
     n_tokens = bpe_token_count(ranks_file=ranks_file).alias("n_tokens")
-    return pack_documents(docs.select("doc_id", n_tokens, "source", F.xxhash64("text").alias("cluster")), capacity)
+    return pack_documents(docs.select("doc_id", n_tokens, "source", F.xxhash64("text").alias("cluster")), **options)
+
+
+def token_sequences(docs: DataFrame, pieces: DataFrame, ranks_file: str | None = None) -> DataFrame:
+    """Fill the bins that `pack_texts` planned for these documents: (bin_id, tokens, doc_ids, offsets)."""
+    texts = docs.select(F.xxhash64("text").alias("cluster"), "text").distinct()
+    tokens = texts.select("cluster", bpe_token_ids(ranks_file=ranks_file).alias("tokens"))
+    part = F.slice("tokens", F.col("token_start") + 1, F.col("n_tokens")).alias("tokens")
+    filled = attach(pieces.where("bin_id IS NOT NULL"), tokens, "cluster").groupBy("bin_id")
+    bins = filled.agg(F.sort_array(F.collect_list(F.struct("bin_offset", "doc_id", part))).alias("parts"))
+    return bins.selectExpr(
+        "bin_id", "flatten(parts.tokens) AS tokens", "parts.doc_id AS doc_ids", "parts.bin_offset AS offsets"
+    )
 
 
 def pack_documents(

@@ -1,12 +1,13 @@
-"""Token counts of whole texts."""
+"""Tokens and token counts of whole texts."""
 
 import base64
 import os
 import re
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import lru_cache
 from pathlib import Path
 
+import numpy as np
 import pyarrow as pa
 import tiktoken
 from pyspark.sql import Column
@@ -34,15 +35,13 @@ def bpe_token_count(text: Column | str = "text", ranks_file: str | None = None)
     `ranks_file` is a vocabulary in tiktoken's format, by default `byte_bpe_50k.tiktoken` in the folder that the
     environment variable TOKENIZER_DIR names. It is read here and sent with the tasks, so executors need no copy.
     """
-    path = Path(ranks_file or Path(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken"))
-    lines = map(bytes.split, path.read_bytes().splitlines())
-    ranks = {base64.b64decode(token): int(rank) for token, rank in lines}
+    ranks = _read_ranks(ranks_file)
     # No token reaches back over the space before a word, so words can be counted one by one and remembered.
     before_word = re.compile(r" (?=\S)")
 
     @F.arrow_udf("bigint")
     def count(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        encode = tiktoken.Encoding("", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={}).encode_ordinary
+        encode = _encoder(ranks)
         count_word = lru_cache(_REMEMBERED_WORDS)(lambda word: len(encode(" " + word)))
 
         def count_text(content: bytes) -> int:
@@ -55,3 +54,26 @@ def bpe_token_count(text: Column | str = "text", ranks_file: str | None = None)
             yield pa.array(map(count_text, utf8_values(texts)), pa.int64())
 
     return count(text)
+
+
+def bpe_token_ids(text: Column | str = "text", ranks_file: str | None = None) -> Column:
+    """The tokens that `bpe_token_count` counts."""
+    ranks = _read_ranks(ranks_file)
+
+    @F.arrow_udf("array<int>")
+    def tokenize(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        encode = _encoder(ranks)
+        for texts in batches:
+            ids = [np.array(encode(text.decode(errors="replace")), np.int32) for text in utf8_values(texts)]
+            yield pa.array(ids, pa.list_(pa.int32()))
+
+    return tokenize(text)
+
+
+def _read_ranks(ranks_file: str | None) -> dict[bytes, int]:
+    path = Path(ranks_file or Path(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken"))
+    return {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, path.read_bytes().splitlines())}
+
+
+def _encoder(ranks: dict[bytes, int]) -> Callable[[str], list[int]]:
+    return tiktoken.Encoding("", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={}).encode_ordinary

@@ -11,7 +11,7 @@ import pytest
 import tiktoken
 
 from foliograph.llm import queries
-from foliograph.llm.packing import best_fit, pack_documents
+from foliograph.llm.packing import best_fit, pack_documents, pack_texts, token_sequences
 from foliograph.llm.tokens import SPLIT_PATTERN, bpe_token_count
 from tests.llm.support import documents, with_clashing_columns
 from tests.support import assert_rows, frame, stored
@@ -91,6 +91,19 @@ def test_counting_word_by_word_equals_encoding_the_whole_text(spark, tokenizer):
     assert_rows(counted, [(i, len(tokenizer.encode_ordinary(text or ""))) for i, text in enumerate(texts)])
 
 
+def test_filled_sequences_give_every_text_back(spark, tokenizer):
+    texts = ["A long text that has to be cut in two, or three.", "Short.", "Short.", "語", "Other words", None]
+    docs = documents(spark, list(enumerate(texts)))
+    pieces = pack_texts(docs, capacity=6)
+    sequences = {row.bin_id: row for row in token_sequences(docs, pieces).collect()}
+    tokens = defaultdict(list)
+    for piece in pieces.where("n_tokens > 0").orderBy("token_start").collect():
+        sequence = sequences[piece.bin_id]
+        assert sequence.doc_ids[sequence.offsets.index(piece.bin_offset)] == piece.doc_id
+        tokens[piece.doc_id] += sequence.tokens[piece.bin_offset : piece.bin_offset + piece.n_tokens]
+    assert [tokenizer.decode(tokens[doc_id]) or None for doc_id in range(6)] == texts
+
+
 def test_the_query_packs_every_token(spark, medium_dir, tokenizer):
     lengths = {doc["doc_id"]: len(tokenizer.encode_ordinary(doc["text"])) for doc in stored(medium_dir, "documents")}
     bins = checked_bins(queries.packed_documents(spark, medium_dir).collect(), lengths, 2_048)
