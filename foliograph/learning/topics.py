@@ -14,6 +14,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from foliograph.operators.joins import attach
 from foliograph.operators.ranking import top_k
@@ -30,6 +31,11 @@ HELD_OUT_ONE_IN = 10
 
 _SWEEPS_PER_PASS = 5
 
+# What `_infer` can tell of each use of a term, in the groups in which it is needed.
+_COUNTS = "term string, counts array<double>"
+_MIXES = "article_id bigint, is_first boolean, mix array<double>"
+_CHANCES = "weight double, hidden boolean, chance double, unigram_chance double"
+
 
 def learn_topics(graph: Graph, store: Store, n_topics: int = 10, n_passes: int = 10, seed: int = 1) -> None:
     """Learn topics from all stored articles, and publish five tables.
@@ -53,10 +59,10 @@ def learn_topics(graph: Graph, store: Store, n_topics: int = 10, n_passes: int =
     state = RollingTable()
     model = state.advance(_random_model(uses, n_topics, seed))
     for _ in range(n_passes):
-        model = state.advance(_term_counts(_infer(uses, model, n_topics), n_topics))
-    store.write("topic_quality", _perplexities(_infer(uses, model, n_topics)))
+        model = state.advance(_term_counts(_infer(uses, model, n_topics, _COUNTS), n_topics))
+    store.write("topic_quality", _perplexities(_infer(uses, model, n_topics, _CHANCES)))
 
-    inferred = materialize(_infer(uses.withColumn("hidden", F.lit(False)), model, n_topics))
+    inferred = materialize(_infer(uses.withColumn("hidden", F.lit(False)), model, n_topics, f"{_COUNTS}, {_MIXES}"))
     mixes = graph.article_years().join(inferred.where("is_first").select("article_id", "mix"), "article_id", "left")
     mixes = store.write("topic_mixes", _with_main_topic(mixes, n_topics))
     reports = {"topics": _telling_terms(mixes, uses, vocabulary, n_articles), "topic_years": _topic_years(mixes)}
@@ -86,13 +92,14 @@ def _vector_sum(name: str, length: int) -> Column:
     return F.array([F.sum(F.get(name, at)) for at in range(length)])
 
 
-def _infer(uses: DataFrame, model: DataFrame, n_topics: int) -> DataFrame:
+def _infer(uses: DataFrame, model: DataFrame, n_topics: int, columns: str) -> DataFrame:
     """Each use with its article's `mix`, its weight split into `counts`, and its chance with and without topics.
 
     An article's terms meet in one row. They come from one abstract, which was one row as well.
     """
     smoothed = model.select("term", F.transform("counts", lambda count: count + TERM_SMOOTHING).alias("counts"))
     totals = np.array(smoothed.agg(_vector_sum("counts", n_topics)).first()[0], float)
+    names = StructType.fromDDL(columns).names
 
     def infer(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -116,16 +123,12 @@ def _infer(uses: DataFrame, model: DataFrame, n_topics: int) -> DataFrame:
                     "chance": (chances * mixes).sum(axis=1),
                     "unigram_chance": in_topics.sum(axis=1) / totals.sum(),
                 }
-            )
+            ).select(names)
 
     cell = F.struct("term", "weight", "hidden", "counts")
     # Lists get no smaller by partial aggregation, so an article's terms are brought together first.
     articles = uses.join(smoothed, "term").repartition("article_id").groupBy("article_id")
-    return articles.agg(F.collect_list(cell).alias("cells")).mapInArrow(
-        infer,
-        "article_id bigint, is_first boolean, term string, weight double, hidden boolean, "
-        "mix array<double>, counts array<double>, chance double, unigram_chance double",
-    )
+    return articles.agg(F.collect_list(cell).alias("cells")).mapInArrow(infer, columns)
 
 
 def _scaled(rows: np.ndarray, totals: np.ndarray | float) -> np.ndarray:
