@@ -2,8 +2,12 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from foliograph.session import default_setting
 from foliograph.sources.tables import table_location
 
+# Texts reach Python this much at a time. Both sides keep the memory of their largest batch for good.
+BATCH_BYTES = "4m"
+
 CORPUS_COLUMNS = {
     "documents": ["doc_id", "text", "lang", "source", "n_chars"],
     "labels": ["doc_id", "quality"],
@@ -14,5 +18,6 @@ CORPUS_COLUMNS = {
 
 
 def read_corpus_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """The known columns of a corpus table."""
+    """The known columns of a corpus table. Unless the session has a size for Arrow batches, it gets `BATCH_BYTES`."""
+    default_setting(spark, "spark.sql.execution.arrow.maxBytesPerBatch", BATCH_BYTES)
     return spark.read.parquet(table_location(spark, data_dir, name)).select(CORPUS_COLUMNS[name])
