@@ -125,6 +125,7 @@ def _open_members(members: DataFrame, distinct_sets: DataFrame, roots: DataFrame
     """The members of buckets with several components, with their component, their weight and their `standing`.
 
     That is null in a bucket that fits one block. In a crowded one it tells the heaviest component from the rest.
+    Crowded buckets around the same component have much the same members, and become one bucket of the first band.
     """
     sets = distinct_sets.join(roots.toDF("doc_id", "root"), "doc_id", "left").select(
         "doc_id",
@@ -136,10 +137,14 @@ def _open_members(members: DataFrame, distinct_sets: DataFrame, roots: DataFrame
     buckets = parts.groupBy(_BUCKET).agg(
         F.sum("weight").alias("total"), F.max(F.struct("weight", "component")).alias("core")
     )
-    standing = F.when(F.col("component") == F.col("core.component"), _CORE).otherwise(_OPEN)
-    return attach(labelled, buckets.where("total > core.weight"), _BUCKET).select(
-        *labelled.columns, F.when(F.col("total") > block_weight, standing).alias("standing")
-    )
+    crowded, core = F.col("total") > block_weight, F.col("core.component")
+    places = {
+        "band": F.when(crowded, 0).otherwise(F.col("band")),
+        "bucket": F.when(crowded, F.xxhash64(core)).otherwise(F.col("bucket")),
+        "standing": F.when(crowded, F.when(F.col("component") == core, _CORE).otherwise(_OPEN)),
+    }
+    placed = attach(labelled, buckets.where("total > core.weight"), _BUCKET).withColumns(places)
+    return placed.drop("total", "core").distinct()
 
 
 def _set_apart(members: DataFrame, texts: DataFrame, scheme: MinHash) -> DataFrame:
