@@ -2,6 +2,7 @@
 
 from collections.abc import Callable, Iterable
 from concurrent.futures import ThreadPoolExecutor
+from contextvars import copy_context
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
@@ -19,5 +20,5 @@ def spread(rows: DataFrame) -> DataFrame:
 def side_by_side(spark: SparkSession, actions: Iterable[Callable[[], DataFrame]]) -> list[DataFrame]:
     """Run independent Spark actions at once, so that the tail of one leaves no core idle."""
     with ThreadPoolExecutor() as pool:
-        started = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
+        started = [pool.submit(copy_context().run, inheritable_thread_target(spark)(action)) for action in actions]
     return [action.result() for action in started]

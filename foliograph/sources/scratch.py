@@ -6,6 +6,9 @@ optimizer the true size of the data when it chooses the next join.
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import ExitStack, contextmanager
+from contextvars import ContextVar
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -13,6 +16,8 @@ from pyspark.sql import DataFrame, SparkSession
 from foliograph.operators.parallel import side_by_side
 from foliograph.sources.folders import hadoop_path
 
+_scope: ContextVar[ExitStack | None] = ContextVar("scratch_scope", default=None)
+
 
 def new_scratch_folder(spark: SparkSession, purpose: str) -> str:
     """A location under `spark.checkpoint.dir` that nothing has used before."""
@@ -30,8 +35,20 @@ def _shared_folder(spark: SparkSession) -> str:
     return context.getCheckpointDir()
 
 
+@contextmanager
+def scratch_scope() -> Iterator[None]:
+    """Remove the scratch tables that a `with` block has made when it ends, rather than when the application does.
+
+    A job of many stages then needs only the scratch space of its largest. The block must publish its results, since
+    DataFrames that read its tables are of no use afterwards.
+    """
+    with ExitStack() as removals:
+        removals.callback(_scope.reset, _scope.set(removals))
+        yield
+
+
 def materialize(rows: DataFrame) -> DataFrame:
-    """Compute the rows once, into a new scratch table that is removed when the application ends."""
+    """Compute the rows once, into a new scratch table that lasts as long as the `scratch_scope` or application."""
     return RollingTable().advance(rows)
 
 
@@ -53,7 +70,15 @@ class RollingTable:
         rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", False).parquet(folder)
         file_system, path = hadoop_path(spark, folder)
         file_system.deleteOnExit(path)
+        if (removals := _scope.get()) is not None:
+            removals.callback(_remove, file_system, path)
         if self._own_path is not None:
-            file_system.delete(self._own_path, True)
+            _remove(file_system, self._own_path)
         self._own_path = path
         return spark.read.schema(rows.schema).parquet(folder)
+
+
+def _remove(file_system, own_path) -> None:
+    """Also take the table off the list for the end of the application, which a long stream would otherwise fill."""
+    file_system.delete(own_path, True)
+    file_system.cancelDeleteOnExit(own_path)
