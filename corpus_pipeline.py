@@ -12,7 +12,7 @@ from foliograph.llm.quality import drop_low_quality, train_quality_model
 from foliograph.llm.tables import read_corpus_table
 from foliograph.operators.parallel import spread
 from foliograph.session import get_session
-from foliograph.sources.scratch import new_scratch_folder
+from foliograph.sources.scratch import new_scratch_folder, scratch_scope
 from foliograph.sources.store import Store
 
 
@@ -56,12 +56,14 @@ def run(spark: SparkSession, sf_dir: str, output_dir: str | None = None) -> Data
 
     The tables go to `output_dir`, where a second run resumes after the last complete stage, or else to a new folder
     under `spark.checkpoint.dir`. Nulls, repeats and extra columns are handled as each stage's operator says. All but
-    the last stage pass on every column that they are given, and no rows give no rows.
+    the last stage pass on every column that they are given, and no rows give no rows. A stage's scratch tables are
+    removed once its own table is written.
     """
     store = Store(spark, output_dir) if output_dir else Store.scratch(spark, "corpus")
     docs = read_corpus_table(spark, sf_dir, "documents")
     for name, stage in STAGES:
-        docs = store.read(name) if store.has(name) else store.write(name, stage(spark, docs, sf_dir))
+        with scratch_scope():
+            docs = store.read(name) if store.has(name) else store.write(name, stage(spark, docs, sf_dir))
     return docs
 
 
