@@ -3,6 +3,8 @@
 import json
 import operator
 from collections.abc import Mapping
+from decimal import Decimal
+from urllib.parse import unquote
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -19,7 +21,7 @@ _TYPE_PATTERNS = {
     "object": "^OBJECT",
 }
 
-# Keywords that limit a number, or the size of a string or array: the type they apply to, and the test to pass.
+# Keywords that limit a number, or the size of a string, array or object: the type they apply to, and the test to pass.
 _LIMITS = {
     "minimum": ("number", operator.ge),
     "maximum": ("number", operator.le),
@@ -29,9 +31,19 @@ _LIMITS = {
     "maxLength": ("string", operator.le),
     "minItems": ("array", operator.ge),
     "maxItems": ("array", operator.le),
+    "minProperties": ("object", operator.ge),
+    "maxProperties": ("object", operator.le),
 }
-_ANNOTATIONS = {"$schema", "title", "description", "default", "examples", "format"}
-_KEYWORDS = {"type", "enum", "pattern", "items", "properties", "required", "additionalProperties", *_LIMITS}
+_ANNOTATIONS = {
+    *["$comment", "$defs", "$schema", "default", "definitions", "deprecated", "description", "discriminator"],
+    *["examples", "format", "readOnly", "title", "writeOnly"],
+}
+_KEYWORDS = {
+    *["type", "enum", "const", "pattern", "multipleOf", "allOf", "anyOf", "oneOf", "not", *_LIMITS],
+    *["items", "prefixItems", "uniqueItems", "properties", "required", "additionalProperties"],
+}
+
+Schema = Mapping | bool
 
 
 def strict_variant(text: Column) -> Column:
@@ -45,20 +57,61 @@ def strict_variant(text: Column) -> Column:
     return let(parsed, lambda pair: F.when(_as(F.get(pair, 1), "string") == mark, F.get(pair, 0)))
 
 
-def violations(value: Column, schema: Mapping | bool, path: str = "$") -> Column:
+def violations(value: Column, schema: Schema) -> Column:
     """The rules that a variant breaks, as an array like ['$.limit: maximum']. An SQL null breaks none.
 
-    A keyword that is not supported raises ValueError, so that no rule is ever skipped unnoticed.
+    A keyword that is not supported raises ValueError, so that no rule is ever skipped unnoticed. So does a `$ref` that
+    leads out of the schema, nowhere, or back to itself.
     """
+    return _violations(value, _without_references(schema, schema), "$")
+
+
+def _without_references(schema: Schema, root: Schema, followed: tuple[str, ...] = ()) -> Schema:
+    """The same rules, with the target of each `$ref` written out as one more member of `allOf`."""
+    if isinstance(schema, bool):
+        return schema
+
+    def resolve(part: Schema) -> Schema:
+        return _without_references(part, root, followed)
+
+    rules = dict(schema)
+    for keyword, parts in schema.items():
+        if keyword in ("items", "additionalProperties", "not"):
+            rules[keyword] = resolve(parts)
+        elif keyword in ("allOf", "anyOf", "oneOf", "prefixItems"):
+            rules[keyword] = list(map(resolve, parts))
+        elif keyword == "properties":
+            rules[keyword] = {name: resolve(part) for name, part in parts.items()}
+    if (reference := rules.pop("$ref", None)) is None:
+        return rules
+    if reference in followed:
+        raise ValueError(f"The reference {reference} is recursive.")
+    target = _without_references(_target(root, reference), root, (*followed, reference))
+    return rules | {"allOf": [*rules.get("allOf", []), target]}
+
+
+def _target(root: Schema, reference: str) -> Schema:
+    document, *steps = reference.split("/")
+    target = root if document == "#" else None
+    for step in steps:
+        name = unquote(step).replace("~1", "/").replace("~0", "~")
+        target = target.get(name) if isinstance(target, Mapping) else None
+    if not isinstance(target, Schema):
+        raise ValueError(f"The reference {reference} names no definition in this schema.")
+    return target
+
+
+def _violations(value: Column, schema: Schema, path: str) -> Column:
     if isinstance(schema, bool):
         return _report(value.isNotNull() & F.lit(not schema), f"{path}: not allowed")
     if unsupported := set(schema) - _KEYWORDS - _ANNOTATIONS:
         raise ValueError(f"Unsupported keywords at {path}: {sorted(unsupported)}")
 
     def check(bound: Column) -> Column:
-        found = [_report(~passes, f"{path}: {keyword}") for keyword, passes in _own_tests(bound, schema).items()]
-        if "items" in schema:
-            found.append(_of_each(_as(bound, "array<variant>"), schema["items"], f"{path}[]"))
+        found = [_report(~passes, f"{path}: {word}") for word, passes in _own_tests(bound, schema, path).items()]
+        found += [_violations(bound, part, path) for part in schema.get("allOf", [])]
+        if schema.keys() & {"items", "prefixItems"}:
+            found.append(let(_as(bound, "array<variant>"), lambda elements: _of_elements(elements, schema, path)))
         if schema.keys() & {"properties", "required", "additionalProperties"}:
             found.append(let(_as(bound, "map<string,variant>"), lambda members: _of_members(members, schema, path)))
         return or_empty(F.when(bound.isNotNull(), F.array_distinct(F.concat(_report(F.lit(False), ""), *found))))
@@ -66,38 +119,67 @@ def violations(value: Column, schema: Mapping | bool, path: str = "$") -> Column
     return let(value, check)
 
 
-def _own_tests(value: Column, schema: Mapping) -> dict[str, Column]:
+def _own_tests(value: Column, schema: Mapping, path: str) -> dict[str, Column]:
     """For each keyword about the value itself: true if it holds, false if not, null if it doesn't apply."""
     text = F.when(_has_type(value, "string"), _as(value, "string"))
+    number, elements = F.when(_has_type(value, "number"), _as(value, "double")), _as(value, "array<variant>")
     measures = {
-        "number": F.when(_has_type(value, "number"), _as(value, "double")),
+        "number": number,
         "string": F.length(text),
-        "array": F.array_size(_as(value, "array<variant>")),
+        "array": F.array_size(elements),
+        "object": F.array_size(F.map_keys(_as(value, "map<string,variant>"))),
     }
     tests = {word: holds(measures[kind], schema[word]) for word, (kind, holds) in _LIMITS.items() if word in schema}
     if "type" in schema:
         names = [schema["type"]] if isinstance(schema["type"], str) else schema["type"]
         tests["type"] = F.array_max(F.array([_has_type(value, name) for name in names]))
     if "enum" in schema:
-        allowed = [F.to_json(F.parse_json(F.lit(json.dumps(choice)))) for choice in schema["enum"]]
-        tests["enum"] = F.to_json(value).isin(allowed)
+        tests["enum"] = _spelling(value).isin([_spelling(_variant(choice)) for choice in schema["enum"]])
+    if "const" in schema:
+        tests["const"] = _spelling(value) == _spelling(_variant(schema["const"]))
     if "pattern" in schema:
         tests["pattern"] = text.rlike(schema["pattern"])
+    if "multipleOf" in schema:
+        # In binary fractions, 0.3 would be no multiple of 0.1.
+        exact = F.when(number.isNotNull(), _as(value, "decimal(38,18)")) % F.lit(Decimal(str(schema["multipleOf"])))
+        tests["multipleOf"] = F.coalesce(exact == 0, number % schema["multipleOf"] == 0)
+    if schema.get("uniqueItems"):
+        spellings = F.transform(elements, lambda element: _spelling(_present(element)))
+        tests["uniqueItems"] = F.array_size(F.array_distinct(spellings)) == measures["array"]
+
+    def n_met(alternatives: list[Schema]) -> Column:
+        return sum(((F.size(_violations(value, rules, path)) == 0).cast("int") for rules in alternatives), F.lit(0))
+
+    if "anyOf" in schema:
+        tests["anyOf"] = n_met(schema["anyOf"]) > 0
+    if "oneOf" in schema:
+        tests["oneOf"] = n_met(schema["oneOf"]) == 1
+    if "not" in schema:
+        tests["not"] = n_met([schema["not"]]) == 0
     return tests
 
 
+def _of_elements(elements: Column, schema: Mapping, path: str) -> Column:
+    leading, size = schema.get("prefixItems", []), F.array_size(elements)
+    found = [
+        _violations(F.when(size > at, _present(F.get(elements, at))), rules, f"{path}[{at}]")
+        for at, rules in enumerate(leading)
+    ]
+    return F.concat(*found, _of_each(F.slice(elements, len(leading) + 1, size), schema.get("items", True), f"{path}[]"))
+
+
 def _of_members(members: Column, schema: Mapping, path: str) -> Column:
     declared, required = schema.get("properties", {}), schema.get("required", [])
     undeclared = F.map_values(F.map_filter(members, lambda name, _: ~name.isin(list(declared))))
     found = [_report(~F.map_contains_key(members, name), f"{path}.{name}: required") for name in required]
     for name, rules in declared.items():
         member = F.when(F.map_contains_key(members, name), _present(members[name]))
-        found.append(violations(member, rules, f"{path}.{name}"))
+        found.append(_violations(member, rules, f"{path}.{name}"))
     return F.concat(*found, _of_each(undeclared, schema.get("additionalProperties", True), f"{path}.*"))
 
 
-def _of_each(elements: Column, schema: Mapping | bool, path: str) -> Column:
-    return F.flatten(F.transform(or_empty(elements), lambda element: violations(_present(element), schema, path)))
+def _of_each(elements: Column, schema: Schema, path: str) -> Column:
+    return F.flatten(F.transform(or_empty(elements), lambda element: _violations(_present(element), schema, path)))
 
 
 def _has_type(value: Column, name: str) -> Column:
@@ -108,7 +190,16 @@ def _has_type(value: Column, name: str) -> Column:
 
 def _present(element: Column) -> Column:
     """An element of an array or object, with JSON's null as a value rather than as a missing one."""
-    return F.coalesce(element, F.parse_json(F.lit("null")))
+    return F.coalesce(element, _variant(None))
+
+
+def _variant(constant: object) -> Column:
+    return F.parse_json(F.lit(json.dumps(constant)))
+
+
+def _spelling(value: Column) -> Column:
+    """Canonical JSON, by which values are compared. The number 1e0 is spelled like 1."""
+    return F.regexp_replace(F.to_json(value), r"\.0\z", "")
 
 
 def _as(value: Column, spark_type: str) -> Column:

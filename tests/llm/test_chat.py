@@ -156,5 +156,49 @@ def test_schema_violations_name_their_place(spark):
     }
     texts = frame(spark, "text string", [(text,) for text in cases])
     assert dict(texts.select("text", violations(F.parse_json("text"), schema)).collect()) == cases
-    with pytest.raises(ValueError, match="oneOf"):
-        violations(F.parse_json("text"), {"items": {"oneOf": []}})
+
+
+def test_schemas_with_alternatives_references_and_tuples(spark):
+    schema = {
+        "$defs": {
+            "a/point": {"prefixItems": [{"type": "number"}, {"$ref": "#/$defs/step"}], "items": False},
+            "step": {"multipleOf": 0.1},
+        },
+        "maxProperties": 3,
+        "properties": {
+            "at": {"$ref": "#/$defs/a~1point", "minItems": 1},
+            "limit": {"anyOf": [{"type": "integer", "minimum": 1}, {"type": "null"}], "default": None},
+            "size": {"oneOf": [{"multipleOf": 2}, {"multipleOf": 3}]},
+            "tags": {"uniqueItems": True, "items": {"not": {"const": "none"}}},
+            "$ref": {"allOf": [{"const": 1}, {"type": "number"}]},
+        },
+    }
+    cases = {
+        '{"at": [1, 0.3], "limit": null, "size": 9}': [],
+        '{"at": "no array", "tags": [1, "1", null, {"a": 1}], "$ref": 1e0}': [],
+        '{"at": []}': ["$.at: minItems"],
+        '{"at": [null, 0.35, 1]}': ["$.at[0]: type", "$.at[1]: multipleOf", "$.at[]: not allowed"],
+        '{"limit": 0, "size": 6}': ["$.limit: anyOf", "$.size: oneOf"],
+        '{"limit": "1", "size": 5}': ["$.limit: anyOf", "$.size: oneOf"],
+        '{"tags": [{"a": 1, "b": 2}, {"b": 2.0, "a": 1}, "none"]}': ["$.tags: uniqueItems", "$.tags[]: not"],
+        '{"$ref": true, "a": 1, "b": 1, "c": 1}': ["$: maxProperties", "$.$ref: const", "$.$ref: type"],
+        None: [],
+    }
+    texts = frame(spark, "text string", [(text,) for text in cases])
+    checked = texts.select("text", violations(F.parse_json("text"), schema))
+    assert_no_python(checked)
+    assert dict(checked.collect()) == cases
+
+
+@pytest.mark.parametrize(
+    ("schema", "complaint"),
+    [
+        ({"items": {"anyOf": [{"contains": {}}]}}, "contains"),
+        ({"items": {"$ref": "#"}}, "recursive"),
+        ({"$ref": "#/$defs/missing"}, "no definition"),
+        ({"$ref": "other.json#/$defs/a", "$defs": {"a": {}}}, "no definition"),
+    ],
+)
+def test_a_rule_that_cannot_be_checked_is_refused(spark, schema, complaint):
+    with pytest.raises(ValueError, match=complaint):
+        violations(F.parse_json("text"), schema)
