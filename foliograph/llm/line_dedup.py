@@ -1,5 +1,9 @@
 """Removal of the lines that a site repeats on many of its pages. Everything here runs in Spark SQL."""
 
+import json
+from html import unescape
+from html.entities import html5
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -16,6 +20,9 @@ _BLOCK_TAGS = "|".join(["br", "hr", *" ".join(TAG_KINDS.values()).split()])
 _LINE_ENDING_MARKUP = (
     rf"(?is)<(?:/?(?:{_BLOCK_TAGS})\b[^>]*+>?|(script|style|title)\b.*?(?:</\1\s*>|\z)|!--.*?(?:-->|\z))"
 )
+# The named references, and the numbers that browsers read as Windows-1252 rather than as code points.
+_REFERENCES = {name: text for name, text in html5.items() if name.endswith(";")}
+_REFERENCES |= {str(code): unescape(f"&#{code};") for code in range(128, 160)}
 
 
 def host_of(url: Column | str) -> Column:
@@ -24,12 +31,29 @@ def host_of(url: Column | str) -> Column:
 
 
 def visible_lines(html: Column | str) -> Column:
-    """A page without its markup, each block element on a line of its own. Character references stay as they are."""
+    """A page without its markup, each block element on a line of its own, and character references decoded."""
     blocks = F.regexp_replace(html, _LINE_ENDING_MARKUP, "\n")
-    lines = F.split(F.regexp_replace(blocks, r"<[a-zA-Z/!?][^>]*+>?", ""), "\n")
+    lines = F.split(decode_references(F.regexp_replace(blocks, r"<[a-zA-Z/!?][^>]*+>?", "")), "\n")
     return F.array_join(F.filter(lines, lambda line: _trimmed(line) != ""), "\n")
 
 
+def decode_references(text: Column) -> Column:
+    """Replace each named or numeric reference that ends in ';', so that a line is the same however it is escaped.
+
+    An unknown name stays as it is, and a number that is no character gives U+FFFD.
+    """
+
+    def decoded(part: Column, name: Column) -> Column:
+        replaced = F.concat(F.when(name != "", _character(name)), F.substr(part, F.length(name) + 1))
+        return F.coalesce(replaced, F.concat(F.lit("&"), part))
+
+    def after_ampersand(part: Column, at: Column) -> Column:
+        name = F.regexp_extract(part, r"\A(?:\w{1,32}|#\d{1,9}|#[xX]\p{XDigit}{1,8});", 0)
+        return F.when(at == 0, part).otherwise(let(name, lambda bound: decoded(part, bound)))
+
+    return F.array_join(F.transform(F.split(text, "&"), after_ampersand), "")
+
+
 def boilerplate_lines(pages: DataFrame, max_ratio: float = MAX_RATIO, min_pages: int = MIN_PAGES) -> DataFrame:
     """(host, line_hash, n_pages, host_pages) for the lines that are on more than `max_ratio` of their host's pages.
 
@@ -82,6 +106,20 @@ def drop_boilerplate_lines(pages: DataFrame, max_ratio: float = MAX_RATIO, min_p
     return rows.withColumns(cleaned).drop(own, f"{own}all", *lists.columns)
 
 
+def _character(name: Column) -> Column:
+    digits = F.btrim(name, F.lit("#xX;"))
+    number = F.when(F.lower(name).startswith("#x"), F.conv(digits, 16, 10)).when(name.startswith("#"), digits)
+
+    def look_up(code: Column) -> Column:
+        table = F.from_json(F.lit(json.dumps(_REFERENCES)), "map<string,string>")
+        is_character = code.between(1, 0x10FFFF) & ~code.between(0xD800, 0xDFFF)
+        spelled = F.when(is_character, F.decode(F.unhex(F.lpad(F.hex(code), 8, "0")), "UTF-32"))
+        listed = F.try_element_at(table, F.coalesce(code.cast("string"), name))
+        return F.coalesce(listed, spelled.when(code.isNotNull(), "\ufffd"))
+
+    return let(number.try_cast("bigint"), look_up)
+
+
 def _trimmed(line: Column) -> Column:
     return F.btrim(line, F.lit(" \t\r"))
 

@@ -1,13 +1,15 @@
 """Boilerplate removal against plain counting. The pages are made up."""
 
 from collections import Counter
+from html import unescape
 from random import Random
 from urllib.parse import urlsplit
 
 import pytest
+from pyspark.sql import functions as F
 
 from foliograph.llm import line_dedup, queries
-from foliograph.llm.line_dedup import drop_boilerplate_lines, host_of, visible_lines
+from foliograph.llm.line_dedup import decode_references, drop_boilerplate_lines, host_of, visible_lines
 from foliograph.llm.tables import read_corpus_table
 from tests.llm.support import assert_no_python, with_clashing_columns
 from tests.support import assert_rows, frame, tuples
@@ -69,3 +71,17 @@ def test_hosts_and_visible_lines(spark):
     assert dict(frame(spark, "url string", [(url,) for url in hosts]).select("url", host_of("url")).collect()) == hosts
     page = '<title>T</title><script>"<p>no"</script><!-- no --><ul><li><a>one</a></ul><P>t<b>w</b>o<br>1 < 2'
     assert frame(spark, "html string", [(page,)]).select(visible_lines("html")).first()[0] == "one\ntwo\n1 < 2"
+
+
+def test_character_references_are_decoded_once(spark):
+    texts = ["", "&", "a && b; &;", "&copy;&#169;&#xA9;&#X00a9;", "&amp;lt; &lt;p&gt;", "&#128512; &#x93;q&#148;"]
+    texts += ["&#0; &#xD800; &#999999999;", "&unknown; &#x; &150;", "x&NotEqualTilde;y"]
+    rows = frame(spark, "text string", [(text,) for text in [*texts, None]])
+    decoded = dict(rows.select("text", decode_references(F.col("text"))).collect())
+    assert decoded == {text: unescape(text) for text in texts} | {None: None}
+
+
+def test_a_line_is_the_same_however_it_is_escaped(spark):
+    rows = [(i, "a", f"<p>own {i}<p>{sign} site") for i, sign in enumerate(["©", "&copy;", "&#169;"])]
+    pages = frame(spark, PAGES, rows).withColumn("text", visible_lines("text"))
+    assert_rows(drop_boilerplate_lines(pages).select("text"), [(f"own {i}",) for i in range(3)])
