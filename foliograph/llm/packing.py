@@ -6,7 +6,7 @@ from collections.abc import Hashable, Iterable
 from itertools import count
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from foliograph.llm.frames import deal
@@ -26,15 +26,20 @@ Item = tuple[int, Hashable, Hashable]
 def pack_texts(docs: DataFrame, ranks_file: str | None = None, **options) -> DataFrame:
     """`pack_documents` for (doc_id, text, source): tokens as in `bpe_token_count`, and equal texts as a cluster."""
     n_tokens = bpe_token_count(ranks_file=ranks_file).alias("n_tokens")
-    return pack_documents(docs.select("doc_id", n_tokens, "source", F.xxhash64("text").alias("cluster")), **options)
+    return pack_documents(docs.select("doc_id", n_tokens, "source", _cluster()), **options)
 
 
 def token_sequences(docs: DataFrame, pieces: DataFrame, ranks_file: str | None = None) -> DataFrame:
-    """Fill the bins that `pack_texts` planned for these documents: (bin_id, tokens, doc_ids, offsets)."""
-    texts = docs.select(F.xxhash64("text").alias("cluster"), "text").distinct()
-    tokens = texts.select("cluster", bpe_token_ids(ranks_file=ranks_file).alias("tokens"))
+    """Fill the bins that `pack_texts` planned for these documents: (bin_id, tokens, doc_ids, offsets).
+
+    A piece finds its text by id and hash together, since among billions of texts some share a 64-bit hash.
+    """
+    id_hash = F.xxhash64("doc_id").alias("id_hash")
+    texts = docs.select(id_hash, _cluster(), "text").distinct()
+    tokens = texts.select("id_hash", "cluster", bpe_token_ids(ranks_file=ranks_file).alias("tokens"))
     part = F.slice("tokens", F.col("token_start") + 1, F.col("n_tokens")).alias("tokens")
-    filled = attach(pieces.where("bin_id IS NOT NULL"), tokens, "cluster").groupBy("bin_id")
+    placed = pieces.where("bin_id IS NOT NULL").select("*", id_hash)
+    filled = attach(placed, tokens, ["id_hash", "cluster"]).groupBy("bin_id")
     bins = filled.agg(F.sort_array(F.collect_list(F.struct("bin_offset", "doc_id", part))).alias("parts"))
     return bins.selectExpr(
         "bin_id", "flatten(parts.tokens) AS tokens", "parts.doc_id AS doc_ids", "parts.bin_offset AS offsets"
@@ -115,6 +120,10 @@ def best_fit(items: Iterable[Item], capacity: int) -> list[tuple[int, int]]:
     return places
 
 
+def _cluster() -> Column:
+    return F.xxhash64("text").alias("cluster")
+
+
 def _hardest_first(items: list[Item], capacity: int) -> list[int]:
     """Order by size and by number of conflicts (after Muritiba et al., 2010).
 

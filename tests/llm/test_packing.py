@@ -9,8 +9,9 @@ from random import Random
 
 import pytest
 import tiktoken
+from pyspark.sql import functions as F
 
-from foliograph.llm import queries
+from foliograph.llm import packing, queries
 from foliograph.llm.packing import best_fit, pack_documents, pack_texts, token_sequences
 from foliograph.llm.tokens import SPLIT_PATTERN, bpe_token_count
 from tests.llm.support import documents, with_clashing_columns
@@ -104,6 +105,14 @@ def test_filled_sequences_give_every_text_back(spark, tokenizer):
     assert [tokenizer.decode(tokens[doc_id]) or None for doc_id in range(6)] == texts
 
 
+def test_texts_that_share_a_hash_keep_their_own_tokens(spark, tokenizer, monkeypatch):
+    monkeypatch.setattr(packing, "_cluster", lambda: F.length("text").cast("bigint").alias("cluster"))
+    rows = [(1, "one"), (2, "two"), (2, "two"), (None, "six")]
+    docs = documents(spark, rows)
+    sequences = token_sequences(docs, pack_texts(docs, capacity=6)).collect()
+    assert_rows([(*sequence.doc_ids, tokenizer.decode(sequence.tokens)) for sequence in sequences], rows)
+
+
 def test_the_query_packs_every_token(spark, medium_dir, tokenizer):
     lengths = {doc["doc_id"]: len(tokenizer.encode_ordinary(doc["text"])) for doc in stored(medium_dir, "documents")}
     bins = checked_bins(queries.packed_documents(spark, medium_dir).collect(), lengths, 2_048)
