@@ -1,5 +1,7 @@
 """Exact deduplication against a persistent index of text digests."""
 
+from __future__ import annotations
+
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
@@ -49,6 +51,15 @@ class DigestIndex:
         with self._as_table() as table:
             self.unseen(digests).write.insertInto(table)
 
+    def compacted(self, location: str, n_buckets: int | None = None) -> DigestIndex:
+        """A copy under a new location with one sorted file per bucket, and more buckets if the index has outgrown them.
+
+        This index stays as it is, so jobs can use it until they switch over. An interrupted copy can be repeated.
+        """
+        copy = DigestIndex(self._spark, location, n_buckets or self.n_buckets)
+        copy.add(self.entries().withColumnRenamed("keep_id", "doc_id"))
+        return copy
+
     @contextmanager
     def _as_table(self) -> Iterator[str]:
         """Spark knows of buckets only through its catalog. The entry is external, so dropping it leaves the files."""

@@ -56,6 +56,18 @@ def test_the_index_is_sorted_in_buckets_and_merged_without_a_shuffle(spark, inde
     assert "Bucketed: true" in index_side and "Exchange" not in index_side
 
 
+def test_compacting_gives_one_sorted_file_per_bucket_and_forgets_nothing(spark, index, tmp_path_factory):
+    exact_duplicates(documents(spark, [(i, f"text {i}") for i in range(200)]), index, n_steps=3)
+    folder = tmp_path_factory.mktemp("compacted")
+    for _ in range(2):
+        compacted = index.compacted(str(folder), n_buckets=6)
+    files = [pq.read_table(path)["digest"].to_pylist() for path in folder.rglob("*.parquet")]
+    assert sum(map(bool, files)) == 6 and all(digests == sorted(digests) for digests in files)
+    assert_rows(compacted.entries(), index.entries())
+    result = exact_duplicates(documents(spark, [(500, "text 7"), (501, "new")]), compacted)
+    assert_rows(result.select("doc_id", "keep_id"), [(500, 7), (501, 501)])
+
+
 def test_dropping_keeps_all_columns_and_takes_a_normalisation(spark, index):
     docs = with_clashing_columns(documents(spark, [(1, "Same"), (2, "same"), (3, "other")]))
     assert_rows(drop_exact_duplicates(docs, index, F.lower("text")), docs.where("doc_id > 1"))
