@@ -1,15 +1,16 @@
 """Approximate nearest neighbours by inner product, on a kd-tree of projections that is spread over the cluster.
 
 The top levels of the tree deal the vectors into cells, and each task builds the lower levels for its own shard of a
-cell. A query first searches the cell that it falls into. The k-th best score there sets the radius of the stopping
-test, and only the cells within that radius are searched afterwards.
+cell. A query searches the cells in the order of their projected distance, in rings that grow eightfold. The k-th best
+score after each ring sets the radius of the stopping test, and is the floor that hits in the next ring must reach.
+A ring thus yields a few times k hits for a query, however many cells it has.
 """
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from foliograph.llm.frames import deal
@@ -20,6 +21,7 @@ from foliograph.sources.scratch import materialize
 
 # The top of the tree has at most this many cells, which also bounds the broadcast tables of cell sizes.
 MAX_CELLS = 4_096
+_RING_GROWTH = 8
 _QUERIES_ROUTED_AT_ONCE = 64
 _TILE = ["cell", "shard", "block"]
 
@@ -50,12 +52,7 @@ class VectorIndex:
         norm = F.sqrt(F.aggregate("embedding", F.lit(0.0), lambda total, value: total + F.pow(value, 2)))
         n_vectors, n_dims, max_norm = usable.agg(F.count("*"), F.max(F.size("embedding")), F.max(norm)).first()
         projection = Projection.draw(n_dims or 1, max_norm or 1.0, n_projections, confidence, seed)
-
-        @F.arrow_udf("binary")
-        def point_of(embeddings: pa.Array) -> pa.Array:
-            return pa.array(map(bytes, projection.of_vectors(_matrix(embeddings, projection))), pa.binary())
-
-        projected = usable.select("vec_id", point_of("embedding").alias("point"))
+        projected = usable.select("vec_id", _point(projection, projection.of_vectors))
         sample = hash_sample(projected, [F.lit(seed), "vec_id"], sample_size).collect()
         points = np.frombuffer(b"".join(row.point for row in sample))
         tree = KdTree.fit(points.reshape(-1, n_projections), min(n_vectors // shard_size + 1, MAX_CELLS))
@@ -73,34 +70,35 @@ class VectorIndex:
 
         score is the inner product of the original vectors in double precision. Ties go to the smaller vec_id.
         """
-        asked = materialize(_usable(queries).withColumnRenamed("vec_id", "query_id"))
+        point = _point(self._projection, self._projection.of_queries)
+        asked = materialize(_usable(queries).select(F.col("vec_id").alias("query_id"), "embedding", point))
         order = [F.desc("score"), "vec_id"]
-        at_home = self._search_cells(self._route(asked.withColumn("floor", F.lit(-np.inf)), home=True), k)
-        first = materialize(top_k(at_home, ["query_id"], order, k))
-        floors = first.where(F.col("rank") == k).select("query_id", F.col("score").alias("floor"))
-        elsewhere = self._search_cells(self._route(asked.join(floors, "query_id", "left"), home=False), k)
-        best = top_k(first.drop("rank").union(elsewhere), ["query_id"], order, k)
-        return best.select("query_id", "rank", "vec_id", "score")
-
-    def _route(self, queries: DataFrame, home: bool) -> DataFrame:
-        """Each query once for its own cell, or else once for every other cell within its reach."""
-        projection, tree = self._projection, self._tree
-        boxes = tree.leaf_boxes(projection.matrix.shape[1])
+        innermost, *rings = _rings(len(self._tree.cuts) + 1)
+        hits = self._search_cells(self._route(asked.withColumn("floor", F.lit(-np.inf)), innermost), k)
+        for ring in rings:
+            best = materialize(top_k(hits, ["query_id"], order, k))
+            floors = best.where(F.col("rank") == k).select("query_id", F.col("score").alias("floor"))
+            routed = self._route(asked.join(floors, "query_id", "left"), ring)
+            hits = best.drop("rank").union(self._search_cells(routed, k))
+        return top_k(hits, ["query_id"], order, k).select("query_id", "rank", "vec_id", "score")
+
+    def _route(self, queries: DataFrame, ring: slice) -> DataFrame:
+        """Each query once for every cell within its reach, out of this stretch of its cells from near to far."""
+        projection, n_projections = self._projection, self._projection.matrix.shape[1]
+        boxes = self._tree.leaf_boxes(n_projections)
 
         def route(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in batches:
                 for part in pa.table(batch).to_batches(_QUERIES_ROUTED_AT_ONCE):
-                    vectors = _matrix(part["embedding"], projection)
-                    points = projection.of_queries(vectors)
-                    rows, cells = np.arange(len(points)), tree.leaf_of(points)
-                    if not home:
-                        reach = projection.reach(np.linalg.norm(vectors, axis=1), _floors(part))
-                        skipped = box_distances(points, *boxes) > reach[:, None]
-                        skipped[rows, cells] = True
-                        rows, cells = np.nonzero(~skipped)
-                    yield part.take(rows).append_column("cell", pa.array(cells))
-
-        return queries.mapInArrow(route, queries.withColumn("cell", F.lit(None).cast("bigint")).schema)
+                    points = np.frombuffer(b"".join(part["point"].to_pylist())).reshape(-1, n_projections)
+                    distances = box_distances(points, *boxes)
+                    cells = distances.argsort(axis=1, kind="stable")[:, ring]
+                    norms = np.linalg.norm(_matrix(part["embedding"], projection), axis=1)
+                    reach = projection.reach(norms, _floors(part))
+                    rows, places = np.nonzero(~(np.take_along_axis(distances, cells, axis=1) > reach[:, None]))
+                    yield part.drop_columns("point").take(rows).append_column("cell", pa.array(cells[rows, places]))
+
+        return queries.mapInArrow(route, queries.drop("point").withColumn("cell", F.lit(None).cast("bigint")).schema)
 
     def _search_cells(self, routed: DataFrame, k: int) -> DataFrame:
         """The k best of every shard for each query that was routed to its cell."""
@@ -133,6 +131,23 @@ def _usable(vectors: DataFrame) -> DataFrame:
     return valid.groupBy("vec_id").agg(F.max("embedding").alias("embedding"))
 
 
+def _point(projection: Projection, project: Callable[[np.ndarray], np.ndarray]) -> Column:
+    """The projected embedding as bytes. A query's is saved, so that rounding cannot reorder its cells between rings."""
+
+    @F.arrow_udf("binary")
+    def point_of(embeddings: pa.Array) -> pa.Array:
+        return pa.array(map(bytes, project(_matrix(embeddings, projection))), pa.binary())
+
+    return point_of("embedding").alias("point")
+
+
+def _rings(n_cells: int) -> list[slice]:
+    rings = [slice(0, 1)]
+    while (reached := rings[-1].stop) < n_cells:
+        rings.append(slice(reached, reached * _RING_GROWTH))
+    return rings
+
+
 def _tiled(rows: DataFrame, row_id: str, own: str, other: str) -> DataFrame:
     """Hash each row to one part of its `own` side of a cell, and copy it for every part of the `other` side."""
     placed = rows.withColumn(own, F.pmod(F.xxhash64(row_id), F.col(f"n_{own}s")))

@@ -5,7 +5,7 @@ from collections import defaultdict
 import numpy as np
 import pytest
 
-from foliograph.llm import queries
+from foliograph.llm import neighbours, queries
 from foliograph.llm.kdtree import KdTree, box_distances, chi_square_quantile
 from foliograph.llm.neighbours import VectorIndex
 from foliograph.llm.projected_search import LeafSearch, Projection
@@ -55,6 +55,23 @@ def test_many_cells_shards_and_blocks_with_a_third_of_copies(spark, spread_of_no
     assert recall(hits.collect(), vectors, 10) >= 0.95
 
 
+def test_rings_find_the_neighbours_with_far_fewer_hits_than_one_sweep_of_all_cells(spark, monkeypatch):
+    vectors = dict(enumerate(np.random.default_rng(4).normal(size=(6_000, 48)).tolist()))
+    rows = frame(spark, VECTORS, list(vectors.items()))
+    index, search_cells, n_hits = VectorIndex(rows, shard_size=100), VectorIndex._search_cells, defaultdict(int)
+
+    def counted(*arguments):
+        hits = search_cells(*arguments)
+        n_hits[neighbours._RING_GROWTH] += hits.count()
+        return hits
+
+    monkeypatch.setattr(VectorIndex, "_search_cells", counted)
+    for growth in (8, neighbours.MAX_CELLS):
+        monkeypatch.setattr(neighbours, "_RING_GROWTH", growth)
+        assert recall(index.search(rows.where("vec_id % 20 = 0"), 10).collect(), vectors, 10) >= 0.95
+    assert n_hits[8] < 0.5 * n_hits[neighbours.MAX_CELLS]
+
+
 def test_the_stopping_test_spares_most_vectors_of_clustered_data():
     vectors, ids = clustered(np.random.default_rng(2), 16_000, 100), np.arange(16_000)
     search = LeafSearch(Projection.draw(32, 1.0, 8, 0.95, 1), ids[:100], vectors[:100], np.full(100, -np.inf), 10)
