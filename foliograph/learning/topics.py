@@ -1,20 +1,19 @@
 """Research topics, learned from keyword counts by latent Dirichlet allocation.
 
-The model is a table with one row per term, so a vocabulary of any size keeps a weight for each term and topic. A pass
-joins it to the articles, infers their mixes in Arrow batches (the zero-order collapsed update of Asuncion et al.,
-2009), and adds up what each term gave to each topic.
+The model is a table with one row per term, so a vocabulary of any size keeps a weight for each term and topic. Articles
+are hashed into blocks. A pass sends each block the weights of its own terms, once however many articles use them,
+infers the mixes (the zero-order collapsed update of Asuncion et al., 2009), and gets back what each term gave to each
+topic.
 
 A few words are in most abstracts, and on raw counts every topic would be about them. Counts are therefore
 weighted by rarity (after Wilson and Chew, 2010), and a topic is described by what sets its articles apart.
 """
 
-from collections.abc import Iterator
-
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from foliograph.operators.joins import attach
 from foliograph.operators.ranking import top_k
@@ -28,13 +27,15 @@ TOPIC_SMOOTHING = 0.1
 TERM_SMOOTHING = 0.1
 # One in so many of the articles' terms is hidden while the model is learned, to measure it.
 HELD_OUT_ONE_IN = 10
+# A block has about this many pairs of an article and a term at most.
+USES_PER_BLOCK = 200_000
 
 _SWEEPS_PER_PASS = 5
 
-# What `_infer` can tell of each use of a term, in the groups in which it is needed.
+# What `_infer` can tell: of each term of a block, of each article, and of each hidden use of a term.
 _COUNTS = "term string, counts array<double>"
-_MIXES = "article_id bigint, is_first boolean, mix array<double>"
-_CHANCES = "weight double, hidden boolean, chance double, unigram_chance double"
+_MIXES = "article_id bigint, mix array<double>"
+_CHANCES = "weight double, chance double, unigram_chance double"
 
 
 def learn_topics(graph: Graph, store: Store, n_topics: int = 10, n_passes: int = 10, seed: int = 1) -> None:
@@ -50,23 +51,28 @@ def learn_topics(graph: Graph, store: Store, n_topics: int = 10, n_passes: int =
     uses = graph.keyword_uses().join(graph.articles, "article_id", "left_semi").join(spellings, "keyword_id")
     uses = materialize(uses.groupBy("article_id", "term").agg(F.expr("sum(greatest(term_count, 1)) AS n")))
     vocabulary = uses.groupBy("term").agg(F.count("*").alias("reach"))
-    n_articles = uses.select("article_id").distinct().count()
+    n_articles, n_uses = uses.agg(F.count_distinct("article_id"), F.count("*")).first()
+    n_blocks = n_uses // USES_PER_BLOCK + store.spark.sparkContext.defaultParallelism
     weight = (1 + F.log("n")) * (1 - F.log(n_articles + 1.0, "reach"))
     held_out = F.pmod(F.xxhash64(F.lit(seed), "article_id", "term"), HELD_OUT_ONE_IN) == 0
     uses = attach(uses, vocabulary, "term").withColumns({"weight": weight, "hidden": held_out})
-    uses = materialize(uses.drop("n", "reach"))
+    uses = materialize(uses.drop("n", "reach").withColumn("block", F.pmod(F.xxhash64("article_id"), n_blocks)))
+    routes = materialize(uses.select("block", "term").distinct())
 
     state = RollingTable()
     model = state.advance(_random_model(uses, n_topics, seed))
     for _ in range(n_passes):
-        model = state.advance(_term_counts(_infer(uses, model, n_topics, _COUNTS), n_topics))
-    store.write("topic_quality", _perplexities(_infer(uses, model, n_topics, _CHANCES)))
+        model = state.advance(_term_counts(_infer(uses, routes, model, n_topics, _COUNTS), n_topics))
 
-    inferred = materialize(_infer(uses.withColumn("hidden", F.lit(False)), model, n_topics, f"{_COUNTS}, {_MIXES}"))
-    mixes = graph.article_years().join(inferred.where("is_first").select("article_id", "mix"), "article_id", "left")
-    mixes = store.write("topic_mixes", _with_main_topic(mixes, n_topics))
-    reports = {"topics": _telling_terms(mixes, uses, vocabulary, n_articles), "topic_years": _topic_years(mixes)}
-    store.write_all(reports | {"term_topics": _term_counts(inferred, n_topics)})
+    revealed = uses.withColumn("hidden", F.lit(False))
+    mixes = graph.article_years().join(_infer(revealed, routes, model, n_topics, _MIXES), "article_id", "left")
+    learned = {
+        "topic_mixes": _with_main_topic(mixes, n_topics),
+        "term_topics": _term_counts(_infer(revealed, routes, model, n_topics, _COUNTS), n_topics),
+        "topic_quality": _perplexities(_infer(uses, routes, model, n_topics, _CHANCES)),
+    }
+    mixes = store.write_all(learned)["topic_mixes"]
+    store.write_all({"topics": _telling_terms(mixes, uses, vocabulary, n_articles), "topic_years": _topic_years(mixes)})
 
 
 def described_articles(store: Store) -> DataFrame:
@@ -92,43 +98,31 @@ def _vector_sum(name: str, length: int) -> Column:
     return F.array([F.sum(F.get(name, at)) for at in range(length)])
 
 
-def _infer(uses: DataFrame, model: DataFrame, n_topics: int, columns: str) -> DataFrame:
-    """Each use with its article's `mix`, its weight split into `counts`, and its chance with and without topics.
-
-    An article's terms meet in one row. They come from one abstract, which was one row as well.
-    """
+def _infer(uses: DataFrame, routes: DataFrame, model: DataFrame, n_topics: int, columns: str) -> DataFrame:
+    """Fit every article's mix to the model, block by block. `routes` has the distinct (block, term) of the uses."""
     smoothed = model.select("term", F.transform("counts", lambda count: count + TERM_SMOOTHING).alias("counts"))
     totals = np.array(smoothed.agg(_vector_sum("counts", n_topics)).first()[0], float)
-    names = StructType.fromDDL(columns).names
-
-    def infer(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            cells, sizes = batch["cells"].flatten(), batch["cells"].value_lengths().to_numpy()
-            article, starts = np.arange(len(sizes)).repeat(sizes), sizes.cumsum() - sizes
-            in_topics = cells.field("counts").flatten().to_numpy().reshape(-1, n_topics)
-            chances = in_topics / totals
-            weights = cells.field("weight").to_numpy() * ~cells.field("hidden").to_numpy(zero_copy_only=False)
-            counts = _scaled(chances, weights)
-            for _ in range(_SWEEPS_PER_PASS):
-                others = np.add.reduceat(counts, starts)[article] - counts
-                counts = _scaled(chances * (others + TOPIC_SMOOTHING), weights)
-            mixes = _scaled(np.add.reduceat(counts, starts) + TOPIC_SMOOTHING, 1)[article]
-            yield pa.record_batch(
-                {
-                    "article_id": batch["article_id"].take(article),
-                    "is_first": np.diff(article, prepend=-1) > 0,
-                    **{name: cells.field(name) for name in ("term", "weight", "hidden")},
-                    "mix": _as_lists(mixes),
-                    "counts": _as_lists(counts),
-                    "chance": (chances * mixes).sum(axis=1),
-                    "unigram_chance": in_topics.sum(axis=1) / totals.sum(),
-                }
-            ).select(names)
-
-    cell = F.struct("term", "weight", "hidden", "counts")
-    # Lists get no smaller by partial aggregation, so an article's terms are brought together first.
-    articles = uses.join(smoothed, "term").repartition("article_id").groupBy("article_id")
-    return articles.agg(F.collect_list(cell).alias("cells")).mapInArrow(infer, columns)
+
+    def infer(block: pa.Table, terms: pa.Table) -> pa.Table:
+        block = block.sort_by("article_id")
+        article_ids, starts, article = np.unique(block["article_id"].to_numpy(), return_index=True, return_inverse=True)
+        slots, hidden = pc.index_in(block["term"], terms["term"]).to_numpy(), block["hidden"].to_numpy()
+        in_topics = pc.list_flatten(terms["counts"]).to_numpy().reshape(-1, n_topics)[slots]
+        chances, weights = in_topics / totals, block["weight"].to_numpy() * ~hidden
+        counts = _scaled(chances, weights)
+        for _ in range(_SWEEPS_PER_PASS):
+            others = np.add.reduceat(counts, starts)[article] - counts
+            counts = _scaled(chances * (others + TOPIC_SMOOTHING), weights)
+        if columns == _COUNTS:
+            sums = np.stack([np.bincount(slots, of_topic) for of_topic in counts.T], axis=1)
+            return pa.table({"term": terms["term"], "counts": _as_lists(sums)})
+        mixes = _scaled(np.add.reduceat(counts, starts) + TOPIC_SMOOTHING, 1)
+        if columns == _MIXES:
+            return pa.table({"article_id": article_ids, "mix": _as_lists(mixes)})
+        chance, unigram_chance = (chances * mixes[article]).sum(axis=1), in_topics.sum(axis=1) / totals.sum()
+        return pa.table({"weight": block["weight"], "chance": chance, "unigram_chance": unigram_chance}).filter(hidden)
+
+    return uses.groupBy("block").cogroup(routes.join(smoothed, "term").groupBy("block")).applyInArrow(infer, columns)
 
 
 def _scaled(rows: np.ndarray, totals: np.ndarray | float) -> np.ndarray:
@@ -140,7 +134,7 @@ def _as_lists(rows: np.ndarray) -> pa.ListArray:
 
 
 def _perplexities(inferred: DataFrame) -> DataFrame:
-    return inferred.where("hidden").selectExpr(
+    return inferred.selectExpr(
         "count(*) AS n_held_out",
         "exp(-sum(weight * ln(chance)) / sum(weight)) AS perplexity",
         "exp(-sum(weight * ln(unigram_chance)) / sum(weight)) AS unigram_perplexity",

@@ -253,6 +253,15 @@ def test_topics_recover_two_separate_vocabularies_and_their_years(spark, store):
     assert (without_keywords.topic_mix, without_keywords.main_topic) == ([0.5, 0.5], None)
 
 
+def test_topics_do_not_depend_on_the_size_of_the_blocks(spark, small_dir, store, monkeypatch):
+    results = []
+    for uses_per_block in (10**9, 50):
+        monkeypatch.setattr("foliograph.learning.topics.USES_PER_BLOCK", uses_per_block)
+        learn_topics(Graph.read(spark, small_dir), store, n_passes=2)
+        results.append([share for row in sorted(store.read("topic_mixes").collect()) for share in row.topic_mix])
+    assert results[0] == pytest.approx(results[1])
+
+
 def test_a_word_that_is_in_every_article_describes_no_topic(spark, store):
     random = Random(3)
     uses = [(10 * (article % 2) + word, article, 1) for article in range(200) for word in random.sample(range(10), 4)]
