@@ -6,7 +6,6 @@ from pyspark.sql import functions as F
 from foliograph.functions.values import any_filled
 from foliograph.maintenance.upsert import lowest_ids, with_new_ids
 from foliograph.operators.joins import attach, restrict
-from foliograph.operators.unions import union_all
 from foliograph.schema import ARTICLE, AUTHOR, ID_TRIPLE, WROTE
 from foliograph.sources.edge_files import split_edge_files
 from foliograph.sources.scratch import materialize
@@ -20,7 +19,8 @@ def deposit_wrote_edges(graph: Graph, files: DataFrame, store: Store) -> DataFra
     """Resolve the edges in exported files to stored vertices by natural key, and add those that are new.
 
     Publishes `wrote_edges`, `rejected_wrote_edges` and `unreadable_edge_files`. Returns the `outcome` of each
-    exported edge: 'no_article', 'no_author', 'bad_priority', 'exists', 'repeat' or 'inserted'.
+    exported edge: 'no_article', 'no_author', 'bad_priority', 'exists', 'repeat' or 'inserted'. If the graph's edges
+    are those in `store`, the new ones are appended and the others are not written again.
     """
     exported, unreadable = split_edge_files(files)
     articles = lowest_ids(graph.articles.where(any_filled(ID_TRIPLE)), ARTICLE, exported)
@@ -43,11 +43,7 @@ def deposit_wrote_edges(graph: Graph, files: DataFrame, store: Store) -> DataFra
     judged = store.write("deposit_outcomes", judged.drop("first_place"))
 
     inserted = with_new_ids(judged.where("outcome = 'inserted'").select(_WROTE_KEY), _WROTE_KEY, "edge_id", graph.wrote)
-    store.write_all(
-        {
-            WROTE.table: union_all([graph.wrote, inserted.withColumn("loaded_at", F.current_timestamp())]),
-            "rejected_wrote_edges": judged.where("outcome IN ('no_article', 'no_author', 'bad_priority')"),
-            "unreadable_edge_files": unreadable,
-        }
-    )
+    rejected = judged.where("outcome IN ('no_article', 'no_author', 'bad_priority')")
+    store.write_all({"rejected_wrote_edges": rejected, "unreadable_edge_files": unreadable})
+    store.extend(WROTE.table, graph.wrote, inserted.withColumn("loaded_at", F.current_timestamp()))
     return judged.select("file_id", "position", ARTICLE.id, AUTHOR.id, "priority", "outcome")

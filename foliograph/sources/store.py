@@ -22,6 +22,7 @@ class Store:
     Nothing is ever overwritten or deleted. Each write makes a new version, and readers take the newest
     one that has a `_SUCCESS` marker. A job that dies half way therefore leaves the last good output in
     force, and a job may safely read the table that it replaces. One job writes a name at a time.
+    Only `extend` may add files to a version that is already published.
     """
 
     def __init__(self, spark: SparkSession, root: str):
@@ -57,6 +58,18 @@ class Store:
         folder = self.write_folder(name, _writer(rows, partition_by).parquet)
         return self.spark.read.schema(rows.schema).parquet(folder).select(rows.columns)
 
+    def extend(self, name: str, current: DataFrame, added: DataFrame) -> DataFrame:
+        """Publish a table with more rows, and return it as read back. Columns that `added` lacks are null.
+
+        If `current` is this store's newest version as it was read, only the added rows are written, into that version.
+        A job that dies while it commits may leave some of them, so callers add what the table still lacks.
+        """
+        reader = self.spark.read.schema(current.schema)
+        if not (self.has(name) and current.sameSemantics(reader.parquet(self.location(name)))):
+            return self.write(name, current.unionByName(added, allowMissingColumns=True))
+        added.to(current.schema).write.mode("append").parquet(self.location(name))
+        return reader.parquet(self.location(name))
+
     def write_all(self, tables: dict[str, DataFrame]) -> dict[str, DataFrame]:
         """Publish independent tables side by side."""
         writes = [partial(self.write, name, rows) for name, rows in tables.items()]

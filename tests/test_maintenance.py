@@ -56,6 +56,17 @@ def test_merging_authors_again_inserts_nothing(graph, records, store):
     assert_rows(store.read("author_vertices"), merged)
 
 
+def test_a_deposit_into_the_graphs_own_store_writes_only_the_new_edges(spark, odd_dir, graph, store):
+    before = store.write("wrote_edges", graph.wrote)
+    files = read_table(spark, odd_dir, "edge_files")
+    n_inserted = deposit_wrote_edges(graph.updated_by(store), files, store).where("outcome = 'inserted'").count()
+    assert "inserted" not in distinct_values(deposit_wrote_edges(graph.updated_by(store), files, store), "outcome")
+    after = read_table(spark, store.root, "wrote_edges")
+    assert set(before.inputFiles()) < set(after.inputFiles())
+    added = after.join(before, "edge_id", "left_anti").dropna()
+    assert after.count() - before.count() == added.count() == n_inserted > 0
+
+
 def test_depositing_edges_again_inserts_nothing(spark, odd_dir, graph, store):
     files = read_table(spark, odd_dir, "edge_files")
     inserted = deposit_wrote_edges(graph, files, store).where("outcome = 'inserted'")

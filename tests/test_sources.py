@@ -114,3 +114,13 @@ def test_a_rolling_table_removes_its_previous_state(spark):
     assert first_file.exists()
     assert_rows(state.advance(first.selectExpr("id + 1 AS id")), [(1,)])
     assert not first_file.exists()
+
+
+def test_a_table_is_extended_in_place_only_if_it_is_the_newest_version_unchanged(spark, store):
+    first = store.extend("numbers", spark.range(2), spark.range(2, 3))
+    grown = store.extend("numbers", first, spark.range(3, 4).selectExpr("int(id) AS id"))
+    assert store.location("numbers").endswith("v00001")
+    assert_rows(grown, spark.range(4))
+    assert_rows(store.extend("numbers", grown.where("id > 0"), spark.range(4, 5)), spark.range(1, 5))
+    assert_rows(store.extend("numbers", grown, spark.range(4, 6)), spark.range(6))
+    assert store.location("numbers").endswith("v00003")
