@@ -61,11 +61,11 @@ class Store:
     def extend(self, name: str, current: DataFrame, added: DataFrame) -> DataFrame:
         """Publish a table with more rows, and return it as read back. Columns that `added` lacks are null.
 
-        If `current` is this store's newest version as it was read, only the added rows are written, into that version.
+        If `current` is all of this store's newest version, only the added rows are written, into that version.
         A job that dies while it commits may leave some of them, so callers add what the table still lacks.
         """
         reader = self.spark.read.schema(current.schema)
-        if not (self.has(name) and current.sameSemantics(reader.parquet(self.location(name)))):
+        if not (self.has(name) and _is_same_scan(current, reader.parquet(self.location(name)))):
             return self.write(name, current.unionByName(added, allowMissingColumns=True))
         added.to(current.schema).write.mode("append").parquet(self.location(name))
         return reader.parquet(self.location(name))
@@ -112,5 +112,10 @@ class Store:
         return f"{self.root}/{name}/v{version:05d}"
 
 
+def _is_same_scan(rows: DataFrame, scan: DataFrame) -> bool:
+    """Equal plans read the same folder, but one may have listed it before it was extended."""
+    return rows.sameSemantics(scan) and set(rows.inputFiles()) == set(scan.inputFiles())
+
+
 def _writer(rows: DataFrame, partition_by: str | None) -> DataFrameWriter:
     return rows.write.partitionBy(partition_by) if partition_by else rows.write

@@ -121,6 +121,7 @@ def test_a_table_is_extended_in_place_only_if_it_is_the_newest_version_unchanged
     grown = store.extend("numbers", first, spark.range(3, 4).selectExpr("int(id) AS id"))
     assert store.location("numbers").endswith("v00001")
     assert_rows(grown, spark.range(4))
-    assert_rows(store.extend("numbers", grown.where("id > 0"), spark.range(4, 5)), spark.range(1, 5))
-    assert_rows(store.extend("numbers", grown, spark.range(4, 6)), spark.range(6))
+    from_stale = store.extend("numbers", first, spark.range(3, 5))
+    assert_rows(from_stale, spark.range(5))
+    assert_rows(store.extend("numbers", from_stale.where("id > 0"), spark.range(5, 6)), spark.range(1, 6))
     assert store.location("numbers").endswith("v00003")
