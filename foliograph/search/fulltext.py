@@ -1,20 +1,22 @@
 """Batched full-text search: a vertex is a hit if it has every term of the request.
 
 Requests with the same set of terms are one query, and only the index entries of requested terms are gathered.
-A query is joined to the vertices that have its rarest term and checked there for the others, so a word that is
-in most titles yields no candidates unless nothing rarer is asked for.
+A query meets only the vertices that have its rarest term, in a tile that holds each of them once. Its hits are found,
+counted and cut there, so no pair of a query and a vertex is shuffled or sorted unless it is among the best.
 """
 
 from collections.abc import Sequence
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from foliograph.functions.text import terms
 from foliograph.functions.values import or_zero
 from foliograph.operators.joins import attach
-from foliograph.operators.parallel import spread
-from foliograph.operators.ranking import Order, first_per, top_k_of
+from foliograph.operators.ranking import first_per, top_k
 from foliograph.schema import AUTHOR_NAME, ID_TRIPLE
 from foliograph.search.index import term_bucket
 from foliograph.sources.scratch import materialize
@@ -23,17 +25,18 @@ from foliograph.sources.tables import Graph
 # A query is its distinct terms in order, joined by a character that no term contains.
 _SEPARATOR = " "
 
-# Queries with up to this much text in all are sent to every task, so that no candidate is shuffled.
+# The rarest terms of the queries are sent to every task if they have up to this much text in all.
 MAX_BROADCAST_QUERY_BYTES = 4 * 2**20
 # Up to this many requested terms are pushed down to the scan of the index.
 MAX_FILTER_TERMS = 5_000
+# A tile has about this many vertices and queries. The vertices of a commoner term are sliced over several tiles.
+ROWS_PER_TILE = 100_000
 
 
 def search_titles(graph: Graph, index: DataFrame, requests: DataFrame, k: int = 10) -> DataFrame:
     """Per 'title_text' request, its number of hits and the k with the shortest titles."""
     asked = _queries(requests.where("kind = 'title_text'"), F.col("search_text"))
-    hits = _hits(asked, index.where("label = 'article' AND field = 'full_title'"))
-    best = materialize(_best(asked, hits.select("query", "vertex_id", "name_length"), ["name_length"], k))
+    best = materialize(_best(asked, index.where("label = 'article' AND field = 'full_title'"), k))
     titled = best.withColumnRenamed("vertex_id", "article_id").join(graph.articles, "article_id")
     return titled.select("request_id", "rank", "article_id", "full_title", "n_hits")
 
@@ -45,15 +48,14 @@ def search_articles(index: DataFrame, requests: DataFrame, k: int = 10) -> DataF
     """
     text = F.when(F.col("kind") == "article", F.concat_ws(" ", *ID_TRIPLE)).otherwise(F.col("search_text"))
     asked = _queries(requests.where("kind IN ('title_text', 'article')"), text)
-    hits = _hits(asked, index.where("label = 'article'"), ID_TRIPLE)
-    best = _best(asked, hits, [F.desc("telling_terms"), "name_length"], k)
+    best = _best(asked, index.where("label = 'article'"), k, ID_TRIPLE)
     return best.selectExpr("request_id", "rank", "vertex_id AS article_id", "telling_terms AS id_terms", "n_hits")
 
 
 def search_authors(index: DataFrame, requests: DataFrame, k: int = 10) -> DataFrame:
     """Per 'author_text' request, its number of hits and the k with most of its terms in their name."""
     asked = _queries(requests.where("kind = 'author_text'"), F.col("search_text"))
-    best = _best(asked, _hits(asked, index.where("label = 'author'"), AUTHOR_NAME), [F.desc("telling_terms")], k)
+    best = _best(asked, index.where("label = 'author'"), k, AUTHOR_NAME, shortest_first=False)
     return best.selectExpr("request_id", "rank", "vertex_id AS author_id", "telling_terms AS name_terms", "n_hits")
 
 
@@ -63,7 +65,7 @@ def search_keywords(graph: Graph, index: DataFrame, requests: DataFrame, k: int
     This is the forgiving twin of the exact lookup. The k hits with the fewest terms are listed.
     """
     asked = _queries(requests.where("kind = 'keyword'"), F.concat_ws(" ", "keyword", "tag"))
-    best = materialize(_best(asked, _hits(asked, index.where("label = 'keyword'")), ["name_length"], k))
+    best = materialize(_best(asked, index.where("label = 'keyword'"), k))
     spelled = best.withColumnRenamed("vertex_id", "keyword_id").join(graph.keywords, "keyword_id")
     return spelled.select("request_id", "rank", "keyword_id", "keyword", "tag", "n_hits")
 
@@ -88,36 +90,90 @@ def _queries(requests: DataFrame, text: Column) -> DataFrame:
     return materialize(requests.select("request_id", query.alias("query")))
 
 
-def _hits(asked: DataFrame, entries: DataFrame, telling_fields: Sequence[str] = ()) -> DataFrame:
-    """(query, vertex_id, name_length, telling_terms) per hit, the last being its terms found in `telling_fields`."""
-    wanted = F.split("query", _SEPARATOR)
-    query_terms = asked.select("query").distinct().withColumn("term", F.explode(wanted))
+def _best(
+    asked: DataFrame, entries: DataFrame, k: int, telling_fields: Sequence[str] = (), shortest_first: bool = True
+) -> DataFrame:
+    """Each request with its k best hits, their `rank`, and `n_hits` in all.
+
+    The best have most `telling_terms`, the terms found in `telling_fields`, then if `shortest_first` the shortest name,
+    and then the lowest id.
+    """
+    query_terms = asked.select("query").distinct().withColumn("term", F.explode(F.split("query", _SEPARATOR)))
     vertices = entries_of_terms(entries, query_terms).groupBy("vertex_id", "name_length")
     telling = F.collect_set(F.when(F.col("field").isin(list(telling_fields)), F.col("term")))
     vertices = materialize(vertices.agg(F.collect_set("term").alias("terms"), telling.alias("telling")))
 
     frequencies = vertices.select(F.explode("terms").alias("term")).groupBy("term").count()
     weighed = attach(query_terms, frequencies, "term", "left")
-    rarest = first_per(weighed, ["query"], [F.asc_nulls_first("count"), "term"]).where("count > 0")
-    candidates = _having_term(vertices, materialize(rarest.select("query", "term", wanted.alias("wanted"))))
-    return candidates.where(F.size(F.array_except("wanted", "terms")) == 0).selectExpr(
-        "query", "vertex_id", "name_length", "size(array_intersect(wanted, telling)) AS telling_terms"
-    )
-
-
-def _having_term(vertices: DataFrame, queries: DataFrame) -> DataFrame:
-    """Join each query to the vertices that have its `term` among their `terms`."""
-    postings = spread(vertices).withColumn("term", F.explode("terms"))
-    n_bytes = queries.agg(or_zero(F.sum(F.octet_length("query")))).first()[0]
-    if n_bytes <= MAX_BROADCAST_QUERY_BYTES:
-        return postings.join(F.broadcast(queries), "term")
-    # In a shuffle each posting would carry a copy of all its vertex's terms, so these are fetched afterwards.
-    return postings.select("term", "vertex_id").join(queries, "term").join(vertices, "vertex_id")
-
-
-def _best(asked: DataFrame, hits: DataFrame, order: Order, k: int) -> DataFrame:
-    """Each request with its k best hits, ties to the lowest id, their `rank`, and `n_hits` in all.
-
-    Hits are cut and counted in the tasks that find them, so they are neither saved nor shuffled.
-    """
-    return attach(asked, top_k_of(hits, ["query"], [*order, "vertex_id"], k, "n_hits"), "query")
+    queries = materialize(first_per(weighed, ["query"], [F.asc_nulls_first("count"), "term"]).where("count > 0"))
+    tiled_vertices, tiled_queries = _tiles(vertices, queries)
+
+    ties = ["name_length", "vertex_id"] if shortest_first else ["vertex_id"]
+    id_type = vertices.schema["vertex_id"].dataType.simpleString()
+    columns = f"query string, vertex_id {id_type}, name_length int, telling_terms int, n_found bigint"
+    tiles = tiled_vertices.groupBy("tile").cogroup(tiled_queries.groupBy("tile"))
+    found = materialize(tiles.applyInArrow(lambda held, wanted: _search_tile(held, wanted, ties, k), columns))
+    totals = found.groupBy("query").agg(F.sum("n_found").alias("n_hits"))
+    best = top_k(found.drop("n_found"), ["query"], [F.desc("telling_terms"), *ties], k)
+    return attach(asked, best.join(totals, "query"), "query")
+
+
+def _tiles(vertices: DataFrame, queries: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Both with a `tile`. A query goes to each `slice` of its rarest `term`, and a vertex to the one that it draws."""
+    rarest = materialize(queries.groupBy("term", "count").agg(F.count("*").alias("n_queries")))
+    sizes = [F.col("count") + F.col("n_queries"), F.octet_length("term")]
+    n_rows, n_bytes = rarest.agg(*[or_zero(F.sum(size)) for size in sizes]).first()
+    n_tiles = n_rows // ROWS_PER_TILE + queries.sparkSession.sparkContext.defaultParallelism
+    n_slices = F.ceil(F.col("count") / ROWS_PER_TILE).alias("n_slices")
+    draw, tile = F.xxhash64("vertex_id"), F.pmod(F.xxhash64("term", "slice"), n_tiles)
+
+    sliced = rarest.select("term", n_slices)
+    postings = vertices.select("vertex_id", F.explode("terms").alias("term"))
+    postings = postings.join(F.broadcast(sliced) if n_bytes <= MAX_BROADCAST_QUERY_BYTES else sliced, "term")
+    postings = postings.withColumns({"draw": draw, "slice": F.pmod(draw, "n_slices")})
+    visits = postings.groupBy("draw").agg(F.collect_set(tile).alias("tiles"))
+    tiled_vertices = vertices.withColumn("draw", draw).join(visits, "draw").withColumn("tile", F.explode("tiles"))
+    slices = queries.select("query", "term", n_slices).withColumn("slice", F.expr("explode(sequence(0, n_slices - 1))"))
+    return tiled_vertices.drop("tiles"), slices.withColumn("tile", tile).drop("term")
+
+
+def _search_tile(vertices: pa.Table, queries: pa.Table, ties: list[str], k: int) -> pa.Table:
+    """Each query's k best hits in its slice. The first of them has the number of all in `n_found`, the others 0."""
+    vertices = vertices.sort_by([(name, "ascending") for name in ties], null_placement="at_start")
+    wanted = pc.split_pattern(queries["query"], _SEPARATOR)
+    vocabulary = pc.list_flatten(wanted).unique()
+    having, telling = (_rows_by_term(vertices[name], vocabulary) for name in ("terms", "telling"))
+    draws = vertices["draw"].to_numpy()
+
+    asking, best, n_telling, n_found = [], [], [], []
+    slices = zip(wanted.to_pylist(), queries["slice"].to_pylist(), queries["n_slices"].to_pylist(), strict=True)
+    for query, (its_terms, own_slice, n_slices) in enumerate(slices):
+        hits, *others = sorted((having[term] for term in its_terms), key=len)
+        for rows in others:
+            hits = hits[_is_among(hits, rows)]
+        hits = hits[draws[hits] % n_slices == own_slice]
+        scores = sum(_is_among(hits, telling[term]) for term in its_terms)
+        if len(first := np.argsort(-scores, kind="stable")[:k]):
+            asking += [query] * len(first)
+            best += hits[first].tolist()
+            n_telling += scores[first].tolist()
+            n_found += [len(hits)] + [0] * (len(first) - 1)
+    found = {"query": queries["query"].take(pa.array(asking, pa.int64()))}
+    found |= {name: vertices[name].take(pa.array(best, pa.int64())) for name in ("vertex_id", "name_length")}
+    found |= {"telling_terms": pa.array(n_telling, pa.int32()), "n_found": pa.array(n_found, pa.int64())}
+    return pa.table(found)
+
+
+def _rows_by_term(lists: pa.ChunkedArray, vocabulary: pa.Array) -> dict[str, np.ndarray]:
+    """For each term of the vocabulary, the rising numbers of the rows that list it."""
+    lists = lists.combine_chunks()
+    codes = pc.index_in(pc.list_flatten(lists), vocabulary).fill_null(-1).to_numpy()
+    order = np.argsort(codes, kind="stable")
+    parts = np.split(pc.list_parent_indices(lists).to_numpy()[order], codes[order].searchsorted(range(len(vocabulary))))
+    return dict(zip(vocabulary.to_pylist(), parts[1:], strict=True))
+
+
+def _is_among(values: np.ndarray, rising: np.ndarray) -> np.ndarray:
+    if not len(rising):
+        return np.zeros(len(values), bool)
+    return rising.take(rising.searchsorted(values), mode="clip") == values

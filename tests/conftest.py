@@ -1,6 +1,10 @@
 """One Spark session for all tests, and the data folders that they run on."""
 
 import os
+from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor, wait
+from contextlib import suppress
+from pathlib import Path
 
 import pytest
 from pyspark.sql import SparkSession
@@ -65,3 +69,30 @@ def configure(spark):
     yield change
     for name, value in earlier.items():
         spark.conf.set(name, value)
+
+
+@pytest.fixture
+def shuffled_bytes(spark, configure) -> Callable[[Callable], int]:
+    """Runs an action as if all tables were too large to broadcast, and gives the size of its shuffle files."""
+    configure({"spark.sql.autoBroadcastJoinThreshold": -1})
+    folders = spark._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager().localDirsString()
+    folders = list(map(Path, folders))
+
+    def sizes() -> dict[Path, int]:
+        found = {}
+        for file in (file for folder in folders for file in folder.glob("*/shuffle_*.data")):
+            with suppress(FileNotFoundError):
+                found[file] = file.stat().st_size
+        return found
+
+    def measure(action: Callable) -> int:
+        earlier, seen = sizes(), {}
+        # Spark may clear the files of a finished job at any time, so they are listed while the action runs.
+        with ThreadPoolExecutor(1) as pool:
+            running = pool.submit(action)
+            while wait([running], timeout=0.25).not_done:
+                seen |= sizes()
+        running.result()
+        return sum(size for file, size in (seen | sizes()).items() if file not in earlier)
+
+    return measure
