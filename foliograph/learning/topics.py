@@ -1,7 +1,7 @@
 """Research topics, learned from keyword counts by latent Dirichlet allocation.
 
-The model is a table with one row per term, so a vocabulary of any size keeps a weight for each term and topic. Articles
-are hashed into blocks. A pass sends each block the weights of its own terms, once however many articles use them,
+The model is a table of shards of terms, so a vocabulary of any size keeps a weight for each term and topic. Articles
+are packed into blocks. A pass sends each block the weights of its own terms, once however many articles use them,
 infers the mixes (the zero-order collapsed update of Asuncion et al., 2009), and gets back what each term gave to each
 topic.
 
@@ -9,12 +9,14 @@ A few words are in most abstracts, and on raw counts every topic would be about
 weighted by rarity (after Wilson and Chew, 2010), and a topic is described by what sets its articles apart.
 """
 
+from functools import partial
+
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from foliograph.operators.blocks import BlockMatrix, Run, as_lists
 from foliograph.operators.joins import attach
 from foliograph.operators.ranking import top_k
 from foliograph.sources.scratch import RollingTable, materialize
@@ -27,13 +29,12 @@ TOPIC_SMOOTHING = 0.1
 TERM_SMOOTHING = 0.1
 # One in so many of the articles' terms is hidden while the model is learned, to measure it.
 HELD_OUT_ONE_IN = 10
-# A block has about this many pairs of an article and a term at most.
-USES_PER_BLOCK = 200_000
+# A block has about this many pairs of an article and a term at most. The larger it is, the more uses share a weight.
+USES_PER_BLOCK = 2_500_000
 
 _SWEEPS_PER_PASS = 5
 
-# What `_infer` can tell: of each term of a block, of each article, and of each hidden use of a term.
-_COUNTS = "term string, counts array<double>"
+# What the model tells of each article, and of each hidden use of a term.
 _MIXES = "article_id bigint, mix array<double>"
 _CHANCES = "weight double, chance double, unigram_chance double"
 
@@ -48,28 +49,32 @@ def learn_topics(graph: Graph, store: Store, n_topics: int = 10, n_passes: int =
     - `topic_quality`: the perplexity of the held-out terms, under the topics and under one distribution for all.
     """
     spellings = graph.real_keywords().select("keyword_id", F.lower("keyword").alias("term"))
-    uses = graph.keyword_uses().join(graph.articles, "article_id", "left_semi").join(spellings, "keyword_id")
+    uses = graph.keyword_uses().join(spellings, "keyword_id").join(graph.articles, "article_id", "left_semi")
     uses = materialize(uses.groupBy("article_id", "term").agg(F.expr("sum(greatest(term_count, 1)) AS n")))
-    vocabulary = uses.groupBy("term").agg(F.count("*").alias("reach"))
-    n_articles, n_uses = uses.agg(F.count_distinct("article_id"), F.count("*")).first()
-    n_blocks = n_uses // USES_PER_BLOCK + store.spark.sparkContext.defaultParallelism
+    vocabulary = materialize(uses.groupBy("term").agg(F.count("*").alias("reach")))
+    n_articles, n_terms = uses.agg(F.count_distinct("article_id")).first()[0], vocabulary.count()
     weight = (1 + F.log("n")) * (1 - F.log(n_articles + 1.0, "reach"))
     held_out = F.pmod(F.xxhash64(F.lit(seed), "article_id", "term"), HELD_OUT_ONE_IN) == 0
     uses = attach(uses, vocabulary, "term").withColumns({"weight": weight, "hidden": held_out})
-    uses = materialize(uses.drop("n", "reach").withColumn("block", F.pmod(F.xxhash64("article_id"), n_blocks)))
-    routes = materialize(uses.select("block", "term").distinct())
+    uses = materialize(uses.drop("n", "reach"))
+    picked = F.pmod(F.xxhash64(F.lit(seed), "article_id"), n_topics).cast("int")
+    matrix = BlockMatrix(uses.withColumn("picked", picked), "article_id", "term", n_terms, USES_PER_BLOCK)
+
+    def topic_totals(model: DataFrame) -> np.ndarray:
+        totals = model.agg(*[F.sum(F.get("totals", topic)) for topic in range(n_topics)]).first()
+        return np.array(list(totals), float) + n_terms * TERM_SMOOTHING
 
     state = RollingTable()
-    model = state.advance(_random_model(uses, n_topics, seed))
+    model = state.advance(matrix.column_sums(partial(_random_counts, n_topics)))
     for _ in range(n_passes):
-        model = state.advance(_term_counts(_infer(uses, routes, model, n_topics, _COUNTS), n_topics))
+        model = state.advance(matrix.column_sums(partial(_counts, topic_totals(model)), model))
 
-    revealed = uses.withColumn("hidden", F.lit(False))
-    mixes = graph.article_years().join(_infer(revealed, routes, model, n_topics, _MIXES), "article_id", "left")
+    totals = topic_totals(model)
+    mixes = graph.article_years().join(matrix.map_runs(partial(_mixes, totals), model, _MIXES), "article_id", "left")
     learned = {
         "topic_mixes": _with_main_topic(mixes, n_topics),
-        "term_topics": _term_counts(_infer(revealed, routes, model, n_topics, _COUNTS), n_topics),
-        "topic_quality": _perplexities(_infer(uses, routes, model, n_topics, _CHANCES)),
+        "term_topics": matrix.unpacked(matrix.column_sums(partial(_counts, totals, revealed=True), model), "counts"),
+        "topic_quality": _perplexities(matrix.map_runs(partial(_chances, totals), model, _CHANCES)),
     }
     mixes = store.write_all(learned)["topic_mixes"]
     store.write_all({"topics": _telling_terms(mixes, uses, vocabulary, n_articles), "topic_years": _topic_years(mixes)})
@@ -83,54 +88,48 @@ def described_articles(store: Store) -> DataFrame:
     return described.select("article_id", "year", "topic_mix", "main_topic", "topic_terms", "topic_share_in_year")
 
 
-def _random_model(uses: DataFrame, n_topics: int, seed: int) -> DataFrame:
+def _random_counts(n_topics: int, uses: Run, _: np.ndarray) -> np.ndarray:
     """The counts if each article were wholly about the topic that its hash picks."""
-    picked = F.when(~F.col("hidden"), F.pmod(F.xxhash64(F.lit(seed), "article_id"), n_topics))
-    counts = [F.when(picked == topic, F.col("weight")).otherwise(0) for topic in range(n_topics)]
-    return _term_counts(uses.withColumn("counts", F.array(counts)), n_topics)
+    return (uses["picked"][:, None] == np.arange(n_topics)) * (uses["weight"] * ~uses["hidden"])[:, None]
 
 
-def _term_counts(inferred: DataFrame, n_topics: int) -> DataFrame:
-    return inferred.groupBy("term").agg(_vector_sum("counts", n_topics).alias("counts"))
+def _counts(totals: np.ndarray, uses: Run, in_topics: np.ndarray, revealed: bool = False) -> np.ndarray:
+    """What each use gives to each topic once its article's mix is fitted. Hidden uses count only if `revealed`."""
+    _, starts, article = _articles(uses)
+    chances = (in_topics + TERM_SMOOTHING) / totals
+    weights = uses["weight"] if revealed else uses["weight"] * ~uses["hidden"]
+    counts = _scaled(chances, weights)
+    for _ in range(_SWEEPS_PER_PASS):
+        others = np.add.reduceat(counts, starts)[article] - counts
+        counts = _scaled(chances * (others + TOPIC_SMOOTHING), weights)
+    return counts
 
 
-def _vector_sum(name: str, length: int) -> Column:
-    return F.array([F.sum(F.get(name, at)) for at in range(length)])
+def _mixes(totals: np.ndarray, uses: Run, in_topics: np.ndarray) -> pa.Table:
+    article_ids, starts, _ = _articles(uses)
+    mixes = _mixes_of(_counts(totals, uses, in_topics, revealed=True), starts)
+    return pa.table({"article_id": article_ids, "mix": as_lists(mixes)})
 
 
-def _infer(uses: DataFrame, routes: DataFrame, model: DataFrame, n_topics: int, columns: str) -> DataFrame:
-    """Fit every article's mix to the model, block by block. `routes` has the distinct (block, term) of the uses."""
-    smoothed = model.select("term", F.transform("counts", lambda count: count + TERM_SMOOTHING).alias("counts"))
-    totals = np.array(smoothed.agg(_vector_sum("counts", n_topics)).first()[0], float)
+def _chances(totals: np.ndarray, uses: Run, in_topics: np.ndarray) -> pa.Table:
+    _, starts, article = _articles(uses)
+    mixes, smoothed = _mixes_of(_counts(totals, uses, in_topics), starts), in_topics + TERM_SMOOTHING
+    chance, unigram_chance = (smoothed / totals * mixes[article]).sum(axis=1), smoothed.sum(axis=1) / totals.sum()
+    chances = pa.table({"weight": uses["weight"], "chance": chance, "unigram_chance": unigram_chance})
+    return chances.filter(uses["hidden"])
 
-    def infer(block: pa.Table, terms: pa.Table) -> pa.Table:
-        block = block.sort_by("article_id")
-        article_ids, starts, article = np.unique(block["article_id"].to_numpy(), return_index=True, return_inverse=True)
-        slots, hidden = pc.index_in(block["term"], terms["term"]).to_numpy(), block["hidden"].to_numpy()
-        in_topics = pc.list_flatten(terms["counts"]).to_numpy().reshape(-1, n_topics)[slots]
-        chances, weights = in_topics / totals, block["weight"].to_numpy() * ~hidden
-        counts = _scaled(chances, weights)
-        for _ in range(_SWEEPS_PER_PASS):
-            others = np.add.reduceat(counts, starts)[article] - counts
-            counts = _scaled(chances * (others + TOPIC_SMOOTHING), weights)
-        if columns == _COUNTS:
-            sums = np.stack([np.bincount(slots, of_topic) for of_topic in counts.T], axis=1)
-            return pa.table({"term": terms["term"], "counts": _as_lists(sums)})
-        mixes = _scaled(np.add.reduceat(counts, starts) + TOPIC_SMOOTHING, 1)
-        if columns == _MIXES:
-            return pa.table({"article_id": article_ids, "mix": _as_lists(mixes)})
-        chance, unigram_chance = (chances * mixes[article]).sum(axis=1), in_topics.sum(axis=1) / totals.sum()
-        return pa.table({"weight": block["weight"], "chance": chance, "unigram_chance": unigram_chance}).filter(hidden)
 
-    return uses.groupBy("block").cogroup(routes.join(smoothed, "term").groupBy("block")).applyInArrow(infer, columns)
+def _articles(uses: Run) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The ids of the articles, where the uses of each start, and for each use the number of its article."""
+    return np.unique(uses["article_id"], return_index=True, return_inverse=True)
 
 
-def _scaled(rows: np.ndarray, totals: np.ndarray | float) -> np.ndarray:
-    return rows * (totals / rows.sum(axis=1))[:, None]
+def _mixes_of(counts: np.ndarray, starts: np.ndarray) -> np.ndarray:
+    return _scaled(np.add.reduceat(counts, starts) + TOPIC_SMOOTHING, 1)
 
 
-def _as_lists(rows: np.ndarray) -> pa.ListArray:
-    return pa.ListArray.from_arrays(np.arange(0, rows.size + 1, rows.shape[1], dtype=np.int32), rows.ravel())
+def _scaled(rows: np.ndarray, totals: np.ndarray | float) -> np.ndarray:
+    return rows * (totals / rows.sum(axis=1))[:, None]
 
 
 def _perplexities(inferred: DataFrame) -> DataFrame:
