@@ -10,13 +10,14 @@ from pyspark.sql import functions as F
 from foliograph.schema import VertexKind
 
 KEY_SEPARATOR = "\x1f"
+STABLE_ID_DIGITS = 32
 
 
 def stable_id(*parts: Column | str) -> Column:
     """32 hex digits that identify the parts. Hashing their lengths too keeps ('ab', 'c') and ('a', 'bc') apart."""
     texts = [(F.col(part) if isinstance(part, str) else part).cast("string") for part in parts]
     lengths = [F.coalesce(F.octet_length(text), F.lit(-1)) for text in texts]
-    return F.substring(F.sha2(F.concat_ws(":", *lengths, *texts), 256), 1, 32)
+    return F.substring(F.sha2(F.concat_ws(":", *lengths, *texts), 256), 1, STABLE_ID_DIGITS)
 
 
 def vertex_id(kind: VertexKind) -> Column:

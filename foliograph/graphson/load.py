@@ -1,6 +1,6 @@
 """Bulk load of a GraphSON dump into typed vertex and edge tables."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from foliograph.extract.ids import with_edge_id
@@ -34,12 +34,15 @@ def resolve_dump(parsed: DataFrame) -> tuple[DataFrame, DataFrame]:
     vertices = materialize(first_per(described, ["vertex_id"], ["line_id"]).drop("line_id"))
     labels = vertices.select("vertex_id", "label")
     edge = ["source_id", "edge_label", "target_id", "weight"]
+    # Nearly every line has its vertex's label. Joining only the exceptions spares the edges a shuffle.
+    compared = lines.selectExpr("vertex_id", "label AS listed").join(labels, "vertex_id")
+    relabelled = materialize(compared.where("listed != label").drop("listed").distinct())
     edges = (
         out_edges(lines)
-        .select(edge)
-        .distinct()
-        .join(labels.toDF("source_id", "source_label"), "source_id")
+        .join(relabelled.toDF("source_id", "first_label"), "source_id", "left")
+        .select(*edge, F.coalesce("first_label", "label").alias("source_label"))
         .join(labels.toDF("target_id", "target_label"), "target_id", "left")
+        .distinct()
     )
     fault = (
         F.when(declared_source_label().isNull(), "undeclared_label")
@@ -58,7 +61,7 @@ def load_dump(lines: DataFrame, store: Store) -> Graph:
     break a unique key are loaded but reported in `shared_keys`. The tables depend on the dump alone, so
     loading it again changes no row.
     """
-    parsed = materialize(without_accepted_text(parse_lines(lines)).drop("inE"))
+    parsed = materialize(_without_edge_ids(without_accepted_text(parse_lines(lines)).drop("inE")))
     vertices, edges = resolve_dump(parsed)
     reason = F.coalesce("fault", F.when(F.isnull("weight"), "bad_weight"))
     edges = materialize(edges.withColumn("reason", reason).drop("fault"))
@@ -82,6 +85,15 @@ def load_dump(lines: DataFrame, store: Store) -> Graph:
     return Graph.of(store.write_all(tables | reports))
 
 
+def _without_edge_ids(parsed: DataFrame) -> DataFrame:
+    """A load gives the edges ids of its own, so those of the dump need not be saved."""
+
+    def blanked(_: Column, entries: Column) -> Column:
+        return F.transform(entries, lambda entry: entry.withField("id", F.lit(None).cast("string")))
+
+    return parsed.withColumn("outE", F.transform_values("outE", blanked))
+
+
 def _affiliations(parsed: DataFrame) -> DataFrame:
     values = [or_empty(F.col("properties")[name]["value"]) for name in ("affiliations", "affiliation")]
     listed = F.explode(F.array_compact(F.array_union(*values)))

@@ -4,10 +4,10 @@ A hub would make a line of any length, and one task would have to build it. Its
 hashed over several lines that repeat its id and properties; readers here add such lines up.
 """
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
-from foliograph.functions.keys import vertex_id
+from foliograph.functions.keys import STABLE_ID_DIGITS, stable_id, vertex_id
 from foliograph.graphson.reader import UNREADABLE, parse_lines, read_dump
 from foliograph.operators.joins import attach
 from foliograph.operators.unions import union_all
@@ -29,27 +29,33 @@ from foliograph.sources.tables import Graph
 
 # About how many edges, or values of one property, go on one line.
 ITEMS_PER_LINE = 1_000
+# For compressed dumps. Unlike the faster codecs it shrinks hex ids too, and any tool can read it.
+DUMP_CODEC = "gzip"
 
 
-def export_graph(graph: Graph, store: Store, items_per_line: int = ITEMS_PER_LINE) -> str:
+def export_graph(graph: Graph, store: Store, items_per_line: int = ITEMS_PER_LINE, codec: str | None = None) -> str:
     """Publish the stored graph as `write_dump` does, without repeated or dangling edge rows."""
 
     def sound_edges(kind: EdgeKind) -> DataFrame:
         edges = graph.table(kind).select("edge_id", kind.source.id, ARTICLE.id, kind.weight_column)
-        return graph.with_stored_ends(edges.distinct(), kind)
+        # The joins bring repeated rows together, so dropping them afterwards takes no shuffle of its own.
+        return graph.with_stored_ends(edges, kind).distinct()
 
     edges = materialize_all(*map(sound_edges, EDGE_KINDS))
     tables = {kind.table: graph.table(kind) for kind in VERTEX_KINDS}
     tables |= {kind.table: rows for kind, rows in zip(EDGE_KINDS, edges, strict=True)}
     affiliations = None if graph.further_affiliations is None else graph.author_keys()
-    return write_dump(graph_lines(Graph.of(tables), affiliations, items_per_line), store)
+    return write_dump(graph_lines(Graph.of(tables), affiliations, items_per_line), store, codec)
 
 
-def graph_lines(graph: Graph, affiliations: DataFrame | None = None, items_per_line: int = ITEMS_PER_LINE) -> DataFrame:
+def graph_lines(
+    graph: Graph, affiliations: DataFrame | None = None, items_per_line: int = ITEMS_PER_LINE, built: bool = False
+) -> DataFrame:
     """A graph as (label, line). Its edges are distinct and end at stored vertices.
 
     An author's `affiliations` property holds the author's own affiliation. Authors that were merged by name
     are taken from `affiliations` instead: their distinct (author_id, sur_name, first_name, affiliation).
+    For `built`, see `to_lines`.
     """
     names = {name: F.array(name) for name in AUTHOR_NAME}
     if affiliations is None:
@@ -61,15 +67,17 @@ def graph_lines(graph: Graph, affiliations: DataFrame | None = None, items_per_l
         authors = _vertices(listed, AUTHOR, names | {"affiliations": F.col("listed")}, sheet=F.col("part"))
     articles = _vertices(graph.articles, ARTICLE, {name: F.array(name) for name in ARTICLE_FIELDS})
     keywords = _vertices(graph.keywords, KEYWORD, {name: F.array(name) for name in KEYWORD_KEY})
-    return to_lines(union_all([articles, authors, keywords]), _edges(graph), items_per_line)
+    return to_lines(union_all([articles, authors, keywords]), _edges(graph), items_per_line, built)
 
 
-def to_lines(vertices: DataFrame, edges: DataFrame, items_per_line: int = ITEMS_PER_LINE) -> DataFrame:
+def to_lines(
+    vertices: DataFrame, edges: DataFrame, items_per_line: int = ITEMS_PER_LINE, built: bool = False
+) -> DataFrame:
     """(label, line) for vertices and the distinct edges between them.
 
     `vertices` has vertex_id, label, properties in GraphSON's layout, and `sheet`: 0, or above for further
     rows that carry more values of a long property. `edges` has edge_id, edge_label, source_id, target_id
-    and weight.
+    and weight. `built` says that all ids are the stable ids of a build, which makes the same lines cheaper to gather.
     """
     ends = edges.selectExpr(
         "stack(2, 'inE', target_id, source_id, 'outE', source_id, target_id) AS (side, vertex_id, far_id)",
@@ -82,8 +90,8 @@ def to_lines(vertices: DataFrame, edges: DataFrame, items_per_line: int = ITEMS_
     parts = F.expr("if(sheet = 0, sequence(0, coalesce(n_parts, 1) - 1), array(-sheet))")
     heads = vertices.join(hubs, "vertex_id", "left").withColumn("part", F.explode(parts))
     # Lists get no smaller by partial aggregation, so the pieces of a line are brought together first.
-    pieces = union_all([heads, _with_part(ends, hubs, "vertex_id", "edge_id")]).repartition("vertex_id", "part")
-    lines = pieces.groupBy(F.col("vertex_id").alias("id"), "part").agg(
+    pieces = union_all([heads, _with_part(ends, hubs, "vertex_id", "edge_id")])
+    lines = (_gather_built(pieces) if built else _gather(pieces)).agg(
         F.first("label", ignorenulls=True).alias("label"),
         _edge_lists("inE", "outV"),
         _edge_lists("outE", "inV"),
@@ -165,6 +173,28 @@ def _with_part(items: DataFrame, hubs: DataFrame, owner: str, item: str) -> Data
     return attach(items, hubs, owner, "left").withColumn("part", part)
 
 
+def _gather(pieces: DataFrame) -> GroupedData:
+    """The pieces by the `id` and `part` of their line."""
+    return pieces.repartition("vertex_id", "part").groupBy(F.col("vertex_id").alias("id"), "part")
+
+
+def _gather_built(pieces: DataFrame) -> GroupedData:
+    """Like `_gather`, but vertex ids travel as bytes, and edge ids are derived from them again on arrival."""
+    for end in ("vertex_id", "far_id"):
+        digest = F.unhex(F.right(end, F.lit(STABLE_ID_DIGITS)))
+        pieces = pieces.withColumns({f"{end}_digest": digest, end: F.left(end, F.length(end) - STABLE_ID_DIGITS)})
+    line = ["vertex_id", "vertex_id_digest", "part"]
+    near, far = (F.lower(F.hex(f"{end}_digest")) for end in ("vertex_id", "far_id"))
+    outgoing = F.col("side") == "outE"
+    source, target = F.when(outgoing, near).otherwise(far), F.when(outgoing, far).otherwise(near)
+    restored = {
+        "id": F.concat("vertex_id", near),
+        "far_id": F.concat("far_id", far),
+        "edge_id": F.concat("edge_label", F.lit("-"), stable_id("edge_label", source, target, "weight")),
+    }
+    return pieces.drop("edge_id").repartition(*line).withColumns(restored).groupBy(*line, "id")
+
+
 def _edge_lists(side: str, far_end: str) -> Column:
     """The aggregate that gives one side's sorted edges by label, with null for a label without edges."""
     lists = []

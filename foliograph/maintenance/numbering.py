@@ -70,7 +70,8 @@ def _store_further_affiliations(affiliations: DataFrame, store: Store) -> DataFr
 def _store_edges(graph: Graph, kind: EdgeKind, store: Store) -> DataFrame:
     key = [ARTICLE.id, kind.source.id, kind.weight_column]
     edges = graph.table(kind).select(key)
-    for end in (kind.source, ARTICLE):
+    # Built and loaded edges lie in runs of one article, whose long id a shuffle by article compresses away.
+    for end in (ARTICLE, kind.source):
         edges = edges.withColumnRenamed(end.id, "external_id").join(vertex_numbers(store, end), "external_id")
         edges = edges.drop("external_id")
     return store.write(kind.table, _as_declared(number_all(edges, key, "edge_id"), kind.table))

@@ -7,7 +7,7 @@ from foliograph.extract.keywords import KeywordCounter
 from foliograph.graphson.load import load_dump
 from foliograph.graphson.reader import read_dump
 from foliograph.graphson.totals import read_vertex_totals
-from foliograph.graphson.writer import export_graph, graph_lines
+from foliograph.graphson.writer import DUMP_CODEC, export_graph, graph_lines
 from foliograph.maintenance.delivery import merge_delivery
 from foliograph.maintenance.numbering import store_graph
 from foliograph.maintenance.upsert import winning_records
@@ -28,8 +28,9 @@ def round_trip(files: DataFrame, count_keywords: KeywordCounter, store: Store) -
     built, loaded, stored, exported = (Store(spark, f"{store.root}/{step}") for step in steps)
     parsed = materialize(parse_files(files, require_id=True))
     records = readable_records(parsed)
-    lines = graph_lines(*assemble(winning_records(records), unreadable_files(parsed), count_keywords, built))
-    load_dump(read_dump(spark, built.write_lines("graph", lines)), loaded)
+    assembled = assemble(winning_records(records), unreadable_files(parsed), count_keywords, built)
+    lines = graph_lines(*assembled, built=True)
+    load_dump(read_dump(spark, built.write_lines("graph", lines, codec=DUMP_CODEC)), loaded)
     graph = store_graph(loaded, stored)
 
     report = store.write("merge_report", merge_delivery(graph, records, count_keywords, stored))
@@ -37,7 +38,7 @@ def round_trip(files: DataFrame, count_keywords: KeywordCounter, store: Store) -
         raise RuntimeError(f"Merging the same files changed the graph; see {store.location('merge_report')}")
 
     listed = F.sort_array(F.flatten(F.collect_set(F.col("properties")["affiliations"]["value"])))
-    dump = export_graph(graph.updated_by(stored), exported)
+    dump = export_graph(graph.updated_by(stored), exported, codec=DUMP_CODEC)
     return read_vertex_totals(spark, dump, published_key(), listed.alias("affiliations")).selectExpr(
         "label",
         "natural_key",
