@@ -23,7 +23,7 @@ from foliograph.sources.scratch import materialize
 from foliograph.sources.store import Store
 
 
-def prune_keywords(lines: DataFrame, store: Store, name: str = "graphson_pruned") -> str:
+def prune_keywords(lines: DataFrame, store: Store, name: str = "graphson_pruned", codec: str | None = None) -> str:
     """Publish the dump without the keywords that point at a missing article, and return its location.
 
     All other lines are kept byte for byte, so articles may still list edges from dropped keywords. Also
@@ -34,14 +34,14 @@ def prune_keywords(lines: DataFrame, store: Store, name: str = "graphson_pruned"
     reports = store.write_all({"dangling_edges": dangling, "rejected_lines": rejected_lines(outlines)})
     culprits = reports["dangling_edges"].where(F.col("edge_label") == PRESENT_IN.label)
     if culprits.isEmpty() and reports["rejected_lines"].isEmpty():
-        return store.write_lines(name, lines)
+        return store.write_lines(name, lines, codec=codec)
 
     # Only the keywords meet the join. All other lines are copied without a shuffle.
     routed = materialize(parse_lines(lines).where(has_declared_label()).select("route", "vertex_id", "line"))
     is_keyword = F.col("route") == KEYWORD.label
     bad_ids = culprits.selectExpr("source_id AS vertex_id").distinct()
     sound_keywords = attach(routed.where(is_keyword), bad_ids, "vertex_id", "left_anti")
-    return store.write_lines(name, routed.where(~is_keyword).unionByName(sound_keywords))
+    return store.write_lines(name, routed.where(~is_keyword).unionByName(sound_keywords), codec=codec)
 
 
 def repair_dump(lines: DataFrame, store: Store) -> DataFrame:

@@ -9,7 +9,7 @@ from foliograph.functions.values import choose
 from foliograph.graphson.prune import prune_keywords
 from foliograph.graphson.reader import first_value, read_dump
 from foliograph.graphson.totals import read_vertex_totals
-from foliograph.graphson.writer import ITEMS_PER_LINE, graph_lines, write_dump
+from foliograph.graphson.writer import DUMP_CODEC, ITEMS_PER_LINE, graph_lines, write_dump
 from foliograph.operators.unions import union_all
 from foliograph.plans.staged_build import BUILD_KEYS, current_documents, edge_tables, mention_tables, vertex_tables
 from foliograph.schema import EDGE_KINDS, VERTEX_KINDS
@@ -21,18 +21,24 @@ from foliograph.sources.tables import Graph
 
 
 def build_from_archive(
-    spark: SparkSession, archive: str, output: str, count_keywords: KeywordCounter, items_per_line: int = ITEMS_PER_LINE
+    spark: SparkSession,
+    archive: str,
+    output: str,
+    count_keywords: KeywordCounter,
+    items_per_line: int = ITEMS_PER_LINE,
+    codec: str | None = None,
 ) -> DataFrame:
     """Parse an archive, write its graph per label, merge, audit and prune it, and publish it as `graph`.
 
     Files that can't be parsed go to `unreadable_files`. Returns one row per vertex of the published
-    graph, as read back, with its natural key and the totals of its edges.
+    graph, as read back, with its natural key and the totals of its edges. The graph is plain text unless a
+    `codec` is named; the dumps that lead up to it are always compressed.
     """
     store = Store(spark, output)
     parsed = materialize(parse_files(read_archive(spark, archive)))
     graph, affiliations = assemble(readable_records(parsed), unreadable_files(parsed), count_keywords, store)
-    merged = write_dump(graph_lines(graph, affiliations, items_per_line), store, codec="snappy")
-    published = prune_keywords(read_dump(spark, merged), store, "graph")
+    merged = write_dump(graph_lines(graph, affiliations, items_per_line, built=True), store, DUMP_CODEC)
+    published = prune_keywords(read_dump(spark, merged), store, "graph", codec)
     return read_vertex_totals(spark, published, published_key()).select(
         "label", "natural_key", "vertex_id", "n_wrote", "n_present_in", "priority_sum", "count_sum"
     )
