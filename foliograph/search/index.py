@@ -6,8 +6,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from foliograph.functions.text import WORD, terms, word_counts
-from foliograph.operators.joins import restrict
-from foliograph.operators.parallel import side_by_side
+from foliograph.operators.joins import all_without, only_with, sift
+from foliograph.operators.parallel import in_ranges, side_by_side
 from foliograph.operators.unions import union_all
 from foliograph.schema import ARTICLE, AUTHOR, AUTHOR_KEY, AUTHOR_NAME, ID_TRIPLE, KEYWORD, KEYWORD_KEY, VertexKind
 from foliograph.sources.scratch import materialize
@@ -19,6 +19,8 @@ INDEXED_FIELDS = {ARTICLE: [*ID_TRIPLE, "full_title"], AUTHOR: AUTHOR_KEY, KEYWO
 # The fields that name a vertex. Of equally good hits, the one with the shorter name is the closer.
 NAME_FIELDS = {ARTICLE: ["full_title"], AUTHOR: AUTHOR_NAME, KEYWORD: KEYWORD_KEY}
 N_BUCKETS = 4
+# A rough figure, by which the sort of the entries is given enough tasks.
+ENTRIES_PER_VERTEX = 10
 
 _VERTEX = ["label", "vertex_id"]
 _TERM = ["label", "field", "term"]
@@ -49,7 +51,7 @@ class SearchIndex:
         base, patch = self._base(), self._patch()
         if patch is None:
             return base[0]
-        return base[0].join(patch[1], _VERTEX, "left_anti").unionByName(patch[0])
+        return all_without(base[0], patch[1], _VERTEX).unionByName(patch[0])
 
     def refresh(self, graph: Graph) -> DataFrame:
         """Index the graph's new and changed vertices and forget its removed ones, by writing a new patch.
@@ -68,7 +70,7 @@ class SearchIndex:
                 earlier = [rows.join(changed, _VERTEX, "left_anti") for rows in patch]
                 parts = map(union_all, zip(earlier, parts, strict=True))
             self._patches().write_folder("patch", partial(_write_part, *parts))
-        return _differences(before.join(changed, _VERTEX, "left_semi"), fresh, self.entries())
+        return _differences(only_with(before, changed, _VERTEX), fresh, self.entries())
 
     def _base(self) -> tuple[DataFrame, DataFrame]:
         return self._read_part(self.store.location(INDEX_TABLE))
@@ -96,7 +98,7 @@ def index_entries(graph: Graph, only: DataFrame | None = None) -> DataFrame:
     def field_entries(kind: VertexKind, field: str) -> DataFrame:
         has_several = field == "affiliation" and graph.further_affiliations is not None
         rows = _vertices(graph.author_keys() if has_several else graph.table(kind), kind)
-        rows = rows if only is None else rows.join(only, _VERTEX, "left_semi")
+        rows = rows if only is None else only_with(rows, only, _VERTEX)
         name_length = F.regexp_count(F.concat_ws(" ", *NAME_FIELDS[kind]), F.lit(WORD)).alias("name_length")
         values = rows.select("label", F.lit(field).alias("field"), "vertex_id", name_length, F.col(field).alias("text"))
         entries = values.select("*", F.inline(word_counts(terms("text"))).alias("term", "n_occurrences")).drop("text")
@@ -140,7 +142,8 @@ def _fingerprints(graph: Graph) -> DataFrame:
 def _write_part(entries: DataFrame, vertices: DataFrame, folder: str) -> None:
     order = ["label", "field", "bucket", "term", "vertex_id"]
     # With the vertex in the sort key, the entries of a very common term are split over several tasks and files.
-    clustered = entries.repartitionByRange(*order).sortWithinPartitions(order).write.partitionBy(order[:3])
+    ranges = in_ranges(entries, vertices.count() * ENTRIES_PER_VERTEX, *order)
+    clustered = ranges.sortWithinPartitions(order).write.partitionBy(order[:3])
     writes = [partial(clustered.parquet, f"{folder}/entries"), partial(vertices.write.parquet, f"{folder}/vertices")]
     side_by_side(entries.sparkSession, writes)
 
@@ -150,5 +153,5 @@ def _differences(stale: DataFrame, fresh: DataFrame, current: DataFrame) -> Data
     moves = signed.groupBy(*_TERM, "vertex_id").agg(F.sum("sign").alias("sign")).where("sign != 0")
     counts = [F.expr("count_if(sign > 0) AS n_added"), F.expr("count_if(sign < 0) AS n_removed")]
     changes = materialize(moves.groupBy(_TERM).agg(*counts))
-    sizes = restrict(current.groupBy(_TERM).agg(F.count("*").alias("n_vertices")), changes, _TERM)
+    sizes = sift(current, changes, _TERM).groupBy(_TERM).agg(F.count("*").alias("n_vertices"))
     return changes.join(sizes, _TERM, "left").fillna(0)
