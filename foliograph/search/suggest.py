@@ -4,7 +4,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from foliograph.operators.cohorts import top_items_by_groups
-from foliograph.operators.joins import attach, restrict
+from foliograph.operators.joins import attach, restrict, sift
+from foliograph.operators.parallel import in_ranges
 from foliograph.operators.ranking import top_k_of
 from foliograph.sources.scratch import materialize
 from foliograph.sources.tables import Graph
@@ -13,22 +14,27 @@ from foliograph.sources.tables import Graph
 def complete_keywords(graph: Graph, requests: DataFrame, k: int = 10) -> DataFrame:
     """Per 'keyword_text' request, the k most used keywords that start with its text in any case.
 
-    Each keyword is cut at the lengths that were typed, which turns 'starts with' into an equi-join.
+    Each keyword is cut at the lengths that were typed, which turns 'starts with' into an equi-join. A short text
+    begins a large share of all keywords, so each beginning is cut down to its best k before it meets the requests.
     """
     asked = requests.where("kind = 'keyword_text'").select("request_id", F.lower(F.trim("search_text")).alias("typed"))
-    beginnings = asked.select("typed").where("typed != ''").distinct()
+    beginnings = materialize(asked.select("typed").where("typed != ''").distinct())
     # Texts of n different lengths take n * n / 2 characters, so this set stays small.
     typed_lengths = beginnings.agg(F.collect_set(F.length("typed"))).scalar()
-    cut = (
-        graph.keywords.withColumn("lowered", F.lower("keyword"))
-        .withColumn("length", F.explode(typed_lengths))
-        .where("length <= length(lowered)")
-        .selectExpr("keyword_id", "keyword", "tag", "left(lowered, length) AS typed")
-    )
-    hits = materialize(attach(cut, beginnings, "typed"))
-    usage = graph.present_in.groupBy("keyword_id").agg(F.count_distinct("article_id").alias("n_articles"))
-    used = hits.join(restrict(usage, hits, ["keyword_id"]), "keyword_id", "left").fillna(0, ["n_articles"])
-    best = top_k_of(used, ["typed"], [F.desc("n_articles"), "keyword_id"], k, "n_hits")
+
+    def cut(keywords: DataFrame) -> DataFrame:
+        lengths = keywords.withColumn("lowered", F.lower("keyword")).withColumn("length", F.explode(typed_lengths))
+        fitting = lengths.where("length <= length(lowered)")
+        return sift(fitting.selectExpr(*keywords.columns, "left(lowered, length) AS typed"), beginnings, ["typed"])
+
+    keywords = graph.keywords.select("keyword_id", "keyword", "tag")
+    begun = materialize(cut(keywords).select("keyword_id"))
+    uses = sift(graph.present_in.select("keyword_id", "article_id"), begun, ["keyword_id"])
+    uses = in_ranges(uses, graph.present_in.count(), "keyword_id", "article_id")
+    usage = uses.groupBy("keyword_id").agg(F.count_distinct("article_id").alias("n_articles"))
+    used = materialize(sift(keywords, begun, ["keyword_id"]).join(usage, "keyword_id", "left"))
+    hits = in_ranges(cut(used.fillna(0, ["n_articles"])), begun.count(), "typed", "keyword_id")
+    best = top_k_of(hits, ["typed"], [F.desc("n_articles"), "keyword_id"], k, "n_hits")
     return attach(asked, best, "typed").select(
         "request_id", "rank", "keyword_id", "keyword", "tag", "n_articles", "n_hits"
     )
