@@ -13,10 +13,13 @@ from pyspark.sql import functions as F
 from foliograph.extract.keywords import KeywordCounter, without_stop_words
 from foliograph.functions.text import WORD, coarse_tag, tokens, word_counts
 from foliograph.functions.values import let
+from foliograph.operators.parallel import tasks_for
 from foliograph.sources.store import Store
 
 N_FEATURES = 2**15
 SMOOTHING = 0.01
+# A rough figure, by which the counting of keywords is given enough tasks.
+KEYWORDS_PER_ABSTRACT = 50
 
 # Punctuation is never a keyword, but it tells much about the words beside it.
 WORD_OR_MARK = rf"{WORD}|[^\p{{L}}\p{{N}}\p{{Z}}\s]"
@@ -69,7 +72,10 @@ def keywords_by_tagger(tagger: PipelineModel, stop_words: DataFrame) -> KeywordC
     """Count the tokens other than stop words, each tagged in context. One word can give several keywords."""
 
     def count_keywords(documents: DataFrame, key: str) -> DataFrame:
-        occurrences = _tagged_keywords(tagger, documents, key, stop_words)
+        # Whole abstracts are dealt out by their key, so their words are counted where they are tagged.
+        n_tasks = tasks_for(documents.sparkSession, documents.count() * KEYWORDS_PER_ABSTRACT)
+        abstracts = documents.select(key, "abstract").repartition(n_tasks, key)
+        occurrences = _tagged_keywords(tagger, abstracts, key, stop_words)
         counts = occurrences.groupBy(key, "keyword", "tag").agg(F.count("*").cast("int").alias("term_count"))
         return documents.select(key).join(counts, key, "left").fillna({"keyword": "", "tag": "", "term_count": 0})
 

@@ -2,7 +2,7 @@
 
 import logging
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from foliograph.extract.authors import author_entries
@@ -99,13 +99,20 @@ def edge_tables(author_mentions: DataFrame, keyword_mentions: DataFrame) -> dict
 
 
 def edges_by_natural_key(graph: Graph) -> DataFrame:
-    """The edges of a built graph with the natural keys of the vertices at their ends."""
+    """The edges of a built graph with the natural keys of the vertices at their ends.
+
+    The hex ids of a build are joined as bytes, which halves them in the shuffles.
+    """
+
+    def packed(kind: VertexKind) -> Column:
+        return F.unhex(kind.id).alias(kind.id)
 
     def keyed(kind: VertexKind, name: str) -> DataFrame:
-        return graph.table(kind).select(kind.id, natural_key(*BUILD_KEYS[kind]).alias(name))
+        return graph.table(kind).select(packed(kind), natural_key(*BUILD_KEYS[kind]).alias(name))
 
     def resolved(kind: EdgeKind) -> DataFrame:
-        edges = graph.table(kind).join(keyed(kind.source, "source_key"), kind.source.id)
+        edges = graph.table(kind).select(packed(kind.source), packed(ARTICLE), kind.weight_column)
+        edges = edges.join(keyed(kind.source, "source_key"), kind.source.id)
         return edges.join(keyed(ARTICLE, "article_key"), ARTICLE.id).select(
             F.lit(kind.label).alias("label"), "source_key", "article_key", F.col(kind.weight_column).alias("weight")
         )
