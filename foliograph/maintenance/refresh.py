@@ -11,7 +11,7 @@ from foliograph.extract.authors import author_entries
 from foliograph.extract.keywords import KeywordCounter
 from foliograph.maintenance.affiliations import match_by_name, with_further_affiliations
 from foliograph.maintenance.upsert import lowest_ids, winning_records, with_new_ids
-from foliograph.operators.joins import attach
+from foliograph.operators.joins import all_without, attach, only_with, sift
 from foliograph.operators.unions import union_all
 from foliograph.schema import (
     ARTICLE,
@@ -60,7 +60,8 @@ def refresh_wrote_edges(graph: Graph, records: DataFrame, store: Store) -> DataF
 def _revised_articles(graph: Graph, records: DataFrame, *columns: str) -> DataFrame:
     """The article_id of each revised article, with some columns of its newest record."""
     stored = graph.articles.fillna("", ID_TRIPLE).select(ARTICLE.id, *ID_TRIPLE)
-    return materialize(attach(stored, winning_records(records), ID_TRIPLE).select(ARTICLE.id, *columns))
+    delivered = sift(stored, records.fillna("", ID_TRIPLE), ID_TRIPLE)
+    return materialize(attach(delivered, winning_records(records), ID_TRIPLE).select(ARTICLE.id, *columns))
 
 
 def _replace_edges(graph: Graph, kind: EdgeKind, revised: DataFrame, wanted: DataFrame, store: Store) -> DataFrame:
@@ -68,7 +69,7 @@ def _replace_edges(graph: Graph, kind: EdgeKind, revised: DataFrame, wanted: Dat
     source, edges = kind.source, graph.table(kind)
     changes = store.write(f"{kind.label}_changes", _compare(graph, kind, revised, wanted))
     weighted = changes.withColumn(kind.weight_column, F.col("new_weight"))
-    added = weighted.where("action = 'inserted'")
+    added = weighted.where("action = 'inserted'").select(ARTICLE.id, *source.key, kind.weight_column)
     # Vertices go first, so that a run that dies in between leaves no edge without its vertex.
     vertices = store.write(source.table, _with_unseen_sources(graph, kind, added))
 
@@ -81,7 +82,7 @@ def _replace_edges(graph: Graph, kind: EdgeKind, revised: DataFrame, wanted: Dat
         kind.weight_column,
         "if(action = 'unchanged', old.loaded_at, current_timestamp()) AS loaded_at",
     )
-    untouched = edges.join(revised, ARTICLE.id, "left_anti")
+    untouched = all_without(edges, revised, [ARTICLE.id])
     store.write(kind.table, union_all([inserted, kept, untouched]))
     return changes
 
@@ -103,8 +104,7 @@ def _compare(graph: Graph, kind: EdgeKind, revised: DataFrame, wanted: DataFrame
     source, key = kind.source, _EDGE_KEYS[kind]
     edge = F.struct(F.col(kind.weight_column).alias("weight"), "edge_id", source.id, "loaded_at")
     stored = (
-        graph.table(kind)
-        .join(revised, ARTICLE.id, "left_semi")
+        only_with(graph.table(kind), revised, [ARTICLE.id])
         .join(graph.table(source).fillna("", source.key), source.id)
         .groupBy(key)
         .agg(F.max(edge).alias("old"))

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from foliograph.extract.authors import author_entries
 from foliograph.functions.values import any_filled
-from foliograph.operators.joins import restrict
+from foliograph.operators.joins import all_without, restrict, sift
 from foliograph.operators.ranking import newest_per, number_all
 from foliograph.operators.unions import union_all
 from foliograph.schema import ARTICLE, ARTICLE_FIELDS, AUTHOR, AUTHOR_KEY, ID_TRIPLE, VertexKind
@@ -50,8 +50,9 @@ def upsert_articles(graph: Graph, records: DataFrame, store: Store, referrers: S
     stored = graph.articles.fillna("", ARTICLE_FIELDS).select(
         ARTICLE.id, *ID_TRIPLE, F.struct("full_title", "publication_year").alias("before")
     )
-    updated = stored.join(winners, ID_TRIPLE).where("before != struct(full_title, publication_year)")
-    unseen = winners.join(lowest_ids(graph.articles, ARTICLE, winners), ID_TRIPLE, "left_anti")
+    delivered = sift(stored, winners, ID_TRIPLE)
+    updated = delivered.join(winners, ID_TRIPLE).where("before != struct(full_title, publication_year)")
+    unseen = winners.join(delivered.select(ID_TRIPLE).distinct(), ID_TRIPLE, "left_anti")
     inserted = with_new_ids(unseen, ID_TRIPLE, ARTICLE.id, graph.articles, *referrers)
     changes = union_all(
         rows.select(ARTICLE.id, *ARTICLE_FIELDS, F.lit(action).alias("action"))
@@ -60,7 +61,7 @@ def upsert_articles(graph: Graph, records: DataFrame, store: Store, referrers: S
     changes = store.write("article_changes", changes.withColumn("loaded_at", F.current_timestamp()))
 
     tables = {
-        ARTICLE.table: union_all([graph.articles.join(changes, ARTICLE.id, "left_anti"), changes.drop("action")]),
+        ARTICLE.table: union_all([all_without(graph.articles, changes, [ARTICLE.id]), changes.drop("action")]),
         "unidentified_records": records.where(~any_filled(ID_TRIPLE)),
     }
     merged = store.write_all(tables)[ARTICLE.table]
