@@ -9,7 +9,7 @@ from foliograph.graphson.load import load_dump
 from foliograph.graphson.prune import repair_dump
 from foliograph.graphson.reader import edge_entries, outline, parse_lines, property_entries, vertex_lines
 from foliograph.graphson.totals import read_vertex_sizes
-from foliograph.graphson.writer import export_graph, split_by_label
+from foliograph.graphson.writer import DUMP_CODEC, export_graph, split_by_label
 from foliograph.maintenance.numbering import store_graph, vertex_numbers
 from foliograph.operators.unions import union_all
 from foliograph.schema import ARTICLE, EDGE_KINDS
@@ -23,8 +23,9 @@ def _lines(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def graphson_export(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Export the stored graph as GraphSON, and sum up each vertex as read back from the merged dump."""
-    return read_vertex_sizes(spark, export_graph(Graph.read(spark, data_dir), Store.scratch(spark, "export")))
+    """Export the stored graph as compressed GraphSON, and sum up each vertex as read back from the merged dump."""
+    merged = export_graph(Graph.read(spark, data_dir), Store.scratch(spark, "export"), codec=DUMP_CODEC)
+    return read_vertex_sizes(spark, merged)
 
 
 def graphson_label_split(spark: SparkSession, data_dir: str) -> DataFrame:
